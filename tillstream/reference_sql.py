@@ -1,0 +1,37 @@
+"""Plain SQL statements of what the queries return, in DuckDB's dialect.
+
+They are written for clarity rather than scale, and the tests hold each query against its own.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+_PACKAGE_FOLDER = Path(__file__).resolve().parent
+_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+
+
+def reference_sql(name: str) -> str:
+    """The self-contained statement in the file ``sql/<name>.sql`` of one of the subpackages.
+
+    A line ``-- uses: a, b as c`` makes the statements ``a`` and ``b`` the tables ``a`` and ``c``.
+    """
+    text = _files()[name].read_text(encoding="utf-8")
+    uses = _USES.search(text)
+    if uses is None:
+        return text
+    used = [entry.split(" as ") for entry in uses[1].split(", ")]
+    tables = ",\n".join(f"{names[-1]} AS (\n{reference_sql(names[0])})" for names in used)
+    return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
+
+
+def has_reference_sql(name: str) -> bool:
+    """Whether there is a statement of this name. Estimates and models have none."""
+    return name in _files()
+
+
+@cache
+def _files() -> dict[str, Path]:
+    return {path.stem: path for path in _PACKAGE_FOLDER.glob("*/sql/*.sql")}
