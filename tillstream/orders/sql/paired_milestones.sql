@@ -1,0 +1,10 @@
+-- The order feed's earliest creations and payments: in one row if they are near enough to pair.
+-- uses: feed_events
+WITH earliest AS (
+    SELECT order_id, event_type, min(ts) AS ts FROM feed_events WHERE feed = 'order' GROUP BY ALL
+)
+SELECT coalesce(c.order_id, p.order_id) AS order_id, c.ts AS create_ts, p.ts AS pay_ts
+FROM (SELECT * FROM earliest WHERE event_type = 'create') c
+FULL JOIN (SELECT * FROM earliest WHERE event_type = 'pay') p
+       ON p.order_id = c.order_id
+      AND p.ts BETWEEN c.ts - INTERVAL 60 SECOND AND c.ts + INTERVAL 960 SECOND
