@@ -1,0 +1,17 @@
+"""Every query that SQL can state returns exactly what its SQL does."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.comparing import assert_matches_reference
+from tillstream import catalog
+from tillstream.reference_sql import has_reference_sql
+
+QUERIES = catalog.queries()
+EXACT = [name for name in QUERIES if has_reference_sql(name)]
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_sql_on_odd_tables(spark, odd_folder, name):
+    assert assert_matches_reference(QUERIES[name](spark, odd_folder), name, odd_folder) > 0

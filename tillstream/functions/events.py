@@ -13,7 +13,7 @@ from tillstream.functions.text import equals
 
 def has(*columns: str) -> Column:
     """Whether all ``columns`` have a value. Unlike ``dropna``, this reaches the Parquet scan."""
-    return reduce(and_, [F.col(name).isNotNull() for name in columns])
+    return reduce(and_, map(F.isnotnull, columns)) if columns else F.lit(True)
 
 
 def is_view() -> Column:

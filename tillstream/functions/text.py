@@ -1,27 +1,41 @@
-"""Strict conversions of raw text fields."""
+"""Checks and comparisons of raw text."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
+def integer_pattern(smallest: int, largest: int) -> str:
+    """A regular expression for an optional sign and ASCII digits, with a value in this range.
 
-def strict_integer(text: Column, sql_type: str = "bigint") -> Column:
-    """An optional sign and ASCII digits as a number; null for other text and on overflow.
-
-    A plain cast would also accept padded numbers, which point to a broken sender.
+    The range must include 0. A cast is no substitute, as it also accepts padded numbers.
     """
-    return F.when(text.rlike(INTEGER_PATTERN), text.try_cast(sql_type))
+    return rf"(?:\+?{_digits_up_to(largest)}|-{_digits_up_to(-smallest)})"
+
+
+def _digits_up_to(limit: int) -> str:
+    """After any zeros: fewer digits than ``limit``, a smaller one after equal ones, or itself."""
+    digits = str(limit)
+    shorter = [f"[0-9]{{1,{len(digits) - 1}}}"] if len(digits) > 1 else []
+    smaller = [
+        f"{digits[:index]}[0-{int(digit) - 1}][0-9]{{{len(digits) - index - 1}}}"
+        for index, digit in enumerate(digits)
+        if digit != "0"
+    ]
+    return f"0*(?:{'|'.join([*shorter, *smaller, digits])})"
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` behind a generator, so that filters on it are not pushed down with a copy each."""
+    return F.explode(F.array(value))
 
 
-def null_if_empty(text: Column | str) -> Column:
+def null_if_empty(text: Column) -> Column:
     """``text`` unchanged, except that the empty string becomes null."""
-    column = F.col(text) if isinstance(text, str) else text
-    return F.when(column != "", column)
+    return F.when(text != "", text)
 
 
 def equals(name: str, value: str) -> Column:
     """Whether column ``name`` is exactly ``value``: false rather than null for a missing value."""
-    return F.col(name).eqNullSafe(value)
+    return F.equal_null(name, F.lit(value))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import equals
 from tillstream.operators.joins import lookup
-from tillstream.sources.feeds import LAYOUTS, field_names, parse_feed_lines
+from tillstream.plans.lineage import materialize
+from tillstream.sources.feeds import LAYOUTS, check_feed_lines, with_fields
 from tillstream.sources.tables import read_path, write_table
 from tillstream.streaming.deliveries import FILE, process_new_files
-from tillstream.streaming.inputs import access_log_stream, feed_stream, malformed, quarantine
+from tillstream.streaming.inputs import access_log_stream, line_stream, malformed, quarantine
 from tillstream.streaming.output import Batch, Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
@@ -25,18 +27,18 @@ def load_feeds(spark: SparkSession, source: str, output: str, *, run: Run = CATC
     """
 
     def process(batch: Batch) -> None:
-        events = quarantine(batch)
-        for feed, layout in LAYOUTS.items():
-            batch.append(feed, events.where(equals("feed", feed)).select("seq", *layout))
+        batch.append("quarantine", malformed(batch.rows))
+        _append_feeds(batch, batch.rows.where(F.isnull("reason")))
 
-    return run_batches(feed_stream(spark, source, None, run), process, output, run)
+    lines = check_feed_lines(line_stream(spark, source, None, run))
+    return run_batches(lines, process, output, run)
 
 
 def all_feeds(tables: Output) -> DataFrame:
     """The typed tables of :func:`load_feeds` as one, with nulls for the fields a feed lacks."""
-    feeds = [tables.read(feed).withColumn("feed", F.lit(feed)) for feed in LAYOUTS]
+    feeds = [tables.read(feed) for feed in LAYOUTS]
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), feeds)
-    return together.select(*dict.fromkeys(["seq", "feed", "ts", *field_names()]))
+    return together.select(*dict.fromkeys(["seq", "feed", "ts", *chain(*LAYOUTS.values())]))
 
 
 def load_access_log(
@@ -55,7 +57,7 @@ def load_access_log(
 
 def write_rejects(lines: DataFrame, output: str) -> DataFrame:
     """Write every malformed feed line to a folder per reason, for its sender to repair."""
-    return write_table(malformed(parse_feed_lines(lines)), output, ["reason"])
+    return write_table(malformed(check_feed_lines(lines)), output, ["reason"])
 
 
 def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output:
@@ -66,14 +68,10 @@ def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output
     """
 
     def process(batch: Batch) -> None:
-        parsed = batch.cache(parse_feed_lines(batch.rows).drop("line"))
-        verdicts = batch.cache(_file_verdicts(parsed))
+        verdicts = materialize(_file_verdicts(check_feed_lines(batch.rows)))
         sound_files = verdicts.where(equals("status", "loaded")).select(*FILE)
-        sound = batch.cache(lookup(parsed, sound_files, FILE, "left_semi"))
-        written = [
-            batch.append(feed, sound.where(equals("feed", feed)).select("seq", *FILE, *layout))
-            for feed, layout in LAYOUTS.items()
-        ]
+        sound = batch.cache(check_feed_lines(lookup(batch.rows, sound_files, FILE, "left_semi")))
+        written = _append_feeds(batch, sound)
         loaded = reduce(DataFrame.union, [table.select(*FILE) for table in written])
         counts = loaded.groupBy(*FILE).agg(F.count("*").alias("loaded_rows"))
         log = verdicts.join(counts, list(FILE), "left").fillna(0, "loaded_rows")
@@ -82,8 +80,17 @@ def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output
     return process_new_files(read_path(spark, source, "feed_lines"), process, output)
 
 
-def _file_verdicts(parsed: DataFrame) -> DataFrame:
-    totals = parsed.groupBy(*FILE).agg(
+def _append_feeds(batch: Batch, sound_lines: DataFrame) -> list[DataFrame]:
+    """Append well-formed lines to the typed table of their feed, and return what was stored."""
+    stored = []
+    for feed, layout in LAYOUTS.items():
+        events = with_fields(sound_lines.where(equals("feed", feed)), feed)
+        stored.append(batch.append(feed, events.select("seq", *FILE, *layout)))
+    return stored
+
+
+def _file_verdicts(checked: DataFrame) -> DataFrame:
+    totals = checked.groupBy(*FILE).agg(
         F.count("*").alias("line_count"),
         F.count("reason").alias("bad_lines"),
         F.min(F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("first_bad_seq"),

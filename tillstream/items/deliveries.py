@@ -142,6 +142,6 @@ def _behavior_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _parse(batch: Batch) -> DataFrame:
-    parsed = parse_feed_lines(batch.rows, ["behavior"])
+    parsed = parse_feed_lines(batch.rows, "behavior")
     batch.append("quarantine", malformed(parsed))
     return parsed.where(F.col("reason").isNull())

@@ -85,10 +85,9 @@ class Timeline:
         self._order = list(order)
         self._slice_keys = list(keys)
         if self._is_split or not keys:
-            busy = slices.is_busy() if keys else F.lit(True)
-            rows = rows.withColumn("_slice", F.when(busy, slices.slice_number()))
+            rows = slices.with_slice(rows, "_slice")
             self._slice_keys.append("_slice")
-            self._busy_rows = rows.where(busy)
+            self._busy_rows = rows.where(slices.is_busy())
         self._rows = rows
         self._within_slice = Window.partitionBy(*self._slice_keys)
         self._across_slices = Window.partitionBy(*keys, F.col("_slice").isNotNull())

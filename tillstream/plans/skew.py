@@ -38,6 +38,7 @@ class KeySlices:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
+        self._has_keys = bool(keys)
         self._key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
         parts = [self._key_hash, *_as_integers(rows, order)]
         self._position = [part.alias(f"p{index}") for index, part in enumerate(parts)]
@@ -50,26 +51,26 @@ class KeySlices:
         return max(self._cuts_per_key.values(), default=0) + 1
 
     def is_busy(self) -> Column:
-        """Whether a row's key has more than one slice."""
-        return self._key_hash.isin(list(self._cuts_per_key))
+        """Whether a row's key has more than one slice. Without keys, every row counts as busy."""
+        return self._key_hash.isin(list(self._cuts_per_key)) if self._has_keys else F.lit(True)
 
-    def slice_number(self) -> Column:
-        """The number of cut points at or before a row, found by binary search.
+    def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add a slice number that never falls along a key's order; null if the key is not busy.
 
-        It never falls along the order of a key's rows.
+        It is the number of cut points at or before the row. The binary search for it is unrolled
+        into one projection per step, which compiles, whereas a higher-order function would not.
         """
         names = [f"p{index}" for index in range(len(self._position))]
-        fields = ", ".join(f"{name} bigint" for name in names)
+        fields = ", ".join(f"{field} bigint" for field in names)
         as_json = json.dumps([dict(zip(names, cut)) for cut in self._cuts])
         cuts = F.from_json(F.lit(as_json), f"array<struct<{fields}>>")
-        position = F.struct(*self._position)
-        strides = [2**power for power in range(len(self._cuts).bit_length())][::-1] or [1]
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.get(cuts, further - 1) <= position, further).otherwise(passed)
-
-        return F.aggregate(F.lit(strides), F.lit(0), advance)
+        start = {"_position": F.struct(*self._position), name: F.when(self.is_busy(), 0)}
+        rows = rows.withColumns({**start, "_cuts": cuts})
+        for power in reversed(range(max(1, len(self._cuts).bit_length()))):
+            further = f"{name} + {2**power}"
+            step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
+            rows = rows.withColumn(name, F.expr(step))
+        return rows.drop("_position", "_cuts")
 
 
 def _as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:

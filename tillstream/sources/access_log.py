@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.text import null_if_empty
+from tillstream.functions.text import evaluated_once, null_if_empty
 
 # Where each field stands when a line is split at every single space.
 POSITIONS = {"ip": 0, "user_id": 1, "ts": 3, "http_method": 5, "url": 6}
@@ -21,18 +21,15 @@ def parse_access_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
     The other reasons are ``too_few_fields`` and ``bad_time``. Times are read in ``zone``, whatever
     zone the line states. Empty text becomes null. Works on tables and streams.
     """
-    width = max(POSITIONS.values()) + 1
-    fields = {name: F.get("_fields", index) for name, index in POSITIONS.items()}
+    fields = F.split("line", " ", max(POSITIONS.values()) + 2)
+    texts = {name: F.get("_fields", index) for name, index in POSITIONS.items()}
     values = [
-        (_time(text, zone) if name == "ts" else null_if_empty(text)).alias(name)
-        for name, text in fields.items()
+        (evaluated_once(_time(text, zone)) if name == "ts" else null_if_empty(text)).alias(name)
+        for name, text in texts.items()
     ]
-    complete = fields["url"].isNotNull().alias("_complete")
-    split = lines.withColumn("_fields", F.split("line", " ", width + 1))
-    # A generator keeps later filters from being pushed down, each with its own copy of the parsing.
-    typed = split.select("*", F.inline(F.array(F.struct(*values, complete))))
-    reason = F.when(~F.col("_complete"), "too_few_fields").when(F.col("ts").isNull(), "bad_time")
-    return typed.withColumn("reason", reason).drop("_fields", "_complete")
+    typed = lines.withColumn("_fields", evaluated_once(fields)).select("*", *values)
+    reason = F.when(F.isnull(texts["url"]), "too_few_fields").when(F.isnull("ts"), "bad_time")
+    return typed.withColumn("reason", reason).drop("_fields")
 
 
 def _time(text: Column, zone: str) -> Column:

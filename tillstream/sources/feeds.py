@@ -10,7 +10,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.text import null_if_empty, strict_integer
+from tillstream.functions.events import has
+from tillstream.functions.text import evaluated_once, integer_pattern, null_if_empty
 
 # The fields of each feed, in line order. ``ts`` is in epoch seconds.
 LAYOUTS = {
@@ -20,43 +21,40 @@ LAYOUTS = {
     "order": ("order_id", "event_type", "tx_id", "ts"),
     "receipt": ("tx_id", "pay_channel", "ts"),
 }
-# The fields that hold numbers. All others besides ``ts`` are text.
-ID_TYPES = {
-    "user_id": "bigint",
-    "item_id": "bigint",
-    "category_id": "int",
-    "ad_id": "bigint",
-    "order_id": "bigint",
-}
+# The fields that hold signed numbers, and their size in bits. All others besides ``ts`` are text.
+ID_BITS = {"user_id": 64, "item_id": 64, "category_id": 32, "ad_id": 64, "order_id": 64}
 # The end of 2099. A later time is most likely one in milliseconds.
 LAST_SECOND = 4_102_444_799
 
-
-def field_names(feeds: Sequence[str] = tuple(LAYOUTS)) -> list[str]:
-    """The fields that any of ``feeds`` has, each once."""
-    return list(dict.fromkeys(name for feed in feeds for name in LAYOUTS[feed]))
+_ID_PATTERNS = {
+    name: integer_pattern(-(2 ** (bits - 1)), 2 ** (bits - 1) - 1) for name, bits in ID_BITS.items()
+}
+_NUMBER_PATTERNS = {**_ID_PATTERNS, "ts": integer_pattern(0, LAST_SECOND)}
 
 
-def parse_feed_lines(lines: DataFrame, feeds: Sequence[str] = tuple(LAYOUTS)) -> DataFrame:
-    """Add the typed fields of ``line``, by the layout that ``feed`` names, and a ``reason``.
+def check_feed_lines(lines: DataFrame) -> DataFrame:
+    """Add why each ``line`` does not fit the layout that its ``feed`` names, as ``reason``.
 
-    ``reason`` is null for a well-formed line, and otherwise the first that applies of
-    ``unknown_feed``, ``too_few_fields``, ``bad_id`` and ``bad_time``. Empty text becomes null, as
-    do the fields that a line's feed lacks. Works on tables and streams.
+    It is null for a well-formed line, and otherwise the first that applies of ``unknown_feed``,
+    ``too_few_fields``, ``bad_id`` and ``bad_time``. Works on tables and streams.
     """
-    widths = {feed: len(LAYOUTS[feed]) for feed in feeds}
-    split = lines.withColumn("_fields", F.split("line", ",", max(widths.values()) + 1))
-    values = [_typed(name, _field(name, feeds)).alias(name) for name in field_names(feeds)]
-    complete = _per_feed({feed: F.size("_fields") >= width for feed, width in widths.items()})
-    # A generator keeps later filters from being pushed down, each with its own copy of the parsing.
-    typed = split.select("*", F.inline(F.array(F.struct(*values, complete.alias("_complete")))))
-    reason = (
-        F.when(~F.coalesce(F.col("feed").isin(*feeds), F.lit(False)), "unknown_feed")
-        .when(~F.coalesce("_complete", F.lit(False)), "too_few_fields")
-        .when(_per_feed({feed: _lacks_id(feed) for feed in feeds}), "bad_id")
-        .when(F.col("ts").isNull(), "bad_time")
-    )
-    return typed.withColumn("reason", reason).drop("_fields", "_complete")
+    reason = F.lit("unknown_feed")
+    for feed in LAYOUTS:
+        reason = F.when(F.col("feed") == feed, _fault(feed)).otherwise(reason)
+    return lines.withColumn("reason", evaluated_once(reason))
+
+
+def with_fields(checked: DataFrame, feed: str) -> DataFrame:
+    """Add the typed fields to checked lines of one feed. Empty text becomes null."""
+    layout = LAYOUTS[feed]
+    fields = F.when(F.isnull("reason"), F.split("line", ",", len(layout) + 1))
+    typed = {name: _typed(name, F.get("_fields", index)) for index, name in enumerate(layout)}
+    return checked.withColumn("_fields", evaluated_once(fields)).withColumns(typed).drop("_fields")
+
+
+def parse_feed_lines(lines: DataFrame, feed: str) -> DataFrame:
+    """Add the ``reason`` and, where that is null, the typed fields to the lines of one feed."""
+    return with_fields(lines.withColumn("reason", evaluated_once(_fault(feed))), feed)
 
 
 def format_feed_lines(events: DataFrame, feed: str) -> DataFrame:
@@ -64,37 +62,31 @@ def format_feed_lines(events: DataFrame, feed: str) -> DataFrame:
     layout = LAYOUTS[feed]
     seconds = F.unix_seconds("ts")
     fields = [(seconds if name == "ts" else F.col(name)).cast("string") for name in layout]
-    texts = F.concat_ws("", *[name for name in layout if name not in (*ID_TYPES, "ts")])
+    texts = F.concat_ws("", *[name for name in layout if name not in _NUMBER_PATTERNS])
     reason = (
-        F.when(_lacks_id(feed), "bad_id")
-        .when(~F.coalesce(seconds.between(0, LAST_SECOND), F.lit(False)), "bad_time")
+        F.when(~has(*[name for name in layout if name in ID_BITS]), "bad_id")
+        .when(~(has("ts") & seconds.between(0, LAST_SECOND)), "bad_time")
         .when(texts.rlike("[,\r\n]"), "bad_text")
     )
     line = F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in fields])
     return events.withColumns({"line": line, "reason": reason})
 
 
-def _per_feed(choices: Mapping[str, Column]) -> Column:
-    return F.coalesce(*[F.when(F.col("feed") == feed, value) for feed, value in choices.items()])
-
+def _fault(feed: str) -> Column:
+    def fits(patterns: Mapping[str, str]) -> Column:
+        # Atomic groups keep a failure in one field from retrying those before it.
+        fields = [rf"(?>{patterns.get(name, '[^,]*')}(?![^,]))" for name in LAYOUTS[feed]]
+        return F.rlike("line", F.lit(r"\A" + ",".join(fields)))
 
-def _field(name: str, feeds: Sequence[str]) -> Column:
-    having = [feed for feed in feeds if name in LAYOUTS[feed]]
-    return _per_feed({feed: F.get("_fields", LAYOUTS[feed].index(name)) for feed in having})
+    return (
+        F.when(fits(_NUMBER_PATTERNS), None)
+        .when(fits(_ID_PATTERNS), "bad_time")
+        .when(fits({}), "bad_id")
+        .otherwise("too_few_fields")
+    )
 
 
 def _typed(name: str, text: Column) -> Column:
-    if name in ID_TYPES:
-        return strict_integer(text, ID_TYPES[name])
-    if name == "ts":
-        seconds = strict_integer(text)
-        return F.timestamp_seconds(F.when(seconds.between(0, LAST_SECOND), text.cast("bigint")))
-    return null_if_empty(text)
-
-
-def _lacks_id(feed: str) -> Column:
-    lacking = F.lit(False)
-    for name in LAYOUTS[feed]:
-        if name in ID_TYPES:
-            lacking |= F.col(name).isNull()
-    return lacking
+    if name in ID_BITS:
+        return text.cast("bigint" if ID_BITS[name] == 64 else "int")
+    return F.timestamp_seconds(text.cast("bigint")) if name == "ts" else null_if_empty(text)

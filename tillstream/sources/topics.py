@@ -83,6 +83,6 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
     A payload that is null or not UTF-8 has the reason ``bad_payload``.
     """
     line = F.try_validate_utf8(F.col("payload").cast("string"))
-    parsed = parse_feed_lines(records.withColumns({"feed": F.lit(feed), "line": line}), [feed])
+    parsed = parse_feed_lines(records.withColumns({"feed": F.lit(feed), "line": line}), feed)
     reason = F.when(F.col("line").isNull(), "bad_payload").otherwise(F.col("reason"))
     return parsed.withColumn("reason", reason).drop("feed", "line")

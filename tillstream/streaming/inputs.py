@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstream.sources.access_log import parse_access_lines
-from tillstream.sources.feeds import LAYOUTS, parse_feed_lines
+from tillstream.sources.feeds import parse_feed_lines
 from tillstream.sources.files import FilePath
 from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.text_files import as_lines
@@ -35,10 +35,9 @@ def line_stream(spark: SparkSession, source: str, feed: str | None, run: Run) ->
     return lines if feed is None else lines.where(F.col("feed") == feed)
 
 
-def feed_stream(spark: SparkSession, source: str, feed: str | None, run: Run) -> DataFrame:
-    """The parsed lines of one feed, or of all. Only malformed ones keep their ``line``."""
-    feeds = list(LAYOUTS) if feed is None else [feed]
-    return _drop_parsed_text(parse_feed_lines(line_stream(spark, source, feed, run), feeds))
+def feed_stream(spark: SparkSession, source: str, feed: str, run: Run) -> DataFrame:
+    """The parsed lines of one feed. Only malformed ones keep their ``line``."""
+    return _drop_parsed_text(parse_feed_lines(line_stream(spark, source, feed, run), feed))
 
 
 def access_log_stream(spark: SparkSession, source: str, zone: str, run: Run) -> DataFrame:
@@ -52,13 +51,13 @@ def access_log_stream(spark: SparkSession, source: str, zone: str, run: Run) ->
 
 def well_formed(parsed: DataFrame) -> DataFrame:
     """The typed events among parsed lines."""
-    return parsed.where(F.col("reason").isNull()).drop("file_name", "line", "reason")
+    return parsed.where(F.isnull("reason")).drop("file_name", "line", "reason")
 
 
 def malformed(parsed: DataFrame) -> DataFrame:
     """The other lines, as they were delivered, with the ``reason``."""
     columns = [name for name in QUARANTINE_COLUMNS if name in parsed.columns]
-    return parsed.where(F.col("reason").isNotNull()).select(*columns)
+    return parsed.where(F.isnotnull("reason")).select(*columns)
 
 
 def quarantine(batch: Batch) -> DataFrame:
@@ -69,7 +68,7 @@ def quarantine(batch: Batch) -> DataFrame:
 
 def with_quarantine(job: StreamJob, parsed: DataFrame) -> DataFrame:
     """Give ``job`` a query that quarantines a stream's malformed lines, and return its events."""
-    job.for_each_batch(parsed.where(F.col("reason").isNotNull()), quarantine)
+    job.for_each_batch(parsed.where(F.isnotnull("reason")), quarantine)
     return well_formed(parsed)
 
 
@@ -92,4 +91,4 @@ def _stream_path(spark: SparkSession, source: str) -> str:
 
 
 def _drop_parsed_text(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
