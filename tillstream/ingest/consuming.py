@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,9 +48,9 @@ class BehaviorConsumer:
         rejects = batch.rows.where(~sound).select(*position, "payload", "reason")
         self._append(batch, "quarantine", rejects)
         events = batch.rows.where(sound).select(*position, *LAYOUTS["behavior"])
-        return self._append(batch, "events", events)
+        return self._append(batch, "events", events).result()
 
-    def _append(self, batch: Batch, table: str, records: DataFrame) -> DataFrame:
+    def _append(self, batch: Batch, table: str, records: DataFrame) -> Future[DataFrame]:
         if KafkaTopic.at(self.address):
             # Spark reads each offset of a broker once. Only a copy in a folder can repeat records.
             return batch.append(table, records, day="append_day")
@@ -62,7 +63,8 @@ class BehaviorConsumer:
         if self.from_latest and not tables.has("events"):
             held = spark.read.schema(SCHEMAS["behavior_topic"]).parquet(self.address, **nested)
             ends = held.groupBy("topic_partition").agg(F.max("topic_offset").alias("skipped_to"))
-            Batch(tables, 0, held).append("skipped_offsets", ends)
+            with Batch(tables, 0, held) as attaching:
+                attaching.append("skipped_offsets", ends)
         if not tables.has("skipped_offsets"):
             return records
         joined = records.join(tables.read("skipped_offsets"), "topic_partition", "left")

@@ -28,7 +28,8 @@ def load_feeds(spark: SparkSession, source: str, output: str, *, run: Run = CATC
 
     def process(batch: Batch) -> None:
         batch.append("quarantine", malformed(batch.rows))
-        _append_feeds(batch, batch.rows.where(F.isnull("reason")))
+        for feed in LAYOUTS:
+            batch.append(feed, _feed_events(batch.rows, feed))
 
     lines = check_feed_lines(line_stream(spark, source, None, run))
     return run_batches(lines, process, output, run)
@@ -68,11 +69,11 @@ def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output
     """
 
     def process(batch: Batch) -> None:
-        verdicts = materialize(_file_verdicts(check_feed_lines(batch.rows)))
-        sound_files = verdicts.where(equals("status", "loaded")).select(*FILE)
-        sound = batch.cache(check_feed_lines(lookup(batch.rows, sound_files, FILE, "left_semi")))
-        written = _append_feeds(batch, sound)
-        loaded = reduce(DataFrame.union, [table.select(*FILE) for table in written])
+        checked = batch.cache(check_feed_lines(batch.rows))
+        verdicts = materialize(_file_verdicts(checked))
+        sound = lookup(checked, verdicts.where(equals("status", "loaded")), FILE, "left_semi")
+        writes = [batch.append(feed, _feed_events(sound, feed)) for feed in LAYOUTS]
+        loaded = reduce(DataFrame.union, [write.result().select(*FILE) for write in writes])
         counts = loaded.groupBy(*FILE).agg(F.count("*").alias("loaded_rows"))
         log = verdicts.join(counts, list(FILE), "left").fillna(0, "loaded_rows")
         batch.append("load_log", log)
@@ -80,13 +81,9 @@ def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output
     return process_new_files(read_path(spark, source, "feed_lines"), process, output)
 
 
-def _append_feeds(batch: Batch, sound_lines: DataFrame) -> list[DataFrame]:
-    """Append well-formed lines to the typed table of their feed, and return what was stored."""
-    stored = []
-    for feed, layout in LAYOUTS.items():
-        events = with_fields(sound_lines.where(equals("feed", feed)), feed)
-        stored.append(batch.append(feed, events.select("seq", *FILE, *layout)))
-    return stored
+def _feed_events(checked: DataFrame, feed: str) -> DataFrame:
+    sound = checked.where(equals("feed", feed) & F.isnull("reason"))
+    return with_fields(sound, feed).select("seq", *FILE, *LAYOUTS[feed])
 
 
 def _file_verdicts(checked: DataFrame) -> DataFrame:

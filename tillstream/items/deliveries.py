@@ -36,7 +36,7 @@ def update_item_days(spark: SparkSession, source: str, output: str, *, batches:
         per_user = events.groupBy(utc_date("ts").alias("event_day"), "item_id", "user_id").agg(
             F.count_if(is_view()).alias("views"), F.count_if(is_purchase()).alias("purchases")
         )
-        new_activity = batch.append("activity", per_user, day="event_day")
+        new_activity = batch.append("activity", per_user, day="event_day").result()
         totals = (
             batch.with_earlier("activity", new_activity, ITEM_DAY)
             .groupBy(*ITEM_DAY)
@@ -70,7 +70,7 @@ def update_ranking_changelog(
 
     def process(batch: Batch) -> None:
         spans = windows.spans(item_views(_parse(batch)), ["file_name", "item_id"])
-        spans = batch.append("spans", spans.withColumn("day", day), day="day")
+        spans = batch.append("spans", spans.withColumn("day", day), day="day").result()
         overlapping = F.sequence(F.col("first_window") - windows.per_event + 1, "last_window")
         starts = spans.select(overlapping.alias("starts")).distinct()
         nearby = starts.select(F.explode("starts").alias("first_window")).withColumn("day", day)

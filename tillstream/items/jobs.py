@@ -53,7 +53,7 @@ def hot_items(
         progress.set_aside_late(views, progress.missed_a_window(windows))
         stretches = batch.cache(progress.close(windows, views, ["item_id"]))
         batch.append("counts", windows.expand(stretches))
-        ranking = batch.append("ranking", windows.top(stretches, "item_id", top))
+        ranking = batch.append("ranking", windows.top(stretches, "item_id", top)).result()
         batch.append("leaderboards", item_leaderboards(ranking))
 
     return run_batches(consumer.stream(spark, output, run), process, output, run)
@@ -84,7 +84,7 @@ def hot_items_sql(
             tables.read("events").createOrReplaceTempView(view)
 
     def process(batch: Batch) -> None:
-        events = batch.append("events", quarantine(batch).drop("feed"))
+        events = batch.append("events", quarantine(batch).drop("feed")).result()
         expose(batch.output)
         progress = Progress.of(batch, events, disorder=disorder)
         views = item_views(events)

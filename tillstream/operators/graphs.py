@@ -6,6 +6,9 @@ the joins on nodes with very many edges.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,8 +16,13 @@ from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize, materialize_measured
 from tillstream.plans.skew import KeySlices
 
-# The steps of one pass share a single shuffle of the edges and a single write of the state.
+# The steps of one pass share a single write of the state. As merge joins, they also share a single
+# shuffle of the edges and keep the partitioning of the step before.
 STEPS_PER_PASS = 4
+# Most searches end before shortcuts would repay the cost of building them.
+PASSES_WITHOUT_SHORTCUTS = 8
+# Walks around a closed chain could double for ever.
+LONGEST_SHORTCUT_DOUBLINGS = 30
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -25,20 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Beyond" (2014): edges never multiply, and each pass about halves the length of a chain.
     """
     downward = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    edges = materialize(downward.where(F.col("high") != F.col("low")).distinct())
+    distinct = downward.where(F.col("high") != F.col("low")).distinct()
+    edges, measured = materialize_measured(distinct, edges=F.count("*"))
     while True:
-        to_lowest = lookup(edges, _lowest_neighbors(edges, "low"), ["low"], "left").select(
+        # Moving the low ends does not change which high ends are busy.
+        lows, highs = (KeySlices(edges, [end], count=measured["edges"]) for end in ("low", "high"))
+        lowered = lookup(edges, _lowest_neighbors(edges, "low"), ["low"], "left", lows).select(
             "high", F.coalesce("lowest", "low").alias("low"), F.isnotnull("lowest").alias("moved")
         )
-        # Moving the low ends leaves every node as many edges downward as it had.
-        busy = KeySlices(edges, ["high"])
         stays = F.col("low") == F.col("lowest")
-        starred = lookup(to_lowest, _lowest_neighbors(to_lowest, "high"), ["high"], slices=busy)
+        starred = lookup(lowered, _lowest_neighbors(lowered, "high"), ["high"], slices=highs)
         merged = starred.groupBy(
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),
         ).agg(F.max(F.col("moved") | ~stays).alias("moved"))
-        edges, measured = materialize_measured(merged, moved=F.count_if("moved"))
+        edges, measured = materialize_measured(merged, edges=F.count("*"), moved=F.max("moved"))
         edges = edges.drop("moved")
         if not measured["moved"]:
             return edges.toDF("node", "component")
@@ -53,19 +62,20 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     ``edges`` has undirected ``(a, b, length)`` rows, and ``sources`` has ``(node, source)`` rows.
     Among equally near sources, the smallest ``source`` wins. Each pass goes on only from the nodes
-    that the pass before improved.
+    that the pass before improved. In a long search, it also adds shortcuts of twice the length
+    along unbranched chains, so that such a chain takes a logarithmic number of passes.
     """
     a, b, length, none = F.col("a"), F.col("b"), F.col("length"), F.lit(0)
     # Edges of no length from each node to itself keep what one step found alive in the next.
     directions = F.stack(F.lit(4), a, b, length, b, a, length, a, a, none, b, b, none)
     arcs = materialize(edges.select(directions.alias("node", "target", "length")).distinct())
-    busy = KeySlices(arcs, ["node"])
+    busy, shortcuts = KeySlices(arcs, ["node"]), _chain_shortcuts(arcs.where(length > 0))
     at_source = F.struct(F.lit(0).cast("bigint").alias("distance"), "source")
     frontier = known = materialize(sources.groupBy("node").agg(F.min(at_source).alias("path")))
     shortest = F.min(F.col("path").withField("distance", F.col("path.distance") + length))
-    while True:
+    for passes in count(1):
         for _ in range(STEPS_PER_PASS):
-            stepped = lookup(arcs, frontier, ["node"], slices=busy)
+            stepped = lookup(arcs, frontier.hint("merge"), ["node"], slices=busy)
             frontier = stepped.groupBy(F.col("target").alias("node")).agg(shortest.alias("path"))
         before = known.withColumn("old", F.col("path"))
         improved = ~F.min("path").eqNullSafe(F.min("old"))
@@ -78,6 +88,30 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
         if not measured["improved"]:
             return best.select("node", "path.*")
         known, frontier = best.drop("improved"), best.where("improved").drop("improved")
+        if passes >= PASSES_WITHOUT_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
+            arcs = arcs.union(longer)
+
+
+def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
+    """Yield the walks of 2, 4, 8 and more arcs that pass only through nodes with two arcs."""
+    in_chain = arcs.groupBy("node").count().where(F.col("count") == 2)
+    walks = lookup(arcs, in_chain, ["node"], "left_semi").withColumns(
+        {"second": F.col("target"), "last_but_one": F.col("node")}
+    )
+    for _ in range(LONGEST_SHORTCUT_DOUBLINGS):
+        onward = walks.select(F.col("node").alias("target"), F.struct("*").alias("onward"))
+        joined = lookup(walks, onward, ["target"])
+        doubled = joined.where(F.col("onward.second") != F.col("last_but_one")).select(
+            "node",
+            "onward.target",
+            (F.col("length").cast("bigint") + F.col("onward.length")).alias("length"),
+            "second",
+            "onward.last_but_one",
+        )
+        walks = materialize(doubled)
+        if walks.isEmpty():
+            return
+        yield walks.select("node", "target", "length")
 
 
 def page_rank(
@@ -109,7 +143,8 @@ def page_rank(
             "node", "has_links", F.col("score").alias("old"), F.lit(jump).alias("score")
         )
         for _ in range(STEPS_PER_PASS):
-            followed = lookup(links, scores.select("node", "score"), ["node"], slices=busy).select(
+            leaving = scores.select("node", "score").hint("merge")
+            followed = lookup(links, leaving, ["node"], slices=busy).select(
                 F.col("target").alias("node"),
                 (F.col("score") * F.col("share") * damping).alias("score"),
             )

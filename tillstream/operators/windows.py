@@ -26,6 +26,7 @@ from tillstream.plans.skew import shuffle_partitions
 
 RANGE = ("first_window", "last_window")
 MIN_SECTION_WINDOWS = 512
+TILE_RATIO = 15
 
 
 @dataclass(frozen=True)
@@ -119,10 +120,15 @@ class SlidingWindows:
     ) -> DataFrame:
         """The ``n`` leading keys of each window, or of each window and ``within`` group.
 
-        A stretch that ``n`` others beat over the very same range leads in no window, so the long
-        tail of rarely seen keys is eliminated before it is expanded.
+        A stretch that ``n`` others beat over the very same range leads in no window. Cutting the
+        survivors at ever finer common borders makes more ranges the same, so the long tail of
+        rarely seen keys is eliminated before it is expanded.
         """
         contenders = top_n(stretches, [*within, *RANGE], key, n, by).drop("rn")
+        tile = self.per_event // TILE_RATIO
+        while tile > 1:
+            contenders = top_n(_cut(contenders, tile), [*within, *RANGE], key, n, by).drop("rn")
+            tile //= TILE_RATIO
         ranked = top_n(self.expand(contenders), ["window_end", *within], key, n, by)
         leading = ["window_end", *within, "rn", key]
         return ranked.select(*leading, *[name for name in ranked.columns if name not in leading])
@@ -173,7 +179,7 @@ def merge_spans(spans: DataFrame, keys: Sequence[str]) -> DataFrame:
     return spans.groupBy(*keys, *RANGE).agg(*[F.sum(name).alias(name) for name in measures])
 
 
-def clip(spans: DataFrame, first_window: int, last_window: int) -> DataFrame:
+def clip(spans: DataFrame, first_window: int | Column, last_window: int | Column) -> DataFrame:
     """The parts of spans or stretches that lie in a range of window numbers."""
     clipped = {
         "first_window": F.greatest("first_window", F.lit(first_window)),
@@ -182,6 +188,14 @@ def clip(spans: DataFrame, first_window: int, last_window: int) -> DataFrame:
     return spans.withColumns(clipped).where(F.col("first_window") <= F.col("last_window"))
 
 
+def _cut(stretches: DataFrame, tile: int) -> DataFrame:
+    """Cut stretches at every multiple of ``tile`` windows."""
+    tiles = F.sequence(*[floor_div(F.col(name), tile) for name in RANGE])
+    start = F.col("_tile") * tile
+    tiled = stretches.withColumn("_tile", F.explode(tiles))
+    return clip(tiled, start, start + tile - 1).drop("_tile")
+
+
 def _join_adjoining(stretches: DataFrame, groups: Sequence[Column | str]) -> DataFrame:
     in_order = Window.partitionBy(*groups).orderBy("first_window")
     first, last, count = F.col("first_window"), F.col("last_window"), F.col("cnt")

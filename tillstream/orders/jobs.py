@@ -71,7 +71,7 @@ def order_status(
         progress, events = _timely_events(batch, disorder)
         keys = ["order_id", "event_type"]
         earliest = progress.in_order("events", events).groupBy(*keys).agg(F.min("ts").alias("ts"))
-        firsts = batch.append_new("first_events", earliest, keys)
+        firsts = batch.append_new("first_events", earliest, keys).result()
         # An event is kept until any partner it has would have been reported even without it.
         recent = progress.with_recent("first_events", firsts, timeout + 2 * grace)
         decided = order_statuses(recent, timeout, grace).where(progress.just_passed(decided_ts))

@@ -43,7 +43,8 @@ def hot_pages(
     windows = SlidingWindows(window, slide)
 
     def process(batch: Batch) -> None:
-        requests = batch.append("requests", quarantine(batch))
+        requests = quarantine(batch)
+        batch.append("requests", requests)
         progress = Progress.of(batch, requests, disorder=disorder)
         marked = with_arrival_watermark(requests, disorder, at_least=progress.previous_watermark())
         gets = batch.cache(marked.where(is_get()))
@@ -55,7 +56,7 @@ def hot_pages(
         changed = _changed(stretches, progress.closed_windows(windows))
         batch.upsert("counts", windows.expand(changed), ["window_end", "url"])
         ranking = windows.top(stretches.drop("new_cnt"), "url", top)
-        ranking = batch.upsert("ranking", ranking, ["window_end"])
+        ranking = batch.upsert("ranking", ranking, ["window_end"]).result()
         batch.upsert("leaderboards", leaderboards(ranking, "url", "url", "hits"), ["window_end"])
 
     return run_batches(access_log_stream(spark, source, zone, run), process, output, run)

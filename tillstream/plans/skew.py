@@ -34,15 +34,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
 class KeySlices:
     """Cut points that divide each busy key's rows, in ``order``, into slices of similar size.
 
-    Creating one reads the key and order columns of ``rows`` twice: to count and to sample.
+    Creating one counts ``rows``, unless their ``count`` is given, and samples the key and order
+    columns if there are enough of them.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        count: int | None = None,
+    ):
         self._has_keys = bool(keys)
-        self._key_hash = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+        # A hash depends on the type, which the same key may not have in another table.
+        typed_keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
+        self._key_hash = F.xxhash64(*typed_keys) if keys else F.lit(0).cast("bigint")
         parts = [self._key_hash, *_as_integers(rows, order)]
         self._position = [part.alias(f"p{index}") for index, part in enumerate(parts)]
-        self._cuts = _sample_cuts(rows.select(*self._position))
+        self._cuts = _sample_cuts(rows, self._position, rows.count() if count is None else count)
         self._cuts_per_key = Counter(cut[0] for cut in self._cuts)
 
     @property
@@ -87,15 +96,14 @@ def _as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     return [F.coalesce(part, F.lit(-(2**63))) for part in parts]
 
 
-def _sample_cuts(positions: DataFrame) -> list[tuple[int, ...]]:
-    spark = positions.sparkSession
-    total = positions.count()
+def _sample_cuts(rows: DataFrame, position: list[Column], total: int) -> list[tuple[int, ...]]:
+    spark = rows.sparkSession
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
     slice_rows = max(smallest, math.ceil(total / slices))
     if total <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = sorted(map(tuple, positions.sample(stride / slice_rows, seed=0).collect()))
-    by_key = groupby(sample, key=itemgetter(0))
+    sample = rows.sample(stride / slice_rows, seed=0).select(*position).collect()
+    by_key = groupby(sorted(map(tuple, sample)), key=itemgetter(0))
     return [cut for _, key_sample in by_key for cut in list(key_sample)[stride::stride]]

@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A micro-batch compiles more plans than the default of 100 that are kept for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows each micro-batch down.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

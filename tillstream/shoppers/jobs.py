@@ -78,7 +78,8 @@ def cart_abandonment(
 
     def process(batch: Batch) -> None:
         progress = Progress.of(batch, batch.rows, disorder=NO_TIME)
-        events = batch.append("cart_events", cart_events(batch.rows))
+        events = cart_events(batch.rows)
+        batch.append("cart_events", events)
         # Carts that are still waiting are looked at again along with those that have news.
         touched = batch.with_carried("waiting", events.select(*USER_ITEM))
         earlier = batch.earlier("cart_events", touched, USER_ITEM)

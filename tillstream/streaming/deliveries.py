@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize
+from tillstream.plans.skew import KeySlices
 from tillstream.streaming.output import Batch, Output
 
 FILE = ("feed", "file_name")
@@ -29,14 +30,16 @@ def process_new_files(
     tables = Output(lines.sparkSession, output)
     finished = tables.folder / "_checkpoint" / "finished"
     delivered = materialize(lines.select(*FILE).distinct())
+    large_files = KeySlices(lines, FILE)
 
     def run_batch(number: int, files: DataFrame) -> None:
         with Batch(tables, number, lines) as batch:
-            batch.rows = lookup(lines, batch.append("files", files), FILE, "left_semi")
+            recorded = batch.append("files", files).result()
+            batch.rows = lookup(lines, recorded, FILE, "left_semi", large_files)
             process(batch)
         (finished / str(number)).write_text_once("")
 
-    started = sum(name.startswith("batch=") for name in (tables.folder / "files").names())
+    started = tables.batch_count("files")
     if started and not (finished / str(started - 1)).exists():
         claimed = tables.versions("files").where(f"batch = {started - 1}").drop("batch")
         if not claimed.join(delivered, list(FILE), "left_anti").isEmpty():

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -26,6 +28,8 @@ from tillstream.sources.files import FilePath
 
 # In a keyed table, a row with this column set removes its key.
 DELETED = "is_deleted"
+CONCURRENT_WRITES = 4
+LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -56,17 +60,17 @@ class Output:
 
     def has(self, table: str) -> bool:
         """Whether a batch has written to ``table``, even if no rows."""
-        return (self.folder / table / "_layout.json").exists()
+        return (self.folder / table / LAYOUT_FILE).exists()
 
     def layout(self, table: str) -> TableLayout:
         """The layout that ``table`` was created with."""
         if not self.has(table):
             raise FileNotFoundError(f"{self.folder} has no table named {table!r}")
-        return TableLayout.from_json((self.folder / table / "_layout.json").read_text())
+        return TableLayout.from_json((self.folder / table / LAYOUT_FILE).read_text())
 
     def declare(self, table: str, layout: TableLayout) -> None:
         """Create ``table`` unless it exists."""
-        (self.folder / table / "_layout.json").write_text_once(layout.to_json())
+        (self.folder / table / LAYOUT_FILE).write_text_once(layout.to_json())
 
     def versions(self, table: str) -> DataFrame:
         """Every row ever written to ``table``, with the number of its ``batch``."""
@@ -76,7 +80,12 @@ class Output:
 
     def read(self, table: str) -> DataFrame:
         """The current content of ``table``: all rows, or the latest of each key if it is keyed."""
-        return _current(self.versions(table), self.layout(table).keys)
+        keys = self.layout(table).keys if self.batch_count(table) > 1 else ()
+        return _current(self.versions(table), keys)
+
+    def batch_count(self, table: str) -> int:
+        """The number of batches that have written to ``table``."""
+        return sum(name.startswith("batch=") for name in (self.folder / table).names())
 
 
 class Batch:
@@ -84,6 +93,8 @@ class Batch:
 
     A batch sees only what batches with a smaller ``number`` wrote, so a second attempt computes
     the same as the first. ``final`` is true if the input ends with this batch.
+
+    Use it as a context manager. Its writes run side by side, and leaving the block waits for them.
     """
 
     def __init__(self, output: Output, number: int, rows: DataFrame, final: bool = False):
@@ -93,28 +104,36 @@ class Batch:
         self.final = final
         self.created_carries: list[FilePath] = []
         self._cached: list[DataFrame] = []
+        self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
+        self._writes: list[Future] = []
 
     def __enter__(self) -> Batch:
         return self
 
     def __exit__(self, *_: object) -> None:
+        self._writers.shutdown()
         for rows in reversed(self._cached):
             rows.unpersist()
+        for write in self._writes:
+            write.result()
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for reuse until the batch ends. Lost blocks are recomputed."""
         self._cached.append(rows.persist())
         return rows
 
-    def append(self, table: str, rows: DataFrame, day: str | None = None) -> DataFrame:
-        """Add ``rows`` to a table, in folders by the date column ``day``; return them as stored."""
-        return self._write(table, rows, TableLayout(rows.schema, day=day))
+    def append(self, table: str, rows: DataFrame, day: str | None = None) -> Future[DataFrame]:
+        """Add ``rows`` to a table, optionally in folders by the date column ``day``.
+
+        The result is the rows as stored, to go on from without computing them again.
+        """
+        return self._start(self._write, table, rows, TableLayout(rows.schema, day=day))
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
-    ) -> DataFrame:
+    ) -> Future[DataFrame]:
         """Like :meth:`append`, but ``rows`` replace all earlier rows with the same ``keys``."""
-        return self._write(table, rows, TableLayout(rows.schema, list(keys), day))
+        return self._start(self._write, table, rows, TableLayout(rows.schema, list(keys), day))
 
     def replace(
         self, table: str, old: DataFrame | None, new: DataFrame, keys: Sequence[str]
@@ -128,7 +147,7 @@ class Batch:
         self.upsert(table, rows.drop("is_add"), keys)
 
     def route(self, rows: DataFrame, **tables: Column) -> None:
-        """Append each row to the first of the named tables whose condition it meets, in one pass."""
+        """In one pass, append each row to the first named table whose condition it meets."""
         target = F.coalesce(*[F.when(condition, table) for table, condition in tables.items()])
         with self._staged(rows.withColumn("target", target), "target") as staging:
             for table in tables:
@@ -159,8 +178,8 @@ class Batch:
 
     def append_new(
         self, table: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
-    ) -> DataFrame:
-        """Append and return the ``rows``, unique by ``keys``, that the table does not have yet."""
+    ) -> Future[DataFrame]:
+        """Append those of the ``rows``, unique by ``keys``, that the table does not have yet."""
         earlier = self.earlier(table, rows, keys)
         if earlier is not None:
             known = earlier.select(F.struct(*keys).alias("_known"))
@@ -169,15 +188,15 @@ class Batch:
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next batch."""
-        target = self._carry_folder(self.number) / name
-        with self._staged(rows) as staging:
-            if _publish(staging, target):
-                self.created_carries.append(target)
+        self._start(self._write_carry, rows, self._carry_folder(self.number) / name)
 
     def carried(self, name: str) -> DataFrame | None:
         """The rows that the previous batch handed on, if any."""
         folder = self._carry_folder(self.number - 1) / name
-        return self.output.spark.read.parquet(str(folder)) if folder.exists() else None
+        if not folder.exists():
+            return None
+        layout = TableLayout.from_json((folder / LAYOUT_FILE).read_text())
+        return self.output.spark.read.schema(layout.schema).parquet(str(folder))
 
     def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that the previous batch handed on."""
@@ -193,6 +212,12 @@ class Batch:
         note = self._carry_folder(self.number - 1) / f"{name}.json"
         return json.loads(note.read_text()) if note.exists() else default
 
+    def _start(self, write: Callable[..., Any], *arguments: object) -> Future:
+        # The thread inherits the job group, so that stopping the query cancels the write.
+        in_this_job = inheritable_thread_target(self.output.spark)(write)
+        self._writes.append(self._writers.submit(in_this_job, *arguments))
+        return self._writes[-1]
+
     def _write(self, table: str, rows: DataFrame, layout: TableLayout) -> DataFrame:
         self.output.declare(table, layout)
         target = self._table_folder(table)
@@ -200,6 +225,12 @@ class Batch:
             _publish(staging, target)
         return self.output.spark.read.schema(rows.schema).parquet(str(target)).select(*rows.columns)
 
+    def _write_carry(self, rows: DataFrame, target: FilePath) -> None:
+        with self._staged(rows) as staging:
+            (staging / LAYOUT_FILE).write_text_once(TableLayout(rows.schema).to_json())
+            if _publish(staging, target):
+                self.created_carries.append(target)
+
     @contextmanager
     def _staged(self, rows: DataFrame, partition_by: str | None = None) -> Iterator[FilePath]:
         staging = self.output.folder / "_staging" / uuid.uuid4().hex

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
@@ -20,13 +21,13 @@ END_OF_INPUT = "_end_of_input"
 # The start of the year 9000, which is later than any window's end.
 END_OF_TIME_SECONDS = 221_845_392_000
 
-# Keeps operator state off the heap. Used unless the session chooses otherwise.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
+# These keep operator state off the heap. They apply unless the session names a provider itself.
+ROCKSDB_SETTINGS = {
+    PROVIDER_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class StreamJob:
         self._writers: list[DataStreamWriter] = []
 
     def for_each_batch(self, stream: DataFrame, process: Callable[[Batch], object]) -> None:
-        """Call ``process`` with each micro-batch of a stateless ``stream``, at most once per job."""
+        """Add the job's one query that hands each micro-batch of ``stream`` to ``process``."""
         own_carries: dict[int, list[FilePath]] = {}
 
         def handle(rows: DataFrame, number: int) -> None:
@@ -84,7 +85,7 @@ class StreamJob:
             with Batch(self.output, number, rows) as batch:
                 self._prepare(batch)
                 process(batch)
-                own_carries[number] = batch.created_carries
+            own_carries[number] = batch.created_carries
 
         marked = stream.unionByName(self._end_marker(), allowMissingColumns=True)
         self._add("batches", marked.writeStream.foreachBatch(handle))
@@ -102,20 +103,20 @@ class StreamJob:
         """Append a stateful stream's final rows to ``table``, or upsert its updates by ``keys``."""
 
         def handle(rows: DataFrame, number: int) -> None:
-            Batch(self.output, number, rows).upsert(table, rows, keys)
+            with Batch(self.output, number, rows) as batch:
+                batch.upsert(table, rows, keys)
 
         mode = "update" if keys else "append"
         self._add(table, results.writeStream.outputMode(mode).foreachBatch(handle))
 
     def run(self) -> Output:
         """Run the queries until the input is used up or, when following, until they are stopped."""
-        with _default_settings(self._spark, STATE_SETTINGS):
-            if self._run.drain:
-                if self._run.max_files_per_batch:
-                    # The marker must not overtake files that wait for a later batch.
-                    self._run_queries()
-                (self._markers / "marker").write_text_once(str(END_OF_TIME_SECONDS))
-            self._run_queries()
+        if self._run.drain:
+            if self._run.max_files_per_batch:
+                # The marker must not overtake files that wait for a later batch.
+                self._run_queries()
+            (self._markers / "marker").write_text_once(str(END_OF_TIME_SECONDS))
+        self._run_queries()
         return self.output
 
     def _end_marker(self) -> DataFrame:
@@ -145,8 +146,9 @@ class StreamJob:
     def _run_queries(self) -> None:
         running = []
         try:
-            for writer in self._writers:
-                running.append(writer.start())
+            with _rocksdb_by_default(self._spark):
+                for writer in self._writers:
+                    running.append(writer.start())
             while running:
                 # Taking turns lets the failure of any one query surface and stop the others.
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -165,12 +167,15 @@ def run_batches(
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    missing = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
+def _rocksdb_by_default(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so they are changed only that long."""
+    with _SETTINGS_LOCK:
+        unset = [name for name in ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+        changed = unset if PROVIDER_SETTING in unset else []
+        for name in changed:
+            spark.conf.set(name, ROCKSDB_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in changed:
+                spark.conf.unset(name)

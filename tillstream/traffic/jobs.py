@@ -109,11 +109,11 @@ def dashboard(
     """
 
     def process(batch: Batch) -> None:
-        per_item = batch.rows.groupBy("day", "window_end", "item_id").agg(F.count("*").alias("cnt"))
-        per_item = batch.append("item_views", per_item, day="day")
+        counts = batch.rows.groupBy("day", "window_end", "item_id").agg(F.count("*").alias("cnt"))
         visitors = batch.rows.where(has("user_id")).drop("item_id").distinct()
-        visitors = batch.append_new("visitors", visitors, ["window_end", "user_id"], day="day")
-        uv = visitors.select("window_end", F.lit(1).alias("uv"))
+        newcomers = batch.append_new("visitors", visitors, ["window_end", "user_id"], day="day")
+        per_item = batch.append("item_views", counts, day="day").result()
+        uv = newcomers.result().select("window_end", F.lit(1).alias("uv"))
         published = batch.earlier("dashboard", per_item, ["window_end"])
         if published is not None:
             uv = uv.union(published.select("window_end", "uv"))
