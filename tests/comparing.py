@@ -7,9 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from tillstream.reference_sql import reference_sql
 from tillstream.sources.tables import SCHEMAS, table_path
 
 
@@ -24,18 +22,11 @@ def run_sql(folder: str | Path, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_matches_reference(actual: DataFrame, name: str, folder: str | Path) -> int:
-    """Hold a result against the reference SQL of this name, and return its number of rows."""
-    expected = run_sql(folder, reference_sql(name))
-    assert_same_table(actual, expected)
-    return expected.num_rows
-
-
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any row order."""
-    left, right = _sorted(actual.toArrow()), _sorted(expected)
-    assert left.schema == right.schema
-    assert left.num_rows == right.num_rows
+    left, right = _sorted(actual), _sorted(expected)
+    assert left.schema == right.schema, f"got {left.schema}, expected {right.schema}"
+    assert left.num_rows == right.num_rows, f"got {left.num_rows} rows, expected {right.num_rows}"
     for name in left.column_names:
         if pa.types.is_floating(left[name].type):
             np.testing.assert_allclose(left[name].to_numpy(), right[name].to_numpy(), rtol=1e-12)

@@ -13,8 +13,6 @@ from tests.odd_tables import write_odd_tables
 from tillstream.plans.skew import MIN_SLICE_ROWS_SETTING
 from tillstream.session import build_session
 
-pytest.register_assert_rewrite("tests.comparing")
-
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:

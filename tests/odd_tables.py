@@ -12,35 +12,24 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tests.building import arrow_table
 from tillstream.sources.tables import SCHEMAS, table_path
 
 SECOND = 1_000_000
 # Midnight at UTC+8, on a day when much of the world changes its clocks.
 START = int(datetime(2025, 3, 9, 16, tzinfo=timezone.utc).timestamp())
 LARGEST_ID = 2**63 - 1
-ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "int": pa.int32(),
-    "string": pa.string(),
-    "binary": pa.binary(),
-    "boolean": pa.bool_(),
-    "timestamp": pa.timestamp("us", "UTC"),
-}
 ODD_NUMBERS = ["", " 7", "7 ", "7\n", "+007", "-0", "1.0", "1e3", '"7"', "٧", "-", "0" * 300 + "7"]
 ODD_NUMBERS += map(str, [2**31 - 1, 2**31, -(2**31), -(2**31) - 1, 2**63, -(2**63), -(2**63) - 1])
-ODD_TIMES = ["31/02/2025:10:00:00", "09/03/2025:24:00:00", "09/03/2025:10:00:60", "09/Mar/2025:1:0"]
-ODD_TIMES += ["9/3/2025:10:00:00", "31/12/1969:23:59:59", "01/01/1970:00:00:00", "01/01/2100:00:00:00"]
+ODD_TIMES = ["31/02/2025:10:00:00", "09/03/2025:24:00:00", "09/03/2025:10:00:60", "9/Mar/2025:1:0"]
+ODD_TIMES += ["31/12/1969:23:59:59", "01/01/1970:00:00:00", "01/01/2100:00:00:00"]
 
 
 def write_rows(folder: Path, name: str, rows: Sequence[tuple]) -> None:
     """Write one table of a data folder. Times are microseconds since the epoch."""
-    fields = [field.split() for field in SCHEMAS[name].split(", ")]
-    schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in fields])
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pq.write_table(table, table_path(folder, name))
+    pq.write_table(arrow_table(SCHEMAS[name], rows), table_path(folder, name))
 
 
 def write_odd_tables(folder: Path, seed: int = 0) -> None:

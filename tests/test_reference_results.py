@@ -4,14 +4,36 @@ from __future__ import annotations
 
 import pytest
 
-from tests.comparing import assert_matches_reference
+from tests.comparing import assert_same_table, run_sql
+from tests.concurrency import start_cases
+from tests.odd_tables import write_rows
 from tillstream import catalog
-from tillstream.reference_sql import has_reference_sql
+from tillstream.reference_sql import has_reference_sql, reference_sql
+from tillstream.sources.tables import SCHEMAS
 
 QUERIES = catalog.queries()
-EXACT = [name for name in QUERIES if has_reference_sql(name)]
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql_on_odd_tables(spark, odd_folder, name):
-    assert assert_matches_reference(QUERIES[name](spark, odd_folder), name, odd_folder) > 0
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_folder):
+    yield from start_cases(request, lambda name: QUERIES[name](spark, odd_folder).toArrow())
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty_tables")
+    for table in SCHEMAS:
+        write_rows(folder, table, [])
+    yield from start_cases(request, lambda name: QUERIES[name](spark, str(folder)).collect())
+
+
+@pytest.mark.parametrize("name", list(filter(has_reference_sql, QUERIES)))
+def test_query_matches_its_sql_on_odd_tables(odd_results, odd_folder, name):
+    expected = run_sql(odd_folder, reference_sql(name))
+    assert expected.num_rows > 0
+    assert_same_table(odd_results[name].result(), expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_nothing_for_empty_tables(empty_results, name):
+    assert empty_results[name].result() == []

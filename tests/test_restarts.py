@@ -12,7 +12,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.building import rows_of
 from tests.comparing import assert_same_table, run_sql
+from tests.concurrency import start_cases
 from tillstream.ads import jobs as ads
 from tillstream.ingest import consuming, loading, publishing
 from tillstream.items import jobs as items
@@ -21,7 +23,7 @@ from tillstream.marketing import jobs as marketing
 from tillstream.orders import jobs as orders
 from tillstream.pages import jobs as pages
 from tillstream.payments import jobs as payments
-from tillstream.reference_sql import reference_sql
+from tillstream.reference_sql import expand_uses, reference_sql
 from tillstream.shoppers import jobs as shoppers
 from tillstream.streaming.output import Output
 from tillstream.streaming.runner import DRAIN
@@ -106,6 +108,39 @@ CASES = {
 }
 
 
+def rejects(*feeds: str) -> str:
+    return f"-- uses: feed_line_rejects\nFROM feed_line_rejects WHERE feed IN {list(feeds)}"
+
+
+SIDE_OUTPUTS = {
+    ("ingest_feed_lines", "quarantine"): "-- uses: feed_line_rejects\nFROM feed_line_rejects",
+    ("page_views_job", "quarantine"): rejects("behavior"),
+    ("login_burst_job", "quarantine"): rejects("login"),
+    ("payment_match_job", "quarantine"): rejects("order", "receipt"),
+    ("payment_reconcile_job", "quarantine"): rejects("order", "receipt"),
+    ("hot_items_job", "events"): "-- uses: topic_events\nFROM topic_events",
+    ("hot_items_job", "quarantine"): """-- uses: topic_events
+        SELECT DISTINCT topic_partition, topic_offset, payload
+        FROM behavior_topic ANTI JOIN topic_events USING (topic_partition, topic_offset)""",
+    ("hot_items_job", "leaderboards"): """-- uses: hot_items_job
+        SELECT DISTINCT window_end FROM hot_items_job""",
+    ("hot_pages_job", "counts"): "-- uses: corrected_url_counts\nFROM corrected_url_counts",
+    ("hot_pages_job", "leaderboards"): """-- uses: hot_pages_job
+        SELECT DISTINCT window_end FROM hot_pages_job""",
+    ("hot_pages_job", "late"): """-- uses: logged_requests as page_requests, request_lateness
+        SELECT seq, url, ts FROM request_lateness WHERE status = 'too_late'""",
+    ("ad_clicks_job", "warnings"): """-- uses: feed_events as ad_clicks, blacklist_warnings
+        FROM blacklist_warnings""",
+    ("app_channels_job", "untimed"): "FROM app_events WHERE ts IS NULL",
+    ("stream_timely_login_triples", "late"): """-- uses: known_logins, timely_logins
+        SELECT seq, user_id, ts FROM known_logins ANTI JOIN timely_logins USING (seq)""",
+    ("order_timeout_job", "timed_out"): """-- uses: order_timeout_job
+        FROM order_timeout_job WHERE status = 'timeout'""",
+    ("stream_order_state", "incomplete"): "FROM order_events WHERE order_id IS NULL OR ts IS NULL",
+    ("stream_dedup_behavior", "untimed"): "FROM behavior_events WHERE ts IS NULL",
+}
+
+
 def deliver_part(rows: pa.Table, part: int, source: Path) -> None:
     start, stop = (rows.num_rows * edge // PARTS for edge in (part, part + 1))
     source.mkdir(exist_ok=True)
@@ -120,16 +155,46 @@ def forget_last_commits(output: Path) -> None:
         (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
+@pytest.fixture(scope="module")
+def resumed(request, spark, odd_folder, tmp_path_factory):
+    root = tmp_path_factory.mktemp("restarts")
+
+    def run_in_parts(name: str) -> Output:
+        case, source, output = CASES[name], root / f"{name}_source", root / name
+        rows = run_sql(odd_folder, case.ordered_input)
+        for part in range(PARTS - 1):
+            deliver_part(rows, part, source)
+            case.job(spark, str(source), str(output))
+        forget_last_commits(output)
+        deliver_part(rows, PARTS - 1, source)
+        return case.job(spark, str(source), str(output), run=DRAIN)
+
+    yield from start_cases(request, run_in_parts)
+
+
+def assert_holds(result: DataFrame, statement: str, folder: str) -> None:
+    expected = run_sql(folder, statement)
+    assert expected.num_rows > 0
+    assert_same_table(result.select(*expected.column_names).toArrow(), expected)
+
+
 @pytest.mark.parametrize("name", CASES)
-def test_job_resumes_without_lost_or_doubled_output(spark, odd_folder, tmp_path, name):
-    case, source, output = CASES[name], tmp_path / "source", tmp_path / "output"
-    rows = run_sql(odd_folder, case.ordered_input)
-    for part in range(PARTS - 1):
-        deliver_part(rows, part, source)
-        case.job(spark, str(source), str(output))
-    forget_last_commits(output)
-    deliver_part(rows, PARTS - 1, source)
-    result = case.result(case.job(spark, str(source), str(output), run=DRAIN))
-
-    expected = run_sql(odd_folder, reference_sql(name))
-    assert_same_table(result.select(*expected.column_names), expected)
+def test_job_resumes_without_lost_or_doubled_output(resumed, odd_folder, name):
+    assert_holds(CASES[name].result(resumed[name].result()), reference_sql(name), odd_folder)
+
+
+@pytest.mark.parametrize(("name", "table"), SIDE_OUTPUTS)
+def test_side_outputs_are_complete_after_resuming(resumed, odd_folder, name, table):
+    statement = expand_uses(SIDE_OUTPUTS[name, table])
+    assert_holds(resumed[name].result().read(table), statement, odd_folder)
+
+
+@pytest.mark.parametrize("name", ["hot_items_sql_job"])
+def test_every_retraction_cancels_an_earlier_addition(resumed, name):
+    shown, retractions = set(), 0
+    changelog = resumed[name].result().versions("changelog")
+    for _, is_add, *row in rows_of(changelog, "batch", "is_add", "window_end", "rn", "item_id", "cnt"):
+        assert (tuple(row) in shown) != is_add
+        shown ^= {tuple(row)}
+        retractions += not is_add
+    assert retractions > 0

@@ -14,11 +14,12 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
 def reference_sql(name: str) -> str:
-    """The self-contained statement in the file ``sql/<name>.sql`` of one of the subpackages.
+    """The self-contained statement in the file ``sql/<name>.sql`` of one of the subpackages."""
+    return expand_uses(_files()[name].read_text(encoding="utf-8"))
 
-    A line ``-- uses: a, b as c`` makes the statements ``a`` and ``b`` the tables ``a`` and ``c``.
-    """
-    text = _files()[name].read_text(encoding="utf-8")
+
+def expand_uses(text: str) -> str:
+    """For a line ``-- uses: a, b as c``, define tables ``a`` and ``c`` by statements a and b."""
     uses = _USES.search(text)
     if uses is None:
         return text
