@@ -25,8 +25,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "America/St_Johns",
         # Small enough that the busy keys of the small test tables are split.
         MIN_SLICE_ROWS_SETTING: "25",
-        # The tests run many short plans, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:ReservedCodeCacheSize=512m",
     }
     session = build_session("tillstream tests", settings)
     session.sparkContext.setLogLevel("OFF")

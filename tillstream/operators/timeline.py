@@ -22,7 +22,10 @@ EVENT_ORDER = ("ts", "seq")
 
 @dataclass(frozen=True)
 class Scan:
-    """An aggregate over the rows of a key that lie before a row, after it, or anywhere."""
+    """An aggregate over the rows of a key that lie before a row, after it, or anywhere.
+
+    ``merge`` combines the aggregate within a slice with the same frame's aggregate over slices.
+    """
 
     value: Column
     aggregate: Callable[[Column], Column]
@@ -46,7 +49,7 @@ def sum_before(value: Column) -> Scan:
 
 def sum_overall(value: Column) -> Scan:
     """The sum of ``value`` over all rows of the key."""
-    return Scan(value, F.sum, _add, "all")
+    return Scan(value, F.sum, _prefer_carry, "all")
 
 
 def count_before(condition: Column | None = None) -> Scan:
@@ -66,13 +69,17 @@ def min_after(value: Column) -> Scan:
 
 def max_overall(value: Column) -> Scan:
     """The largest non-null ``value`` among all rows of the key."""
-    return Scan(value, F.max, F.greatest, "all")
+    return Scan(value, F.max, _prefer_carry, "all")
 
 
 def _add(local: Column, carry: Column) -> Column:
     return F.coalesce(local, F.lit(0)) + F.coalesce(carry, F.lit(0))
 
 
+def _prefer_carry(local: Column, carry: Column) -> Column:
+    return F.coalesce(carry, local)
+
+
 class Timeline:
     """The rows of each key in a total ``order``; without keys, the whole table in that order.
 
@@ -90,7 +97,9 @@ class Timeline:
             self._busy_rows = rows.where(slices.is_busy())
         self._rows = rows
         self._within_slice = Window.partitionBy(*self._slice_keys)
-        self._across_slices = Window.partitionBy(*keys, F.col("_slice").isNotNull())
+        # This window sees one row per slice. Its last term is always true, and spares the log
+        # Spark's warning about an unpartitioned window when there are no keys.
+        self._across_slices = Window.partitionBy(*keys, F.col("_slice") >= 0)
 
     def scan(self, **scans: Scan) -> DataFrame:
         """The rows with one more column for each named scan."""
