@@ -1,4 +1,4 @@
-"""Comparing Spark results with those of the reference SQL."""
+"""Comparing Spark results with those of plain SQL in DuckDB."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ WORKERS = 6
 def start_cases(
     request: pytest.FixtureRequest, run: Callable[[str], object]
 ) -> Iterator[dict[str, Future]]:
-    """For a module's fixture: start ``run`` with the ``name`` of each selected test that uses it."""
+    """For a module's fixture: start ``run`` with the ``name`` of each selected test using it."""
     names = [
         test.callspec.params["name"]
         for test in request.session.items

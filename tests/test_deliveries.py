@@ -10,7 +10,7 @@ from tests.comparing import assert_same_table, run_sql
 from tests.concurrency import start_cases
 from tillstream.ingest.loading import load_feeds_strictly
 from tillstream.items.deliveries import update_item_days, update_ranking_changelog
-from tillstream.reference_sql import reference_sql
+from tillstream.plain_sql import plain_sql
 from tillstream.sources.tables import SCHEMAS, table_path
 from tillstream.streaming.deliveries import process_new_files
 
@@ -43,15 +43,15 @@ def redelivered(request, spark, odd_folder, tmp_path_factory):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_delivering_files_again_changes_nothing(redelivered, odd_folder, name):
-    assert_same_table(redelivered[name].result(), run_sql(odd_folder, reference_sql(name)))
+    assert_same_table(redelivered[name].result(), run_sql(odd_folder, plain_sql(name)))
 
 
 def test_a_late_line_rewrites_only_its_own_day(spark, tmp_path):
-    source, output = str(tmp_path / "lines"), str(tmp_path / "out")
-    behavior_files(spark, a="1,5,1,pv,0", b="1,5,1,pv,86400").write.parquet(source)
-    update_item_days(spark, source, output)
-    behavior_files(spark, c="1,5,1,pv,9").write.parquet(source, mode="append")
-    tables = update_item_days(spark, source, output)
+    source, output = tmp_path / "lines", str(tmp_path / "out")
+    source.mkdir()
+    for name, text in [("a.csv", "1,5,1,pv,0\n1,5,1,pv,86400\n"), ("b.csv", "1,5,1,pv,9\n")]:
+        (source / name).write_text(text)
+        tables = update_item_days(spark, str(source), output, input_format="text")
     assert rows_of(tables.read("item_days"), "pv", "uv") == [(1, 1), (2, 1)]
     rewritten = (tmp_path / "out" / "item_days" / "batch=1").glob("event_day=*")
     assert [folder.name for folder in rewritten] == ["event_day=1970-01-01"]

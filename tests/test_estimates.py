@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -16,7 +16,7 @@ from tillstream.items.heavy_hitters import heavy_items
 from tillstream.logins.anomalies import anomaly_scores
 from tillstream.logins.queries import login_anomaly_scores
 from tillstream.orders.waiting import pay_delay_quantiles
-from tillstream.reference_sql import expand_uses
+from tillstream.plain_sql import expand_uses
 from tillstream.shoppers.propensity import backtest
 from tillstream.shoppers.queries import item_recommendations, purchase_propensity, shopper_segments
 from tillstream.shoppers.recommendations import recommend
@@ -103,9 +103,10 @@ def test_an_item_right_on_the_limit_is_heavy_and_one_below_the_margin_is_not(spa
 @pytest.mark.parametrize("orders", [1, 7, 50_000])
 def test_delay_quantiles_are_delays_of_nearly_the_right_rank(spark, orders):
     events = spark.range(orders).selectExpr(
-        "id AS order_id",
-        "stack(2, 'create', timestamp_seconds(3), 'pay', timestamp_seconds(id)) AS (event_type, ts)",
+        "id",
+        "stack(2, 'create', timestamp_seconds(3), 'pay', timestamp_seconds(id))",
     )
+    events = events.toDF("order_id", "event_type", "ts")
     [(window_end, paid_orders, *delays)] = rows_of(pay_delay_quantiles(events))
     assert (window_end, paid_orders) == (3_600, orders)
     for quantile, delay in zip((0.5, 0.9, 0.99), delays):
@@ -117,12 +118,14 @@ def test_recommendations_beat_the_most_popular_items(spark, sample):
     touches = query_frame(
         sample,
         """-- uses: behaviors
-        SELECT DISTINCT user_id, item_id, ts::DATE < (SELECT max(ts)::DATE - 2 FROM behaviors) AS old
+        SELECT DISTINCT user_id, item_id,
+               ts::DATE < (SELECT max(ts)::DATE - 2 FROM behaviors) AS old
         FROM behaviors WHERE ts NOTNULL AND user_id NOTNULL AND item_id NOTNULL""",
     )
     history, later = touches[touches.old], touches[~touches.old]
-    seen, wanted = history.groupby("user_id").item_id.agg(set), set(zip(later.user_id, later.item_id))
-    popular = list(history.groupby("item_id").size().sort_values(ascending=False, kind="stable").index)
+    seen = history.groupby("user_id").item_id.agg(set)
+    wanted = set(zip(later.user_id, later.item_id))
+    popular = history.groupby("item_id").size().sort_values(ascending=False, kind="stable").index
     baseline = {
         (user, item)
         for user, own in seen.items()
@@ -130,7 +133,7 @@ def test_recommendations_beat_the_most_popular_items(spark, sample):
     }
 
     result = item_recommendations(spark, sample).toPandas().sort_values(["user_id", "rn"])
-    assert list(zip(result.user_id, result.rn)) == [(u, rn) for u in seen.index for rn in range(1, 11)]
+    assert list(zip(result.user_id, result.rn)) == list(product(seen.index, range(1, 11)))
     assert not result.duplicated(["user_id", "item_id"]).any() and result.merge(history).empty
     assert result.groupby("user_id").score.is_monotonic_decreasing.all()
     assert len(set(zip(result.user_id, result.item_id)) & wanted) > 1.3 * len(baseline & wanted)
@@ -225,5 +228,6 @@ def test_a_login_from_a_new_address_at_night_scores_highest(spark):
 
 def test_every_login_gets_a_finite_score(spark, odd_folder):
     scored = rows_of(login_anomaly_scores(spark, odd_folder), "seq", "score")
-    assert [row[:1] for row in scored] == rows_of(read_table(spark, odd_folder, "login_events"), "seq")
+    logins = read_table(spark, odd_folder, "login_events")
+    assert [row[:1] for row in scored] == rows_of(logins, "seq")
     assert all(0 <= score < 100 for _, score in scored)

@@ -21,7 +21,7 @@ DAY_BEFORE_CLOCK_CHANGE = 1_741_435_200
 @given(st.integers(-(2**63), 0), st.integers(0, 2**63), st.integers(), st.integers(0, 3))
 def test_integer_pattern_accepts_exactly_its_range(smallest, largest, anywhere, zeros):
     pattern = re.compile(integer_pattern(smallest, largest))
-    for value in (smallest - 1, smallest, smallest + 1, largest - 1, largest, largest + 1, anywhere):
+    for value in [anywhere, *(edge + step for edge in (smallest, largest) for step in (-1, 0, 1))]:
         text = f"{'-' if value < 0 else '+'}{'0' * zeros}{abs(value)}"
         assert bool(pattern.fullmatch(text)) == (smallest <= value <= largest)
 
@@ -31,9 +31,9 @@ def test_integer_pattern_rejects_other_text(text):
     assert not re.fullmatch(integer_pattern(-100, 100), text)
 
 
-def test_periods_round_down_before_1970_too(spark):
+def test_periods_are_aligned_before_1970_too(spark):
     times = frame(spark, "ts timestamp", [(-0.5,), (0,), (3599.5,), (3600,)])
-    assert rows_of(times.select("ts", period_end("ts", HOUR).alias("end"), utc_date("ts").alias("day"))) == [
+    assert rows_of(times.withColumns({"end": period_end("ts", HOUR), "day": utc_date("ts")})) == [
         (-0.5, 0, date(1969, 12, 31)),
         (0, 3600, date(1970, 1, 1)),
         (3599.5, 3600, date(1970, 1, 1)),

@@ -14,7 +14,7 @@ from tests.comparing import run_sql
 from tillstream.marketing.attribution import removal_effects
 from tillstream.operators import graphs
 from tillstream.pages.queries import page_importance
-from tillstream.reference_sql import reference_sql
+from tillstream.plain_sql import plain_sql
 from tillstream.sources.tables import SCHEMAS, read_table
 
 
@@ -42,7 +42,7 @@ def install_rate(events: list[tuple], removed: str | None) -> float:
     for _ in range(2_000):
         for state in steps.keys() - {removed}:
             onward = steps[state]
-            chances[state] = sum(chances[to] * count for to, count in onward.items()) / onward.total()
+            chances[state] = sum(chances[to] * onward[to] for to in onward) / onward.total()
     return chances[0]
 
 
@@ -84,7 +84,7 @@ def test_page_rank_with_dead_ends_and_unlinked_nodes(spark):
 
 
 def test_page_importance_is_the_walkers_limit(spark, odd_folder):
-    steps = run_sql(odd_folder, reference_sql("page_transitions")).to_pylist()
+    steps = run_sql(odd_folder, plain_sql("page_transitions")).to_pylist()
     links = [(step["from_url"], step["to_url"], step["step_share"]) for step in steps]
     expected = stationary_scores(sorted({url for link in links for url in link[:2]}), links)
     assert dict(rows_of(page_importance(spark, odd_folder))) == pytest.approx(expected, abs=1e-9)

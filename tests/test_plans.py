@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from tillstream import catalog
 from tillstream.ads.cap import number_clicks
 from tillstream.ads.reports import LAST_DAY
-from tillstream.plans.lineage import scratch_folder
+from tillstream.plans.lineage import materialize, scratch_folder, temporary_results
 from tillstream.sources.feeds import parse_feed_lines
+from tillstream.sources.files import FilePath
 from tillstream.sources.tables import read_table
 
 QUERIES = catalog.queries()
@@ -66,6 +67,13 @@ def test_filters_do_not_repeat_the_parsing(spark, odd_folder, plan):
     assert "EqualTo(feed,behavior)" in text
 
 
+def test_only_results_made_within_a_temporary_block_are_removed(spark):
+    files = [materialize(spark.range(1)).inputFiles()[0]]
+    with temporary_results():
+        files.append(materialize(spark.range(1)).inputFiles()[0])
+    assert [FilePath(spark, file).exists() for file in files] == [True, False]
+
+
 def test_intermediate_results_go_to_the_clusters_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs://shared/checkpoints/"})
     assert scratch_folder(session, "step").startswith("hdfs://shared/checkpoints/tillstream-app/")

@@ -8,7 +8,7 @@ from tests.comparing import assert_same_table, run_sql
 from tests.concurrency import start_cases
 from tests.odd_tables import write_rows
 from tillstream import catalog
-from tillstream.reference_sql import has_reference_sql, reference_sql
+from tillstream.plain_sql import has_plain_sql, plain_sql
 from tillstream.sources.tables import SCHEMAS
 
 QUERIES = catalog.queries()
@@ -27,9 +27,9 @@ def empty_results(request, spark, tmp_path_factory):
     yield from start_cases(request, lambda name: QUERIES[name](spark, str(folder)).collect())
 
 
-@pytest.mark.parametrize("name", list(filter(has_reference_sql, QUERIES)))
+@pytest.mark.parametrize("name", list(filter(has_plain_sql, QUERIES)))
 def test_query_matches_its_sql_on_odd_tables(odd_results, odd_folder, name):
-    expected = run_sql(odd_folder, reference_sql(name))
+    expected = run_sql(odd_folder, plain_sql(name))
     assert expected.num_rows > 0
     assert_same_table(odd_results[name].result(), expected)
 

@@ -23,7 +23,7 @@ from tillstream.marketing import jobs as marketing
 from tillstream.orders import jobs as orders
 from tillstream.pages import jobs as pages
 from tillstream.payments import jobs as payments
-from tillstream.reference_sql import expand_uses, reference_sql
+from tillstream.plain_sql import expand_uses, plain_sql
 from tillstream.shoppers import jobs as shoppers
 from tillstream.streaming.output import Output
 from tillstream.streaming.runner import DRAIN
@@ -34,7 +34,7 @@ PARTS = 3
 
 def lines_by_time(*feeds: str) -> str:
     return f"""
-        SELECT seq, feed, file_name, line FROM ({reference_sql("parsed_lines")})
+        SELECT seq, feed, file_name, line FROM ({plain_sql("parsed_lines")})
         WHERE feed IN {list(feeds)} ORDER BY ts, hash(seq)"""
 
 
@@ -48,13 +48,14 @@ def shuffled(table: str) -> str:
 
 RECORDS_BY_TIME = f"""
     SELECT behavior_topic.* FROM behavior_topic
-    LEFT JOIN ({reference_sql("topic_events")}) USING (topic_partition, topic_offset)
+    LEFT JOIN ({plain_sql("topic_events")}) USING (topic_partition, topic_offset)
     ORDER BY ts, hash(row_number() OVER ())"""
 APP_EVENTS_BY_TIME = "SELECT * FROM app_events ORDER BY ts"
 BEHAVIOR_LINES = lines_by_time("behavior")
 LOGIN_LINES = lines_by_time("login")
 ORDER_LINES = lines_by_time("order")
 PAYMENT_LINES = lines_by_time("order", "receipt")
+LOG_LINES = by_arrival("access_lines")
 EVENTS = shuffled("behavior_events")
 LOGINS = by_arrival("login_events")
 
@@ -72,16 +73,18 @@ class Case:
 
 CASES = {
     "ingest_feed_lines": Case(loading.load_feeds, shuffled("feed_lines"), loading.all_feeds),
-    "ingest_access_log": Case(loading.load_access_log, shuffled("access_lines"), tables("requests")),
+    "ingest_access_log": Case(loading.load_access_log, LOG_LINES, tables("requests")),
     "ingest_behavior_topic": Case(
         consuming.load_behavior_topic, shuffled("behavior_topic"), tables("events")
     ),
     "publish_lines_job": Case(publishing.publish_lines, shuffled("feed_lines"), tables("records")),
     "hot_items_job": Case(items.hot_items, RECORDS_BY_TIME, tables("ranking")),
     "hot_items_sql_job": Case(
-        items.hot_items_sql, BEHAVIOR_LINES, lambda out: items.replay_changelog(out.read("changelog"))
+        items.hot_items_sql,
+        BEHAVIOR_LINES,
+        lambda output: items.replay_changelog(output.read("changelog")),
     ),
-    "hot_pages_job": Case(pages.hot_pages, by_arrival("access_lines"), tables("ranking")),
+    "hot_pages_job": Case(pages.hot_pages, LOG_LINES, tables("ranking")),
     "page_views_job": Case(traffic.page_views, BEHAVIOR_LINES, tables("page_views")),
     "unique_visitors_job": Case(traffic.unique_visitors, BEHAVIOR_LINES, tables("visitors")),
     "bitmap_visitors_job": Case(traffic.bitmap_visitors, BEHAVIOR_LINES, tables("visitors")),
@@ -104,7 +107,9 @@ CASES = {
     ),
     "stream_dedup_behavior": Case(shoppers.deduplicate, EVENTS, tables("events")),
     "stream_user_sessions": Case(shoppers.user_sessions, EVENTS, tables("sessions")),
-    "stream_cart_abandonment": Case(shoppers.cart_abandonment, EVENTS, tables("bought", "abandoned")),
+    "stream_cart_abandonment": Case(
+        shoppers.cart_abandonment, EVENTS, tables("bought", "abandoned")
+    ),
 }
 
 
@@ -180,7 +185,7 @@ def assert_holds(result: DataFrame, statement: str, folder: str) -> None:
 
 @pytest.mark.parametrize("name", CASES)
 def test_job_resumes_without_lost_or_doubled_output(resumed, odd_folder, name):
-    assert_holds(CASES[name].result(resumed[name].result()), reference_sql(name), odd_folder)
+    assert_holds(CASES[name].result(resumed[name].result()), plain_sql(name), odd_folder)
 
 
 @pytest.mark.parametrize(("name", "table"), SIDE_OUTPUTS)
@@ -193,7 +198,8 @@ def test_side_outputs_are_complete_after_resuming(resumed, odd_folder, name, tab
 def test_every_retraction_cancels_an_earlier_addition(resumed, name):
     shown, retractions = set(), 0
     changelog = resumed[name].result().versions("changelog")
-    for _, is_add, *row in rows_of(changelog, "batch", "is_add", "window_end", "rn", "item_id", "cnt"):
+    in_sequence = rows_of(changelog, "batch", "is_add", "window_end", "rn", "item_id", "cnt")
+    for _, is_add, *row in in_sequence:
         assert (tuple(row) in shown) != is_add
         shown ^= {tuple(row)}
         retractions += not is_add

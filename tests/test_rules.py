@@ -53,10 +53,11 @@ def test_ties_go_to_the_smallest_ids(spark):
     assert rows_of(places) == [(place, place) for place in range(1, 6)]
 
 
-def test_sql_and_dataframe_rankings_agree_when_the_slide_does_not_divide_the_size(spark, odd_folder):
+def test_sql_and_dataframe_rankings_agree_for_an_uneven_slide(spark, odd_folder):
     events = read_table(spark, odd_folder, "behavior_events")
     windows = SlidingWindows(25 * MINUTE, 7 * MINUTE)
-    assert rows_of(most_viewed_by_sql(events, windows, 2)) == rows_of(most_viewed(events, windows, 2))
+    by_sql = most_viewed_by_sql(events, windows, top=2)
+    assert rows_of(by_sql) == rows_of(most_viewed(events, windows, top=2))
 
 
 def test_lateness_boundaries(spark):
@@ -132,7 +133,7 @@ def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark):
 
 
 def test_bulk_buyers_are_counted_in_full_without_pairing_their_baskets(spark):
-    baskets = [range(300), range(280, 330), [1, 2], [1, 2], [5, 6], [290, 291], [7, 320], [400, 401]]
+    baskets = [range(300), range(280, 330), [1, 2], [1, 2], [5, 6], [290, 291], [7, 320], [8, 400]]
     rows = [(user, item, 1, "buy", None) for user, items in enumerate(baskets) for item in items]
     events = table(spark, "behavior_events", rows)
     divided = rows_of(bought_together(events, small_basket=2))

@@ -12,7 +12,6 @@ from tillstream.functions.time import SECOND
 from tillstream.operators import folds
 from tillstream.operators.patterns import burst_members, bursts
 from tillstream.payments.one_to_one import reconcile_one_to_one
-from tillstream.sources.tables import SCHEMAS
 
 
 @pytest.fixture(autouse=True)
@@ -61,8 +60,6 @@ def test_one_to_one_matching_equals_a_loop_under_surplus_and_shortage(spark):
         left = [row for row in left if row != taken]
     expected += [(None, seq) for _, seq, _ in left]
 
-    result = reconcile_one_to_one(
-        frame(spark, SCHEMAS["order_events"], [(seq, 1, "pay", tx, ts) for ts, seq, tx in payments]),
-        frame(spark, SCHEMAS["receipt_events"], [(seq, tx, "card", ts) for ts, seq, tx in receipts]),
-    )
+    schema = "ts timestamp, seq bigint, tx_id string, order_id bigint"
+    result = reconcile_one_to_one(frame(spark, schema, payments), frame(spark, schema, receipts))
     assert rows_of(result, "pay_seq", "receipt_seq") == in_order(expected)

@@ -20,7 +20,13 @@ from tillstream.items.jobs import hot_items, hot_items_sql
 from tillstream.logins.jobs import login_pairs
 from tillstream.orders.jobs import order_timeouts
 from tillstream.payments.jobs import match_payments, reconcile_payments
-from tillstream.sources.topics import KafkaTopic, encode_records, from_kafka, parse_records, to_kafka
+from tillstream.sources.topics import (
+    KafkaTopic,
+    encode_records,
+    from_kafka,
+    parse_records,
+    to_kafka,
+)
 from tillstream.streaming.inputs import line_stream
 from tillstream.streaming.output import Output
 from tillstream.streaming.runner import DRAIN, Run, run_batches
@@ -80,6 +86,13 @@ def test_text_files_belong_to_the_feed_of_their_folder(spark, tmp_path, output):
     ]
 
 
+def test_a_strict_run_fails_on_a_malformed_line_and_can_be_resumed_leniently(spark, inbox, output):
+    inbox.deliver("1,a,fail,0", "one,a,fail,1")
+    with pytest.raises(StreamingQueryException, match=r"malformed input \(bad_id\): one,a,fail,1"):
+        login_pairs(spark, inbox.path, output, run=Run(input_format="text", strict=True))
+    assert login_pairs(spark, inbox.path, output, run=TEXT).read("quarantine").count() == 1
+
+
 def test_log_times_are_read_in_the_given_zone_and_loaded_once(spark, inbox, output):
     # A made-up request, from an address reserved for documentation.
     inbox.deliver("192.0.2.1 - - 01/01/1970:09:00:00 +0000 GET /")
@@ -91,7 +104,8 @@ def test_log_times_are_read_in_the_given_zone_and_loaded_once(spark, inbox, outp
 def test_an_hour_is_written_only_once_the_disorder_has_passed(spark, inbox, output):
     def totals(*times: int, run: Run = TEXT) -> list[tuple]:
         inbox.deliver(*[f"1,1,1,pv,{ts}" for ts in times])
-        return rows_of(page_views(spark, inbox.path, output, disorder=MINUTE, run=run).read("page_views"))
+        tables = page_views(spark, inbox.path, output, disorder=MINUTE, run=run)
+        return rows_of(tables.read("page_views"))
 
     assert totals(0, 3_659) == []
     assert totals(3_599, 3_660) == [(3_600, 2)]
@@ -100,7 +114,8 @@ def test_an_hour_is_written_only_once_the_disorder_has_passed(spark, inbox, outp
 
 def test_bitmap_counts_rise_before_the_hour_ends_and_never_fall(spark, inbox, output):
     def counts(*lines: str) -> list[tuple]:
-        return rows_of(bitmap_visitors(spark, inbox.deliver(*lines), output, run=TEXT).read("visitors"))
+        tables = bitmap_visitors(spark, inbox.deliver(*lines), output, run=TEXT)
+        return rows_of(tables.read("visitors"))
 
     assert counts("1,1,1,pv,0") == [(3_600, 1)]
     assert counts("1,1,1,pv,5", "2,1,1,pv,6", "2,1,1,pv,3600") == [(3_600, 2), (7_200, 1)]
@@ -115,14 +130,16 @@ def test_a_straggler_still_breaks_a_pair_but_a_later_one_is_set_aside(spark, inb
     tables = login_pairs(spark, inbox.path, output, run=run)
     assert rows_of(tables.read("warnings"), "user_id") == [(1,)]
     assert rows_of(tables.read("late"), "user_id", "event_type") == [(1, "success")]
-    assert not list(Path(output).glob("_carried/0/*/*.parquet"))
+    assert not list(Path(output).glob("_carried/0"))
 
 
 def test_a_late_click_counts_only_in_its_open_windows(spark, inbox, output):
     windows = {"window": 20 * SECOND, "slide": 5 * SECOND}
     ad_clicks(spark, inbox.deliver("1,1,north,x,12"), output, **windows, run=TEXT)
-    tables = ad_clicks(spark, inbox.deliver("2,1,south,x,1"), output, **windows, run=TEXT_TO_THE_END)
-    assert rows_of(tables.read("counts").where("province = 'south'"), "window_end") == [(15,), (20,)]
+    inbox.deliver("2,1,south,x,1")
+    tables = ad_clicks(spark, inbox.path, output, **windows, run=TEXT_TO_THE_END)
+    southern = tables.read("counts").where("province = 'south'")
+    assert rows_of(southern, "window_end") == [(15,), (20,)]
     assert rows_of(tables.read("late"), "user_id") == [(2,)]
 
 
@@ -138,7 +155,8 @@ def test_a_payment_waits_for_the_slower_feed(spark, inbox, tmp_path, output):
 
 def test_a_payment_at_the_epoch_is_matched(spark, inbox, tmp_path, output):
     receipts = Inbox(tmp_path / "receipts").deliver("a,card,0")
-    tables = match_payments(spark, inbox.deliver("1,pay,a,0"), output, receipt_source=receipts, run=TEXT)
+    inbox.deliver("1,pay,a,0")
+    tables = match_payments(spark, inbox.path, output, receipt_source=receipts, run=TEXT)
     assert rows_of(tables.read("matched"), "tx_id", "pay_ts", "receipt_ts") == [("a", 0, 0)]
 
 
@@ -183,7 +201,7 @@ def test_a_following_job_picks_up_files_as_they_come(spark, inbox, output):
     assert job.result().read("records").count() == 2
 
 
-def test_a_consumer_from_the_latest_offsets_ranks_only_what_is_published_later(spark, inbox, tmp_path):
+def test_a_consumer_from_the_latest_offsets_ranks_only_later_records(spark, inbox, tmp_path):
     publisher, consumer = str(tmp_path / "publisher"), str(tmp_path / "consumer")
     topic, settings = f"{publisher}/records", {"slide": HOUR, "from_latest": True}
     publish_lines(spark, inbox.deliver("1,8,1,pv,0", "1,8,1,pv,1"), publisher, run=TEXT)
@@ -192,7 +210,7 @@ def test_a_consumer_from_the_latest_offsets_ranks_only_what_is_published_later(s
     tables = hot_items(spark, topic, consumer, **settings, run=DRAIN)
     assert rows_of(tables.read("ranking")) == [(3_600, 1, 9, 1)]
     assert rows_of(tables.read("counts")) == [(3_600, 9, 1)]
-    assert rows_of(tables.read("quarantine"), "payload", "reason") == [(b"broken", "too_few_fields")]
+    assert rows_of(tables.read("quarantine"), "payload") == [(b"broken",)]
 
 
 def test_records_survive_the_round_trip_through_kafkas_columns(spark):

@@ -15,11 +15,13 @@ from tillstream.ads.cap import (
     number_clicks,
     warnings,
 )
-from tillstream.functions.time import HOUR, NO_TIME, SECOND, local_date, micros
+from tillstream.ads.reports import LAST_HOUR
+from tillstream.functions.time import NO_TIME, local_date, micros
 from tillstream.operators.windows import SlidingWindows
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
@@ -30,8 +32,8 @@ def ad_clicks(
     *,
     max_clicks: int = DEFAULT_CAP.max_clicks,
     zone: str = DEFAULT_CAP.zone,
-    window: timedelta = HOUR,
-    slide: timedelta = 5 * SECOND,
+    window: timedelta = LAST_HOUR.size,
+    slide: timedelta = LAST_HOUR.slide,
     disorder: timedelta = NO_TIME,
     run: Run = CATCH_UP,
 ) -> Output:

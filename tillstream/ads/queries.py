@@ -18,6 +18,11 @@ def ad_clicks_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.ad_clicks(spark, source, output, run=DRAIN).read("counts")
 
 
+def ad_clicks_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Billable clicks per province and sliding hour of the stored history."""
+    return reports.billable_by_province(_clicks(spark, folder))
+
+
 def capped_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
     """The billable clicks, after writing kept and dropped clicks to separate folders."""
     outcome = F.when(cap.DEFAULT_CAP.is_billable(), "kept").otherwise("dropped")

@@ -9,14 +9,22 @@ from pyspark.sql import functions as F
 
 from tillstream.ads.cap import DEFAULT_CAP, ClickCap, number_clicks
 from tillstream.functions.events import has, is_purchase
-from tillstream.functions.time import DAY, SECOND
+from tillstream.functions.time import DAY, HOUR, SECOND
 from tillstream.operators.joins import TimeRange, as_of_join
 from tillstream.operators.windows import SlidingWindows
 from tillstream.plans.lineage import materialize
 
+LAST_HOUR = SlidingWindows(size=HOUR, slide=5 * SECOND)
 LAST_DAY = SlidingWindows(size=DAY, slide=5 * SECOND)
 
 
+def billable_by_province(
+    clicks: DataFrame, windows: SlidingWindows = LAST_HOUR, cap: ClickCap = DEFAULT_CAP
+) -> DataFrame:
+    """``(window_end, province, cnt)`` for the clicks within the cap."""
+    return windows.counts(number_clicks(clicks, cap).where(cap.is_billable()), ["province"])
+
+
 def province_stretches(clicks: DataFrame, windows: SlidingWindows = LAST_DAY) -> DataFrame:
     """All clicks per province and sliding window, as one row per run of windows of equal count."""
     keys = ["province"]

@@ -1,9 +1,2 @@
--- uses: feed_events as clicks, numbered_clicks
-SELECT window_end, province, count(*) AS cnt
-FROM (
-    SELECT province, time_bucket(INTERVAL 5 SECOND, ts)
-                         + unnest(range(1, 721)) * INTERVAL 5 SECOND AS window_end
-    FROM numbered_clicks
-    WHERE click_no <= 100
-)
-GROUP BY window_end, province
+-- uses: feed_events as clicks, province_counts
+SELECT * FROM province_counts

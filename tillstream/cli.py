@@ -110,6 +110,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     )
     command.add_argument("--max-files-per-batch", type=int, metavar="N", help="default: no limit")
     command.add_argument("--input-format", choices=["parquet", "text"], default="parquet")
+    command.add_argument("--strict", action="store_true", help="fail on malformed input")
 
 
 def _query_list() -> str:

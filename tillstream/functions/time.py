@@ -26,7 +26,7 @@ def interval_text(duration: timedelta) -> str:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds down, also for negative values."""
+    """The floor of the exact quotient, also for negative values."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

@@ -12,8 +12,9 @@ from tillstream.functions.time import utc_date
 from tillstream.sources.feeds import LAYOUTS
 from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.topics import POSITION, KafkaTopic, from_kafka, parse_records
-from tillstream.streaming.inputs import table_stream
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.batch import Batch
+from tillstream.streaming.inputs import screened, table_stream
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
@@ -38,16 +39,15 @@ class BehaviorConsumer:
         else:
             options = topic.consumer_options(self.from_latest, self.group)
             records = from_kafka(spark.readStream.format("kafka").options(**options).load())
-        parsed = parse_records(records, "behavior")
-        return parsed.withColumn("payload", F.when(F.col("reason").isNotNull(), F.col("payload")))
+        return screened(parse_records(records, "behavior"), "payload", run)
 
     def land(self, batch: Batch) -> DataFrame:
         """Append a batch's records to ``events`` or ``quarantine``, and return the new events."""
         position = [*POSITION, utc_date("append_ts").alias("append_day")]
-        sound = F.col("reason").isNull()
-        rejects = batch.rows.where(~sound).select(*position, "payload", "reason")
+        parsed, sound = batch.cache(batch.rows), F.isnull("reason")
+        rejects = parsed.where(~sound).select(*position, "payload", "reason")
         self._append(batch, "quarantine", rejects)
-        events = batch.rows.where(sound).select(*position, *LAYOUTS["behavior"])
+        events = parsed.where(sound).select(*position, *LAYOUTS["behavior"])
         return self._append(batch, "events", events).result()
 
     def _append(self, batch: Batch, table: str, records: DataFrame) -> Future[DataFrame]:

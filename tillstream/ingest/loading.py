@@ -12,10 +12,18 @@ from tillstream.functions.text import equals
 from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize
 from tillstream.sources.feeds import LAYOUTS, check_feed_lines, with_fields
-from tillstream.sources.tables import read_path, write_table
+from tillstream.sources.tables import write_table
+from tillstream.sources.text_files import read_lines
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.deliveries import FILE, process_new_files
-from tillstream.streaming.inputs import access_log_stream, line_stream, malformed, quarantine
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.inputs import (
+    access_log_stream,
+    enforced,
+    line_stream,
+    malformed,
+    quarantine,
+)
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
@@ -27,11 +35,11 @@ def load_feeds(spark: SparkSession, source: str, output: str, *, run: Run = CATC
     """
 
     def process(batch: Batch) -> None:
-        batch.append("quarantine", malformed(batch.rows))
+        quarantine(batch)
         for feed in LAYOUTS:
             batch.append(feed, _feed_events(batch.rows, feed))
 
-    lines = check_feed_lines(line_stream(spark, source, None, run))
+    lines = enforced(check_feed_lines(line_stream(spark, source, None, run)), "line", run)
     return run_batches(lines, process, output, run)
 
 
@@ -61,7 +69,9 @@ def write_rejects(lines: DataFrame, output: str) -> DataFrame:
     return write_table(malformed(check_feed_lines(lines)), output, ["reason"])
 
 
-def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output:
+def load_feeds_strictly(
+    spark: SparkSession, source: str, output: str, *, input_format: str = "parquet"
+) -> Output:
     """Load only those files in which every line is well-formed.
 
     Writes one typed table per feed and ``load_log``, with a row per file. Its ``loaded_rows`` is
@@ -78,7 +88,7 @@ def load_feeds_strictly(spark: SparkSession, source: str, output: str) -> Output
         log = verdicts.join(counts, list(FILE), "left").fillna(0, "loaded_rows")
         batch.append("load_log", log)
 
-    return process_new_files(read_path(spark, source, "feed_lines"), process, output)
+    return process_new_files(read_lines(spark, source, input_format), process, output)
 
 
 def _feed_events(checked: DataFrame, feed: str) -> DataFrame:

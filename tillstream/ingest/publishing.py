@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillstream.sources.feeds import format_feed_lines
 from tillstream.sources.topics import encode_records, to_kafka
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import line_stream, table_stream
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 DEFAULT_TOPIC = "hotitems"

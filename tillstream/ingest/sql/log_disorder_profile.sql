@@ -7,7 +7,8 @@ WITH logs AS (
     UNION ALL SELECT 'receipt_events', seq, ts FROM receipt_events
 ),
 lags AS (
-    SELECT log_name, max(epoch_us(ts)) OVER (PARTITION BY log_name ORDER BY seq) - epoch_us(ts) AS us
+    SELECT log_name,
+           max(epoch_us(ts)) OVER (PARTITION BY log_name ORDER BY seq) - epoch_us(ts) AS us
     FROM logs
     WHERE ts IS NOT NULL
 )

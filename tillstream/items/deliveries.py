@@ -9,22 +9,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_purchase, is_view
-from tillstream.functions.text import equals
 from tillstream.functions.time import utc_date
 from tillstream.items.rankings import LAST_HOUR, TOP_ITEMS, item_views
 from tillstream.operators.folds import with_state_before
 from tillstream.operators.ranking import top_n
 from tillstream.operators.windows import SlidingWindows
 from tillstream.sources.feeds import parse_feed_lines
-from tillstream.sources.tables import read_path
+from tillstream.sources.text_files import read_lines
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.deliveries import process_new_files
 from tillstream.streaming.inputs import malformed
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 
 ITEM_DAY = ("event_day", "item_id")
 
 
-def update_item_days(spark: SparkSession, source: str, output: str, *, batches: int = 1) -> Output:
+def update_item_days(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    batches: int = 1,
+    input_format: str = "parquet",
+) -> Output:
     """Merge new behavior files into a daily table of item views, visitors and purchases.
 
     Writes ``item_days`` and ``quarantine``. Visitors do not add up across files, so the table
@@ -48,7 +55,8 @@ def update_item_days(spark: SparkSession, source: str, output: str, *, batches:
         )
         batch.upsert("item_days", totals, ITEM_DAY, day="event_day")
 
-    return process_new_files(_behavior_lines(spark, source), process, output, batches)
+    lines = read_lines(spark, source, input_format, "behavior")
+    return process_new_files(lines, process, output, batches)
 
 
 def update_ranking_changelog(
@@ -59,6 +67,7 @@ def update_ranking_changelog(
     window: timedelta = LAST_HOUR.size,
     slide: timedelta = LAST_HOUR.slide,
     top: int = TOP_ITEMS,
+    input_format: str = "parquet",
 ) -> Output:
     """Log the rows that each new behavior file adds to and retracts from the item ranking.
 
@@ -79,7 +88,8 @@ def update_ranking_changelog(
             spans = spans.unionByName(earlier.drop("file_name"), allowMissingColumns=True)
         batch.append("changelog", ranking_changes(spans.drop("day"), windows, top))
 
-    return process_new_files(_behavior_lines(spark, source), process, output)
+    lines = read_lines(spark, source, input_format, "behavior")
+    return process_new_files(lines, process, output)
 
 
 def ranking_changes(spans: DataFrame, windows: SlidingWindows, top: int) -> DataFrame:
@@ -137,10 +147,6 @@ class _Leaders:
         return self.apply(first, second)
 
 
-def _behavior_lines(spark: SparkSession, source: str) -> DataFrame:
-    return read_path(spark, source, "feed_lines").where(equals("feed", "behavior"))
-
-
 def _parse(batch: Batch) -> DataFrame:
     parsed = parse_feed_lines(batch.rows, "behavior")
     batch.append("quarantine", malformed(parsed))

@@ -18,9 +18,10 @@ from tillstream.items.rankings import (
 )
 from tillstream.operators.ranking import changes
 from tillstream.operators.windows import SlidingWindows
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 

@@ -1,6 +1,7 @@
 -- uses: windowed_views, blacklist_warnings
 WITH counts AS (
-    SELECT window_end, item_id, count(blacklist.user_id) AS removed_cnt, count(*) - removed_cnt AS cnt
+    SELECT window_end, item_id, count(blacklist.user_id) AS removed_cnt,
+           count(*) - removed_cnt AS cnt
     FROM windowed_views
     LEFT JOIN (SELECT DISTINCT user_id FROM blacklist_warnings) blacklist USING (user_id)
     GROUP BY window_end, item_id

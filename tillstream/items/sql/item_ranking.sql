@@ -1,5 +1,6 @@
 -- The five most viewed items per sliding hour of a table named counted_views.
-SELECT window_end, row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, item_id) AS rn,
+SELECT window_end,
+       row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, item_id) AS rn,
        item_id, count(*) AS cnt
 FROM (
     SELECT item_id, time_bucket(INTERVAL 5 MINUTE, ts)

@@ -18,9 +18,10 @@ from tillstream.functions.time import SECOND, shift
 from tillstream.logins import rules
 from tillstream.operators.lateness import with_arrival_watermark
 from tillstream.operators.timeline import Timeline
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, table_stream
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 LOGIN_DISORDER = 3 * SECOND

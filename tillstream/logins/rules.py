@@ -7,7 +7,6 @@ Each takes logins that all have a user and a time, and returns ``user_id``, ``fi
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +26,8 @@ BURST_MESSAGE = "login fail in {seconds:g}s for%dtimes"
 PAIR_MESSAGE = "login fail 2 times in {seconds:g}s"
 STREAK_MESSAGE = "login fail"
 
+_ALERT_COLUMNS = {"first_ts": "first_fail_ts", "last_ts": "last_fail_ts", "cnt": "fail_count"}
+
 
 def known_logins(logins: DataFrame) -> DataFrame:
     """The logins that name a user and a time."""
@@ -35,14 +36,15 @@ def known_logins(logins: DataFrame) -> DataFrame:
 
 def failure_pairs(logins: DataFrame, within: timedelta = PAIR_WITHIN) -> DataFrame:
     """Every failure that directly follows another by strictly less than ``within``."""
-    return _as_warnings(streaks(logins, ["user_id"], is_failure(), 2, within), pair_message(within))
+    found = streaks(logins, ["user_id"], is_failure(), {2: within})
+    return _as_warnings(found, pair_message(within))
 
 
 def failure_streaks(
     logins: DataFrame, failures: int = STREAK_FAILURES, within: timedelta = STREAK_WITHIN
 ) -> DataFrame:
     """Every ``failures`` consecutive failures that span strictly less than ``within``."""
-    found = streaks(logins, ["user_id"], is_failure(), failures, within)
+    found = streaks(logins, ["user_id"], is_failure(), {failures: within})
     return _as_warnings(found, F.lit(STREAK_MESSAGE))
 
 
@@ -63,13 +65,13 @@ def failure_bursts(
 def all_alerts(logins: DataFrame) -> DataFrame:
     """The alerts of the rules ``pair``, ``triple`` and ``burst`` in one table, by ``kind``."""
     known = known_logins(logins)
-    kinds = {
-        "pair": failure_pairs(known),
-        "triple": failure_streaks(known),
-        "burst": failure_bursts(failures_in_bursts(known)),
-    }
-    named = [alerts.select(F.lit(kind).alias("kind"), "*") for kind, alerts in kinds.items()]
-    return reduce(DataFrame.unionByName, named).drop("msg")
+    limits = {2: PAIR_WITHIN, STREAK_FAILURES: STREAK_WITHIN}
+    quick = streaks(known, ["user_id"], is_failure(), limits).select(
+        F.when(F.col("cnt") == 2, "pair").otherwise("triple").alias("kind"), "*"
+    )
+    in_bursts = bursts(failures_in_bursts(known), ["user_id"], BURST_FAILURES)
+    alerts = quick.unionByName(in_bursts.withColumn("kind", F.lit("burst")))
+    return alerts.withColumnsRenamed(_ALERT_COLUMNS)
 
 
 def pair_message(within: timedelta) -> Column:
@@ -78,11 +80,4 @@ def pair_message(within: timedelta) -> Column:
 
 
 def _as_warnings(matches: DataFrame, message: Column) -> DataFrame:
-    return matches.select(
-        "user_id",
-        "first_seq",
-        F.col("first_ts").alias("first_fail_ts"),
-        F.col("last_ts").alias("last_fail_ts"),
-        F.col("cnt").alias("fail_count"),
-        message.alias("msg"),
-    )
+    return matches.withColumn("msg", message).withColumnsRenamed(_ALERT_COLUMNS)

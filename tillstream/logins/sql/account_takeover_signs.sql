@@ -11,5 +11,6 @@ counted AS (
 )
 SELECT c.seq, c.user_id, c.ip, c.ts, c.fail_count, opening.ts AS first_fail_ts,
        if(c.ip IS NULL, NULL, c.is_first) AS new_ip
-FROM counted c JOIN numbered opening ON opening.user_id = c.user_id AND opening.n = c.n - c.fail_count
+FROM counted c
+JOIN numbered opening ON opening.user_id = c.user_id AND opening.n = c.n - c.fail_count
 WHERE c.event_type = 'success' AND c.fail_count >= 3

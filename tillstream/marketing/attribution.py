@@ -33,7 +33,7 @@ def removal_effects(events: DataFrame, max_matrix_channels: int = MAX_MATRIX_CHA
         installs=F.sum(F.when(starts, F.col("installing"))),
     )
     channels, measured = materialize_measured(_channel_totals(steps), channels=F.count("*"))
-    leaving = lookup(steps, channels.select(F.col("channel").alias("previous"), "visits"), ["previous"])
+    leaving = lookup(steps, channels.withColumnRenamed("channel", "previous"), ["previous"])
     moves = leaving.select("previous", "channel", F.col("cnt") / F.col("visits"))
     solve = _invert if measured["channels"] <= max_matrix_channels else _walk
     expected = solve(channels.select("channel"), moves.toDF("at", "next", "chance"))

@@ -10,9 +10,10 @@ from tillstream.functions.events import has
 from tillstream.functions.text import equals
 from tillstream.functions.time import DAY, NO_TIME, SECOND, shift
 from tillstream.operators.windows import SlidingWindows
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import table_stream
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 

@@ -3,7 +3,7 @@ WITH kept AS (SELECT * FROM timed_app_events WHERE behavior IS DISTINCT FROM 'un
 -- Every window end on the day of an event and on the next, with no weight of its own.
 moments AS (
     SELECT channel, behavior, midnight + unnest(range(17280)) * INTERVAL 5 SECOND AS ts, 0 AS weight
-    FROM (SELECT DISTINCT channel, behavior, (ts::DATE + unnest([0, 1]))::TIMESTAMP AS midnight FROM kept)
+    FROM (SELECT DISTINCT channel, behavior, ts::DATE + unnest([0, 1]) AS midnight FROM kept)
     UNION ALL
     SELECT channel, behavior, ts, 1 FROM kept
 )

@@ -5,7 +5,7 @@ Keys and times must not be null.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -20,26 +20,37 @@ from tillstream.operators.timeline import Timeline, count_before, min_after
 
 
 def streaks(
-    events: DataFrame, keys: Sequence[str], matches: Column, length: int, within: timedelta
+    events: DataFrame, keys: Sequence[str], matches: Column, limits: Mapping[int, timedelta]
 ) -> DataFrame:
-    """Every ``length`` adjacent matching events that span strictly less than ``within``.
+    """For each length in ``limits``, every so many adjacent matching events within its time limit.
 
-    Streaks overlap, and any other event of the key breaks one. Returns the keys, ``first_seq``,
-    ``first_ts``, ``last_ts`` and ``cnt``.
+    A streak spans strictly less than the limit. Streaks overlap, and any other event of the key
+    breaks one. Returns the keys, ``first_seq``, ``first_ts``, ``last_ts`` and the length ``cnt``.
     """
-    if length < 2:
-        raise ValueError(f"a streak has at least two events, got {length}")
+    if min(limits) < 2:
+        raise ValueError(f"a streak has at least two events, got {min(limits)}")
+
+    def ending_here(length: int) -> Column:
+        first = F.col(f"lag_{length - 1}")
+        quick = F.col("ts") < shift(first["ts"], limits[length])
+        earlier_matches = [F.col(f"lag_{distance}.matches") for distance in range(1, length)]
+        streak = first.withField("cnt", F.lit(length).cast("bigint"))
+        return F.when(reduce(and_, earlier_matches, quick), streak)
+
     flagged = events.select(*keys, "ts", "seq", matches.alias("matches"))
-    lagged = Timeline(flagged, keys).lag(["ts", "seq", "matches"], depth=length - 1)
-    earlier_matches = [F.col(f"lag_{distance}.matches") for distance in range(1, length)]
-    first = F.col(f"lag_{length - 1}")
-    quick = F.col("ts") < shift(first["ts"], within)
-    return lagged.where(reduce(and_, earlier_matches, F.col("matches")) & quick).select(
-        *keys,
-        first["seq"].alias("first_seq"),
-        first["ts"].alias("first_ts"),
-        F.col("ts").alias("last_ts"),
-        F.lit(length).cast("bigint").alias("cnt"),
+    return (
+        Timeline(flagged, keys)
+        .lag(["ts", "seq", "matches"], depth=max(limits) - 1)
+        .where("matches")
+        .withColumn("streak", F.explode(F.array(*map(ending_here, limits))))
+        .where(F.isnotnull("streak"))
+        .select(
+            *keys,
+            F.col("streak.seq").alias("first_seq"),
+            F.col("streak.ts").alias("first_ts"),
+            F.col("ts").alias("last_ts"),
+            "streak.cnt",
+        )
     )
 
 

@@ -16,9 +16,10 @@ from tillstream.orders.status import (
     current_states,
     order_statuses,
 )
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, table_stream
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 
 

@@ -30,6 +30,11 @@ def stream_order_state(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.order_state(spark, source, output).read("orders")
 
 
+def order_timeout_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored creation as paid within fifteen minutes or timed out."""
+    return status.creation_outcomes(_events(spark, folder))
+
+
 def order_status_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The definitive status of every stored order, written to a folder per status."""
     statuses = status.order_statuses(_events(spark, folder))

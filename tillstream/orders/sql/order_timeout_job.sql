@@ -1,10 +1,2 @@
--- uses: feed_events
-SELECT c.order_id, c.seq AS create_seq, if(min(p.ts) IS NULL, 'timeout', 'paid') AS status,
-       c.ts AS create_ts, min(p.ts) AS pay_ts, c.ts + INTERVAL 900 SECOND AS deadline,
-       if(status = 'paid', 'payed_successfully', concat('timeout:+', epoch_ms(deadline))) AS msg
-FROM feed_events c
-LEFT JOIN feed_events p
-       ON p.order_id = c.order_id AND p.event_type = 'pay'
-      AND (p.ts, p.seq) > (c.ts, c.seq) AND p.ts < c.ts + INTERVAL 900 SECOND
-WHERE c.feed = 'order' AND c.event_type = 'create'
-GROUP BY c.order_id, c.seq, c.ts
+-- uses: feed_events as order_log, creation_outcomes
+SELECT * FROM creation_outcomes

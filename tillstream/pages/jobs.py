@@ -13,9 +13,10 @@ from tillstream.operators.ranking import leaderboards
 from tillstream.operators.windows import SlidingWindows, clip, merge_spans
 from tillstream.pages.lateness import DEFAULT_PUBLICATION
 from tillstream.pages.rankings import LAST_TEN_MINUTES, TOP_PAGES, hits, is_get
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import END, Progress
 from tillstream.streaming.inputs import access_log_stream, quarantine
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 

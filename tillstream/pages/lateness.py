@@ -44,7 +44,7 @@ def count_corrections(requests: DataFrame, rules: Publication = DEFAULT_PUBLICAT
     """``(seq, window_end, url, cnt)`` for each published count that a late hit raises.
 
     All counts come from one running sum per url along its windows. Within a window, the steps
-    without a ``seq`` come first and make up the published count; corrections follow as they arrived.
+    without a ``seq`` come first and make up the published count; corrections follow by arrival.
     """
     steps = materialize(_count_steps(_marked_hits(requests, rules), rules))
     summed = Timeline(steps, ["url"], ["window", "seq"]).scan(before=sum_before(F.col("change")))

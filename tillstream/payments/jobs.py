@@ -16,9 +16,10 @@ from tillstream.functions.text import equals
 from tillstream.functions.time import NO_TIME, SECOND, interval_text, shift
 from tillstream.operators.joins import TimeRange
 from tillstream.payments.matching import RECEIPT_REACH, fitting_pairs, reconcile
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, well_formed, with_quarantine
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 
 # Spark's join drops rows at the watermark, not only behind it, and its watermark starts at the

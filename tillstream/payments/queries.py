@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.events import is_payment
-from tillstream.payments import jobs, one_to_one, reports
+from tillstream.payments import jobs, matching, one_to_one, reports
 from tillstream.plans.lineage import scratch_folder
 from tillstream.sources.tables import read_table, table_path, write_table
 from tillstream.streaming.runner import DRAIN
@@ -25,6 +25,11 @@ def payment_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read("matched").union(leftovers)
 
 
+def payment_reconcile_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches and the leftovers of both sides, among the stored payments and receipts."""
+    return matching.reconcile(*_payments_and_receipts(spark, folder))
+
+
 def unmatched_payments(spark: SparkSession, folder: str) -> DataFrame:
     """The stored payments that no receipt confirms in time, with the reason."""
     return reports.unmatched_payments(*_payments_and_receipts(spark, folder))

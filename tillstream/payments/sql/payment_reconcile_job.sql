@@ -1,9 +1,2 @@
--- uses: feed_events
-SELECT CASE WHEN r.seq IS NULL THEN 'unmatched_pay'
-            WHEN p.seq IS NULL THEN 'unmatched_receipt'
-            ELSE 'matched' END AS status,
-       coalesce(p.tx_id, r.tx_id) AS tx_id, p.seq AS pay_seq, p.order_id, p.ts AS pay_ts,
-       r.seq AS receipt_seq, r.pay_channel, r.ts AS receipt_ts
-FROM (SELECT * FROM feed_events WHERE feed = 'order' AND event_type = 'pay') p
-FULL JOIN (SELECT * FROM feed_events WHERE feed = 'receipt') r
-       ON r.tx_id = p.tx_id AND r.ts BETWEEN p.ts - INTERVAL 3 SECOND AND p.ts + INTERVAL 5 SECOND
+-- uses: feed_payments as payments, feed_receipts as receipts, reconciliation
+SELECT * FROM reconciliation

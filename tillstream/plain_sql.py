@@ -13,7 +13,7 @@ _PACKAGE_FOLDER = Path(__file__).resolve().parent
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The self-contained statement in the file ``sql/<name>.sql`` of one of the subpackages."""
     return expand_uses(_files()[name].read_text(encoding="utf-8"))
 
@@ -24,11 +24,11 @@ def expand_uses(text: str) -> str:
     if uses is None:
         return text
     used = [entry.split(" as ") for entry in uses[1].split(", ")]
-    tables = ",\n".join(f"{names[-1]} AS (\n{reference_sql(names[0])})" for names in used)
+    tables = ",\n".join(f"{names[-1]} AS (\n{plain_sql(names[0])})" for names in used)
     return f"WITH {tables}\nSELECT * FROM (\n{text})\n"
 
 
-def has_reference_sql(name: str) -> bool:
+def has_plain_sql(name: str) -> bool:
     """Whether there is a statement of this name. Estimates and models have none."""
     return name in _files()
 

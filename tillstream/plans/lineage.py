@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillstream.sources.files import FilePath
 from tillstream.sources.tables import write_table
 
+_made_in_scope: ContextVar[list[FilePath]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path in the shared folder that ``spark.checkpoint.dir`` names."""
@@ -33,7 +39,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     Compared with ``checkpoint()``, a Parquet table lets later passes prune columns and gives the
     optimizer a true size, where estimates would multiply from one iteration to the next.
     """
-    return write_table(rows, scratch_folder(rows.sparkSession, "step"))
+    folder = scratch_folder(rows.sparkSession, "step")
+    stored = write_table(rows, folder)
+    _made_in_scope.get([]).append(FilePath(rows.sparkSession, folder))
+    return stored
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -42,3 +51,16 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     stored = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
     return stored, stored.agg(*named).first().asDict()
+
+
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """Remove what :func:`materialize` writes within the block when the block ends."""
+    made: list[FilePath] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.delete()

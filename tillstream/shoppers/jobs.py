@@ -16,9 +16,10 @@ from tillstream.functions.time import NO_TIME, utc_date
 from tillstream.shoppers.journeys import CART_TIMEOUT, USER_ITEM, cart_events, cart_outcomes
 from tillstream.shoppers.sessions import LONGEST_PAUSE, fragments, merge_fragments
 from tillstream.sources.feeds import LAYOUTS
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import table_stream
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 

@@ -74,13 +74,13 @@ def _shelves(touches: DataFrame) -> DataFrame:
     placed = Timeline(shelved, ["shelf"], ["minus_popularity", "item_id"]).scan(
         place=count_before(), shelf_popularity=sum_overall(F.col("popularity"))
     )
-    category_share = F.col("popularity") / F.col("shelf_popularity")
+    shelf_share = F.col("popularity") / F.col("shelf_popularity")
     return materialize(
         placed.select(
             "shelf",
             "place",
             "item_id",
-            F.when(F.col("shelf") == WHOLE_SHOP, 0).otherwise(category_share).alias("category_share"),
+            F.when(F.col("shelf") == WHOLE_SHOP, 0).otherwise(shelf_share).alias("category_share"),
             (F.col("popularity") / (measured["total"] or 1)).alias("shop_share"),
         )
     )

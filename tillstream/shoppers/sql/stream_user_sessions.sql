@@ -6,5 +6,7 @@ WITH marked AS (
 )
 SELECT user_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS event_count,
        count(*) FILTER (behavior = 'pv') AS pv, count(*) FILTER (behavior = 'buy') AS buys
-FROM (SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM marked)
+FROM (
+    SELECT *, count(*) FILTER (resumes) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM marked
+)
 GROUP BY user_id, visit

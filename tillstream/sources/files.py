@@ -30,11 +30,10 @@ class FilePath:
         system, path = self._resolve()
         return system.isFile(path)
 
-    def names(self) -> list[str]:
-        """The names of the entries of this folder; none if it does not exist."""
+    def match_count(self) -> int:
+        """The number of files and folders that this path matches as a pattern."""
         system, path = self._resolve()
-        entries = system.listStatus(path) if system.exists(path) else []
-        return [entry.getPath().getName() for entry in entries]
+        return len(system.globStatus(path) or [])
 
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""

@@ -37,12 +37,7 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Table ``name`` of a data folder, with its declared schema."""
-    return read_path(spark, table_path(folder, name), name)
-
-
-def read_path(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet file or folder at ``path``, with the schema of table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(str(path))
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.timeline import Timeline, sum_before
 from tillstream.plans.lineage import materialize
+from tillstream.sources.tables import SCHEMAS
 
 # The piece of a file that a line was read from. Spark reads each piece in order, in one task.
 SPLIT = "_split"
 
 
+def read_lines(
+    spark: SparkSession, source: str, input_format: str = "text", feed: str | None = None
+) -> DataFrame:
+    """The lines of one feed, or of all, from ``text`` files or from a ``parquet`` line table."""
+    if input_format == "text":
+        return number_lines(as_lines(spark.read.text(str(source), recursiveFileLookup=True), feed))
+    if input_format != "parquet":
+        raise ValueError(f"input_format must be parquet or text, got {input_format!r}")
+    lines = spark.read.schema(SCHEMAS["feed_lines"]).parquet(str(source))
+    return lines if feed is None else lines.where(F.col("feed") == feed)
+
+
 def as_lines(text: DataFrame, feed: str | None = None) -> DataFrame:
     """Give the rows of a text source the columns of a line table, with ``seq`` still null.
 
@@ -22,19 +35,19 @@ def as_lines(text: DataFrame, feed: str | None = None) -> DataFrame:
     return text.select(
         F.lit(None).cast("bigint").alias("seq"),
         (folder_name if feed is None else F.lit(feed)).alias("feed"),
-        F.concat(F.col("_metadata.file_name")).alias("file_name"),
+        F.col("_metadata.file_name").alias("file_name", metadata={}),
         F.col("value").alias("line"),
         F.struct(path.alias("path"), F.col("_metadata.file_block_start").alias("at")).alias(SPLIT),
     )
 
 
 def number_lines(lines: DataFrame, first_seq: int = 0) -> DataFrame:
-    """Fill in ``seq`` for unshuffled :func:`as_lines` rows: by file path, then place in the file."""
+    """Fill in ``seq`` for unshuffled :func:`as_lines` rows: by path, then place in the file."""
     indexed = lines.withColumn("_index", F.monotonically_increasing_id())
     splits = materialize(
         indexed.groupBy(SPLIT).agg(F.min("_index").alias("_first"), F.count("*").alias("_lines"))
     )
     starts = Timeline(splits, [], [SPLIT]).scan(_start=sum_before(F.col("_lines")))
     seq = F.col("_index") - F.col("_first") + F.col("_start") + first_seq
-    numbered = indexed.join(starts, SPLIT, "left").withColumn("seq", seq)
+    numbered = indexed.join(starts, SPLIT).withColumn("seq", seq)
     return numbered.select(*lines.columns).drop(SPLIT)

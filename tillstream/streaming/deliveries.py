@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize
 from tillstream.plans.skew import KeySlices
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.batch import Batch
+from tillstream.streaming.output import Output
 
 FILE = ("feed", "file_name")
 

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.time import NO_TIME, micros
 from tillstream.operators.windows import SlidingWindows, clip, merge_spans
-from tillstream.streaming.output import Batch, TableLayout
+from tillstream.streaming.batch import Batch
+from tillstream.streaming.output import TableLayout
 
 # Microseconds since the epoch, beyond any timestamp and far from overflowing.
 BEGINNING = -(2**61)
@@ -75,7 +76,7 @@ class Progress:
         """
         is_late = self.had_passed("ts") if is_late is None else is_late
         if self.previous == BEGINNING:
-            self.batch.output.declare("late", TableLayout(events.schema))
+            TableLayout(events.schema).save(self.batch.output.folder / "late")
             return events
         self.batch.append("late", events.where(is_late))
         return events.where(~is_late)
@@ -91,7 +92,7 @@ class Progress:
         return self.with_recent(name, events, NO_TIME).where(self.has_passed("ts"))
 
     def closed_windows(self, windows: SlidingWindows, delay: timedelta = NO_TIME) -> range:
-        """The numbers of the windows whose end plus ``delay`` the watermark reached in this batch."""
+        """The numbers of the windows whose end plus ``delay`` was reached in this batch."""
         slide = micros(windows.slide)
         before, now = ((time - micros(delay)) // slide for time in (self.previous, self.current))
         return range(before + 1, now + 1)

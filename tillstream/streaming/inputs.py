@@ -13,7 +13,7 @@ from tillstream.sources.feeds import parse_feed_lines
 from tillstream.sources.files import FilePath
 from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.text_files import as_lines
-from tillstream.streaming.output import Batch
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.runner import Run, StreamJob
 
 QUARANTINE_COLUMNS = ("seq", "feed", "file_name", "line", "reason")
@@ -37,7 +37,7 @@ def line_stream(spark: SparkSession, source: str, feed: str | None, run: Run) ->
 
 def feed_stream(spark: SparkSession, source: str, feed: str, run: Run) -> DataFrame:
     """The parsed lines of one feed. Only malformed ones keep their ``line``."""
-    return _drop_parsed_text(parse_feed_lines(line_stream(spark, source, feed, run), feed))
+    return screened(parse_feed_lines(line_stream(spark, source, feed, run), feed), "line", run)
 
 
 def access_log_stream(spark: SparkSession, source: str, zone: str, run: Run) -> DataFrame:
@@ -46,7 +46,21 @@ def access_log_stream(spark: SparkSession, source: str, zone: str, run: Run) ->
         lines = _text_stream(spark, source, None, run).drop("feed")
     else:
         lines = table_stream(spark, source, "access_lines", run)
-    return _drop_parsed_text(parse_access_lines(lines, zone))
+    return screened(parse_access_lines(lines, zone), "line", run)
+
+
+def enforced(checked: DataFrame, raw: str, run: Run) -> DataFrame:
+    """``checked`` unchanged, but in a strict run an error that quotes a malformed ``raw`` value."""
+    if not run.strict:
+        return checked
+    quoted = F.make_valid_utf8(F.col(raw).cast("string"))
+    error = F.raise_error(F.format_string("malformed input (%s): %s", "reason", quoted))
+    return checked.withColumn("reason", F.when(F.isnotnull("reason"), error).cast("string"))
+
+
+def screened(parsed: DataFrame, raw: str, run: Run) -> DataFrame:
+    """Apply :func:`enforced`, and keep column ``raw`` only where the quarantine needs it."""
+    return enforced(parsed, raw, run).withColumn(raw, F.when(F.isnotnull("reason"), F.col(raw)))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -61,9 +75,13 @@ def malformed(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(batch: Batch) -> DataFrame:
-    """Append a batch's malformed lines to the table ``quarantine``, and return its events."""
-    batch.append("quarantine", malformed(batch.rows))
-    return well_formed(batch.rows)
+    """Append a batch's malformed lines to the table ``quarantine``, and return its events.
+
+    The batch's rows are cached on the way, so each line is parsed only once.
+    """
+    parsed = batch.cache(batch.rows)
+    batch.append("quarantine", malformed(parsed)).result()
+    return well_formed(parsed)
 
 
 def with_quarantine(job: StreamJob, parsed: DataFrame) -> DataFrame:
@@ -88,7 +106,3 @@ def _stream_path(spark: SparkSession, source: str) -> str:
     if FilePath(spark, source).is_file():
         return re.sub(r"([^/]+)$", r"{\1}", str(source))
     return str(source)
-
-
-def _drop_parsed_text(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))

@@ -1,34 +1,24 @@
-"""The output folder of an incremental job, written so that repeating a batch changes nothing.
+"""The output folder of an incremental job.
 
     <output>/<table>/batch=<n>/     what batch n added to a table, as plain Parquet
-    <output>/_carried/<n>/<name>/   unfinished rows that batch n hands to the next
-    <output>/_checkpoint/           Spark's record of the input read so far
-
-A batch writes to a staging folder and renames it into place, unless an earlier attempt already
-did. Like Spark's own checkpoints, this needs a file system with atomic renames.
+    <output>/_carried/<n>/          unfinished rows that batch n hands to the next
+    <output>/_checkpoint/           the record of the input read so far
 """
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillstream.operators.ranking import changes
 from tillstream.sources.files import FilePath
 
 # In a keyed table, a row with this column set removes its key.
 DELETED = "is_deleted"
-CONCURRENT_WRITES = 4
 LAYOUT_FILE = "_layout.json"
 
 
@@ -40,14 +30,17 @@ class TableLayout:
     keys: Sequence[str] = ()
     day: str | None = None
 
-    def to_json(self) -> str:
-        """The form that is stored beside the table."""
-        return json.dumps({"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day})
+    def save(self, folder: FilePath) -> None:
+        """Describe the table in ``folder``, unless that has been done."""
+        fields = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
+        (folder / LAYOUT_FILE).write_text_once(json.dumps(fields))
 
     @classmethod
-    def from_json(cls, text: str) -> TableLayout:
-        """The inverse of :meth:`to_json`."""
-        fields = json.loads(text)
+    def load(cls, folder: FilePath) -> TableLayout:
+        """The layout of the table in ``folder``."""
+        if not (folder / LAYOUT_FILE).exists():
+            raise FileNotFoundError(f"no job has written a table to {folder}")
+        fields = json.loads((folder / LAYOUT_FILE).read_text())
         return cls(StructType.fromJson(fields["schema"]), fields["keys"], fields["day"])
 
 
@@ -59,18 +52,13 @@ class Output:
         self.folder = FilePath(spark, path)
 
     def has(self, table: str) -> bool:
-        """Whether a batch has written to ``table``, even if no rows."""
+        """Whether ``table`` has been created, even if it has no rows."""
         return (self.folder / table / LAYOUT_FILE).exists()
 
-    def layout(self, table: str) -> TableLayout:
-        """The layout that ``table`` was created with."""
-        if not self.has(table):
-            raise FileNotFoundError(f"{self.folder} has no table named {table!r}")
-        return TableLayout.from_json((self.folder / table / LAYOUT_FILE).read_text())
-
-    def declare(self, table: str, layout: TableLayout) -> None:
-        """Create ``table`` unless it exists."""
-        (self.folder / table / LAYOUT_FILE).write_text_once(layout.to_json())
+    def read(self, table: str) -> DataFrame:
+        """The current content of ``table``: all rows, or the latest of each key if it is keyed."""
+        keys = self.layout(table).keys if self.batch_count(table) > 1 else ()
+        return current_rows(self.versions(table), keys)
 
     def versions(self, table: str) -> DataFrame:
         """Every row ever written to ``table``, with the number of its ``batch``."""
@@ -78,185 +66,17 @@ class Output:
         stored = self.spark.read.schema(schema).parquet(str(self.folder / table))
         return stored.select(*schema.names)
 
-    def read(self, table: str) -> DataFrame:
-        """The current content of ``table``: all rows, or the latest of each key if it is keyed."""
-        keys = self.layout(table).keys if self.batch_count(table) > 1 else ()
-        return _current(self.versions(table), keys)
+    def layout(self, table: str) -> TableLayout:
+        """The layout that ``table`` was created with."""
+        return TableLayout.load(self.folder / table)
 
     def batch_count(self, table: str) -> int:
         """The number of batches that have written to ``table``."""
-        return sum(name.startswith("batch=") for name in (self.folder / table).names())
-
-
-class Batch:
-    """One step of an incremental job: its input ``rows``, and access to the job's tables.
-
-    A batch sees only what batches with a smaller ``number`` wrote, so a second attempt computes
-    the same as the first. ``final`` is true if the input ends with this batch.
-
-    Use it as a context manager. Its writes run side by side, and leaving the block waits for them.
-    """
-
-    def __init__(self, output: Output, number: int, rows: DataFrame, final: bool = False):
-        self.output = output
-        self.number = number
-        self.rows = rows
-        self.final = final
-        self.created_carries: list[FilePath] = []
-        self._cached: list[DataFrame] = []
-        self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
-        self._writes: list[Future] = []
-
-    def __enter__(self) -> Batch:
-        return self
-
-    def __exit__(self, *_: object) -> None:
-        self._writers.shutdown()
-        for rows in reversed(self._cached):
-            rows.unpersist()
-        for write in self._writes:
-            write.result()
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep ``rows`` for reuse until the batch ends. Lost blocks are recomputed."""
-        self._cached.append(rows.persist())
-        return rows
-
-    def append(self, table: str, rows: DataFrame, day: str | None = None) -> Future[DataFrame]:
-        """Add ``rows`` to a table, optionally in folders by the date column ``day``.
-
-        The result is the rows as stored, to go on from without computing them again.
-        """
-        return self._start(self._write, table, rows, TableLayout(rows.schema, day=day))
-
-    def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
-    ) -> Future[DataFrame]:
-        """Like :meth:`append`, but ``rows`` replace all earlier rows with the same ``keys``."""
-        return self._start(self._write, table, rows, TableLayout(rows.schema, list(keys), day))
-
-    def replace(
-        self, table: str, old: DataFrame | None, new: DataFrame, keys: Sequence[str]
-    ) -> None:
-        """Exchange the ``old`` rows of a keyed table for ``new`` ones, writing only the changes."""
-        if old is None:
-            self.upsert(table, new.withColumn(DELETED, F.lit(False)), keys)
-            return
-        stays = F.max("is_add").over(Window.partitionBy(*keys))
-        rows = changes(old, new).withColumn(DELETED, ~stays).where(F.col("is_add") | F.col(DELETED))
-        self.upsert(table, rows.drop("is_add"), keys)
-
-    def route(self, rows: DataFrame, **tables: Column) -> None:
-        """In one pass, append each row to the first named table whose condition it meets."""
-        target = F.coalesce(*[F.when(condition, table) for table, condition in tables.items()])
-        with self._staged(rows.withColumn("target", target), "target") as staging:
-            for table in tables:
-                self.output.declare(table, TableLayout(rows.schema))
-                _publish(staging / f"target={table}", self._table_folder(table))
-
-    def earlier(self, table: str, probe: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-        """The content of ``table`` before this batch, for the ``keys`` that occur in ``probe``.
-
-        Returns ``None`` in the first batch. Null keys match each other. If the table has date
-        folders, ``probe`` needs that column too, and only the days it names are read.
-        """
-        if self.number == 0:
-            return None
-        layout = self.output.layout(table)
-        stored = self.output.versions(table).where(F.col("batch") < self.number)
-        if layout.day:
-            days = [day for (day,) in probe.select(layout.day).distinct().collect()]
-            stored = stored.where(F.col(layout.day).isin(days))
-        wanted = probe.select(F.struct(*keys).alias("_wanted")).distinct()
-        matching = stored.join(wanted, F.struct(*keys) == F.col("_wanted"), "left_semi")
-        return _current(matching, layout.keys)
-
-    def with_earlier(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """``rows`` together with the earlier rows of ``table`` that share their ``keys``."""
-        earlier = self.earlier(table, rows, keys)
-        return rows if earlier is None else rows.unionByName(earlier)
-
-    def append_new(
-        self, table: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
-    ) -> Future[DataFrame]:
-        """Append those of the ``rows``, unique by ``keys``, that the table does not have yet."""
-        earlier = self.earlier(table, rows, keys)
-        if earlier is not None:
-            known = earlier.select(F.struct(*keys).alias("_known"))
-            rows = rows.join(known, F.struct(*keys) == F.col("_known"), "left_anti")
-        return self.append(table, rows, day)
-
-    def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand ``rows`` to the next batch."""
-        self._start(self._write_carry, rows, self._carry_folder(self.number) / name)
-
-    def carried(self, name: str) -> DataFrame | None:
-        """The rows that the previous batch handed on, if any."""
-        folder = self._carry_folder(self.number - 1) / name
-        if not folder.exists():
-            return None
-        layout = TableLayout.from_json((folder / LAYOUT_FILE).read_text())
-        return self.output.spark.read.schema(layout.schema).parquet(str(folder))
-
-    def with_carried(self, name: str, rows: DataFrame) -> DataFrame:
-        """``rows`` together with those that the previous batch handed on."""
-        carried = self.carried(name)
-        return rows if carried is None else rows.unionByName(carried)
-
-    def remember(self, name: str, value: Any) -> None:
-        """Hand a small JSON value to the next batch."""
-        (self._carry_folder(self.number) / f"{name}.json").write_text_once(json.dumps(value))
-
-    def recall(self, name: str, default: Any = None) -> Any:
-        """The value that the previous batch remembered."""
-        note = self._carry_folder(self.number - 1) / f"{name}.json"
-        return json.loads(note.read_text()) if note.exists() else default
-
-    def _start(self, write: Callable[..., Any], *arguments: object) -> Future:
-        # The thread inherits the job group, so that stopping the query cancels the write.
-        in_this_job = inheritable_thread_target(self.output.spark)(write)
-        self._writes.append(self._writers.submit(in_this_job, *arguments))
-        return self._writes[-1]
-
-    def _write(self, table: str, rows: DataFrame, layout: TableLayout) -> DataFrame:
-        self.output.declare(table, layout)
-        target = self._table_folder(table)
-        with self._staged(rows, layout.day) as staging:
-            _publish(staging, target)
-        return self.output.spark.read.schema(rows.schema).parquet(str(target)).select(*rows.columns)
-
-    def _write_carry(self, rows: DataFrame, target: FilePath) -> None:
-        with self._staged(rows) as staging:
-            (staging / LAYOUT_FILE).write_text_once(TableLayout(rows.schema).to_json())
-            if _publish(staging, target):
-                self.created_carries.append(target)
-
-    @contextmanager
-    def _staged(self, rows: DataFrame, partition_by: str | None = None) -> Iterator[FilePath]:
-        staging = self.output.folder / "_staging" / uuid.uuid4().hex
-        try:
-            rows.write.parquet(str(staging), partitionBy=partition_by)
-            yield staging
-        finally:
-            staging.delete()
-
-    def _table_folder(self, table: str) -> FilePath:
-        return self.output.folder / table / f"batch={self.number}"
-
-    def _carry_folder(self, number: int) -> FilePath:
-        return self.output.folder / "_carried" / str(number)
-
-
-def _publish(staged: FilePath, target: FilePath) -> bool:
-    """Move a staged folder into place, unless an earlier attempt got there first."""
-    if target.exists():
-        return False
-    staged.make_folder()
-    staged.move_to(target)
-    return True
+        return (self.folder / table / "batch=*").match_count()
 
 
-def _current(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+def current_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the last batch that wrote each key, unless that batch deleted the key."""
     if keys:
         age = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
         versions = versions.withColumn("_age", age).where(F.col("_age") == 1)

@@ -15,7 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillstream.functions.time import interval_text
 from tillstream.sources.files import FilePath
 from tillstream.sources.text_files import SPLIT, number_lines
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.batch import Batch
+from tillstream.streaming.output import Output
 
 END_OF_INPUT = "_end_of_input"
 # The start of the year 9000, which is later than any window's end.
@@ -41,12 +42,14 @@ class Run:
         max_files_per_batch: Work through the input in batches of this many files, oldest first.
         input_format: ``parquet`` for a table of lines, or ``text`` for plain text files. Jobs that
             read typed events always read Parquet.
+        strict: Fail at the first malformed line or record instead of quarantining it.
     """
 
     follow: timedelta | None = None
     drain: bool = False
     max_files_per_batch: int | None = None
     input_format: str = "parquet"
+    strict: bool = False
 
     def __post_init__(self) -> None:
         if self.drain and self.follow is not None:
@@ -76,18 +79,24 @@ class StreamJob:
 
     def for_each_batch(self, stream: DataFrame, process: Callable[[Batch], object]) -> None:
         """Add the job's one query that hands each micro-batch of ``stream`` to ``process``."""
-        own_carries: dict[int, list[FilePath]] = {}
+        made_here: dict[int, FilePath] = {}
+        is_marker = F.isnotnull(END_OF_INPUT)
 
         def handle(rows: DataFrame, number: int) -> None:
             # The previous batch is committed by now, so nothing reads what it was handed again.
-            for folder in own_carries.pop(number - 2, []):
-                folder.delete()
-            with Batch(self.output, number, rows) as batch:
-                self._prepare(batch)
+            if number - 2 in made_here:
+                made_here.pop(number - 2).delete()
+            final = (self._markers / "marker").exists() and not rows.where(is_marker).isEmpty()
+            events = rows.where(~is_marker).drop(END_OF_INPUT)
+            with Batch(self.output, number, events, final) as batch:
+                if not batch.handed_on.exists():
+                    made_here[number] = batch.handed_on
+                if SPLIT in rows.columns:
+                    _number_text_lines(batch)
                 process(batch)
-            own_carries[number] = batch.created_carries
 
-        marked = stream.unionByName(self._end_marker(), allowMissingColumns=True)
+        # The marker comes first, so that looking for it does not read the input.
+        marked = self._end_marker().unionByName(stream, allowMissingColumns=True)
         self._add("batches", marked.writeStream.foreachBatch(handle))
 
     def watermarked(self, events: DataFrame, disorder: timedelta) -> DataFrame:
@@ -124,18 +133,6 @@ class StreamJob:
         markers = self._spark.readStream.text(str(self._markers))
         return markers.select(F.col("value").cast("bigint").alias(END_OF_INPUT))
 
-    def _prepare(self, batch: Batch) -> None:
-        """Cache the batch, number lines from text files, and turn the marker into a flag."""
-        if SPLIT in batch.rows.columns:
-            first_seq = batch.recall("next_seq", 0)
-            rows = batch.cache(number_lines(batch.rows, first_seq))
-            batch.remember("next_seq", first_seq + rows.count())
-        else:
-            rows = batch.cache(batch.rows)
-        is_marker = F.col(END_OF_INPUT).isNotNull()
-        batch.final = (self._markers / "marker").exists() and rows.where(is_marker).count() > 0
-        batch.rows = rows.where(~is_marker).drop(END_OF_INPUT)
-
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if self._run.follow is None:
             writer = writer.trigger(availableNow=True)
@@ -166,6 +163,12 @@ def run_batches(
     return job.run()
 
 
+def _number_text_lines(batch: Batch) -> None:
+    first_seq = batch.recall("next_seq", at_first=0)
+    batch.rows = batch.cache(number_lines(batch.rows, first_seq))
+    batch.remember("next_seq", first_seq + batch.rows.count())
+
+
 @contextmanager
 def _rocksdb_by_default(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are changed only that long."""

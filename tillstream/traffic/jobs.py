@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_view
 from tillstream.functions.time import HOUR, NO_TIME, TICK, period_end, shift, utc_date
+from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, table_stream, with_quarantine
-from tillstream.streaming.output import Batch, Output
+from tillstream.streaming.output import Output
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 from tillstream.traffic.bitmaps import DEFAULT_BITS, count_bits, merge_words, visitor_bits
 from tillstream.traffic.counts import view_totals, visitor_totals

@@ -11,10 +11,12 @@ from tillstream.functions.events import has, is_view
 from tillstream.functions.time import HOUR, period_end, utc_date
 from tillstream.operators.timeline import Timeline, count_before
 from tillstream.plans.lineage import materialize
+from tillstream.plans.skew import shuffle_partitions
 from tillstream.traffic.counts import visitor_views
 
-# 2**14 registers or retained hashes give a standard error of 0.8%.
-SKETCH_PRECISION = 14
+# 2**14 registers give a standard error of 0.8%, and 2**13 retained hashes one of 1.1%.
+HLL_PRECISION = 14
+THETA_PRECISION = 13
 
 
 def visitor_estimates(events: DataFrame, window: timedelta = HOUR) -> DataFrame:
@@ -54,16 +56,18 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     audiences = materialize(
         events.where(is_view() & has("user_id", "category_id"))
         .groupBy("category_id")
-        .agg(F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("sketch"))
+        .agg(F.theta_sketch_agg("user_id", THETA_PRECISION).alias("sketch"))
     )
     numbered = Timeline(audiences, [], ["category_id"]).scan(index=count_before())
-    numbered = materialize(numbered.select("index", "category_id", "sketch"))
+    # Few rows, but each leads to much work, so they are spread over all tasks.
+    spread = numbered.repartition(shuffle_partitions(events.sparkSession), "category_id")
+    numbered = materialize(spread.select("index", "category_id", "sketch"))
     smaller_index = F.explode(F.sequence(F.lit(0), F.col("index") - 1))
     larger = numbered.where(F.col("index") > 0).withColumn("index", smaller_index)
     pairs = numbered.toDF("index", "category_a", "a").join(
         larger.toDF("index", "category_b", "b"), "index"
     )
-    either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_PRECISION))
+    either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(
         "category_a", "category_b", either.alias("union_estimate"), both.alias("shared_estimate")
@@ -71,4 +75,4 @@ def audience_overlap(events: DataFrame) -> DataFrame:
 
 
 def _user_sketch() -> Column:
-    return F.hll_sketch_agg("user_id", SKETCH_PRECISION)
+    return F.hll_sketch_agg("user_id", HLL_PRECISION)

@@ -1,6 +1,7 @@
 -- uses: timed_views
 WITH visits AS (
-    SELECT DISTINCT user_id, ts::DATE AS seen, min(ts::DATE) OVER (PARTITION BY user_id) AS first_seen
+    SELECT DISTINCT user_id, ts::DATE AS seen,
+           min(ts::DATE) OVER (PARTITION BY user_id) AS first_seen
     FROM timed_views
     WHERE user_id IS NOT NULL
 )
