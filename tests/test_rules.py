@@ -127,6 +127,12 @@ def test_receipts_fit_from_three_seconds_before_to_five_after(spark):
     assert totals == [("matched", 2), ("unmatched_pay", 5), ("unmatched_receipt", 5)]
 
 
+def test_a_payment_and_a_receipt_with_the_same_time_and_position_are_not_left_over(spark):
+    payments = table(spark, "order_events", [(1, "pay", "a", 100)])
+    receipts = table(spark, "receipt_events", [("a", "card", 100)])
+    assert rows_of(reconcile(payments, receipts), "status") == [("matched",)]
+
+
 def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark):
     events = table(spark, "behavior_events", [(1, 1, 1, "pv", ts) for ts in (0, 1_800, 3_600.5)])
     assert rows_of(sessions(events), "first_ts", "event_count") == [(0, 2), (3_600.5, 1)]

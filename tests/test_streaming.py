@@ -160,6 +160,20 @@ def test_a_payment_at_the_epoch_is_matched(spark, inbox, tmp_path, output):
     assert rows_of(tables.read("matched"), "tx_id", "pay_ts", "receipt_ts") == [("a", 0, 0)]
 
 
+def test_the_payment_join_lets_go_of_rows_that_are_out_of_reach(spark, inbox, tmp_path, output):
+    receipts = Inbox(tmp_path / "receipts").deliver("b,card,900")
+    inbox.deliver("1,pay,a,10", "2,pay,b,900")
+    match_payments(spark, inbox.path, output, receipt_source=receipts, run=TEXT)
+    state = spark.read.load(f"{output}/_checkpoint/matched", "statestore", joinSide="left")
+    assert rows_of(state, "value.tx_id") == [("b",)]
+
+
+def test_an_old_file_that_is_moved_in_later_is_not_skipped(spark, inbox, output):
+    publish_lines(spark, inbox.deliver("new"), output, run=TEXT)
+    os.utime(f"{inbox.deliver('old')}/2.csv", (1, 1))
+    assert publish_lines(spark, inbox.path, output, run=TEXT).read("records").count() == 2
+
+
 def test_input_after_a_drain_is_late(spark, inbox, output):
     order_timeouts(spark, inbox.deliver("1,create,,0"), output, run=TEXT_TO_THE_END)
     tables = order_timeouts(spark, inbox.deliver("1,pay,a,5"), output, run=TEXT)

@@ -14,6 +14,7 @@ from tillstream.items.rankings import LAST_HOUR, TOP_ITEMS, item_views
 from tillstream.operators.folds import with_state_before
 from tillstream.operators.ranking import top_n
 from tillstream.operators.windows import SlidingWindows
+from tillstream.plans.lineage import materialize
 from tillstream.sources.feeds import parse_feed_lines
 from tillstream.sources.text_files import read_lines
 from tillstream.streaming.batch import Batch
@@ -108,8 +109,8 @@ def ranking_changes(spans: DataFrame, windows: SlidingWindows, top: int) -> Data
         .agg(F.collect_list(entry).alias("step"))
     )
     position = F.row_number().over(Window.partitionBy("window_end").orderBy("file_name")) - 1
-    leaders = _Leaders(top)
-    rankings = with_state_before(steps.withColumn("position", position), ["window_end"], leaders)
+    numbered, leaders = materialize(steps.withColumn("position", position)), _Leaders(top)
+    rankings = with_state_before(numbered, ["window_end"], leaders)
     after = leaders.apply(F.col("state"), F.col("step"))
     places = rankings.select("*", F.posexplode(after).alias("index", "new")).withColumn(
         "old", F.get("state", "index")

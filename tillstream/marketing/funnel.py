@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import has
 from tillstream.functions.text import equals
 from tillstream.operators.funnels import funnel
+from tillstream.plans.lineage import materialize
 
 # The column that counts each step, and the behavior that takes it.
 STEPS = {
@@ -23,6 +24,6 @@ def channel_funnel(events: DataFrame) -> DataFrame:
 
     The later steps may happen on any channel.
     """
-    complete = events.where(has("user_id", "channel", "ts")).distinct()
+    complete = materialize(events.where(has("user_id", "channel", "ts")).distinct())
     steps = {name: equals("behavior", behavior) for name, behavior in STEPS.items()}
     return funnel(complete, ["user_id"], F.col("ts"), steps, by="channel")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.time import floor_div
-from tillstream.plans.lineage import materialize_measured
 
 BLOCK_ROWS = 64
 
@@ -37,10 +36,11 @@ def with_state_before(rows: DataFrame, keys: Sequence[str], fold: Fold) -> DataF
     """Add ``state``, the result of applying the steps of all earlier rows of the same key.
 
     ``rows`` needs the columns ``step`` and ``position``. The positions of a key must be
-    consecutive and not negative, and keys must not be null.
+    consecutive and not negative, and keys must not be null. Materialize ``rows`` first, as they
+    are read once per level.
     """
-    stored, measured = materialize_measured(rows, last=F.max("position"))
-    return _fold_level(stored, list(keys), fold, measured["last"] or 0)
+    last_position = rows.agg(F.max("position")).first()[0] or 0
+    return _fold_level(rows, list(keys), fold, last_position)
 
 
 def _fold_level(rows: DataFrame, keys: list[str], fold: Fold, last_position: int) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import micros, shift
 from tillstream.operators.folds import with_state_before
 from tillstream.operators.timeline import Timeline, count_before, min_after
+from tillstream.plans.lineage import materialize
 
 
 def streaks(
@@ -89,7 +90,8 @@ def burst_members(
         {"run": F.struct("breaker.seq"), "step": opening.event_at(F.unix_micros("ts"))}
     )
     opened_ts = F.timestamp_micros(opening.apply(F.col("state"), F.col("step")))
-    members = with_state_before(runs, [*keys, "run"], opening).withColumn("opened_ts", opened_ts)
+    folded = with_state_before(materialize(runs), [*keys, "run"], opening)
+    members = folded.withColumn("opened_ts", opened_ts)
     cancelled = F.coalesce(F.col("breaker.ts") <= shift("opened_ts", duration), F.lit(False))
     return members.select(*events.columns, "run", "opened_ts", cancelled.alias("cancelled"))
 

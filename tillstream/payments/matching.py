@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has
 from tillstream.functions.time import SECOND, interval_text
-from tillstream.operators.joins import TimeRange
+from tillstream.operators.joins import TimeRange, lookup
+from tillstream.operators.timeline import Timeline, max_before, min_after
 
 RECEIPT_REACH = TimeRange(before=3 * SECOND, after=5 * SECOND)
-PAIR_COLUMNS = ("pay_seq", "order_id", "pay_ts", "receipt_seq", "pay_channel", "receipt_ts")
 
 
 def has_transaction() -> Column:
@@ -31,47 +31,55 @@ def match_status(has_payment: Column, has_receipt: Column) -> Column:
 def fitting_pairs(
     payments: DataFrame, receipts: DataFrame, reach: TimeRange = RECEIPT_REACH
 ) -> DataFrame:
-    """Every payment with every receipt that fits it, for two tables or two watermarked streams."""
-    return _join(payments, receipts, reach, "inner").select("tx_id", *PAIR_COLUMNS)
+    """Every payment with every receipt that fits it, for two tables or two watermarked streams.
+
+    The join is on a time bucket as well, so a placeholder id that many rows share is spread out.
+    """
+    keys = ["tx_id", "bucket"]
+    left = _as_payments(payments.where(has_transaction()))
+    left = left.withColumn("bucket", F.explode(reach.buckets_around("pay_ts")))
+    right = _as_receipts(receipts.where(has_transaction()))
+    right = right.withColumn("bucket", reach.bucket("receipt_ts"))
+    joined = left.join(right, keys) if left.isStreaming else lookup(left, right, keys)
+    # Spark derives when to drop a stream's waiting rows from bounds that are written as intervals.
+    earliest = F.col("pay_ts") - F.expr(f"INTERVAL {interval_text(reach.before)}")
+    latest = F.col("pay_ts") + F.expr(f"INTERVAL {interval_text(reach.after)}")
+    return joined.where(F.col("receipt_ts").between(earliest, latest)).drop("bucket")
 
 
 def reconcile(
     payments: DataFrame, receipts: DataFrame, reach: TimeRange = RECEIPT_REACH
 ) -> DataFrame:
     """The :func:`fitting_pairs` and every payment and receipt that is in none, by ``status``."""
-    joined = _join(payments, receipts, reach, "full")
-    tx_id = F.coalesce("tx_id", "receipt_tx_id").alias("tx_id")
-    rows = joined.groupBy(tx_id, *PAIR_COLUMNS).agg(F.count("*").alias("copies"))
-    # A payment looks in each bucket in its reach, and is unmatched if it finds nothing in any.
-    buckets = F.coalesce(F.array_size(reach.buckets_around("pay_ts")), F.lit(1))
-    return rows.where(has("receipt_seq") | (F.col("copies") == buckets)).select(
-        match_status(has("pay_seq"), has("receipt_seq")), "tx_id", *PAIR_COLUMNS
-    )
+    pairs = fitting_pairs(payments, receipts, reach)
+    rows = pairs.unionByName(_leftovers(payments, receipts, reach))
+    return rows.select(match_status(has("pay_seq"), has("receipt_seq")), "*")
 
 
-def _join(payments: DataFrame, receipts: DataFrame, reach: TimeRange, how: str) -> DataFrame:
-    """Join on a time bucket as well, so that a placeholder id shared by many rows is spread out."""
-    left = payments.select(
-        "tx_id",
-        F.col("seq").alias("pay_seq"),
-        "order_id",
-        F.col("ts").alias("pay_ts"),
-        F.explode_outer(reach.buckets_around("ts")).alias("bucket"),
+def _leftovers(payments: DataFrame, receipts: DataFrame, reach: TimeRange) -> DataFrame:
+    """The rows for which the other side's nearest row, in either direction, is out of reach."""
+    both = _as_payments(payments).unionByName(_as_receipts(receipts), allowMissingColumns=True)
+    pay_ts, receipt_ts = F.col("pay_ts"), F.col("receipt_ts")
+    timed = both.withColumn("ts", F.coalesce(pay_ts, receipt_ts))
+    scanned = Timeline(timed, ["tx_id"], ["ts", "pay_seq", "receipt_seq"]).scan(
+        last_payment=max_before(pay_ts),
+        last_receipt=max_before(receipt_ts),
+        next_payment=min_after(pay_ts),
+        next_receipt=min_after(receipt_ts),
     )
-    right = receipts.select(
-        F.col("tx_id").alias("receipt_tx_id"),
-        F.col("seq").alias("receipt_seq"),
-        "pay_channel",
-        F.col("ts").alias("receipt_ts"),
-        reach.bucket("ts").alias("receipt_bucket"),
+    in_reach = F.greatest(
+        F.lit(False),
+        reach.holds("last_payment", receipt_ts),
+        reach.holds("next_payment", receipt_ts),
+        reach.holds(pay_ts, F.col("last_receipt")),
+        reach.holds(pay_ts, F.col("next_receipt")),
     )
-    # Spark derives when to drop a stream's waiting rows from bounds that are written as intervals.
-    earliest = F.col("pay_ts") - F.expr(f"INTERVAL {interval_text(reach.before)}")
-    latest = F.col("pay_ts") + F.expr(f"INTERVAL {interval_text(reach.after)}")
-    fits = [
-        F.col("tx_id") == F.col("receipt_tx_id"),
-        F.col("bucket") == F.col("receipt_bucket"),
-        F.col("receipt_ts").between(earliest, latest),
-        has_transaction(),
-    ]
-    return left.join(right, fits, how)
+    return scanned.where(~(has_transaction() & in_reach)).select(*both.columns)
+
+
+def _as_payments(payments: DataFrame) -> DataFrame:
+    return payments.selectExpr("tx_id", "seq AS pay_seq", "order_id", "ts AS pay_ts")
+
+
+def _as_receipts(receipts: DataFrame) -> DataFrame:
+    return receipts.selectExpr("tx_id", "seq AS receipt_seq", "pay_channel", "ts AS receipt_ts")

@@ -20,6 +20,7 @@ from tillstream.operators.folds import with_state_before
 from tillstream.operators.joins import TimeRange
 from tillstream.operators.timeline import Timeline, count_before
 from tillstream.payments.matching import RECEIPT_REACH, has_transaction, match_status
+from tillstream.plans.lineage import materialize
 
 UNLIMITED = 2**62
 
@@ -42,7 +43,8 @@ def reconcile_one_to_one(
     payments = payments.select("tx_id", "seq", "order_id", "ts")
     receipts = receipts.select("tx_id", "seq", F.lit(None).cast("bigint").alias("order_id"), "ts")
     can_fit = has_transaction() & has("ts")
-    queue = _replay_queue(payments.where(can_fit), receipts.where(can_fit), reach)
+    steps = materialize(_queue_steps(payments.where(can_fit), receipts.where(can_fit), reach))
+    queue = with_state_before(steps, ["tx_id"], _Departures())
 
     front = F.when(F.col("state") < F.col("joined"), F.col("state") + 1)
     # Payments that find the queue empty get distinct places outside it, to keep the join even.
@@ -52,7 +54,7 @@ def reconcile_one_to_one(
         "order_id",
         F.coalesce(front, -F.col("position")).alias("place"),
     )
-    offered = queue.where(_Kind.EXPIRES.applies()).select(
+    offered = steps.where(_Kind.EXPIRES.applies()).select(
         "tx_id", F.col("seq").alias("receipt_seq"), (F.col("expired") + 1).alias("place")
     )
     unfit_payments = payments.where(~can_fit).withColumnRenamed("seq", "pay_seq")
@@ -66,8 +68,8 @@ def reconcile_one_to_one(
     )
 
 
-def _replay_queue(payments: DataFrame, receipts: DataFrame, reach: TimeRange) -> DataFrame:
-    """Payments and expiries, with how many receipts had ``joined`` and left (``state``) before."""
+def _queue_steps(payments: DataFrame, receipts: DataFrame, reach: TimeRange) -> DataFrame:
+    """Payments and expiries, with how many receipts had ``joined`` and ``expired`` before."""
 
     def moments(rows: DataFrame, kind: _Kind, offset: timedelta) -> DataFrame:
         return rows.withColumns({"kind": F.lit(kind.value), "ts": shift("ts", offset)})
@@ -85,8 +87,7 @@ def _replay_queue(payments: DataFrame, receipts: DataFrame, reach: TimeRange) ->
     take_one = _Departures.step(F.lit(1), F.lit(0), F.col("joined"))
     drop_expired = _Departures.step(F.lit(0), F.col("expired") + 1, F.lit(UNLIMITED))
     step = F.when(_Kind.PAYS.applies(), take_one).otherwise(drop_expired)
-    steps = counted.where(~_Kind.JOINS.applies()).withColumn("step", step).drop("ts")
-    return with_state_before(steps, ["tx_id"], _Departures())
+    return counted.where(~_Kind.JOINS.applies()).withColumn("step", step).drop("ts")
 
 
 class _Departures:

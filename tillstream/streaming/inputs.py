@@ -91,9 +91,11 @@ def with_quarantine(job: StreamJob, parsed: DataFrame) -> DataFrame:
 
 
 def _reader(spark: SparkSession, run: Run) -> DataStreamReader:
+    # By default Spark skips, without a word, files that are a week older than the newest it saw.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if run.max_files_per_batch is None:
-        return spark.readStream
-    return spark.readStream.option("maxFilesPerTrigger", run.max_files_per_batch)
+        return reader
+    return reader.option("maxFilesPerTrigger", run.max_files_per_batch)
 
 
 def _text_stream(spark: SparkSession, source: str, feed: str | None, run: Run) -> DataFrame:

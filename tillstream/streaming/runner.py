@@ -86,7 +86,7 @@ class StreamJob:
             # The previous batch is committed by now, so nothing reads what it was handed again.
             if number - 2 in made_here:
                 made_here.pop(number - 2).delete()
-            final = (self._markers / "marker").exists() and not rows.where(is_marker).isEmpty()
+            final = (self._markers / "marker").exists() and bool(rows.where(is_marker).take(1))
             events = rows.where(~is_marker).drop(END_OF_INPUT)
             with Batch(self.output, number, events, final) as batch:
                 if not batch.handed_on.exists():
