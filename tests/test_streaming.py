@@ -180,6 +180,15 @@ def test_input_after_a_drain_is_late(spark, inbox, output):
     assert [tables.read(name).count() for name in ("timed_out", "paid", "late")] == [1, 0, 1]
 
 
+def test_a_job_refuses_the_folder_of_another_job_or_of_other_parameters(spark, inbox, output):
+    page_views(spark, inbox.path, output, run=TEXT)
+    page_views(spark, inbox.path, output, disorder=MINUTE, run=TEXT)
+    with pytest.raises(ValueError, match="belongs to"):
+        page_views(spark, inbox.path, output, window=MINUTE, run=TEXT)
+    with pytest.raises(ValueError, match="belongs to"):
+        bitmap_visitors(spark, inbox.path, output, run=TEXT)
+
+
 def test_a_batch_that_fails_halfway_is_completed_without_doubles(spark, inbox, output):
     def fails(batch):
         batch.append("first", batch.rows).result()

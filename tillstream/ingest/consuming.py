@@ -15,6 +15,7 @@ from tillstream.sources.topics import POSITION, KafkaTopic, from_kafka, parse_re
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import screened, table_stream
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
@@ -72,6 +73,7 @@ class BehaviorConsumer:
         return joined.where(is_new).drop("skipped_to")
 
 
+@resumable()
 def load_behavior_topic(
     spark: SparkSession, source: str, output: str, *, run: Run = CATCH_UP
 ) -> Output:

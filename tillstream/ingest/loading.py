@@ -24,9 +24,11 @@ from tillstream.streaming.inputs import (
     quarantine,
 )
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
+@resumable()
 def load_feeds(spark: SparkSession, source: str, output: str, *, run: Run = CATCH_UP) -> Output:
     """Load the lines of the five feeds into one typed table per feed.
 
@@ -50,6 +52,7 @@ def all_feeds(tables: Output) -> DataFrame:
     return together.select(*dict.fromkeys(["seq", "feed", "ts", *chain(*LAYOUTS.values())]))
 
 
+@resumable("zone")
 def load_access_log(
     spark: SparkSession, source: str, output: str, *, zone: str = "UTC", run: Run = CATCH_UP
 ) -> Output:
@@ -69,6 +72,7 @@ def write_rejects(lines: DataFrame, output: str) -> DataFrame:
     return write_table(malformed(check_feed_lines(lines)), output, ["reason"])
 
 
+@resumable()
 def load_feeds_strictly(
     spark: SparkSession, source: str, output: str, *, input_format: str = "parquet"
 ) -> Output:

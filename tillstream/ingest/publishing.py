@@ -14,12 +14,14 @@ from tillstream.sources.topics import encode_records, to_kafka
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import line_stream, table_stream
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 DEFAULT_TOPIC = "hotitems"
 FOLDER_TOPIC_PARTITIONS = 16
 
 
+@resumable("topic")
 def publish_lines(
     spark: SparkSession,
     source: str,
@@ -37,6 +39,7 @@ def publish_lines(
     return run_batches(line_stream(spark, source, "behavior", run), process, output, run)
 
 
+@resumable("topic")
 def publish_events(
     spark: SparkSession,
     source: str,

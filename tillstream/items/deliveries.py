@@ -21,10 +21,12 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.deliveries import process_new_files
 from tillstream.streaming.inputs import malformed
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 
 ITEM_DAY = ("event_day", "item_id")
 
 
+@resumable()
 def update_item_days(
     spark: SparkSession,
     source: str,
@@ -60,6 +62,7 @@ def update_item_days(
     return process_new_files(lines, process, output, batches)
 
 
+@resumable("window", "slide", "top")
 def update_ranking_changelog(
     spark: SparkSession,
     source: str,

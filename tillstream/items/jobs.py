@@ -22,9 +22,11 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
+@resumable("window", "slide", "top")
 def hot_items(
     spark: SparkSession,
     source: str,
@@ -60,6 +62,7 @@ def hot_items(
     return run_batches(consumer.stream(spark, output, run), process, output, run)
 
 
+@resumable("window", "slide", "top")
 def hot_items_sql(
     spark: SparkSession,
     source: str,

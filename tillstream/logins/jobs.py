@@ -22,6 +22,7 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, table_stream
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 LOGIN_DISORDER = 3 * SECOND
@@ -29,6 +30,7 @@ LOGIN_DISORDER = 3 * SECOND
 Rule = Callable[[DataFrame], DataFrame]
 
 
+@resumable("failures", "duration")
 def login_bursts(
     spark: SparkSession,
     source: str,
@@ -55,6 +57,7 @@ def login_bursts(
     return run_batches(feed_stream(spark, source, "login", run), process, output, run)
 
 
+@resumable("within")
 def login_pairs(
     spark: SparkSession,
     source: str,
@@ -73,6 +76,7 @@ def login_pairs(
     return run_batches(feed_stream(spark, source, "login", run), process, output, run)
 
 
+@resumable("failures", "within")
 def login_streaks(
     spark: SparkSession,
     source: str,
@@ -92,6 +96,7 @@ def login_streaks(
     return run_batches(feed_stream(spark, source, "login", run), process, output, run)
 
 
+@resumable("failures", "within")
 def timely_login_streaks(
     spark: SparkSession,
     source: str,
@@ -121,6 +126,7 @@ def timely_login_streaks(
     return run_batches(logins, process, output, run)
 
 
+@resumable("within")
 def instant_login_pairs(
     spark: SparkSession,
     source: str,

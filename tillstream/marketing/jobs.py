@@ -14,9 +14,11 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import table_stream
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
+@resumable("window", "slide", "excluded_behavior")
 def app_channels(
     spark: SparkSession,
     source: str,

@@ -20,9 +20,11 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, table_stream
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 
 
+@resumable("timeout")
 def order_timeouts(
     spark: SparkSession,
     source: str,
@@ -46,6 +48,7 @@ def order_timeouts(
     return run_batches(feed_stream(spark, source, "order", run), process, output, run)
 
 
+@resumable("timeout", "grace")
 def order_status(
     spark: SparkSession,
     source: str,
@@ -81,6 +84,7 @@ def order_status(
     return run_batches(feed_stream(spark, source, "order", run), process, output, run)
 
 
+@resumable()
 def order_state(spark: SparkSession, source: str, output: str, *, run: Run = CATCH_UP) -> Output:
     """Maintain each order's current state from typed order events, however late they come.
 

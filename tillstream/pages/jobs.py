@@ -17,9 +17,11 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import END, Progress
 from tillstream.streaming.inputs import access_log_stream, quarantine
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
+@resumable("window", "slide", "top", "lateness", "assets", "zone")
 def hot_pages(
     spark: SparkSession,
     source: str,

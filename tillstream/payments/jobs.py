@@ -20,6 +20,7 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, well_formed, with_quarantine
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 
 # Spark's join drops rows at the watermark, not only behind it, and its watermark starts at the
@@ -27,6 +28,7 @@ from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 WATERMARK_MARGIN = SECOND
 
 
+@resumable("before", "after")
 def match_payments(
     spark: SparkSession,
     source: str,
@@ -59,6 +61,7 @@ def match_payments(
     return job.run()
 
 
+@resumable("before", "after")
 def reconcile_payments(
     spark: SparkSession,
     source: str,

@@ -20,9 +20,11 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import table_stream
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
+@resumable()
 def deduplicate(spark: SparkSession, source: str, output: str, *, run: Run = CATCH_UP) -> Output:
     """Remove resent behavior events, which are equal in everything but ``seq``.
 
@@ -40,6 +42,7 @@ def deduplicate(spark: SparkSession, source: str, output: str, *, run: Run = CAT
     return run_batches(table_stream(spark, source, "behavior_events", run), process, output, run)
 
 
+@resumable("pause")
 def user_sessions(
     spark: SparkSession,
     source: str,
@@ -63,6 +66,7 @@ def user_sessions(
     return run_batches(events.select("user_id", "behavior", "ts"), process, output, run)
 
 
+@resumable("timeout")
 def cart_abandonment(
     spark: SparkSession,
     source: str,

@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize
@@ -36,7 +37,10 @@ def process_new_files(
     def run_batch(number: int, files: DataFrame) -> None:
         with Batch(tables, number, lines) as batch:
             recorded = batch.append("files", files).result()
-            batch.rows = lookup(lines, recorded, FILE, "left_semi", large_files)
+            # New files tend to sort last, so this range lets the scan skip most old ones.
+            first, last = recorded.agg(F.min("file_name"), F.max("file_name")).first()
+            in_range = lines.where(F.col("file_name").between(first, last))
+            batch.rows = lookup(in_range, recorded, FILE, "left_semi", large_files)
             process(batch)
         (finished / str(number)).write_text_once("")
 

@@ -40,6 +40,7 @@ class Run:
         drain: The input is complete, so close all windows and let all waits expire. Whatever
             arrives in a later run is late.
         max_files_per_batch: Work through the input in batches of this many files, oldest first.
+            Only the first of those is then free of late rows.
         input_format: ``parquet`` for a table of lines, or ``text`` for plain text files. Jobs that
             read typed events always read Parquet.
         strict: Fail at the first malformed line or record instead of quarantining it.

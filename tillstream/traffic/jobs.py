@@ -13,12 +13,14 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
 from tillstream.streaming.inputs import feed_stream, quarantine, table_stream, with_quarantine
 from tillstream.streaming.output import Output
+from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 from tillstream.traffic.bitmaps import DEFAULT_BITS, count_bits, merge_words, visitor_bits
 from tillstream.traffic.counts import view_totals, visitor_totals
 from tillstream.traffic.sketches import visitor_estimates
 
 
+@resumable("window")
 def page_views(
     spark: SparkSession,
     source: str,
@@ -39,6 +41,7 @@ def page_views(
     return job.run()
 
 
+@resumable("window")
 def unique_visitors(
     spark: SparkSession,
     source: str,
@@ -58,6 +61,7 @@ def unique_visitors(
     return job.run()
 
 
+@resumable("window", "bits")
 def bitmap_visitors(
     spark: SparkSession,
     source: str,
@@ -87,6 +91,7 @@ def bitmap_visitors(
     return run_batches(feed_stream(spark, source, "behavior", run), process, output, run)
 
 
+@resumable("window")
 def estimated_visitors(
     spark: SparkSession, source: str, output: str, *, window: timedelta = HOUR, run: Run = CATCH_UP
 ) -> Output:
@@ -100,6 +105,7 @@ def estimated_visitors(
     return job.run()
 
 
+@resumable("window")
 def dashboard(
     spark: SparkSession, source: str, output: str, *, window: timedelta = HOUR, run: Run = CATCH_UP
 ) -> Output:
