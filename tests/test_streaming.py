@@ -20,6 +20,7 @@ from tillstream.items.jobs import hot_items, hot_items_sql
 from tillstream.logins.jobs import login_pairs
 from tillstream.orders.jobs import order_timeouts
 from tillstream.payments.jobs import match_payments, reconcile_payments
+from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.topics import (
     KafkaTopic,
     encode_records,
@@ -30,7 +31,7 @@ from tillstream.sources.topics import (
 from tillstream.streaming.inputs import line_stream
 from tillstream.streaming.output import Output
 from tillstream.streaming.runner import DRAIN, Run, run_batches
-from tillstream.traffic.jobs import bitmap_visitors, page_views
+from tillstream.traffic.jobs import bitmap_visitors, estimated_visitors, page_views
 
 TEXT = Run(input_format="text")
 TEXT_TO_THE_END = Run(input_format="text", drain=True)
@@ -123,6 +124,15 @@ def test_bitmap_counts_rise_before_the_hour_ends_and_never_fall(spark, inbox, ou
     assert rows_of(Output(spark, output).read("late"), "user_id") == [(3,)]
 
 
+def test_a_visitor_estimate_takes_in_a_very_late_view_after_a_restart(spark, tmp_path, output):
+    source = str(tmp_path / "events")
+    for views in ([(1, 0), (1, 10**6)], [(1, 5), (2, 6)]):
+        rows = [(0, user, 1, 1, "pv", ts) for user, ts in views]
+        frame(spark, SCHEMAS["behavior_events"], rows).write.parquet(source, mode="append")
+        tables = estimated_visitors(spark, source, output)
+    assert rows_of(tables.read("visitors"), "pv", "uv_estimate") == [(1, 1), (3, 2)]
+
+
 def test_a_straggler_still_breaks_a_pair_but_a_later_one_is_set_aside(spark, inbox, output):
     inbox.deliver("1,a,fail,10", "1,a,fail,11", "2,a,fail,20", "2,a,fail,21", "3,a,fail,23")
     inbox.deliver("1,a,success,10", "2,a,success,20")
@@ -275,6 +285,12 @@ def test_command_line_writes_a_querys_result(spark, odd_folder, output):
     assert rows_of(spark.read.parquet(output), "topic_partition") == [(0,), (1,), (5,)]
 
 
+def test_command_line_writes_kept_and_dropped_clicks_apart(spark, odd_folder, output):
+    main(["query", "capped_ad_clicks", odd_folder, "--output", output], spark)
+    assert rows_of(spark.read.parquet(f"{output}/outcome=kept"), "click_no")[-1] == (100,)
+    assert rows_of(spark.read.parquet(f"{output}/outcome=dropped"), "click_no")[0] == (101,)
+
+
 @pytest.mark.parametrize("options", [["--window", "5"], ["--follow", "5s", "--drain"]])
 def test_command_line_refuses_bad_options(options):
     with pytest.raises(SystemExit):

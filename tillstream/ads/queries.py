@@ -23,18 +23,18 @@ def ad_clicks_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return reports.billable_by_province(_clicks(spark, folder))
 
 
-def capped_ad_clicks(spark: SparkSession, folder: str) -> DataFrame:
+def capped_ad_clicks(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The billable clicks, after writing kept and dropped clicks to separate folders."""
     outcome = F.when(cap.DEFAULT_CAP.is_billable(), "kept").otherwise("dropped")
     judged = cap.number_clicks(_clicks(spark, folder)).withColumn("outcome", outcome)
-    stored = write_table(judged, scratch_folder(spark, "capped_clicks"), ["outcome"])
+    stored = write_table(judged, output or scratch_folder(spark, "capped_clicks"), ["outcome"])
     return stored.where(equals("outcome", "kept")).drop("outcome")
 
 
-def blacklist_warnings(spark: SparkSession, folder: str) -> DataFrame:
+def blacklist_warnings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The blacklist table: one warning per user, ad and day over the cap."""
     warnings = cap.warnings(cap.number_clicks(_clicks(spark, folder)))
-    return write_table(warnings, scratch_folder(spark, "blacklist"))
+    return write_table(warnings, output or scratch_folder(spark, "blacklist"))
 
 
 def province_day_clicks(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,11 +62,14 @@ def query(
     queries = catalog.queries()
     if name not in queries:
         raise SystemExit(f"There is no query named {name!r}; see 'tillstream query --help'.")
-    result = queries[name](spark, folder)
+    run = queries[name]
     if output is None:
-        result.show(rows, truncate=False)
+        run(spark, folder).show(rows, truncate=False)
+    elif "output" in inspect.signature(run).parameters:
+        # Such a query lays out its own table, for example in a folder per status.
+        run(spark, folder, output)
     else:
-        write_table(result, output)
+        write_table(run(spark, folder), output)
 
 
 def show(spark: SparkSession, output: str, table: str, *, rows: int = 20) -> None:

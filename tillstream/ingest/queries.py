@@ -25,10 +25,10 @@ def ingest_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     return loading.all_feeds(loading.load_feeds(spark, source, output))
 
 
-def feed_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def feed_line_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every malformed feed line, with the reason."""
     lines = read_table(spark, folder, "feed_lines")
-    return loading.write_rejects(lines, scratch_folder(spark, "rejects"))
+    return loading.write_rejects(lines, output or scratch_folder(spark, "rejects"))
 
 
 def strict_file_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,10 +34,10 @@ def item_view_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.view_counts(_events(spark, folder))
 
 
-def hot_items_report(spark: SparkSession, folder: str) -> DataFrame:
+def hot_items_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The readable leaderboard of every window, written to a folder."""
     reports = rankings.item_leaderboards(rankings.most_viewed(_events(spark, folder)))
-    return write_table(reports, scratch_folder(spark, "reports"))
+    return write_table(reports, output or scratch_folder(spark, "reports"))
 
 
 def hot_items_changelog(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,10 +41,10 @@ def stream_timely_login_triples(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.timely_login_streaks(spark, source, output, run=DRAIN).read("warnings")
 
 
-def login_alerts_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def login_alerts_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The alerts of all three failure rules over stored history, written to a folder per kind."""
     alerts = rules.all_alerts(_logins(spark, folder))
-    return write_table(alerts, scratch_folder(spark, "login_alerts"), ["kind"])
+    return write_table(alerts, output or scratch_folder(spark, "login_alerts"), ["kind"])
 
 
 def ip_password_spraying(spark: SparkSession, folder: str) -> DataFrame:

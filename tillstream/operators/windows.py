@@ -81,17 +81,19 @@ class SlidingWindows:
             .agg(*[measure.alias(name) for name, measure in measures.items()])
         )
 
-    def stretches(self, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def stretches(self, spans: DataFrame, keys: Sequence[str], spread: bool = True) -> DataFrame:
         """Sum overlapping spans into disjoint stretches, leaving out those that are all zero.
 
         Every column besides the keys and the range is summed. The running sum restarts in each
         section of the time line, so the rows it sorts are bounded however busy a key is.
+
+        Stretches are tiny next to what they expand into, so by default they are ``spread`` over
+        all partitions, which adaptive execution would otherwise merge.
         """
         measures = [name for name in spans.columns if name not in (*keys, *RANGE)]
-        # A fixed partition count, since this shuffle is tiny next to what it expands into.
-        steps = self._steps(spans, keys, measures).repartition(
-            shuffle_partitions(spans.sparkSession), *keys, "_section"
-        )
+        steps = self._steps(spans, keys, measures)
+        if spread:
+            steps = steps.repartition(shuffle_partitions(spans.sparkSession), *keys, "_section")
         in_order = Window.partitionBy(*keys, "_section").orderBy("first_window")
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         next_section = (F.col("_section") + 1) * self._section_windows

@@ -35,10 +35,10 @@ def order_timeout_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return status.creation_outcomes(_events(spark, folder))
 
 
-def order_status_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The definitive status of every stored order, written to a folder per status."""
     statuses = status.order_statuses(_events(spark, folder))
-    return write_table(statuses, scratch_folder(spark, "order_statuses"), ["status"])
+    return write_table(statuses, output or scratch_folder(spark, "order_statuses"), ["status"])
 
 
 def open_orders_timeline(spark: SparkSession, folder: str) -> DataFrame:

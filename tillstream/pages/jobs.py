@@ -73,7 +73,8 @@ def _published_stretches(
     closed, expired = progress.closed_windows(windows), progress.closed_windows(windows, lateness)
     correctable = merge_spans(clip(held, expired.stop, END), ["url"])
     progress.carry("open_spans", correctable.withColumn("new_cnt", F.lit(0)))
-    return windows.stretches(clip(held, expired.start, closed.stop - 1), ["url"])
+    published = clip(held, expired.start, closed.stop - 1)
+    return windows.stretches(published, ["url"], spread=progress.is_backlog)
 
 
 def _changed(stretches: DataFrame, just_closed: range) -> DataFrame:

@@ -26,10 +26,10 @@ def hot_pages_without_assets(spark: SparkSession, folder: str) -> DataFrame:
     return rankings.most_requested(_requests(spark, folder), assets=False)
 
 
-def request_lateness(spark: SparkSession, folder: str) -> DataFrame:
+def request_lateness(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each GET request as on time, late or too late, written to a folder per status."""
     labelled = lateness.label_requests(_requests(spark, folder))
-    return write_table(labelled, scratch_folder(spark, "lateness"), ["status"])
+    return write_table(labelled, output or scratch_folder(spark, "lateness"), ["status"])
 
 
 def url_count_corrections(spark: SparkSession, folder: str) -> DataFrame:

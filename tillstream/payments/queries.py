@@ -55,11 +55,11 @@ def channel_settlement(spark: SparkSession, folder: str) -> DataFrame:
     return reports.channel_settlement(*_payments_and_receipts(spark, folder))
 
 
-def order_receipt_ledger(spark: SparkSession, folder: str) -> DataFrame:
+def order_receipt_ledger(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The ledger table, which follows each order from creation through payment to receipt."""
     orders = read_table(spark, folder, "order_events")
     ledger = reports.order_ledger(orders, read_table(spark, folder, "receipt_events"))
-    return write_table(ledger, scratch_folder(spark, "ledger"))
+    return write_table(ledger, output or scratch_folder(spark, "ledger"))
 
 
 def _payments_and_receipts(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

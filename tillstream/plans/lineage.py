@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillstream.session import is_local
 from tillstream.sources.files import FilePath
 from tillstream.sources.tables import write_table
 
@@ -27,7 +28,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def _context_checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillstream-"))
     return context.getCheckpointDir()

@@ -6,17 +6,21 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# These can only be given as Spark starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A micro-batch compiles more plans than the default of 100 that are kept for the next one.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows each micro-batch down.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to the cluster's and the caller's settings.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Lets adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # A micro-batch compiles more plans than the default of 100 that are kept for the next one.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression slows each micro-batch down.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -25,7 +29,19 @@ def build_session(
 ) -> SparkSession:
     """Start a session with the recommended settings, overridden by ``settings``.
 
-    The defaults only affect speed: results are the same in any session and time zone.
+    They affect only speed and display: results are the same in any session and time zone.
     """
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

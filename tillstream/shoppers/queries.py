@@ -40,10 +40,10 @@ def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
     return journeys.retention_cohorts(_events(spark, folder))
 
 
-def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+def item_recommendations(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Ten new items per shopper, learned without the last three days and written to a folder."""
-    history = split_last_days(_events(spark, folder)).history
-    return write_table(recommendations.recommend(history), scratch_folder(spark, "recommendations"))
+    recommended = recommendations.recommend(split_last_days(_events(spark, folder)).history)
+    return write_table(recommended, output or scratch_folder(spark, "recommendations"))
 
 
 def purchase_propensity(spark: SparkSession, folder: str) -> DataFrame:

@@ -48,9 +48,14 @@ class Progress:
         batch.remember("watermarks", after)
         return cls(batch, min(before), min(after))
 
+    @property
+    def is_backlog(self) -> bool:
+        """Whether no earlier batch left a watermark, so that this one may span any time."""
+        return self.previous == BEGINNING
+
     def previous_watermark(self) -> Column | None:
         """The watermark that earlier batches left, as a timestamp, if they left one."""
-        return None if self.previous == BEGINNING else F.timestamp_micros(F.lit(self.previous))
+        return None if self.is_backlog else F.timestamp_micros(F.lit(self.previous))
 
     def has_passed(self, ts: Column | str, margin: timedelta = NO_TIME) -> Column:
         """Whether the watermark is now more than ``margin`` beyond ``ts``."""
@@ -75,7 +80,7 @@ class Progress:
         By default, an event is late if the watermark had passed it.
         """
         is_late = self.had_passed("ts") if is_late is None else is_late
-        if self.previous == BEGINNING:
+        if self.is_backlog:
             TableLayout(events.schema).save(self.batch.output.folder / "late")
             return events
         self.batch.append("late", events.where(is_late))
@@ -109,7 +114,8 @@ class Progress:
             spans = self.batch.cache(merge_spans(spans.unionByName(carried), keys))
         closed = self.closed_windows(windows)
         self.carry("open_spans", clip(spans, closed.stop, END))
-        return windows.stretches(clip(spans, closed.start, closed.stop - 1), keys)
+        closing = clip(spans, closed.start, closed.stop - 1)
+        return windows.stretches(closing, keys, spread=self.is_backlog)
 
 
 def _latest_time(events: DataFrame) -> int:
