@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import re
 import typing
 from collections.abc import Callable, Sequence
@@ -32,6 +33,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     name, command = options.pop("command"), options.pop("function")
     if "run" in inspect.signature(command).parameters:
         options["run"] = Run(**{field.name: options.pop(field.name) for field in fields(Run)})
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillstream").setLevel(logging.INFO)
     command(spark or build_session(f"tillstream {name}"), **options)
 
 

@@ -7,6 +7,7 @@ did. Like Spark's own checkpoints, this needs a file system with atomic renames.
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -25,6 +26,8 @@ from tillstream.streaming.output import DELETED, Output, TableLayout, current_ro
 
 CONCURRENT_WRITES = 4
 
+logger = logging.getLogger(__name__)
+
 
 class Batch:
     """The input ``rows`` of one step, and that step's access to the job's tables.
@@ -47,6 +50,7 @@ class Batch:
         self._writes: list[Future[DataFrame]] = []
 
     def __enter__(self) -> Batch:
+        logger.info("Starting batch %d of %s", self.number, self.output.folder)
         self._cleanup.enter_context(temporary_results())
         return self
 
@@ -175,6 +179,9 @@ class Batch:
 
 
 def _publish(staged: FilePath, target: FilePath) -> None:
-    if not target.exists():
-        staged.make_folder()
-        staged.move_to(target)
+    if target.exists():
+        logger.info("Keeping %s from an earlier attempt", target)
+        return
+    staged.make_folder()
+    staged.move_to(target)
+    logger.info("Wrote %s", target)
