@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, in_order, rows_of
 from tillstream.functions.time import DAY, SECOND
-from tillstream.operators.joins import TimeRange, as_of_join, lookup
+from tillstream.operators.joins import TimeRange, as_of_join, balanced_join, lookup
 from tillstream.operators.ranking import changes, leaderboards, top_n
 from tillstream.operators.timeline import (
     Timeline,
@@ -80,6 +80,12 @@ def test_salted_lookup_equals_a_plain_join(spark, how):
     assert rows_of(lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
 
 
+def test_balanced_join_equals_a_plain_join_whichever_side_is_busy(spark, skewed):
+    few = frame(spark, "label string, key string", [("x", "busy"), ("y", "busy"), ("z", None)])
+    for left, right in [(skewed, few), (few, skewed)]:
+        assert rows_of(balanced_join(left, right, ["key"])) == rows_of(left.join(right, "key"))
+
+
 @pytest.mark.parametrize(("take", "choose"), [("first", min), ("last", max)])
 def test_as_of_join_equals_brute_force(spark, take, choose):
     left, right = skewed_rows(300, seed=1), skewed_rows(200, seed=2)

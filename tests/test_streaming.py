@@ -20,6 +20,7 @@ from tillstream.items.jobs import hot_items, hot_items_sql
 from tillstream.logins.jobs import login_pairs
 from tillstream.orders.jobs import order_timeouts
 from tillstream.payments.jobs import match_payments, reconcile_payments
+from tillstream.payments.matching import fitting_pairs
 from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.topics import (
     KafkaTopic,
@@ -28,9 +29,9 @@ from tillstream.sources.topics import (
     parse_records,
     to_kafka,
 )
-from tillstream.streaming.inputs import line_stream
+from tillstream.streaming.inputs import feed_stream, line_stream, well_formed
 from tillstream.streaming.output import Output
-from tillstream.streaming.runner import DRAIN, Run, run_batches
+from tillstream.streaming.runner import DRAIN, Run, StreamJob, run_batches
 from tillstream.traffic.jobs import bitmap_visitors, estimated_visitors, page_views
 
 TEXT = Run(input_format="text")
@@ -166,14 +167,20 @@ def test_a_payment_waits_for_the_slower_feed(spark, inbox, tmp_path, output):
 def test_a_payment_at_the_epoch_is_matched(spark, inbox, tmp_path, output):
     receipts = Inbox(tmp_path / "receipts").deliver("a,card,0")
     inbox.deliver("1,pay,a,0")
-    tables = match_payments(spark, inbox.path, output, receipt_source=receipts, run=TEXT)
+    tables = match_payments(spark, inbox.path, output, receipt_source=receipts, run=TEXT_TO_THE_END)
     assert rows_of(tables.read("matched"), "tx_id", "pay_ts", "receipt_ts") == [("a", 0, 0)]
 
 
-def test_the_payment_join_lets_go_of_rows_that_are_out_of_reach(spark, inbox, tmp_path, output):
+def test_joining_watermarked_streams_lets_go_of_rows_out_of_reach(spark, inbox, tmp_path, output):
     receipts = Inbox(tmp_path / "receipts").deliver("b,card,900")
     inbox.deliver("1,pay,a,10", "2,pay,b,900")
-    match_payments(spark, inbox.path, output, receipt_source=receipts, run=TEXT)
+    sides = [
+        well_formed(feed_stream(spark, source, feed, TEXT)).withWatermark("ts", "1 second")
+        for feed, source in [("order", inbox.path), ("receipt", receipts)]
+    ]
+    job = StreamJob(spark, output, TEXT)
+    job.write("matched", fitting_pairs(*sides))
+    assert rows_of(job.run().read("matched"), "tx_id") == [("b",)]
     state = spark.read.load(f"{output}/_checkpoint/matched", "statestore", joinSide="left")
     assert rows_of(state, "value.tx_id") == [("b",)]
 

@@ -124,30 +124,33 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and less than 1, got {damping}")
-    links = materialize(links)
-    busy = KeySlices(links, ["node"])
-    linking = links.select("node", F.lit(1.0).alias("has_links")).distinct()
+    links, is_loop = materialize(links), F.col("node") == F.col("target")
+    exits = links.groupBy("node").agg(
+        F.lit(1.0).alias("has_links"), F.sum(F.when(is_loop, F.col("share"))).alias("loop")
+    )
     nodes, measured = materialize_measured(
-        nodes.join(linking, "node", "left").fillna(0.0, "has_links"),
+        nodes.join(exits, "node", "left").fillna(0.0, ["has_links", "loop"]),
         nodes=F.count("*"),
         linking=F.avg("has_links"),
     )
+    links = links.where(~is_loop)
+    busy = KeySlices(links, ["node"])
     node_count, linking_share = measured["nodes"], measured["linking"]
     scores = nodes.withColumn("score", F.lit(1 / max(node_count, 1)))
-    totals = [F.sum(name).alias(name) for name in ("has_links", "old", "score")]
+    # A node's links to itself would converge slowly, so they are summed as a geometric series.
+    with_loops = (F.sum("score") / (1 - damping * F.sum("loop"))).alias("score")
+    kept = [F.sum(name).alias(name) for name in ("has_links", "loop", "old")]
     while node_count:
         # The jumps are held fixed during a pass. Rescaling after it leads to the same limit.
         jump = (1 - damping * linking_share) / node_count
-        jumps = scores.select(
-            "node", "has_links", F.col("score").alias("old"), F.lit(jump).alias("score")
-        )
+        jumps = scores.withColumns({"old": F.col("score"), "score": F.lit(jump)})
         for _ in range(STEPS_PER_PASS):
             followed = lookup(links, scores.select("node", "score"), ["node"], slices=busy).select(
                 F.col("target").alias("node"),
                 (F.col("score") * F.col("share") * damping).alias("score"),
             )
             arriving = jumps.unionByName(followed, allowMissingColumns=True)
-            scores = arriving.groupBy("node").agg(*totals)
+            scores = arriving.groupBy("node").agg(with_loops, *kept)
         scores, measured = materialize_measured(
             scores,
             total=F.sum("score"),

@@ -32,12 +32,23 @@ def lookup(
     slices = slices or KeySlices(rows, keys)
     if slices.most_slices == 1:
         return rows.join(table, list(keys), how)
-    salts = F.when(slices.is_busy(), slices.most_slices).otherwise(1).cast("bigint")
+    salts = slices.salt_count()
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join that salts whichever side has the busier key. Streams cannot be sampled."""
+    if left.isStreaming or right.isStreaming:
+        return left.join(right, list(keys))
+    left_slices, right_slices = KeySlices(left, keys), KeySlices(right, keys)
+    if left_slices.most_slices >= right_slices.most_slices:
+        return lookup(left, right, keys, slices=left_slices)
+    columns = dict.fromkeys([*keys, *left.columns, *right.columns])
+    return lookup(right, left, keys, slices=right_slices).select(*columns)
+
+
 @dataclass(frozen=True)
 class TimeRange:
     """The times from ``before`` ahead of an event to ``after`` behind it, both ends included."""

@@ -1,11 +1,12 @@
 """Streaming jobs that hold the order feed's payments against the receipt feed.
 
 ``source`` has the order lines, and the receipt lines too unless ``receipt_source`` is given. With
-text input the two feeds must have separate sources.
+text input the two feeds must have separate sources. Event time follows the slower of the two.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,15 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_payment
 from tillstream.functions.text import equals
-from tillstream.functions.time import NO_TIME, SECOND, interval_text, shift
+from tillstream.functions.time import NO_TIME, shift
 from tillstream.operators.joins import TimeRange
 from tillstream.payments.matching import RECEIPT_REACH, fitting_pairs, reconcile
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
-from tillstream.streaming.inputs import feed_stream, quarantine, well_formed, with_quarantine
+from tillstream.streaming.inputs import feed_stream, quarantine
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
-from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
-
-# Spark's join drops rows at the watermark, not only behind it, and its watermark starts at the
-# epoch. Trailing by this much more, on a clock that is this much ahead, keeps both kinds of row.
-WATERMARK_MARGIN = SECOND
+from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 
 @resumable("before", "after")
@@ -42,23 +39,16 @@ def match_payments(
 ) -> Output:
     """Pair each payment with its transaction's receipts from ``before`` it to ``after`` it.
 
-    Writes ``matched`` as soon as both sides have arrived, and ``quarantine``. Lines behind the
-    watermark are dropped, and counted in the query's ``numRowsDroppedByWatermark``. With text
-    input, the pairs have no ``pay_seq`` or ``receipt_seq``.
+    Writes ``matched``, ``late`` and ``quarantine``.
     """
-    job = StreamJob(spark, output, run)
-    orders, receipts = _feeds(spark, source, receipt_source, run)
-    with_quarantine(job, orders.unionByName(receipts, allowMissingColumns=True))
+    reach = TimeRange(before, after)
 
-    def watermarked(lines: DataFrame) -> DataFrame:
-        ahead = well_formed(lines).withColumn("ts", shift("ts", WATERMARK_MARGIN))
-        return ahead.withWatermark("ts", interval_text(disorder + WATERMARK_MARGIN))
+    def process(batch: Batch) -> None:
+        progress, payments, receipts = _rows_in_reach(batch, reach, disorder)
+        is_new = progress.just_passed(F.greatest("pay_ts", "receipt_ts"))
+        batch.append("matched", fitting_pairs(payments, receipts, reach).where(is_new))
 
-    payments = orders.where(is_payment())
-    pairs = fitting_pairs(watermarked(payments), watermarked(receipts), TimeRange(before, after))
-    true_times = {name: shift(name, -WATERMARK_MARGIN) for name in ("pay_ts", "receipt_ts")}
-    job.write("matched", pairs.withColumns(true_times))
-    return job.run()
+    return _run_on_both_feeds(spark, source, receipt_source, process, output, run)
 
 
 @resumable("before", "after")
@@ -76,7 +66,6 @@ def reconcile_payments(
     """Reconcile payments and receipts, writing the matches and the leftovers of both sides.
 
     Writes ``matched``, ``unmatched_payments``, ``unmatched_receipts``, ``late`` and ``quarantine``.
-    A row is only given up on once the slower of the two feeds has moved beyond its reach.
     """
     reach = TimeRange(before, after)
     decided_ts = (
@@ -84,30 +73,41 @@ def reconcile_payments(
         .when(~has("pay_ts"), shift("receipt_ts", before))
         .otherwise(F.greatest("pay_ts", "receipt_ts"))
     )
-    is_receipt = equals("feed", "receipt")
 
     def process(batch: Batch) -> None:
-        events = quarantine(batch)
-        feeds = events.where(~is_receipt), events.where(is_receipt)
-        progress = Progress.of(batch, *feeds, disorder=disorder)
-        timely = progress.set_aside_late(events.where(is_receipt | is_payment()))
-        recent = progress.with_recent("events", timely, reach.length)
-        rows = reconcile(recent.where(~is_receipt), recent.where(is_receipt), reach)
+        progress, payments, receipts = _rows_in_reach(batch, reach, disorder)
         batch.route(
-            rows.where(progress.just_passed(decided_ts)),
+            reconcile(payments, receipts, reach).where(progress.just_passed(decided_ts)),
             matched=equals("status", "matched"),
             unmatched_payments=equals("status", "unmatched_pay"),
             unmatched_receipts=equals("status", "unmatched_receipt"),
         )
 
-    orders, receipts = _feeds(spark, source, receipt_source, run)
-    return run_batches(orders.unionByName(receipts, allowMissingColumns=True), process, output, run)
+    return _run_on_both_feeds(spark, source, receipt_source, process, output, run)
+
+
+def _rows_in_reach(
+    batch: Batch, reach: TimeRange, disorder: timedelta
+) -> tuple[Progress, DataFrame, DataFrame]:
+    """A batch's payments and receipts, with the earlier ones that an undecided row could fit."""
+    events, is_receipt = quarantine(batch), equals("feed", "receipt")
+    feeds = events.where(~is_receipt), events.where(is_receipt)
+    progress = Progress.of(batch, *feeds, disorder=disorder)
+    timely = progress.set_aside_late(events.where(is_receipt | is_payment()))
+    recent = progress.with_recent("events", timely, reach.length)
+    return progress, recent.where(~is_receipt), recent.where(is_receipt)
 
 
-def _feeds(
-    spark: SparkSession, source: str, receipt_source: str | None, run: Run
-) -> tuple[DataFrame, DataFrame]:
+def _run_on_both_feeds(
+    spark: SparkSession,
+    source: str,
+    receipt_source: str | None,
+    process: Callable[[Batch], None],
+    output: str,
+    run: Run,
+) -> Output:
     if receipt_source is None and run.input_format == "text":
         raise ValueError("text input needs a separate receipt_source")
     orders = feed_stream(spark, source, "order", run)
-    return orders, feed_stream(spark, receipt_source or source, "receipt", run)
+    receipts = feed_stream(spark, receipt_source or source, "receipt", run)
+    return run_batches(orders.unionByName(receipts, allowMissingColumns=True), process, output, run)

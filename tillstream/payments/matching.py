@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has
 from tillstream.functions.time import SECOND, interval_text
-from tillstream.operators.joins import TimeRange, lookup
+from tillstream.operators.joins import TimeRange, balanced_join
 from tillstream.operators.timeline import Timeline, max_before, min_after
 
 RECEIPT_REACH = TimeRange(before=3 * SECOND, after=5 * SECOND)
@@ -35,12 +35,11 @@ def fitting_pairs(
 
     The join is on a time bucket as well, so a placeholder id that many rows share is spread out.
     """
-    keys = ["tx_id", "bucket"]
     left = _as_payments(payments.where(has_transaction()))
     left = left.withColumn("bucket", F.explode(reach.buckets_around("pay_ts")))
     right = _as_receipts(receipts.where(has_transaction()))
     right = right.withColumn("bucket", reach.bucket("receipt_ts"))
-    joined = left.join(right, keys) if left.isStreaming else lookup(left, right, keys)
+    joined = balanced_join(left, right, ["tx_id", "bucket"])
     # Spark derives when to drop a stream's waiting rows from bounds that are written as intervals.
     earliest = F.col("pay_ts") - F.expr(f"INTERVAL {interval_text(reach.before)}")
     latest = F.col("pay_ts") + F.expr(f"INTERVAL {interval_text(reach.after)}")

@@ -14,7 +14,7 @@ from tillstream.streaming.runner import DRAIN
 def payment_match_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment with the receipts that fit it, from the two feeds read as streams."""
     source, output = table_path(folder, "feed_lines"), scratch_folder(spark, "payment_matches")
-    return jobs.match_payments(spark, source, output).read("matched")
+    return jobs.match_payments(spark, source, output, run=DRAIN).read("matched")
 
 
 def payment_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:

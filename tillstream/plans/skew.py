@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import groupby
 from operator import itemgetter
@@ -63,6 +63,14 @@ class KeySlices:
         """Whether a row's key has more than one slice. Without keys, every row counts as busy."""
         return self._key_hash.isin(list(self._cuts_per_key)) if self._has_keys else F.lit(True)
 
+    def salt_count(self) -> Column:
+        """How many parts to spread a row's key over: its slices, up to the next power of two."""
+        keys_by_count = defaultdict(list)
+        for key_hash, cuts in self._cuts_per_key.items():
+            keys_by_count[2 ** cuts.bit_length()].append(key_hash)
+        tiers = [F.when(self._key_hash.isin(keys), count) for count, keys in keys_by_count.items()]
+        return F.coalesce(*tiers, F.lit(1)).cast("bigint")
+
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a slice number that never falls along a key's order; null if the key is not busy.
 
