@@ -12,7 +12,7 @@ from tillstream.functions.text import equals
 
 
 def has(*columns: str) -> Column:
-    """Whether all ``columns`` have a value. Unlike ``dropna``, this reaches the Parquet scan."""
+    """Whether all ``columns`` have a value, in a form that reaches the Parquet scan."""
     return reduce(and_, map(F.isnotnull, columns)) if columns else F.lit(True)
 
 

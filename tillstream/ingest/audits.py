@@ -43,7 +43,7 @@ def disorder_profile(
     This is what a streaming job would set aside as late if it allowed that much disorder.
     """
     named = [log.select(F.lit(name).alias("log_name"), "seq", "ts") for name, log in logs.items()]
-    timed = reduce(DataFrame.union, named).where(F.col("ts").isNotNull())
+    timed = reduce(DataFrame.union, named).where(F.isnotnull("ts"))
     lag = F.greatest(F.unix_micros("watermark") - F.unix_micros("ts"), F.lit(0))
     over_limits = [
         F.count_if(lag > micros(limit * SECOND)).alias(f"over_{limit}s")

@@ -37,9 +37,10 @@ def load_feeds(spark: SparkSession, source: str, output: str, *, run: Run = CATC
     """
 
     def process(batch: Batch) -> None:
-        quarantine(batch)
+        checked = batch.cache(batch.rows)
+        batch.append("quarantine", malformed(checked)).result()
         for feed in LAYOUTS:
-            batch.append(feed, _feed_events(batch.rows, feed))
+            batch.append(feed, _feed_events(checked, feed))
 
     lines = enforced(check_feed_lines(line_stream(spark, source, None, run)), "line", run)
     return run_batches(lines, process, output, run)
@@ -104,7 +105,7 @@ def _file_verdicts(checked: DataFrame) -> DataFrame:
     totals = checked.groupBy(*FILE).agg(
         F.count("*").alias("line_count"),
         F.count("reason").alias("bad_lines"),
-        F.min(F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("first_bad_seq"),
+        F.min(F.when(F.isnotnull("reason"), F.col("seq"))).alias("first_bad_seq"),
     )
     status = F.when(F.col("bad_lines") == 0, "loaded").otherwise("failed")
     return totals.withColumn("status", status)

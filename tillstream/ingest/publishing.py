@@ -56,7 +56,7 @@ def publish_events(
 
     def process(batch: Batch) -> None:
         formatted = format_feed_lines(batch.rows, "behavior")
-        sound = F.col("reason").isNull()
+        sound = F.isnull("reason")
         batch.append("unpublishable", formatted.where(~sound).drop("line"))
         _send(batch, formatted.where(sound), topic, brokers)
 

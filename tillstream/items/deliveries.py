@@ -115,12 +115,16 @@ def ranking_changes(spans: DataFrame, windows: SlidingWindows, top: int) -> Data
     numbered, leaders = materialize(steps.withColumn("position", position)), _Leaders(top)
     rankings = with_state_before(numbered, ["window_end"], leaders)
     after = leaders.apply(F.col("state"), F.col("step"))
-    places = rankings.select("*", F.posexplode(after).alias("index", "new")).withColumn(
-        "old", F.get("state", "index")
-    )
+    return _changed_places(rankings.where(has("file_name")), F.col("state"), after)
+
+
+def _changed_places(rankings: DataFrame, before: Column, after: Column) -> DataFrame:
+    """A retracted and an added row for each place at which two ranking arrays differ."""
+    places = rankings.select("*", F.posexplode(after).alias("index", "new"))
     sides = F.stack(F.lit(2), F.lit(False), "old", F.lit(True), "new").alias("is_add", "entry")
     return (
-        places.where(has("file_name") & ~F.col("old").eqNullSafe(F.col("new")))
+        places.withColumn("old", F.get(before, "index"))
+        .where(~F.col("old").eqNullSafe(F.col("new")))
         .select("file_name", "window_end", "index", sides)
         .where(has("entry"))
         .select(
@@ -154,4 +158,4 @@ class _Leaders:
 def _parse(batch: Batch) -> DataFrame:
     parsed = parse_feed_lines(batch.rows, "behavior")
     batch.append("quarantine", malformed(parsed))
-    return parsed.where(F.col("reason").isNull())
+    return parsed.where(F.isnull("reason"))

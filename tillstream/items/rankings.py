@@ -121,7 +121,7 @@ def most_viewed_without(
     spans = windows.spans(
         lookup(views, flags, ["user_id"], "left"),
         ["item_id"],
-        cnt=F.count_if(F.col("excluded").isNull()),
+        cnt=F.count_if(F.isnull("excluded")),
         removed_cnt=F.count("excluded"),
     )
     return windows.top_of_spans(spans, "item_id", top)

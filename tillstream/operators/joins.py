@@ -109,7 +109,7 @@ def as_of_join(
         F.col("ts").alias("_at"),
         F.lit(0).alias("_side"),
         F.col("seq").alias("_tie"),
-        F.when(F.col("ts").isNotNull(), F.struct("ts", "seq", *details)).alias("_offer"),
+        F.when(F.isnotnull("ts"), F.struct("ts", "seq", *details)).alias("_offer"),
     )
     merged = askers.unionByName(offers, allowMissingColumns=True)
     scanned = Timeline(merged, keys, ["_at", "_side", "_tie"]).scan(

@@ -165,7 +165,7 @@ class SlidingWindows:
         as_rows = [F.struct(at.alias("_at"), F.lit(sign).alias("_sign")) for at, sign in moves]
         return (
             spans.select(*keys, *measures, F.inline(F.array(*as_rows)))
-            .where(F.col("_at").isNotNull())
+            .where(F.isnotnull("_at"))
             .select(
                 *keys,
                 self._section(F.col("_at")).alias("_section"),

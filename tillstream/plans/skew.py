@@ -5,7 +5,6 @@ The sample only steers how rows are spread over tasks. Results never depend on i
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter, defaultdict
 from collections.abc import Sequence
@@ -21,7 +20,7 @@ MIN_SLICE_ROWS_SETTING = "spark.tillstream.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 20_000
 # Several slices per shuffle partition even out the luck of hashing.
 SLICES_PER_PARTITION = 4
-# Their product bounds the expected size of the sample, which has a few integers per row.
+# Their product bounds the expected size of the sample, at under a hundred bytes per row.
 MAX_SLICES = 20_000
 SAMPLES_PER_SLICE = 20
 
@@ -50,9 +49,11 @@ class KeySlices:
         typed_keys = [F.col(name).try_cast(rows.schema[name].dataType) for name in keys]
         self._key_hash = F.xxhash64(*typed_keys) if keys else F.lit(0).cast("bigint")
         parts = [self._key_hash, *_as_integers(rows, order)]
-        self._position = [part.alias(f"p{index}") for index, part in enumerate(parts)]
-        self._cuts = _sample_cuts(rows, self._position, rows.count() if count is None else count)
-        self._cuts_per_key = Counter(cut[0] for cut in self._cuts)
+        self._position = F.concat(*map(_sortable_text, parts))
+        total = rows.count() if count is None else count
+        cuts = _sample_cuts(rows, self._key_hash, self._position, total)
+        self._cuts = [position for _, position in cuts]
+        self._cuts_per_key = Counter(key_hash for key_hash, _ in cuts)
 
     @property
     def most_slices(self) -> int:
@@ -77,12 +78,12 @@ class KeySlices:
         It is the number of cut points at or before the row. The binary search for it is unrolled
         into one projection per step, which compiles, whereas a higher-order function would not.
         """
-        names = [f"p{index}" for index in range(len(self._position))]
-        fields = ", ".join(f"{field} bigint" for field in names)
-        as_json = json.dumps([dict(zip(names, cut)) for cut in self._cuts])
-        cuts = F.from_json(F.lit(as_json), f"array<struct<{fields}>>")
-        start = {"_position": F.struct(*self._position), name: F.when(self.is_busy(), 0)}
-        rows = rows.withColumns({**start, "_cuts": cuts})
+        start = {
+            "_cuts": F.split(F.lit(",".join(self._cuts)), ","),
+            "_position": F.when(self.is_busy(), self._position),
+            name: F.when(self.is_busy(), 0),
+        }
+        rows = rows.withColumns(start)
         for power in reversed(range(max(1, len(self._cuts).bit_length()))):
             further = f"{name} + {2**power}"
             step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
@@ -104,7 +105,15 @@ def _as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
     return [F.coalesce(part, F.lit(-(2**63))) for part in parts]
 
 
-def _sample_cuts(rows: DataFrame, position: list[Column], total: int) -> list[tuple[int, ...]]:
+def _sortable_text(number: Column) -> Column:
+    """Sixteen digits that sort as the number does. Such text compares faster than a struct."""
+    return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
+
+
+def _sample_cuts(
+    rows: DataFrame, key_hash: Column, position: Column, total: int
+) -> list[tuple[int, str]]:
+    """The key and position of about every so many rows of each key as make up a slice."""
     spark = rows.sparkSession
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -112,6 +121,6 @@ def _sample_cuts(rows: DataFrame, position: list[Column], total: int) -> list[tu
     if total <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.sample(stride / slice_rows, seed=0).select(*position).collect()
+    sample = rows.sample(stride / slice_rows, seed=0).select(key_hash, position).collect()
     by_key = groupby(sorted(map(tuple, sample)), key=itemgetter(0))
     return [cut for _, key_sample in by_key for cut in list(key_sample)[stride::stride]]

@@ -84,5 +84,5 @@ def parse_records(records: DataFrame, feed: str) -> DataFrame:
     """
     line = F.try_validate_utf8(F.col("payload").cast("string"))
     parsed = parse_feed_lines(records.withColumns({"feed": F.lit(feed), "line": line}), feed)
-    reason = F.when(F.col("line").isNull(), "bad_payload").otherwise(F.col("reason"))
+    reason = F.when(F.isnull("line"), "bad_payload").otherwise(F.col("reason"))
     return parsed.withColumn("reason", reason).drop("feed", "line")
