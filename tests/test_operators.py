@@ -49,6 +49,14 @@ def test_a_key_with_a_third_of_the_rows_at_one_instant_is_split_evenly(spark):
     assert sliced.groupBy("key", "slice").count().agg(F.max("count")).first()[0] < 20_000
 
 
+def test_slices_are_found_among_as_many_cut_points_as_a_large_cluster_uses(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    rows = session.range(500_000)
+    sliced = KeySlices(rows, [], ["id"]).with_slice(rows, "slice").toArrow()["slice"].to_pylist()
+    assert sliced == sorted(sliced) and len(set(sliced)) > 19_000
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scans_equal_plain_window_functions(skewed, keys):
     value, whole = F.col("value"), Window.partitionBy(*keys)

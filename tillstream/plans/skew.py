@@ -75,20 +75,19 @@ class KeySlices:
     def with_slice(self, rows: DataFrame, name: str) -> DataFrame:
         """Add a slice number that never falls along a key's order; null if the key is not busy.
 
-        It is the number of cut points at or before the row. The binary search for it is unrolled
-        into one projection per step, which compiles, whereas a higher-order function would not.
+        It is the number of cut points at or before the row, found by binary search. The search is
+        one higher-order function, so the plan keeps its size however many cut points there are.
         """
-        start = {
-            "_cuts": F.split(F.lit(",".join(self._cuts)), ","),
-            "_position": F.when(self.is_busy(), self._position),
-            name: F.when(self.is_busy(), 0),
-        }
-        rows = rows.withColumns(start)
-        for power in reversed(range(max(1, len(self._cuts).bit_length()))):
-            further = f"{name} + {2**power}"
-            step = f"if(get(_cuts, {further} - 1) <= _position, {further}, {name})"
-            rows = rows.withColumn(name, F.expr(step))
-        return rows.drop("_position", "_cuts")
+        cuts = F.split(F.lit(",".join(self._cuts)), ",")
+        strides = [2**power for power in reversed(range(max(1, len(self._cuts).bit_length())))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(cuts, further - 1) <= F.col("_position"), further).otherwise(passed)
+
+        number = F.when(F.isnotnull("_position"), F.aggregate(F.lit(strides), F.lit(0), advance))
+        positioned = rows.withColumn("_position", F.when(self.is_busy(), self._position))
+        return positioned.withColumn(name, number).drop("_position")
 
 
 def _as_integers(rows: DataFrame, order: Sequence[str]) -> list[Column]:
