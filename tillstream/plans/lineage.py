@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillstream.session import is_local
+from tillstream.session import is_local, session_settings
 from tillstream.sources.files import FilePath
 from tillstream.sources.tables import write_table
 
+# Without it, shuffle files stay on the executors' disks until a garbage collection finds them.
+PROMPT_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[FilePath]] = ContextVar("made_in_scope")
+_folders: WeakKeyDictionary[DataFrame, FilePath] = WeakKeyDictionary()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -41,11 +47,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     optimizer a true size, where estimates would multiply from one iteration to the next.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    stored = write_table(rows, folder)
-    _made_in_scope.get([]).append(FilePath(rows.sparkSession, folder))
+    return _remember(write_table(rows, folder), folder)
+
+
+def _remember(stored: DataFrame, folder: str) -> DataFrame:
+    _folders[stored] = FilePath(stored.sparkSession, folder)
+    _made_in_scope.get([]).append(_folders[stored])
     return stored
 
 
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned. Nothing may read them afterwards."""
+    for table in tables:
+        _folders.pop(table).delete()
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows``, and also return the values of some named aggregates over them."""
     # Not ``observe``: in Spark 4.1 it leaves the session unserializable, which breaks MLlib.
@@ -65,3 +81,20 @@ def temporary_results() -> Iterator[None]:
         _made_in_scope.reset(token)
         for folder in made:
             folder.delete()
+
+
+def stores_result(steps: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame materialize its result and clean up after its steps.
+
+    Each step's shuffle files go when the step ends, and all intermediate tables when the result is
+    written. The disk needed is then that of the largest step, not the sum of them all.
+    """
+
+    @wraps(steps)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "result")
+        with temporary_results(), session_settings(rows.sparkSession, PROMPT_SHUFFLE_CLEANUP):
+            stored = write_table(steps(rows, *arguments, **options), folder)
+        return _remember(stored, folder)
+
+    return run

@@ -64,6 +64,10 @@ class FilePath:
 
     def write_text_once(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all; keep one that exists."""
+        self.write_once(text.encode())
+
+    def write_once(self, content: bytes) -> None:
+        """Create a small file that appears whole or not at all; keep one that exists."""
         if self.exists():
             return
         folder, _, name = self._text.rpartition("/")
@@ -71,7 +75,7 @@ class FilePath:
         system, path = draft._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         draft.move_to(self)
