@@ -41,6 +41,11 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)
 
 
+def matrix_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and row offsets of a matrix."""
+    return matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1]
+
+
 def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each row's integers or flags; 0 for an empty row."""
     return np.diff(offsets_of(values)[offsets])
@@ -89,6 +94,18 @@ def list_rows(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def record_rows(rows: np.ndarray, count: int, **fields: np.ndarray) -> pa.ListArray:
+    """``count`` lists of structs, given each struct's row, in ascending order, and its fields."""
+    records = pa.record_batch(fields).to_struct_array()
+    return list_rows(records, np.searchsorted(rows, np.arange(count + 1)))
+
+
+def flatten_records(lists: pa.ListArray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The inverse of :func:`record_rows`: each struct's row, and the fields by name."""
+    records, offsets = flatten_rows(lists)
+    return owners(offsets), dict(zip(records.type.names, map(np.asarray, records.flatten())))
+
+
 def flatten_rows(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray]:
     """The values of an Arrow list array and its rows' offsets. A null row is empty."""
     return lists.flatten(), offsets_of(lists.value_lengths().fill_null(0).to_numpy())

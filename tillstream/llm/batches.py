@@ -80,14 +80,13 @@ def map_chunks(
     rows: DataFrame,
     transform: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    sized_by: str = "text",
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
     """Turn chunks of rows into any number of rows of ``schema``, one chunk at a time."""
 
     def each_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            for part in _chunks(batch[sized_by], chunk_size):
+            for part in _chunks(batch.to_struct_array(), chunk_size):
                 yield transform(batch[part])
 
     return map_batches(rows, each_chunk, schema)
@@ -95,13 +94,20 @@ def map_chunks(
 
 def _chunks(values: pa.Array, size: int) -> Iterator[slice]:
     """Runs of rows with about ``size`` bytes or list items. A row is never divided."""
-    is_list = isinstance(values, (pa.ListArray, pa.LargeListArray))
-    lengths = values.value_lengths() if is_list else pc.binary_length(values)
-    chunk = np.cumsum(lengths.fill_null(0).to_numpy() + 1) // size
+    chunk = np.cumsum(_sizes(values) + 1) // size
     borders = [*np.flatnonzero(np.diff(chunk, prepend=-1)), len(values)]
     return (slice(start, end) for start, end in pairwise(borders))
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    if isinstance(values, pa.StructArray):
+        return sum(map(_sizes, values.flatten()))
+    if pa.types.is_primitive(values.type):
+        return np.zeros(len(values), np.int64)
+    measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
+    return measure(values).fill_null(0).to_numpy().astype(np.int64)
+
+
 def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in layout.names], schema=layout)
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import list_rows, repeated_in_row, row_sums
+from tillstream.llm.arrays import list_rows, matrix_rows, repeated_in_row, row_sums
 from tillstream.llm.batches import Columns, plain_text, with_computed
 from tillstream.llm.boosting import BoostedTrees, Boosting, fit_trees
 from tillstream.llm.sampling import bounded_sample
@@ -46,8 +46,7 @@ def _feature_matrix(texts: pa.Array) -> np.ndarray:
 
 
 def _feature_lists(texts: pa.Array) -> Columns:
-    matrix = _feature_matrix(texts)
-    return {"features": list_rows(matrix.ravel(), np.arange(len(texts) + 1) * matrix.shape[1])}
+    return {"features": list_rows(*matrix_rows(_feature_matrix(texts)))}
 
 
 def fit_quality_model(

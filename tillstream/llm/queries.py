@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.language import fit_languages, identify_languages
+from tillstream.llm.near_duplicates import near_duplicate_classes
+from tillstream.llm.passages import remove_repeated_passages
 from tillstream.llm.quality_classifier import fit_quality_model, score_quality
 from tillstream.llm.quality_rules import assess_lines
+from tillstream.llm.similar_sets import Similarity
 from tillstream.llm.tables import is_held_out, read_corpus_table
 
 GOOD_QUALITY_SCORE = 0.7
@@ -36,3 +39,14 @@ def line_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word and repetition counts, its failing lines, and whether it is kept."""
     docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
     return assess_lines(docs).drop("text", "clean_text")
+
+
+def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and where those were."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates, at a similarity of 85 percent."""
+    return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Similarity(85))
