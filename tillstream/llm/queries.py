@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.bpe import ByteBpe, decode_ids, encode_texts
 from tillstream.llm.language import fit_languages, identify_languages
 from tillstream.llm.near_duplicates import near_duplicate_classes
+from tillstream.llm.neighbors import nearest_neighbors
+from tillstream.llm.packing import pack_pieces
 from tillstream.llm.passages import remove_repeated_passages
 from tillstream.llm.quality_classifier import fit_quality_model, score_quality
 from tillstream.llm.quality_rules import assess_lines
 from tillstream.llm.similar_sets import Similarity
 from tillstream.llm.tables import is_held_out, read_corpus_table
+from tillstream.llm.tokenizing import tokenized_pieces, tokenizer_path
 
 GOOD_QUALITY_SCORE = 0.7
+BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = 4096, 1
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +56,32 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 85 percent."""
     return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Similarity(85))
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of tokens, and checksums of its ids and of the text they decode to."""
+    bpe = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER))
+    encoded = encode_texts(read_corpus_table(spark, folder, "documents"), bpe)
+    return decode_ids(encoded.select("doc_id", "ids"), bpe).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return nearest_neighbors(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of each piece of each document in training sequences, with its ids' checksum."""
+    pieces = tokenized_pieces(
+        read_corpus_table(spark, folder, "documents"),
+        tokenizer_path(WORD_TOKENIZER),
+        capacity=SEQUENCE_TOKENS,
+        end_id=END_OF_DOCUMENT_ID,
+    )
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
