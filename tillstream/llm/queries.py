@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm import settings
 from tillstream.llm.bpe import ByteBpe, decode_ids, encode_texts
+from tillstream.llm.html_extraction import extract_main_text, fit_block_weights
 from tillstream.llm.language import fit_languages, identify_languages
 from tillstream.llm.near_duplicates import near_duplicate_classes
 from tillstream.llm.neighbors import nearest_neighbors
@@ -17,10 +19,6 @@ from tillstream.llm.similar_sets import Similarity
 from tillstream.llm.tables import is_held_out, read_corpus_table
 from tillstream.llm.tokenizing import tokenized_pieces, tokenizer_path
 
-GOOD_QUALITY_SCORE = 0.7
-BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
-SEQUENCE_TOKENS, END_OF_DOCUMENT_ID = 4096, 1
-
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The predicted language of each document, learned from those that are not held out."""
@@ -35,7 +33,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     labels = read_corpus_table(spark, folder, "labels")
     scored = score_quality(docs, fit_quality_model(docs, labels.where(~is_held_out())))
-    predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int")
+    predicted = (F.col("score") >= settings.GOOD_QUALITY_SCORE).cast("int")
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")
     )
@@ -53,6 +51,14 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return remove_repeated_passages(docs.select("doc_id", "text"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page, and its length."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return extract_main_text(pages, fit_block_weights(pages)).select(
+        "page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 85 percent."""
     return near_duplicate_classes(read_corpus_table(spark, folder, "documents"), Similarity(85))
@@ -60,7 +66,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and checksums of its ids and of the text they decode to."""
-    bpe = ByteBpe.from_file(tokenizer_path(BYTE_TOKENIZER))
+    bpe = ByteBpe.from_file(tokenizer_path(settings.BYTE_TOKENIZER))
     encoded = encode_texts(read_corpus_table(spark, folder, "documents"), bpe)
     return decode_ids(encoded.select("doc_id", "ids"), bpe).select(
         "doc_id",
@@ -80,8 +86,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The place of each piece of each document in training sequences, with its ids' checksum."""
     pieces = tokenized_pieces(
         read_corpus_table(spark, folder, "documents"),
-        tokenizer_path(WORD_TOKENIZER),
-        capacity=SEQUENCE_TOKENS,
-        end_id=END_OF_DOCUMENT_ID,
+        tokenizer_path(settings.WORD_TOKENIZER),
+        capacity=settings.SEQUENCE_TOKENS,
+        end_id=settings.END_OF_DOCUMENT_ID,
     )
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    checksums = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksums, settings.SEQUENCE_TOKENS)
