@@ -8,17 +8,13 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from tillstream.sources.tables import SCHEMAS, table_path
-
 
 def run_sql(folder: str | Path, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(table_path(folder, name))
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(database.sql(statement))
 
 
