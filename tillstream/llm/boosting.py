@@ -80,11 +80,15 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray, how: Boosting = Boosting())
 
 
 def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
-    """Upper edges of equally filled bins, halfway between values. Spare ones are infinite."""
-    distinct = np.unique(values)
+    """Upper edges of the bins, halfway between values. Spare ones are infinite.
+
+    Most make equally filled bins. A quarter lie in the widest gaps, where classes tend to part.
+    """
+    distinct, filled = np.unique(values), bins - bins // 4
     halfway = np.append((distinct[:-1] + distinct[1:]) / 2, np.inf)
-    quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
-    edges = np.unique(halfway[np.searchsorted(distinct, quantiles)])
+    quantiles = np.quantile(values, np.arange(1, filled) / filled, method="lower")
+    widest = np.argsort(-np.diff(distinct), kind="stable")[: bins - filled]
+    edges = halfway[np.union1d(np.searchsorted(distinct, quantiles), widest)]
     return np.pad(edges, (0, bins - len(edges)), constant_values=np.inf)
 
 

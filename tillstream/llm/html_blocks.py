@@ -141,6 +141,8 @@ class _Tree:
     def open(self, tag: str, attributes: str) -> None:
         role = _role(tag, attributes)
         is_inline = tag in UNREAD_TAGS or (tag in INLINE_TAGS and role is not Role.FURNITURE)
+        # Nothing within a drawing or a control interrupts the line around it.
+        is_inline |= self._open[-1].is_hidden and self._open[-1].host is not None
         if not is_inline:
             self.end_block()
             ended = ("p", *IMPLIED_ENDS.get(tag, ())) if tag not in INLINE_TAGS else ()

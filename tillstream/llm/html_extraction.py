@@ -42,7 +42,7 @@ NEWTON_STEPS = 12
 # A block's own looks count for no more log-odds than this, against it and for it.
 LOOKS_RANGE = (-5.0, 4.0)
 # The cost, in log-odds, of parting two consecutive blocks of one element. It falls with distance.
-SMOOTHNESS = 3.0
+SMOOTHNESS = 4.0
 CAPACITY_PER_LOG_ODDS = 100
 
 _NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|advertisement", re.IGNORECASE)
