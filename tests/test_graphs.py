@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pytest
 
 from tests.building import frame, in_order, rows_of
 from tests.comparing import run_sql
+from tillstream.logins.links import distance_from
+from tillstream.marketing import attribution
 from tillstream.marketing.attribution import removal_effects
 from tillstream.operators import graphs
 from tillstream.pages.queries import page_importance
@@ -95,15 +97,25 @@ def test_removal_effects_equal_the_chain_without_each_channel(spark, odd_folder)
     assert_rates_match(removal_effects(events), rows_of(events), ["", "chat", "store"])
 
 
-def test_removal_effects_are_the_same_when_too_many_channels_for_a_matrix(spark):
-    journeys = ["ab!", "ac!", "a", "bc", "c!", "b!a"]
-    events = [
-        (str(device), "install" if channel == "!" else "view", channel, ts)
-        for device, journey in enumerate(journeys)
-        for ts, channel in enumerate(journey)
-    ]
-    result = removal_effects(frame(spark, SCHEMAS["app_events"], events), max_matrix_channels=0)
-    assert_rates_match(result, events, ["a", "b", "c"])
+def test_many_channels_and_a_long_loop_take_few_passes(spark, monkeypatch):
+    passes = []
+    monkeypatch.setattr(attribution, "release", passes.append)
+    events = [(str(device), "view", f"c{device}", 0) for device in range(501)]
+    events += [("0", "view", "c0", ts) for ts in range(1, 1_000)] + [("0", "install", None, 1_000)]
+    effects = removal_effects(frame(spark, SCHEMAS["app_events"], events))
+    shares = dict(rows_of(effects, "channel", "retained_share"))
+    assert shares == pytest.approx({f"c{n}": float(n > 0) for n in range(501)}, abs=1e-9)
+    assert len(passes) <= 16
+
+
+def test_a_long_chain_of_addresses_with_three_accounts_takes_few_passes(spark, monkeypatch):
+    passes = count(1)
+    monkeypatch.setattr(graphs, "count", lambda _: passes)
+    logins = [(0, user, str(n), "success", 0) for n in range(300) for user in (n, n + 1, -n - 1)]
+    suspects = frame(spark, "user_id bigint", [(0,)])
+    distances = distance_from(suspects, frame(spark, SCHEMAS["login_events"], logins))
+    assert rows_of(distances) == [(user, abs(user), 0) for user in range(-300, 301)]
+    assert next(passes) <= 25
 
 
 def test_without_installs_no_share_is_retained(spark):

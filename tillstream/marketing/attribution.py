@@ -7,8 +7,6 @@ into a loss, which costs the chance of reaching it times the chance of an instal
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,15 +14,14 @@ from tillstream.functions.events import has
 from tillstream.functions.text import equals
 from tillstream.operators.joins import lookup
 from tillstream.operators.timeline import Timeline, max_before, max_overall
-from tillstream.plans.lineage import materialize, materialize_measured
+from tillstream.plans.lineage import materialize, materialize_measured, release
+from tillstream.plans.skew import shuffle_partitions
 
-# Up to this many channels the chain is a matrix of at most 2 MB, which is inverted directly.
-MAX_MATRIX_CHANNELS = 500
 NEGLIGIBLE_CHANCE = 1e-14
 RATE_DIGITS = 13
 
 
-def removal_effects(events: DataFrame, max_matrix_channels: int = MAX_MATRIX_CHANNELS) -> DataFrame:
+def removal_effects(events: DataFrame) -> DataFrame:
     """Per channel, the install probability with it and without it, and their ratio."""
     starts = ~has("previous")
     steps, totals = materialize_measured(
@@ -32,11 +29,10 @@ def removal_effects(events: DataFrame, max_matrix_channels: int = MAX_MATRIX_CHA
         paths=F.sum(F.when(starts, F.col("cnt"))),
         installs=F.sum(F.when(starts, F.col("installing"))),
     )
-    channels, measured = materialize_measured(_channel_totals(steps), channels=F.count("*"))
+    channels = materialize(_channel_totals(steps))
     leaving = lookup(steps, channels.withColumnRenamed("channel", "previous"), ["previous"])
     moves = leaving.select("previous", "channel", F.col("cnt") / F.col("visits"))
-    solve = _invert if measured["channels"] <= max_matrix_channels else _walk
-    expected = solve(channels.select("channel"), moves.toDF("at", "next", "chance"))
+    expected = _expected_visits(channels, moves.toDF("channel", "at", "chance"))
 
     endings = channels.select(F.col("channel").alias("at"), "ends_in_install")
     prospects = (
@@ -92,30 +88,26 @@ def _channel_totals(steps: DataFrame) -> DataFrame:
     )
 
 
-def _invert(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """The ``expected`` visits to ``at`` from ``channel`` onward: the chain's fundamental matrix."""
-    index = {row.channel: number for number, row in enumerate(channels.collect())}
-    chances = np.zeros((len(index), len(index)))
-    for move in moves.collect():
-        chances[index[move.at], index[move.next]] = move.chance
-    expected = np.linalg.inv(np.eye(len(index)) - chances)
-    names = pa.array(list(index), pa.string())
-    rows, columns = np.nonzero(expected)
-    cells = {"channel": names.take(rows), "at": names.take(columns)}
-    table = pa.table({**cells, "expected": expected[rows, columns]})
-    return channels.sparkSession.createDataFrame(table)
-
-
-def _walk(channels: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same as :func:`_invert` for any size, by adding up the chances of ever longer walks."""
-    moves = materialize(moves)
-    walks = channels.select("channel", "channel", F.lit(1.0), F.lit(1.0))
-    walks = walks.toDF("channel", "at", "now", "expected")
-    moved = F.col("now") * F.col("chance")
-    totals = [F.sum(name).alias(name) for name in ("now", "expected")]
+def _expected_visits(channels: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``expected`` visits to ``at`` from ``channel`` onward: the chain's fundamental matrix.
+
+    With Q for the moves, it is the sum of all powers of Q. Each pass squares the highest power so
+    far, in ``chance``, and doubles the number of terms in the sum.
+    """
+    staying = channels.selectExpr("channel", "channel AS at", "0D AS chance", "1D AS expected")
+    cells = materialize(staying.union(moves.withColumn("expected", F.lit(0.0))))
+    values, partitions = ("chance", "expected"), shuffle_partitions(moves.sparkSession)
     while True:
-        onward = lookup(walks, moves, ["at"]).select("channel", "next", moved, moved)
-        longer = walks.withColumn("now", F.lit(0.0)).union(onward).groupBy("channel", "at")
-        walks, measured = materialize_measured(longer.agg(*totals), left=F.max("now"))
-        if measured["left"] < NEGLIGIBLE_CHANCE:
-            return walks.drop("now")
+        first = cells.where(F.col("chance") > 0).selectExpr("channel", "at AS via", "chance AS way")
+        # A product is far larger than its factors, so their size must not decide on the tasks.
+        onward = cells.withColumnRenamed("channel", "via")
+        through = first.repartition(partitions, "via").join(onward, "via")
+        longer = through.select("channel", "at", *[F.col("way") * F.col(name) for name in values])
+        terms = cells.withColumn("chance", F.lit(0.0)).union(longer).groupBy("channel", "at")
+        doubled, measured = materialize_measured(
+            terms.agg(*[F.sum(name).alias(name) for name in values]), left=F.max("chance")
+        )
+        release(cells)
+        cells = doubled
+        if (measured["left"] or 0) < NEGLIGIBLE_CHANCE:
+            return cells.drop("chance")

@@ -1,19 +1,20 @@
 """Graph algorithms as repeated joins and aggregations.
 
-Each runs until it has converged, writes its state to shared storage after every pass, and salts
-the joins on nodes with very many edges.
+Each runs until it has converged and salts the joins on nodes with very many edges. Its state goes
+to shared storage after every pass, and is removed once no later pass reads it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.plans.lineage import materialize, materialize_measured
+from tillstream.plans.lineage import materialize, materialize_measured, release, stores_result
 from tillstream.plans.skew import KeySlices
 
 # The steps of one pass share a single shuffle of the edges and a single write of the state.
@@ -22,6 +23,12 @@ STEPS_PER_PASS = 4
 PASSES_WITHOUT_SHORTCUTS = 8
 # Walks around a closed chain could double for ever.
 LONGEST_SHORTCUT_DOUBLINGS = 30
+# Dead ends up to this long do not keep a chain from getting shortcuts.
+PEELED_LAYERS = 3
+# A search stores what each pass improves apart, and merges these tables when it has this many.
+MOST_PARTS = 8
+# Few edges are written as few files, however many shuffle partitions the session has.
+EDGES_PER_FILE = 250_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,8 +40,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     downward = edges.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     distinct = downward.where(F.col("high") != F.col("low")).distinct()
-    edges, measured = materialize_measured(distinct, edges=F.count("*"))
+    stored, measured = materialize_measured(distinct, edges=F.count("*"))
     while True:
+        edges, previous = stored.select("high", "low"), stored
         # Moving the low ends does not change which high ends are busy.
         lows, highs = (KeySlices(edges, [end], count=measured["edges"]) for end in ("low", "high"))
         lowered = lookup(edges, _lowest_neighbors(edges, "low"), ["low"], "left", lows).select(
@@ -46,23 +54,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
             F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
             F.col("lowest").alias("low"),
         ).agg(F.max(F.col("moved") | ~stays).alias("moved"))
-        edges, measured = materialize_measured(merged, edges=F.count("*"), moved=F.max("moved"))
-        edges = edges.drop("moved")
+        merged = merged.coalesce(1 + measured["edges"] // EDGES_PER_FILE)
+        stored, measured = materialize_measured(merged, edges=F.count("*"), moved=F.max("moved"))
+        release(previous)
         if not measured["moved"]:
-            return edges.toDF("node", "component")
+            return stored.drop("moved").toDF("node", "component")
 
 
 def _lowest_neighbors(edges: DataFrame, name: str) -> DataFrame:
     return edges.groupBy(F.col("high").alias(name)).agg(F.min("low").alias("lowest"))
 
 
+@stores_result
 def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """``(node, distance, source)`` for every node that a source can reach.
 
     ``edges`` has undirected ``(a, b, length)`` rows, and ``sources`` has ``(node, source)`` rows.
     Among equally near sources, the smallest ``source`` wins. Each pass goes on only from the nodes
-    that the pass before improved. In a long search, it also adds shortcuts of twice the length
-    along unbranched chains, so that such a chain takes a logarithmic number of passes.
+    that the pass before improved, and writes only those that it improves. In a long search, it also
+    adds shortcuts of twice the length along chains that have no branches but short dead ends, so
+    that such a chain takes a logarithmic number of passes.
     """
     a, b, length, none = F.col("a"), F.col("b"), F.col("length"), F.lit(0)
     # Edges of no length from each node to itself keep what one step found alive in the next.
@@ -70,29 +81,36 @@ def nearest_sources(edges: DataFrame, sources: DataFrame) -> DataFrame:
     arcs = materialize(edges.select(directions.alias("node", "target", "length")).distinct())
     busy, shortcuts = KeySlices(arcs, ["node"]), _chain_shortcuts(arcs.where(length > 0))
     at_source = F.struct(F.lit(0).cast("bigint").alias("distance"), "source")
-    frontier = known = materialize(sources.groupBy("node").agg(F.min(at_source).alias("path")))
+    known = [materialize(sources.groupBy("node").agg(F.min(at_source).alias("path")))]
     shortest = F.min(F.col("path").withField("distance", F.col("path.distance") + length))
     for passes in count(1):
+        frontier = known[-1]
         for _ in range(STEPS_PER_PASS):
             stepped = lookup(arcs, frontier, ["node"], slices=busy)
             frontier = stepped.groupBy(F.col("target").alias("node")).agg(shortest.alias("path"))
-        before = known.withColumn("old", F.col("path"))
-        improved = ~F.min("path").eqNullSafe(F.min("old"))
-        best = (
-            before.unionByName(frontier, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(F.min("path").alias("path"), improved.alias("improved"))
-        )
-        best, measured = materialize_measured(best, improved=F.count_if("improved"))
-        if not measured["improved"]:
-            return best.select("node", "path.*")
-        known, frontier = best.drop("improved"), best.where("improved").drop("improved")
+        before = reduce(DataFrame.union, known).toDF("known_node", "known_path")
+        as_good = (F.col("node") == F.col("known_node")) & (F.col("known_path") <= F.col("path"))
+        improved = materialize(frontier.join(before, as_good, "left_anti"))
+        if improved.isEmpty():
+            return _best_paths(known).select("node", "path.*")
+        if len(known) == MOST_PARTS:
+            parts, known = known, [materialize(_best_paths(known))]
+            release(*parts)
+        known.append(improved)
         if passes >= PASSES_WITHOUT_SHORTCUTS and (longer := next(shortcuts, None)) is not None:
             arcs = arcs.union(longer)
 
 
+def _best_paths(parts: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, parts).groupBy("node").agg(F.min("path").alias("path"))
+
+
 def _chain_shortcuts(arcs: DataFrame) -> Iterator[DataFrame]:
-    """Yield the walks of 2, 4, 8 and more arcs that pass only through nodes with two arcs."""
+    """Yield the walks of 2, 4, 8 and more arcs through nodes with two arcs besides dead ends."""
+    for _ in range(PEELED_LAYERS):
+        leaves = arcs.groupBy("node").count().where(F.col("count") == 1).select("node")
+        inward = lookup(arcs, leaves, ["node"], "left_anti")
+        arcs = materialize(lookup(inward, leaves.toDF("target"), ["target"], "left_anti"))
     in_chain = arcs.groupBy("node").count().where(F.col("count") == 2)
     walks = lookup(arcs, in_chain, ["node"], "left_semi").withColumns(
         {"second": F.col("target"), "last_but_one": F.col("node")}
@@ -140,6 +158,7 @@ def page_rank(
     # A node's links to itself would converge slowly, so they are summed as a geometric series.
     with_loops = (F.sum("score") / (1 - damping * F.sum("loop"))).alias("score")
     kept = [F.sum(name).alias(name) for name in ("has_links", "loop", "old")]
+    stored = []
     while node_count:
         # The jumps are held fixed during a pass. Rescaling after it leads to the same limit.
         jump = (1 - damping * linking_share) / node_count
@@ -157,6 +176,8 @@ def page_rank(
             linking=F.sum(F.col("score") * F.col("has_links")),
             change=F.sum(F.abs(F.col("score") - F.col("old"))),
         )
+        release(*stored)
+        stored = [scores]
         scores = scores.withColumn("score", F.col("score") / measured["total"])
         linking_share = measured["linking"] / measured["total"]
         if measured["change"] < tolerance:
