@@ -1,9 +1,9 @@
 """Items that the same users buy.
 
-Pairing up everything a user bought is quadratic, so one bulk buyer would dominate the job. Users
-are therefore divided at a basket size h that at most h users exceed. Small baskets are paired
-directly. The few large ones are only intersected with each other and probed for pairs already
-found. Either way a purchase meets at most h partners, and the result is exact.
+Pairing up everything a user bought is quadratic, so one bulk buyer would dominate the job. Small
+baskets are paired directly. Of a large one, only the items that another large one has too are
+paired, in blocks spread over tasks. Its other items can only add to pairs that some small basket
+has, and are looked up for those. The result is exact, and no basket gives a pair twice.
 """
 
 from __future__ import annotations
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_purchase
 from tillstream.operators.joins import lookup
-from tillstream.plans.lineage import materialize
+from tillstream.plans.lineage import materialize, materialize_measured
+from tillstream.plans.skew import shuffle_partitions
 
 PAIR = ("item_a", "item_b")
 
@@ -21,19 +22,20 @@ PAIR = ("item_a", "item_b")
 def bought_together(events: DataFrame, min_buyers: int = 2, small_basket: int = 128) -> DataFrame:
     """The item pairs that at least ``min_buyers`` users both bought, with their lift.
 
-    Baskets of up to ``small_basket`` items always count as small; this only affects speed.
+    Baskets of up to ``small_basket`` items count as small; this only affects speed.
     """
     if min_buyers < 2 or small_basket < 1:
         raise ValueError("min_buyers must be at least 2, and small_basket at least 1")
     bought = events.where(is_purchase() & has("user_id", "item_id"))
     purchases = materialize(bought.select("user_id", "item_id").distinct())
-    baskets = purchases.groupBy("user_id").agg(F.count("*").alias("size"))
-    limit, users, large_users = _divide_baskets(baskets, small_basket)
-    if large_users:
-        bulk_buyers = materialize(baskets.where(F.col("size") > limit).select("user_id"))
-        small = lookup(purchases, bulk_buyers, ["user_id"], "left_anti")
-        large = materialize(lookup(purchases, bulk_buyers, ["user_id"], "left_semi"))
-        counts = _add_large_baskets(_count_small_baskets(small), large)
+    is_bulk = F.col("count") > small_basket
+    baskets, measured = materialize_measured(
+        purchases.groupBy("user_id").count(), users=F.count("*"), bulk=F.count_if(is_bulk)
+    )
+    if measured["bulk"]:
+        small = lookup(purchases, baskets.where(is_bulk), ["user_id"], "left_anti")
+        large = materialize(lookup(purchases, baskets.where(is_bulk), ["user_id"], "left_semi"))
+        counts = _add_large_baskets(materialize(_count_small_baskets(small)), large, small_basket)
     else:
         counts = _count_small_baskets(purchases)
 
@@ -41,22 +43,10 @@ def bought_together(events: DataFrame, min_buyers: int = 2, small_basket: int =
     buyers = materialize(purchases.groupBy("item_id").count())
     named = lookup(pairs, buyers.toDF("item_a", "buyers_a"), ["item_a"])
     named = lookup(named, buyers.toDF("item_b", "buyers_b"), ["item_b"])
-    lift = F.col("both_buyers") / F.col("buyers_a") * users / F.col("buyers_b")
+    lift = F.col("both_buyers") / F.col("buyers_a") * measured["users"] / F.col("buyers_b")
     return named.select(*PAIR, "both_buyers", "buyers_a", "buyers_b", lift.alias("lift"))
 
 
-def _divide_baskets(baskets: DataFrame, smallest: int) -> tuple[int, int, int]:
-    """The dividing basket size, the number of users, and the number of users above that size."""
-    doublings = F.greatest(F.ceil(F.log2(F.col("size") / smallest)), F.lit(0))
-    users_by_doublings = dict(baskets.groupBy(doublings).count().collect())
-    users = sum(users_by_doublings.values())
-    doubled, above = 0, users - users_by_doublings.get(0, 0)
-    while above > smallest << doubled:
-        doubled += 1
-        above -= users_by_doublings.get(doubled, 0)
-    return smallest << doubled, users, above
-
-
 def _count_small_baskets(purchases: DataFrame) -> DataFrame:
     items = F.sort_array(F.collect_list("item_id")).alias("items")
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
@@ -70,25 +60,36 @@ def _count_small_baskets(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _add_large_baskets(counts: DataFrame, large: DataFrame) -> DataFrame:
+def _add_large_baskets(counts: DataFrame, large: DataFrame, block_items: int) -> DataFrame:
     """Complete the pair counts of the small baskets with the purchases of the large ones."""
-    unseen = _pairs_in_two_baskets(large).withColumn("both_buyers", F.lit(0))
-    candidates = materialize(_total(counts.unionByName(unseen)))
-    with_first = lookup(candidates.select(*PAIR), large.toDF("user_id", "item_a"), ["item_a"])
-    with_both = lookup(with_first, large.toDF("user_id", "item_b"), ["user_id", "item_b"])
-    return _total(candidates.unionByName(with_both.select(*PAIR, F.lit(1).alias("both_buyers"))))
-
-
-def _pairs_in_two_baskets(large: DataFrame) -> DataFrame:
-    """The item pairs that two large baskets have in common."""
-    shared = materialize(
-        large.toDF("user_a", "item_a")
-        .join(large.toDF("user_b", "item_a"), "item_a")
-        .where(F.col("user_a") < F.col("user_b"))
+    only_buyer = F.when(F.count("*") == 1, F.min("user_id")).alias("only_buyer")
+    unshared = materialize(large.groupBy("item_id").agg(only_buyer).where(has("only_buyer")))
+    shared = materialize(lookup(large, unshared, ["item_id"], "left_anti"))
+
+    # A pair with an unshared item can be in no large basket but that of the item's only buyer.
+    owned = lookup(counts, unshared.toDF("item_a", "owner_a"), ["item_a"], "left")
+    owned = lookup(owned, unshared.toDF("item_b", "owner_b"), ["item_b"], "left")
+    probes = owned.select(
+        *PAIR,
+        F.coalesce("owner_a", "owner_b").alias("user_id"),
+        F.when(has("owner_a"), F.col("item_b")).otherwise(F.col("item_a")).alias("item_id"),
     )
-    paired = lookup(shared, shared.withColumnRenamed("item_a", "item_b"), ["user_a", "user_b"])
-    return paired.where(F.col("item_a") < F.col("item_b")).select(*PAIR)
-
-
-def _total(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*PAIR).agg(F.sum("both_buyers").alias("both_buyers"))
+    hits = lookup(probes.where(has("user_id")), large, ["user_id", "item_id"], "left_semi")
+    singles = hits.select(*PAIR).union(_pairs_in_blocks(shared, block_items))
+    together = counts.union(singles.withColumn("both_buyers", F.lit(1)))
+    return together.groupBy(*PAIR).agg(F.sum("both_buyers").alias("both_buyers"))
+
+
+def _pairs_in_blocks(purchases: DataFrame, block_items: int) -> DataFrame:
+    """Each pair of each basket once. A row of the join pairs one item with one block of others."""
+    sizes = purchases.groupBy("user_id").agg(F.ceil(F.count("*") / block_items).alias("blocks"))
+    partitions = shuffle_partitions(purchases.sparkSession)
+    sized = lookup(purchases, sizes, ["user_id"])
+    blocks = sized.groupBy("user_id", F.pmod(F.xxhash64("item_id"), "blocks").alias("block"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    visits = sized.repartition(partitions, "user_id", "item_id").withColumn("block", every_block)
+    met = visits.repartition(partitions, "user_id", "block").join(
+        blocks.agg(F.collect_list("item_id").alias("items")), ["user_id", "block"]
+    )
+    later_items = F.filter("items", lambda item: item > F.col("item_id"))
+    return met.select("item_id", F.explode(later_items)).toDF(*PAIR)

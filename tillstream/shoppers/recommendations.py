@@ -2,8 +2,8 @@
 
 The score of an item is the chance that the shopper's next new item is of its category, times its
 share of that category's popularity. Items stand on *shelves* in order of popularity: one per
-category and one for the whole shop. Each shopper looks at the front of a few shelves only, so the
-work grows with the number of touches rather than with users times items.
+category and one for the whole shop. Each shopper looks only at the front of the shelves that they
+took from, so the work grows with the number of touches rather than with users times items.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from tillstream.plans.skew import shuffle_partitions
 
 # Beyond the range of category ids.
 WHOLE_SHOP = 2**32
-FAVORITE_CATEGORIES = 4
 # The shop's overall taste weighs as much as this many touches of the shopper's own.
 PRIOR_TOUCHES = 10
 PLACES_PER_ROW = 10_000
@@ -89,14 +88,11 @@ def _shelves(touches: DataFrame) -> DataFrame:
 def _looks(touches: DataFrame, count: int) -> DataFrame:
     """The ranges of places that each user looks at: enough to find ``count`` untouched items."""
     tastes = _on_shelves(touches).groupBy("user_id", "shelf").agg(F.count("*").alias("touches"))
-    # No shelf has more of a user's touches than the whole shop's, so that one is always kept.
-    favorites = top_n(tastes, ["user_id"], "shelf", FAVORITE_CATEGORIES + 1, by="touches")
     last_place = F.col("touches") + count - 1
     first_place = F.explode(F.sequence(F.lit(0), last_place, F.lit(PLACES_PER_ROW)))
     return (
-        favorites.withColumn("all_touches", F.max("touches").over(Window.partitionBy("user_id")))
+        tastes.withColumn("all_touches", F.max("touches").over(Window.partitionBy("user_id")))
         .withColumn("first_place", first_place)
         .withColumn("last_place", F.least(F.col("first_place") + PLACES_PER_ROW - 1, last_place))
         .repartition(shuffle_partitions(touches.sparkSession), "user_id", "first_place")
-        .drop("rn")
     )
