@@ -8,11 +8,12 @@ import pytest
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_table, run_sql
 from tests.concurrency import start_cases
-from tillstream.ingest.loading import load_feeds_strictly
+from tillstream.ingest.loading import land_text_files, load_feeds_strictly, rotated_logs
 from tillstream.items.deliveries import update_item_days, update_ranking_changelog
 from tillstream.plain_sql import plain_sql
 from tillstream.sources.tables import SCHEMAS, table_path
-from tillstream.streaming.deliveries import process_new_files
+from tillstream.sources.text_files import as_lines, number_lines
+from tillstream.streaming.deliveries import LineTable, process_new_files
 
 JOBS = {
     "strict_file_load": (load_feeds_strictly, "load_log"),
@@ -23,7 +24,7 @@ JOBS = {
 
 def behavior_files(spark, **lines: str):
     rows = [(seq, "behavior", name, line) for seq, (name, line) in enumerate(lines.items())]
-    return frame(spark, SCHEMAS["feed_lines"], rows)
+    return LineTable(frame(spark, SCHEMAS["feed_lines"], rows))
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,55 @@ def test_an_interrupted_run_is_finished_with_its_own_files(spark, tmp_path):
         process_new_files(behavior_files(spark, a="y"), copy, str(tmp_path))
     tables = process_new_files(behavior_files(spark, a="y", b="x"), copy, str(tmp_path))
     assert rows_of(tables.versions("copy"), "batch", "line") == [(0, "x"), (1, "y")]
+
+
+@pytest.fixture(scope="module")
+def namesakes(request, spark, tmp_path_factory):
+    root = tmp_path_factory.mktemp("namesakes")
+
+    def load_one_by_one(name: str):
+        (job, table), source = JOBS[name], root / f"{name} in"
+        for item in (1, 2):
+            folder = source / f"d{item}" / "behavior"
+            folder.mkdir(parents=True)
+            (folder / "part-0.csv").write_text(f"1,{item},1,pv,0\n")
+            tables = job(spark, str(source), str(root / name), input_format="text")
+        return tables.read(table)
+
+    yield from start_cases(request, load_one_by_one)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_files_of_the_same_name_in_different_folders_are_both_loaded(namesakes, name):
+    result = namesakes[name].result()
+    if "file_name" in result.columns:
+        paths = {("d1/behavior/part-0.csv",), ("d2/behavior/part-0.csv",)}
+        assert set(rows_of(result, "file_name")) == paths
+    else:
+        assert rows_of(result, "item_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("per_file", [False, True])
+def test_no_line_is_lost_when_splits_change_between_scans(spark, tmp_path, per_file):
+    (tmp_path / "log").write_text("".join(f"{number}\n" for number in range(20_000)))
+    session, source = spark.newSession(), str(tmp_path)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "30000")
+    numbered = number_lines(as_lines(session.read.text(source), source), per_file=per_file)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "21000")
+    assert rows_of(numbered, "seq", "line") == [(number, str(number)) for number in range(20_000)]
+
+
+def test_landing_opens_each_file_once_whatever_its_name(spark, tmp_path):
+    source, output, odd = tmp_path / "in", str(tmp_path / "out"), "b [1]+%20{x,y}/ü=1"
+    source.mkdir()
+    assert land_text_files(spark, str(source), output).read("lines").isEmpty()
+    for files in ({"a/1.log": "x\n\n x \n"}, {"a/2.log": "y", f"{odd}/1.log": "x\n"}, {}):
+        for path, text in files.items():
+            (source / path).parent.mkdir(parents=True, exist_ok=True)
+            (source / path).write_text(text)
+        tables = land_text_files(spark, str(source), output)
+        # A made-up checksum file, which makes any further reading of the first log fail.
+        (source / "a" / ".1.log.crc").write_bytes(b"crc\0\0\0\2\0\0\0\0\0")
+    assert rows_of(tables.read("load_log")) == [("a/1.log", 3), ("a/2.log", 1), (f"{odd}/1.log", 1)]
+    log = [("a", 1, "x"), ("a", 2, ""), ("a", 3, " x "), ("a", 4, "y"), (odd, 1, "x")]
+    assert rows_of(rotated_logs(tables)) == log

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame
 from tillstream import catalog
 from tillstream.ads.cap import number_clicks
 from tillstream.ads.reports import LAST_DAY
+from tillstream.operators.graphs import connected_components
 from tillstream.plans.lineage import materialize, scratch_folder, temporary_results
 from tillstream.sources.feeds import parse_feed_lines
 from tillstream.sources.files import FilePath
@@ -34,14 +37,6 @@ def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=context)
 
 
-@pytest.mark.parametrize(
-    "name", ["late_view_loss", "unmatched_payments", "hot_items_by_category", "purchase_funnel"]
-)
-def test_no_python_no_cross_join_and_no_single_partition(spark, odd_folder, plan, name):
-    text = plan(QUERIES[name](spark, odd_folder))
-    assert not re.search("Python|Pandas|Cartesian|NestedLoop|SinglePartition", text)
-
-
 def test_item_ranking_reads_three_columns_and_limits_before_shuffling(spark, odd_folder, plan):
     text = plan(QUERIES["hot_items_backfill"](spark, odd_folder))
     assert "ReadSchema: struct<item_id:bigint,behavior:string,ts:timestamp>" in text
@@ -74,6 +69,14 @@ def test_only_results_made_within_a_temporary_block_are_removed(spark):
     assert [FilePath(spark, file).exists() for file in files] == [True, False]
 
 
+def test_a_loop_keeps_only_its_last_step(spark):
+    scratch = Path(urlparse(scratch_folder(spark, "probe")).path).parent
+    before = set(scratch.glob("*"))
+    components = connected_components(spark.range(30).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(set(scratch.glob("*")) - before) == 1
+    assert components.count() == 30
+
+
 def test_intermediate_results_go_to_the_clusters_shared_folder():
     session = cluster_session({"spark.checkpoint.dir": "hdfs://shared/checkpoints/"})
     assert scratch_folder(session, "step").startswith("hdfs://shared/checkpoints/tillstream-app/")

@@ -1,8 +1,12 @@
-"""Every query that SQL can state returns exactly what its SQL does."""
+"""Every query returns exactly what its SQL does, and none of its steps has an unscalable plan."""
 
 from __future__ import annotations
 
+import re
+from contextvars import ContextVar
+
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.comparing import assert_same_table, run_sql
 from tests.concurrency import start_cases
@@ -12,11 +16,31 @@ from tillstream.plain_sql import has_plain_sql, plain_sql
 from tillstream.sources.tables import SCHEMAS
 
 QUERIES = catalog.queries()
+PLANS: ContextVar[list[str]] = ContextVar("plans")
+
+
+def record_plan(rows: DataFrame) -> None:
+    if (plans := PLANS.get(None)) is not None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
 
 
 @pytest.fixture(scope="module")
 def odd_results(request, spark, odd_folder):
-    yield from start_cases(request, lambda name: QUERIES[name](spark, odd_folder).toArrow())
+    """Each query's rows, and the plans of its result and of every table it wrote on the way."""
+    write = DataFrameWriter.parquet
+
+    def record_and_write(writer, *arguments, **options):
+        record_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    def run(name: str):
+        PLANS.set([])
+        record_plan(result := QUERIES[name](spark, odd_folder))
+        return result.toArrow(), PLANS.get()
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield from start_cases(request, run)
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +55,13 @@ def empty_results(request, spark, tmp_path_factory):
 def test_query_matches_its_sql_on_odd_tables(odd_results, odd_folder, name):
     expected = run_sql(odd_folder, plain_sql(name))
     assert expected.num_rows > 0
-    assert_same_table(odd_results[name].result(), expected)
+    assert_same_table(odd_results[name].result()[0], expected)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_step_has_python_a_cross_join_or_a_single_partition(odd_results, name):
+    for plan in odd_results[name].result()[1]:
+        assert not re.search("Python|Pandas|Cartesian|NestedLoop|Exchange SinglePartition", plan)
 
 
 @pytest.mark.parametrize("name", QUERIES)

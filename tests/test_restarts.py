@@ -16,7 +16,7 @@ from tests.building import rows_of
 from tests.comparing import assert_same_table, run_sql
 from tests.concurrency import start_cases
 from tillstream.ads import jobs as ads
-from tillstream.ingest import consuming, loading, publishing
+from tillstream.ingest import consuming, late_rows, loading, publishing
 from tillstream.items import jobs as items
 from tillstream.logins import jobs as logins
 from tillstream.marketing import jobs as marketing
@@ -25,6 +25,7 @@ from tillstream.pages import jobs as pages
 from tillstream.payments import jobs as payments
 from tillstream.plain_sql import expand_uses, plain_sql
 from tillstream.shoppers import jobs as shoppers
+from tillstream.shoppers import risk
 from tillstream.streaming.output import Output
 from tillstream.streaming.runner import DRAIN
 from tillstream.traffic import jobs as traffic
@@ -105,6 +106,14 @@ CASES = {
         PAYMENT_LINES,
         tables("matched", "unmatched_payments", "unmatched_receipts"),
     ),
+    "instant_reconcile_job": Case(
+        payments.reconcile_instantly,
+        by_arrival("feed_lines"),
+        tables("matched", "unmatched_payments", "unmatched_receipts", "waiting"),
+    ),
+    "risky_purchases_job": Case(
+        risk.risky_purchases, lines_by_time("behavior", "ad_click", "login"), tables("review_queue")
+    ),
     "stream_dedup_behavior": Case(shoppers.deduplicate, EVENTS, tables("events")),
     "stream_user_sessions": Case(shoppers.user_sessions, EVENTS, tables("sessions")),
     "stream_cart_abandonment": Case(
@@ -194,6 +203,15 @@ def test_side_outputs_are_complete_after_resuming(resumed, odd_folder, name, tab
     assert_holds(resumed[name].result().read(table), statement, odd_folder)
 
 
+def test_late_lines_are_the_same_when_live_input_is_split(spark, odd_folder, tmp_path):
+    rows, source = run_sql(odd_folder, by_arrival("feed_lines")), tmp_path / "in"
+    for parts in ([0], [1, 2]):
+        for part in parts:
+            deliver_part(rows, part, source)
+        late = late_rows.replay_live(spark, str(source), str(tmp_path / "out"))
+    assert_holds(late, plain_sql("live_late_rows"), odd_folder)
+
+
 @pytest.mark.parametrize("name", ["hot_items_sql_job"])
 def test_every_retraction_cancels_an_earlier_addition(resumed, name):
     shown, retractions = set(), 0

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from itertools import combinations
+
+from pyspark.sql import functions as F
+
 from tests.building import frame, rows_of
 from tillstream.ads.cap import ClickCap, number_clicks, warnings
 from tillstream.functions.time import MINUTE, SECOND
+from tillstream.items import baskets
 from tillstream.items.baskets import bought_together
-from tillstream.items.rankings import most_viewed, most_viewed_by_sql, view_counts
+from tillstream.items.rankings import (
+    item_views,
+    most_viewed,
+    rank_panes_by_sql,
+    view_counts,
+    view_panes_by_sql,
+)
 from tillstream.logins import rules
 from tillstream.operators.windows import SlidingWindows
-from tillstream.orders.status import creation_outcomes, order_statuses
+from tillstream.orders.status import case_statuses, creation_outcomes, order_statuses, with_cases
 from tillstream.pages.lateness import label_requests
 from tillstream.payments.matching import fitting_pairs, reconcile
+from tillstream.shoppers.recommendations import recommend
 from tillstream.shoppers.sessions import sessions
 from tillstream.sources.tables import SCHEMAS, read_table
 from tillstream.traffic.bitmaps import size_audit
@@ -56,7 +69,8 @@ def test_ties_go_to_the_smallest_ids(spark):
 def test_sql_and_dataframe_rankings_agree_for_an_uneven_slide(spark, odd_folder):
     events = read_table(spark, odd_folder, "behavior_events")
     windows = SlidingWindows(25 * MINUTE, 7 * MINUTE)
-    by_sql = most_viewed_by_sql(events, windows, top=2)
+    views = item_views(events).withColumn("watermark", F.col("ts"))
+    by_sql = rank_panes_by_sql(view_panes_by_sql(views, windows), windows, top=2)
     assert rows_of(by_sql) == rows_of(most_viewed(events, windows, top=2))
 
 
@@ -114,7 +128,8 @@ def test_a_payment_beyond_the_grace_is_reported_apart_from_its_creation(spark):
     events = orders(spark, (1, 0), (0, 960), (0, 961))
     paired = [(0, "paid"), (1, "paid_late")]
     assert rows_of(order_statuses(events), "order_id", "status") == [*paired, (2, "paid_late")]
-    with_grace = rows_of(order_statuses(events, grace=MINUTE), "order_id", "status")
+    cases = with_cases(events, 15 * MINUTE, grace=MINUTE)
+    with_grace = rows_of(case_statuses(cases, 15 * MINUTE), "order_id", "status")
     assert with_grace == [*paired, (2, "pay_without_create"), (2, "timeout")]
 
 
@@ -139,10 +154,36 @@ def test_a_pause_of_exactly_thirty_minutes_does_not_end_a_session(spark):
 
 
 def test_bulk_buyers_are_counted_in_full_without_pairing_their_baskets(spark):
-    baskets = [range(300), range(280, 330), [1, 2], [1, 2], [5, 6], [290, 291], [7, 320], [8, 400]]
-    rows = [(user, item, 1, "buy", None) for user, items in enumerate(baskets) for item in items]
+    bought = [range(300), range(280, 330), [1, 2], [1, 2], [5, 6], [290, 291], [7, 320], [8, 400]]
+    rows = [(user, item, 1, "buy", None) for user, items in enumerate(bought) for item in items]
     events = table(spark, "behavior_events", rows)
     divided = rows_of(bought_together(events, small_basket=2))
     assert divided == rows_of(bought_together(events, small_basket=1_000))
     assert {(1, 2, 3), (5, 6, 2), (290, 291, 3), (280, 299, 2)} < {row[:3] for row in divided}
     assert len(divided) == 2 + 20 * 19 // 2
+
+
+def test_large_baskets_pair_only_their_shared_items_and_each_pair_once(spark, monkeypatch):
+    formed, pair_up = [], baskets._pairs_in_blocks
+
+    def recording(*arguments):
+        formed.append(pair_up(*arguments))
+        return formed[-1]
+
+    monkeypatch.setattr(baskets, "_pairs_in_blocks", recording)
+    bought = [range(200)] * 30 + [range(199, 1_200), [5, 199, 1_000, 1_001]]
+    rows = [(user, item, 1, "buy", None) for user, items in enumerate(bought) for item in items]
+    pairs = bought_together(table(spark, "behavior_events", rows))
+    counts = Counter(pair for items in bought for pair in combinations(items, 2))
+    expected = sorted((*pair, count) for pair, count in counts.items() if count > 1)
+    assert rows_of(pairs, "item_a", "item_b", "both_buyers") == expected
+    assert [rows.count() for rows in formed] == [30 * 200 * 199 // 2]
+
+
+def test_recommendations_draw_on_every_category_that_a_shopper_touched(spark):
+    own = [(0, category, category) for category in range(7)]
+    others = [(1, 10 + category, category) for category in range(7)]
+    popular = [(user, item, 99) for user in (2, 3) for item in range(100, 200)]
+    events = table(spark, "behavior_events", [(*row, "pv", 0) for row in own + others + popular])
+    recommended = recommend(events, count=7).where("user_id = 0")
+    assert rows_of(recommended, "item_id") == [(item,) for _, item, _ in others]

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.building import frame, in_order, rows_of
-from tillstream.functions.time import SECOND
+from tillstream.functions.time import SECOND, shift
 from tillstream.operators import folds
-from tillstream.operators.patterns import burst_members, bursts
+from tillstream.operators.patterns import burst_members, bursts, rendezvous
 from tillstream.payments.one_to_one import reconcile_one_to_one
 
 
@@ -45,6 +45,31 @@ def test_bursts_equal_a_loop_at_any_pace(spark):
     assert rows_of(bursts(members, ["key"], 2)) == in_order(expected)
 
 
+def cases_by_loop(events: list[tuple]) -> list[tuple]:
+    cases, waiting_side = [], None
+    for ts, seq, _, side in sorted(events):
+        if waiting_side is None or ts > cases[-1][1]:
+            cases.append((seq, ts + (9 if side else 2), False))
+            waiting_side = side
+        elif side != waiting_side:
+            cases[-1], waiting_side = (cases[-1][0], ts, True), None
+    return cases
+
+
+def test_waiting_for_the_other_side_equals_a_loop_at_any_pace(spark):
+    chance, events, expected = random.Random(0), [], []
+    for key, (span, share) in enumerate([(5, 0.5), (400, 0.5), (300, 0.97), (900, 1), (200, 0.05)]):
+        arrivals = range(key * 1_000, key * 1_000 + 400)
+        own = [(chance.randrange(span), seq, key, chance.random() < share) for seq in arrivals]
+        events += own
+        expected += cases_by_loop(own)
+
+    rows = frame(spark, "ts timestamp, seq bigint, key bigint, side boolean", events)
+    until = F.when(F.col("side"), shift("ts", 9 * SECOND)).otherwise(shift("ts", 2 * SECOND))
+    cases = rendezvous(rows, ["key"], F.col("side"), until).where("opens")
+    assert rows_of(cases, "seq", "closed_ts", "met") == in_order(expected)
+
+
 def test_one_to_one_matching_equals_a_loop_under_surplus_and_shortage(spark):
     chance = random.Random(0)
 

@@ -18,12 +18,13 @@ from tillstream.ingest.loading import load_access_log, load_feeds
 from tillstream.ingest.publishing import publish_lines
 from tillstream.items.jobs import hot_items, hot_items_sql
 from tillstream.logins.jobs import login_pairs
-from tillstream.orders.jobs import order_timeouts
+from tillstream.orders.jobs import order_status, order_timeouts
 from tillstream.payments.jobs import match_payments, reconcile_payments
 from tillstream.payments.matching import fitting_pairs
 from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.topics import (
     KafkaTopic,
+    client_options,
     encode_records,
     from_kafka,
     parse_records,
@@ -83,8 +84,8 @@ def test_text_files_belong_to_the_feed_of_their_folder(spark, tmp_path, output):
     tables = load_feeds(spark, str(tmp_path / "feeds"), output, run=TEXT)
     assert rows_of(tables.read("receipt"), "tx_id", "pay_channel", "ts") == [("t1", "card", 5)]
     assert rows_of(tables.read("quarantine"), "feed", "file_name", "reason") == [
-        ("receipt", "1.csv", "too_few_fields"),
-        ("refund", "1.csv", "unknown_feed"),
+        ("receipt", "receipt/1.csv", "too_few_fields"),
+        ("refund", "refund/1.csv", "unknown_feed"),
     ]
 
 
@@ -112,6 +113,8 @@ def test_an_hour_is_written_only_once_the_disorder_has_passed(spark, inbox, outp
     assert totals(0, 3_659) == []
     assert totals(3_599, 3_660) == [(3_600, 2)]
     assert totals(5, run=TEXT_TO_THE_END) == [(3_600, 2), (7_200, 2)]
+    late = rows_of(Output(spark, output).read("late"), "ts", "clock", "dropped")
+    assert late == [(5, 3_660, True), (3_599, 3_659, False)]
 
 
 def test_bitmap_counts_rise_before_the_hour_ends_and_never_fall(spark, inbox, output):
@@ -134,14 +137,50 @@ def test_a_visitor_estimate_takes_in_a_very_late_view_after_a_restart(spark, tmp
     assert rows_of(tables.read("visitors"), "pv", "uv_estimate") == [(1, 1), (3, 2)]
 
 
-def test_a_straggler_still_breaks_a_pair_but_a_later_one_is_set_aside(spark, inbox, output):
-    inbox.deliver("1,a,fail,10", "1,a,fail,11", "2,a,fail,20", "2,a,fail,21", "3,a,fail,23")
-    inbox.deliver("1,a,success,10", "2,a,success,20")
-    run = Run(input_format="text", drain=True, max_files_per_batch=1)
-    tables = login_pairs(spark, inbox.path, output, run=run)
-    assert rows_of(tables.read("warnings"), "user_id") == [(1,)]
-    assert rows_of(tables.read("late"), "user_id", "event_type") == [(1, "success")]
-    assert not list(Path(output).glob("_carried/0"))
+def test_a_straggler_still_breaks_a_pair_and_a_late_failure_still_makes_one(spark, inbox, output):
+    inbox.deliver("1,a,fail,18", "1,a,fail,19", "2,a,fail,21", "2,a,fail,22", "3,a,fail,19")
+    login_pairs(spark, inbox.deliver("4,a,fail,23"), output, run=TEXT)
+    inbox.deliver("1,a,success,18", "2,a,success,21", "3,a,fail,18")
+    tables = login_pairs(spark, inbox.path, output, run=TEXT_TO_THE_END)
+    assert rows_of(tables.read("warnings"), "user_id") == [(1,), (3,)]
+    assert rows_of(tables.read("late"), "user_id", "dropped") == [(1, False), (3, False)]
+
+
+def test_a_click_over_the_cap_warns_although_it_is_two_hours_late(spark, inbox, output):
+    ad_clicks(spark, inbox.deliver(*["1,1,north,x,9000"] * 100, "2,1,x,x,9001"), output, run=TEXT)
+    tables = ad_clicks(spark, inbox.deliver("1,1,north,x,1800"), output, run=TEXT)
+    assert rows_of(tables.read("warnings"), "user_id", "ts") == [(1, 1_800)]
+    assert rows_of(tables.read("late"), "open_windows", "dropped") == [(0, True)]
+
+
+def test_an_order_starts_anew_after_its_case_even_with_a_late_line(spark, inbox, output):
+    order_status(spark, inbox.deliver("1,create,,0", "1,pay,a,5", "2,cancel,,9"), output, run=TEXT)
+    tables = order_status(spark, inbox.deliver("1,pay,a,5"), output, run=TEXT_TO_THE_END)
+    assert rows_of(tables.read("paid"), "first_seq", "pay_ts") == [(0, 5)]
+    assert rows_of(tables.read("irregular"), "first_seq", "status") == [(3, "pay_without_create")]
+
+
+@pytest.mark.parametrize("job", [match_payments, reconcile_payments])
+def test_a_match_is_written_once_as_its_second_side_arrives(spark, inbox, tmp_path, output, job):
+    receipts = Inbox(tmp_path / "receipts")
+    for feed, line, matches in [(inbox, "1,pay,a,100", 0), (receipts, "a,card,101", 1)]:
+        feed.deliver(line)
+        tables = job(spark, inbox.path, output, receipt_source=receipts.path, run=TEXT)
+        assert tables.read("matched").count() == matches
+    job(spark, inbox.deliver("2,pay,b,500"), output, receipt_source=receipts.path, run=TEXT)
+    assert rows_of(tables.read("matched"), "pay_ts", "receipt_ts") == [(100, 101)]
+    assert rows_of(tables.versions("waiting_payments"), "batch", "tx_id") == [(0, "a"), (2, "b")]
+
+
+def test_reconciliation_takes_in_late_lines_and_withdraws_nothing(spark, inbox, tmp_path, output):
+    receipts = Inbox(tmp_path / "receipts")
+    inbox.deliver("1,pay,a,94", "2,pay,b,97", "3,create,,100")
+    for lines in (["z,card,100"], ["a,card,95", "b,card,98", "c,card,7"]):
+        source = receipts.deliver(*lines)
+        tables = reconcile_payments(spark, inbox.path, output, receipt_source=source, run=TEXT)
+    assert rows_of(tables.read("matched"), "tx_id") == [("a",), ("b",)]
+    assert rows_of(tables.read("unmatched_payments"), "tx_id") == [("a",)]
+    assert rows_of(tables.read("unmatched_receipts"), "tx_id") == [("c",)]
 
 
 def test_a_late_click_counts_only_in_its_open_windows(spark, inbox, output):
@@ -274,6 +313,15 @@ def test_kafka_addresses():
         KafkaTopic.at("kafka://a:9092")
 
 
+def test_kafka_properties_come_from_a_file_and_reach_consumer_and_producer(tmp_path):
+    (path := tmp_path / "client.properties").write_text("# note\nsecurity.protocol = SSL\na=b=c\n")
+    options = build_parser().parse_args(["hot-items", "in", "out", "--kafka-properties", str(path)])
+    expected = {"kafka.security.protocol": "SSL", "kafka.a": "b=c", "kafka.bootstrap.servers": "s"}
+    consuming = KafkaTopic("s", "topic").consumer_options(False, None, options.kafka_properties)
+    assert client_options("s", options.kafka_properties) == expected
+    assert expected.items() <= consuming.items()
+
+
 def test_events_can_be_queried_in_sql(spark, inbox, output):
     hot_items_sql(spark, inbox.deliver("1,8,1,pv,0", "2,8,1,buy,1"), output, view="seen", run=TEXT)
     assert rows_of(spark.sql("SELECT user_id FROM seen WHERE behavior = 'buy'")) == [(2,)]

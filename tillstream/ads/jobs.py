@@ -16,11 +16,11 @@ from tillstream.ads.cap import (
     warnings,
 )
 from tillstream.ads.reports import LAST_HOUR
-from tillstream.functions.time import NO_TIME, local_date, micros
+from tillstream.functions.time import NO_TIME
 from tillstream.operators.windows import SlidingWindows
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.event_time import Progress
-from tillstream.streaming.inputs import feed_stream, quarantine
+from tillstream.streaming.inputs import feed_stream
+from tillstream.streaming.late_lines import admit_lines
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
@@ -41,32 +41,29 @@ def ad_clicks(
 ) -> Output:
     """Cap each user's daily clicks on an ad, and count the billable ones per province and window.
 
-    Writes ``counts``, ``warnings`` and ``quarantine``. A click that arrives behind the watermark is
-    noted in ``late``. It is numbered after those seen so far and counts in its windows still open.
+    Writes ``counts``, ``warnings``, ``late`` and ``quarantine``. However late a click is, it is
+    numbered after those seen so far and can raise a warning. It counts in its windows still open.
     """
     cap, windows = ClickCap(max_clicks, zone), SlidingWindows(window, slide)
 
     def process(batch: Batch) -> None:
-        clicks = quarantine(batch)
-        progress = Progress.of(batch, clicks, disorder=disorder)
-        progress.set_aside_late(clicks)
-        ready = progress.in_order("clicks", clicks.where(~progress.had_passed("ts", window)))
-        numbered = batch.cache(number_clicks(ready, cap, batch.carried("daily_counts")))
+        progress, clicks = admit_lines(batch, ["ad_click"], disorder, windows=windows)
+        numbered = number_onward(batch, progress.in_order("clicks", clicks), cap)
         batch.append("warnings", warnings(numbered, cap))
-        _carry_counts(progress, daily_counts(ready, cap), cap, window)
-        stretches = progress.close(windows, numbered.where(cap.is_billable()), ["province"])
+        billable = numbered.where(cap.is_billable())
+        stretches = progress.close(windows, billable, ["province"], F.col("watermark"))
         batch.append("counts", windows.expand(stretches))
 
     return run_batches(feed_stream(spark, source, "ad_click", run), process, output, run)
 
 
-def _carry_counts(progress: Progress, counts: DataFrame, cap: ClickCap, window: timedelta) -> None:
-    """Keep the counts of the days on which a click could still fall into an open window."""
-    oldest_day = local_date(F.timestamp_micros(F.lit(progress.current - micros(window))), cap.zone)
-    totals = (
-        progress.batch.with_carried("daily_counts", counts)
-        .where(F.col("click_day") >= oldest_day)
-        .groupBy(*CAP_KEYS)
-        .agg(F.sum("clicks").alias("clicks"))
-    )
-    progress.carry("daily_counts", totals)
+def number_onward(batch: Batch, clicks: DataFrame, cap: ClickCap) -> DataFrame:
+    """Number a batch's clicks after those of earlier batches, whose counts ``daily_counts`` has.
+
+    Only the days that the clicks fall on are read, and only their users and ads are written.
+    """
+    counted = batch.earlier("daily_counts", daily_counts(clicks, cap), CAP_KEYS)
+    numbered = batch.cache(number_clicks(clicks, cap, counted))
+    totals = numbered.groupBy(*CAP_KEYS).agg(F.max("click_no").alias("clicks"))
+    batch.upsert("daily_counts", totals, CAP_KEYS, period="click_day")
+    return numbered

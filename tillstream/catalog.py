@@ -18,6 +18,7 @@ from tillstream.orders import jobs as orders
 from tillstream.pages import jobs as pages
 from tillstream.payments import jobs as payments
 from tillstream.shoppers import jobs as shoppers
+from tillstream.shoppers import risk
 from tillstream.streaming.output import Output
 from tillstream.traffic import jobs as traffic
 
@@ -39,6 +40,7 @@ JOBS: tuple[Callable[..., Output], ...] = (
     loading.load_feeds,
     loading.load_feeds_strictly,
     loading.load_access_log,
+    loading.land_text_files,
     consuming.load_behavior_topic,
     publishing.publish_lines,
     publishing.publish_events,
@@ -64,9 +66,11 @@ JOBS: tuple[Callable[..., Output], ...] = (
     orders.order_state,
     payments.match_payments,
     payments.reconcile_payments,
+    payments.reconcile_instantly,
     shoppers.deduplicate,
     shoppers.user_sessions,
     shoppers.cart_abandonment,
+    risk.risky_purchases,
 )
 
 

@@ -10,9 +10,10 @@ import inspect
 import logging
 import re
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from datetime import timedelta
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -88,6 +89,15 @@ def duration(text: str) -> timedelta:
     return int(match[1]) * DURATION_UNITS[match[2]]
 
 
+def properties_file(path: str) -> dict[str, str]:
+    """The ``name=value`` lines of a local file, which keeps secrets off the command line."""
+    try:
+        lines = map(str.strip, Path(path).read_text(encoding="utf-8").splitlines())
+    except OSError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return dict(map(str.strip, line.split("=", 1)) for line in lines if line and line[0] != "#")
+
+
 def _add_parameters(command: argparse.ArgumentParser, function: Callable[..., Any]) -> None:
     hints = typing.get_type_hints(function)
     for name, parameter in list(inspect.signature(function).parameters.items())[1:]:
@@ -101,6 +111,7 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable[..., An
             parsing = {
                 bool: {"action": argparse.BooleanOptionalAction},
                 timedelta: {"type": duration, "metavar": "DURATION"},
+                Mapping[str, str]: {"type": properties_file, "metavar": "FILE"},
             }.get(kind, {"type": kind})
             flag, default = "--" + name.replace("_", "-"), parameter.default
             command.add_argument(flag, default=default, help=f"default: {default}", **parsing)
@@ -114,7 +125,7 @@ def _add_run_options(command: argparse.ArgumentParser) -> None:
     ending.add_argument(
         "--drain", action="store_true", help="the input is complete: close all windows and waits"
     )
-    command.add_argument("--max-files-per-batch", type=int, metavar="N", help="default: no limit")
+    command.add_argument("--live", action="store_true", help="judge lateness in the backlog too")
     command.add_argument("--input-format", choices=["parquet", "text"], default="parquet")
     command.add_argument("--strict", action="store_true", help="fail on malformed input")
 

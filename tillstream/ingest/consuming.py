@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 
@@ -26,11 +27,13 @@ class BehaviorConsumer:
     Attributes:
         from_latest: On a job's first start, skip the records that the topic already holds.
         group: The consumer group to join on a broker.
+        properties: Further properties of the Kafka client, such as its security settings.
     """
 
     address: str
     from_latest: bool = False
     group: str | None = None
+    properties: Mapping[str, str] | None = None
 
     def stream(self, spark: SparkSession, output: str, run: Run) -> DataFrame:
         """The parsed records. Only malformed ones keep their ``payload``."""
@@ -38,7 +41,7 @@ class BehaviorConsumer:
         if topic is None:
             records = self._folder_stream(spark, output, run)
         else:
-            options = topic.consumer_options(self.from_latest, self.group)
+            options = topic.consumer_options(self.from_latest, self.group, self.properties)
             records = from_kafka(spark.readStream.format("kafka").options(**options).load())
         return screened(parse_records(records, "behavior"), "payload", run)
 
@@ -54,12 +57,12 @@ class BehaviorConsumer:
     def _append(self, batch: Batch, table: str, records: DataFrame) -> Future[DataFrame]:
         if KafkaTopic.at(self.address):
             # Spark reads each offset of a broker once. Only a copy in a folder can repeat records.
-            return batch.append(table, records, day="append_day")
-        return batch.append_new(table, records.distinct(), POSITION, day="append_day")
+            return batch.append(table, records, period="append_day")
+        return batch.append_new(table, records.distinct(), POSITION, period="append_day")
 
     def _folder_stream(self, spark: SparkSession, output: str, run: Run) -> DataFrame:
         nested = {"recursiveFileLookup": "true"}
-        records = table_stream(spark, self.address, "behavior_topic", run, **nested)
+        records = table_stream(spark, self.address, "behavior_topic", **nested)
         tables = Output(spark, output)
         if self.from_latest and not tables.has("events"):
             held = spark.read.schema(SCHEMAS["behavior_topic"]).parquet(self.address, **nested)

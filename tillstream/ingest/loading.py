@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import partial, reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import equals
@@ -13,9 +13,8 @@ from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize
 from tillstream.sources.feeds import LAYOUTS, check_feed_lines, with_fields
 from tillstream.sources.tables import write_table
-from tillstream.sources.text_files import read_lines
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.deliveries import FILE, process_new_files
+from tillstream.streaming.deliveries import FILE, TextFolder, delivered, process_new_files
 from tillstream.streaming.inputs import (
     access_log_stream,
     enforced,
@@ -93,7 +92,31 @@ def load_feeds_strictly(
         log = verdicts.join(counts, list(FILE), "left").fillna(0, "loaded_rows")
         batch.append("load_log", log)
 
-    return process_new_files(read_lines(spark, source, input_format), process, output)
+    return process_new_files(delivered(spark, source, input_format), process, output)
+
+
+@resumable()
+def land_text_files(spark: SparkSession, source: str, output: str) -> Output:
+    """Land a growing tree of text files in a raw table, each line once with its path and number.
+
+    Writes ``lines`` and ``load_log``, with a row per file. Files loaded before are not opened.
+    """
+
+    def process(batch: Batch) -> None:
+        lines = batch.rows.selectExpr("file_name AS path", "seq AS line_no", "line")
+        stored = batch.append("lines", lines).result()
+        batch.append("load_log", stored.groupBy("path").agg(F.count("*").alias("line_count")))
+
+    return process_new_files(TextFolder(spark, source, feed="raw"), process, output)
+
+
+def rotated_logs(tables: Output) -> DataFrame:
+    """``(folder, line_no, line)``: the landed files of each folder as one log, in name order."""
+    files = tables.read("load_log").withColumn("folder", F.regexp_replace("path", "/?[^/]*$", ""))
+    through = F.sum("line_count").over(Window.partitionBy("folder").orderBy("path"))
+    starts = files.withColumn("before", through - F.col("line_count"))
+    lines = lookup(tables.read("lines"), starts, ["path"])
+    return lines.selectExpr("folder", "before + line_no AS line_no", "line")
 
 
 def _feed_events(checked: DataFrame, feed: str) -> DataFrame:

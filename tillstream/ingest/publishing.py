@@ -6,11 +6,13 @@ the table ``records``, exactly once; the consuming jobs accept that folder in pl
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.sources.feeds import format_feed_lines
-from tillstream.sources.topics import encode_records, to_kafka
+from tillstream.sources.topics import client_options, encode_records, to_kafka
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.inputs import line_stream, table_stream
 from tillstream.streaming.output import Output
@@ -29,12 +31,13 @@ def publish_lines(
     *,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
+    kafka_properties: Mapping[str, str] | None = None,
     run: Run = CATCH_UP,
 ) -> Output:
     """Copy every line of the behavior files to a topic, unchanged and without a key."""
 
     def process(batch: Batch) -> None:
-        _send(batch, batch.rows, topic, brokers)
+        _send(batch, batch.rows, topic, brokers, kafka_properties)
 
     return run_batches(line_stream(spark, source, "behavior", run), process, output, run)
 
@@ -47,6 +50,7 @@ def publish_events(
     *,
     topic: str = DEFAULT_TOPIC,
     brokers: str | None = None,
+    kafka_properties: Mapping[str, str] | None = None,
     run: Run = CATCH_UP,
 ) -> Output:
     """Replay a typed behavior table into a topic, in the line format that consumers parse.
@@ -58,14 +62,20 @@ def publish_events(
         formatted = format_feed_lines(batch.rows, "behavior")
         sound = F.isnull("reason")
         batch.append("unpublishable", formatted.where(~sound).drop("line"))
-        _send(batch, formatted.where(sound), topic, brokers)
+        _send(batch, formatted.where(sound), topic, brokers, kafka_properties)
 
-    return run_batches(table_stream(spark, source, "behavior_events", run), process, output, run)
+    return run_batches(table_stream(spark, source, "behavior_events"), process, output, run)
 
 
-def _send(batch: Batch, lines: DataFrame, topic: str, brokers: str | None) -> None:
+def _send(
+    batch: Batch,
+    lines: DataFrame,
+    topic: str,
+    brokers: str | None,
+    properties: Mapping[str, str] | None,
+) -> None:
     records = encode_records(lines, topic, FOLDER_TOPIC_PARTITIONS)
     if brokers is None:
         batch.append("records", records)
     else:
-        to_kafka(records).write.format("kafka").option("kafka.bootstrap.servers", brokers).save()
+        to_kafka(records).write.format("kafka").save(**client_options(brokers, properties))

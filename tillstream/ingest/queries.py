@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.ingest import audits, consuming, loading, publishing
+from tillstream.ingest import audits, consuming, late_rows, loading, publishing
 from tillstream.plans.lineage import scratch_folder
 from tillstream.sources.tables import read_table, table_path
 
@@ -37,6 +37,12 @@ def strict_file_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_feeds_strictly(spark, source, output).read("load_log")
 
 
+def live_late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that each feed job finds late on live input, and whether it still counts them."""
+    source, output = table_path(folder, "feed_lines"), scratch_folder(spark, "live_jobs")
+    return late_rows.replay_live(spark, source, output)
+
+
 def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
     """The web server log as a typed request table."""
     source, output = table_path(folder, "access_lines"), scratch_folder(spark, "requests")

@@ -16,12 +16,12 @@ from tillstream.operators.ranking import top_n
 from tillstream.operators.windows import SlidingWindows
 from tillstream.plans.lineage import materialize
 from tillstream.sources.feeds import parse_feed_lines
-from tillstream.sources.text_files import read_lines
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.deliveries import process_new_files
-from tillstream.streaming.inputs import malformed
+from tillstream.streaming.deliveries import delivered, process_new_files
+from tillstream.streaming.inputs import malformed, screened
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
+from tillstream.streaming.runner import CATCH_UP
 
 ITEM_DAY = ("event_day", "item_id")
 
@@ -46,7 +46,7 @@ def update_item_days(
         per_user = events.groupBy(utc_date("ts").alias("event_day"), "item_id", "user_id").agg(
             F.count_if(is_view()).alias("views"), F.count_if(is_purchase()).alias("purchases")
         )
-        new_activity = batch.append("activity", per_user, day="event_day").result()
+        new_activity = batch.append("activity", per_user, period="event_day").result()
         totals = (
             batch.with_earlier("activity", new_activity, ITEM_DAY)
             .groupBy(*ITEM_DAY)
@@ -56,10 +56,10 @@ def update_item_days(
                 F.sum("purchases").alias("buys"),
             )
         )
-        batch.upsert("item_days", totals, ITEM_DAY, day="event_day")
+        batch.upsert("item_days", totals, ITEM_DAY, period="event_day")
 
-    lines = read_lines(spark, source, input_format, "behavior")
-    return process_new_files(lines, process, output, batches)
+    delivery = delivered(spark, source, input_format, "behavior")
+    return process_new_files(delivery, process, output, batches)
 
 
 @resumable("window", "slide", "top")
@@ -83,7 +83,7 @@ def update_ranking_changelog(
 
     def process(batch: Batch) -> None:
         spans = windows.spans(item_views(_parse(batch)), ["file_name", "item_id"])
-        spans = batch.append("spans", spans.withColumn("day", day), day="day").result()
+        spans = batch.append("spans", spans.withColumn("day", day), period="day").result()
         overlapping = F.sequence(F.col("first_window") - windows.per_event + 1, "last_window")
         starts = spans.select(overlapping.alias("starts")).distinct()
         nearby = starts.select(F.explode("starts").alias("first_window")).withColumn("day", day)
@@ -92,8 +92,8 @@ def update_ranking_changelog(
             spans = spans.unionByName(earlier.drop("file_name"), allowMissingColumns=True)
         batch.append("changelog", ranking_changes(spans.drop("day"), windows, top))
 
-    lines = read_lines(spark, source, input_format, "behavior")
-    return process_new_files(lines, process, output)
+    delivery = delivered(spark, source, input_format, "behavior")
+    return process_new_files(delivery, process, output)
 
 
 def ranking_changes(spans: DataFrame, windows: SlidingWindows, top: int) -> DataFrame:
@@ -156,6 +156,6 @@ class _Leaders:
 
 
 def _parse(batch: Batch) -> DataFrame:
-    parsed = parse_feed_lines(batch.rows, "behavior")
-    batch.append("quarantine", malformed(parsed))
+    parsed = batch.cache(screened(parse_feed_lines(batch.rows, "behavior"), "line", CATCH_UP))
+    batch.append("quarantine", malformed(parsed)).result()
     return parsed.where(F.isnull("reason"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.functions.events import is_view
 from tillstream.functions.time import NO_TIME, TICK, shift
 from tillstream.ingest.consuming import BehaviorConsumer
 from tillstream.items.rankings import (
@@ -14,13 +16,15 @@ from tillstream.items.rankings import (
     TOP_ITEMS,
     item_leaderboards,
     item_views,
-    most_viewed_by_sql,
+    rank_panes_by_sql,
+    view_panes_by_sql,
 )
 from tillstream.operators.ranking import changes
-from tillstream.operators.windows import SlidingWindows
+from tillstream.operators.windows import SlidingWindows, clip
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.event_time import Progress
-from tillstream.streaming.inputs import feed_stream, quarantine
+from tillstream.streaming.event_time import END, Progress
+from tillstream.streaming.inputs import feed_stream, well_formed
+from tillstream.streaming.late_lines import admit_lines
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
@@ -38,6 +42,7 @@ def hot_items(
     disorder: timedelta = NO_TIME,
     from_latest: bool = False,
     group: str | None = None,
+    kafka_properties: Mapping[str, str] | None = None,
     run: Run = CATCH_UP,
 ) -> Output:
     """Consume the behavior topic and publish the most viewed items of each window as it closes.
@@ -47,13 +52,13 @@ def hot_items(
     its windows closed still counts in the others, and is noted in ``late``.
     """
     windows = SlidingWindows(window, slide)
-    consumer = BehaviorConsumer(source, from_latest, group)
+    consumer = BehaviorConsumer(source, from_latest, group, kafka_properties)
 
     def process(batch: Batch) -> None:
         events = consumer.land(batch)
         progress = Progress.of(batch, events, disorder=disorder)
         views = item_views(events)
-        progress.set_aside_late(views, progress.missed_a_window(windows))
+        progress.note_late(views, windows)
         stretches = batch.cache(progress.close(windows, views, ["item_id"]))
         batch.append("counts", windows.expand(stretches))
         ranking = batch.append("ranking", windows.top(stretches, "item_id", top)).result()
@@ -88,18 +93,20 @@ def hot_items_sql(
             tables.read("events").createOrReplaceTempView(view)
 
     def process(batch: Batch) -> None:
-        events = batch.append("events", quarantine(batch).drop("feed")).result()
-        expose(batch.output)
-        progress = Progress.of(batch, events, disorder=disorder)
-        views = item_views(events)
-        progress.set_aside_late(views, progress.missed_a_window(windows))
-        recent = progress.with_recent("views", views.select("item_id", "behavior", "ts"), window)
-        ranking = most_viewed_by_sql(recent, windows, top)
+        progress, views = admit_lines(
+            batch, ["behavior"], disorder, reads=is_view(), windows=windows
+        )
+        stored = batch.append("events", well_formed(batch.rows).drop("feed"))
+        panes = view_panes_by_sql(views, windows, batch.carried("panes"))
+        progress.carry("panes", clip(panes, progress.closed_windows(windows).stop, END))
+        ranking = rank_panes_by_sql(panes, windows, top)
         last_instant = shift("window_end", -TICK)
         current = batch.cache(ranking.where(~progress.had_passed(last_instant)))
         published = batch.with_carried("open_ranking", current.limit(0))
         batch.append("changelog", changes(published, current))
         progress.carry("open_ranking", current.where(~progress.has_passed(last_instant)))
+        stored.result()
+        expose(batch.output)
 
     tables = run_batches(feed_stream(spark, source, "behavior", run), process, output, run)
     expose(tables)

@@ -6,20 +6,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_view
-from tillstream.functions.time import HOUR, MINUTE, interval_text, shift
+from tillstream.functions.time import HOUR, MINUTE, micros, shift
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import leaderboards
-from tillstream.operators.windows import RANGE, SlidingWindows
+from tillstream.operators.windows import RANGE, SlidingWindows, merge_spans
 
 LAST_HOUR = SlidingWindows(size=HOUR, slide=5 * MINUTE)
 TOP_ITEMS = 5
 
+# A pane is the views of one item that count in the same range of windows. Window n ends n slides
+# after the epoch, and a late view counts only in those that end after its watermark.
+VIEW_PANES_SQL = """
+SELECT
+    item_id,
+    (enters - pmod(enters, {slide})) DIV {slide} + 1 AS first_window,
+    (leaves - pmod(leaves, {slide})) DIV {slide} AS last_window,
+    count(*) AS cnt
+FROM (
+    SELECT *, unix_micros(greatest(ts, watermark)) AS enters, unix_micros(ts) + {size} AS leaves
+    FROM {views}
+)
+GROUP BY ALL
+"""
 HOT_ITEMS_SQL = """
 WITH counts AS (
-    SELECT window.end AS window_end, item_id, count(*) AS cnt
-    FROM {events}
-    WHERE behavior = 'pv' AND item_id IS NOT NULL
-    GROUP BY window(ts, {size}, {slide}, {start}), item_id
+    SELECT timestamp_micros(number * {slide}) AS window_end, item_id, sum(cnt) AS cnt
+    FROM {panes} LATERAL VIEW explode(sequence(first_window, last_window)) AS number
+    GROUP BY number, item_id
 ),
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rn
@@ -47,18 +60,18 @@ def most_viewed(
     return windows.top_of_spans(windows.spans(item_views(events), ["item_id"]), "item_id", top)
 
 
-def most_viewed_by_sql(
-    events: DataFrame, windows: SlidingWindows = LAST_HOUR, top: int = TOP_ITEMS
+def view_panes_by_sql(
+    views: DataFrame, windows: SlidingWindows, earlier: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`most_viewed` as one SQL statement, fit for up to a few dozen windows per event."""
-    return events.sparkSession.sql(
-        HOT_ITEMS_SQL,
-        events=events,
-        size=interval_text(windows.size),
-        slide=interval_text(windows.slide),
-        start=interval_text(-windows.size % windows.slide),
-        top=top,
-    )
+    """Count ``views``, which have a ``watermark``, per item and pane, on top of ``earlier``."""
+    size, slide = micros(windows.size), micros(windows.slide)
+    panes = views.sparkSession.sql(VIEW_PANES_SQL, views=views, size=size, slide=slide)
+    return panes if earlier is None else merge_spans(panes.unionByName(earlier), ["item_id"])
+
+
+def rank_panes_by_sql(panes: DataFrame, windows: SlidingWindows, top: int) -> DataFrame:
+    """:func:`most_viewed` in SQL, fit for up to a few dozen windows per pane."""
+    return panes.sparkSession.sql(HOT_ITEMS_SQL, panes=panes, slide=micros(windows.slide), top=top)
 
 
 def item_leaderboards(

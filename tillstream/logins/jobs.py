@@ -1,7 +1,8 @@
 """Streaming jobs that warn about repeated login failures.
 
 All of them append to the table ``warnings``. Those that order logins by time wait ``disorder`` for
-stragglers and put logins that come later still in the table ``late``.
+stragglers and note logins that come later still in the table ``late``. The streak jobs drop those.
+The others take them in, but withdraw no warning.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import is_failure
-from tillstream.functions.time import SECOND, shift
+from tillstream.functions.time import DAY, NO_TIME, SECOND, micros, shift
 from tillstream.logins import rules
 from tillstream.operators.lateness import with_arrival_watermark
 from tillstream.operators.timeline import Timeline
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.event_time import Progress
-from tillstream.streaming.inputs import feed_stream, quarantine, table_stream
+from tillstream.streaming.event_time import END, Progress
+from tillstream.streaming.inputs import feed_stream, table_stream
+from tillstream.streaming.late_lines import admit_lines
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
@@ -44,7 +46,7 @@ def login_bursts(
     """Read login files and warn of several failures, and nothing else, right after a first one."""
 
     def process(batch: Batch) -> None:
-        progress, logins = _timely_logins(batch, disorder)
+        progress, logins = _admit_logins(batch, disorder)
         held = batch.with_carried("logins", logins)
         members = batch.cache(rules.failures_in_bursts(held, duration))
         is_over = progress.has_passed("opened_ts", duration)
@@ -71,7 +73,7 @@ def login_pairs(
     rule = partial(rules.failure_pairs, within=within)
 
     def process(batch: Batch) -> None:
-        _warn(*_timely_logins(batch, disorder), rule, within)
+        _warn(*_admit_logins(batch, disorder), rule, within)
 
     return run_batches(feed_stream(spark, source, "login", run), process, output, run)
 
@@ -91,7 +93,7 @@ def login_streaks(
     rule = partial(rules.failure_streaks, failures=failures, within=within)
 
     def process(batch: Batch) -> None:
-        _warn(*_timely_logins(batch, disorder), rule, within)
+        _warn(*_admit_logins(batch, disorder, drop_late=True), rule, within)
 
     return run_batches(feed_stream(spark, source, "login", run), process, output, run)
 
@@ -122,7 +124,7 @@ def timely_login_streaks(
         batch.append("late", marked.where(is_late).drop("watermark"))
         _warn(progress, marked.where(~is_late).drop("watermark", "ip"), rule, within)
 
-    logins = rules.known_logins(table_stream(spark, source, "login_events", run))
+    logins = rules.known_logins(table_stream(spark, source, "login_events"))
     return run_batches(logins, process, output, run)
 
 
@@ -138,10 +140,12 @@ def instant_login_pairs(
     """Warn as soon as a second consecutive failure arrives among typed login events.
 
     Logins are taken in arrival order, so a second failure with an older time always qualifies.
+    The table ``last_logins`` gets each batch's last login of the users in it.
     """
 
     def process(batch: Batch) -> None:
-        held = batch.with_carried("last_failures", batch.rows)
+        earlier = _last_logins(batch, within)
+        held = batch.rows if earlier is None else batch.rows.union(earlier)
         lagged = Timeline(held, ["user_id"], ["seq"]).lag(["seq", "ts", "failed"])
         quick = F.col("ts") < shift("lag_1.ts", within)
         warnings = lagged.where(F.col("failed") & F.col("lag_1.failed") & quick).select(
@@ -153,26 +157,55 @@ def instant_login_pairs(
             rules.pair_message(within).alias("msg"),
         )
         batch.append("warnings", warnings)
-        last = held.groupBy("user_id").agg(
+        last = batch.rows.groupBy("user_id").agg(
             F.max("seq").alias("seq"),
             F.max_by("ts", "seq").alias("ts"),
             F.max_by("failed", "seq").alias("failed"),
         )
-        batch.carry("last_failures", last.where("failed"))
+        clock = Progress.of(batch, batch.rows, disorder=NO_TIME).current
+        stamps = {"clock": clock, "clock_day": clock // micros(DAY)}
+        stamped = last.withColumns({name: F.lit(stamps[name]).cast("bigint") for name in stamps})
+        batch.upsert("last_logins", stamped, ["user_id"], period="clock_day")
 
-    logins = rules.known_logins(table_stream(spark, source, "login_events", run))
+    logins = rules.known_logins(table_stream(spark, source, "login_events"))
     flagged = logins.select("user_id", "seq", "ts", is_failure().alias("failed"))
     return run_batches(flagged, process, output, run)
 
 
-def _timely_logins(batch: Batch, disorder: timedelta) -> tuple[Progress, DataFrame]:
-    logins = quarantine(batch)
-    progress = Progress.of(batch, logins, disorder=disorder)
-    return progress, progress.set_aside_late(logins).select("seq", "user_id", "event_type", "ts")
+def _last_logins(batch: Batch, within: timedelta) -> DataFrame | None:
+    """The last earlier login of each user who fails in this batch, if it can begin a pair.
+
+    Such a login is not much older than the batch's oldest failure. It was therefore stored with a
+    clock beyond that time, and so was every login that arrived after it.
+    """
+    if batch.number == 0:
+        return None
+    failures = batch.rows.where("failed")
+    oldest = failures.agg(F.coalesce(F.min(F.unix_micros("ts")), F.lit(END))).first()[0]
+    since = oldest - micros(within)
+    is_recent = (F.col("clock_day") >= since // micros(DAY)) & (F.col("clock") > since)
+    return batch.earlier("last_logins", failures, ["user_id"], is_recent).select(failures.columns)
+
+
+def _admit_logins(
+    batch: Batch, disorder: timedelta, drop_late: bool = False
+) -> tuple[Progress, DataFrame]:
+    progress, logins = admit_lines(batch, ["login"], disorder, drop_late=drop_late)
+    return progress, logins.select("seq", "user_id", "event_type", "ts")
+
+
+def final_streaks(
+    progress: Progress, logins: DataFrame, rule: Rule, within: timedelta
+) -> DataFrame:
+    """The streaks that no straggler can break any more, and that no earlier batch reported."""
+    found = rule(progress.with_recent("logins", logins, within))
+    final = found.where(progress.has_passed("last_fail_ts"))
+    if (carried := progress.batch.carried("logins")) is None:
+        return final
+    reported = rule(carried).where(progress.had_passed("last_fail_ts"))
+    return final.join(reported, "first_seq", "left_anti").select(final.columns)
 
 
 def _warn(progress: Progress, logins: DataFrame, rule: Rule, within: timedelta) -> None:
-    """Write the streaks that no straggler can break any more."""
-    found = rule(progress.with_recent("logins", logins, within))
-    final = found.where(progress.just_passed("last_fail_ts"))
-    progress.batch.append("warnings", final.drop("fail_count"))
+    warnings = final_streaks(progress, logins, rule, within).drop("fail_count")
+    progress.batch.append("warnings", warnings)

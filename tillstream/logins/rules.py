@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from tillstream.functions.events import has, is_failure
 from tillstream.functions.time import SECOND
 from tillstream.operators.patterns import burst_members, bursts, streaks
+from tillstream.operators.timeline import EVENT_ORDER
+from tillstream.plans.skew import KeySlices
 
 BURST_DURATION = 2 * SECOND
 BURST_FAILURES = 2
@@ -48,10 +50,12 @@ def failure_streaks(
     return _as_warnings(found, F.lit(STREAK_MESSAGE))
 
 
-def failures_in_bursts(logins: DataFrame, duration: timedelta = BURST_DURATION) -> DataFrame:
+def failures_in_bursts(
+    logins: DataFrame, duration: timedelta = BURST_DURATION, slices: KeySlices | None = None
+) -> DataFrame:
     """Each failure with the burst that it belongs to, as input for :func:`failure_bursts`."""
     slim = logins.select("seq", "user_id", "event_type", "ts")
-    return burst_members(slim, ["user_id"], is_failure(), duration)
+    return burst_members(slim, ["user_id"], is_failure(), duration, slices)
 
 
 def failure_bursts(
@@ -65,11 +69,12 @@ def failure_bursts(
 def all_alerts(logins: DataFrame) -> DataFrame:
     """The alerts of the rules ``pair``, ``triple`` and ``burst`` in one table, by ``kind``."""
     known = known_logins(logins)
+    slices = KeySlices(known, ["user_id"], EVENT_ORDER)
     limits = {2: PAIR_WITHIN, STREAK_FAILURES: STREAK_WITHIN}
-    quick = streaks(known, ["user_id"], is_failure(), limits).select(
+    quick = streaks(known, ["user_id"], is_failure(), limits, slices).select(
         F.when(F.col("cnt") == 2, "pair").otherwise("triple").alias("kind"), "*"
     )
-    in_bursts = bursts(failures_in_bursts(known), ["user_id"], BURST_FAILURES)
+    in_bursts = bursts(failures_in_bursts(known, slices=slices), ["user_id"], BURST_FAILURES)
     alerts = quick.unionByName(in_bursts.withColumn("kind", F.lit("burst")))
     return alerts.withColumnsRenamed(_ALERT_COLUMNS)
 

@@ -41,9 +41,9 @@ def app_channels(
         batch.append("untimed", batch.rows.where(~has("ts")))
         progress = Progress.of(batch, batch.rows, disorder=disorder)
         events = batch.rows.where(has("ts") & ~equals("behavior", excluded_behavior))
-        progress.set_aside_late(events, progress.missed_a_window(windows))
+        progress.note_late(events, windows)
         counts = windows.expand(progress.close(windows, events, ["channel", "behavior"]))
         window_start = shift("window_end", -window).alias("window_start")
         batch.append("counts", counts.select(window_start, "*"))
 
-    return run_batches(table_stream(spark, source, "app_events", run), process, output, run)
+    return run_batches(table_stream(spark, source, "app_events"), process, output, run)

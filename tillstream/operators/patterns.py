@@ -18,10 +18,15 @@ from tillstream.functions.time import micros, shift
 from tillstream.operators.folds import with_state_before
 from tillstream.operators.timeline import Timeline, count_before, min_after
 from tillstream.plans.lineage import materialize
+from tillstream.plans.skew import KeySlices
 
 
 def streaks(
-    events: DataFrame, keys: Sequence[str], matches: Column, limits: Mapping[int, timedelta]
+    events: DataFrame,
+    keys: Sequence[str],
+    matches: Column,
+    limits: Mapping[int, timedelta],
+    slices: KeySlices | None = None,
 ) -> DataFrame:
     """For each length in ``limits``, every so many adjacent matching events within its time limit.
 
@@ -40,7 +45,7 @@ def streaks(
 
     flagged = events.select(*keys, "ts", "seq", matches.alias("matches"))
     return (
-        Timeline(flagged, keys)
+        Timeline(flagged, keys, slices=slices)
         .lag(["ts", "seq", "matches"], depth=max(limits) - 1)
         .where("matches")
         .withColumn("streak", F.explode(F.array(*map(ending_here, limits))))
@@ -71,7 +76,11 @@ def followed_by(
 
 
 def burst_members(
-    events: DataFrame, keys: Sequence[str], matches: Column, duration: timedelta
+    events: DataFrame,
+    keys: Sequence[str],
+    matches: Column,
+    duration: timedelta,
+    slices: KeySlices | None = None,
 ) -> DataFrame:
     """Assign each matching event to a burst.
 
@@ -81,7 +90,7 @@ def burst_members(
     its key, and ``cancelled`` tells its fate.
     """
     matches = F.coalesce(matches, F.lit(False))
-    scanned = Timeline(events, keys).scan(
+    scanned = Timeline(events, keys, slices=slices).scan(
         position=count_before(matches), breaker=min_after(F.when(~matches, F.struct("ts", "seq")))
     )
     opening = _BurstOpening(micros(duration))
@@ -114,6 +123,71 @@ def bursts(members: DataFrame, keys: Sequence[str], min_events: int) -> DataFram
     )
 
 
+def rendezvous(
+    events: DataFrame, keys: Sequence[str], side: Column, waits_until: Column
+) -> DataFrame:
+    """Divide each key's events into cases, in which the two values of ``side`` wait for each other.
+
+    An event outside a case opens one. The first event of the other side closes it, or else the time
+    ``waits_until`` does, which is included. More events of the opening side change nothing. Adds
+    ``opens``, the ``closed_ts`` of the event's case, and whether that case was ``met``.
+    """
+    at = F.struct(F.unix_micros("ts").alias("time"), "seq")
+    scanned = Timeline(events, keys).scan(
+        position=count_before(),
+        next_true=min_after(F.when(side, at)),
+        next_false=min_after(F.when(~side, at)),
+    )
+    partner = F.when(side, F.col("next_false")).otherwise(F.col("next_true"))
+    closing = _CaseClosing()
+    step = closing.event(at, F.least(partner, closing.end_of(F.unix_micros(waits_until))))
+    stepped = materialize(scanned.select(*events.columns, "position", step.alias("step")))
+    opens = at > F.col("state")
+    closed = F.when(opens, F.col("step")[0]["until"]).otherwise(F.col("state"))
+    return with_state_before(stepped, keys, closing).select(
+        *events.columns,
+        opens.alias("opens"),
+        F.timestamp_micros(closed["time"]).alias("closed_ts"),
+        (closed != closing.end_of(closed["time"])).alias("met"),
+    )
+
+
+class _CaseClosing:
+    """Tracks where the latest case closes, as a time in microseconds and a ``seq``.
+
+    A step lists the events (``at``) that could be its first to open a case, each with where that
+    case would close (``until``) and where the step's last case would then (``exit``). ``until``
+    never falls along a key, so no earlier case outlasts that of a step's first event. Of events
+    with the same ``until``, the last stands for all.
+    """
+
+    def event(self, at: Column, until: Column) -> Column:
+        return F.array(F.struct(at.alias("at"), until.alias("until"), until.alias("exit")))
+
+    def end_of(self, time: Column) -> Column:
+        return F.struct(time.alias("time"), F.lit(2**63 - 1).alias("seq"))
+
+    def start(self) -> Column:
+        return self.end_of(F.lit(-(2**63)))
+
+    def apply(self, state: Column, step: Column) -> Column:
+        return F.coalesce(F.get(F.filter(step, lambda path: path["at"] > state), 0)["exit"], state)
+
+    def combine(self, first: Column, second: Column) -> Column:
+        def extended(path: Column) -> Column:
+            return path.withField("exit", self.apply(path["exit"], second))
+
+        def can_be_entry(_: Column, index: Column) -> Column:
+            previous = F.coalesce(F.get(second, index - 1), F.element_at(first, -1))
+            return previous["at"] <= first[0]["until"]
+
+        def is_last_of_its_kind(path: Column) -> Column:
+            return (path["until"] != second[0]["until"]) | (path["at"] > first[0]["until"])
+
+        kept = F.transform(F.filter(first, is_last_of_its_kind), extended)
+        return F.concat(kept, F.filter(second, can_be_entry))
+
+
 @dataclass(frozen=True)
 class _BurstOpening:
     """Tracks when the latest burst opened, in microseconds.

@@ -83,11 +83,18 @@ def _prefer_carry(local: Column, carry: Column) -> Column:
 class Timeline:
     """The rows of each key in a total ``order``; without keys, the whole table in that order.
 
-    ``rows`` is read several times, so materialize it first if it is costly to compute.
+    ``rows`` is read several times, so materialize it first if it is costly to compute. Pass
+    ``slices`` to reuse one sample for several timelines with the same keys and order.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = EVENT_ORDER):
-        slices = KeySlices(rows, keys, order)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = EVENT_ORDER,
+        slices: KeySlices | None = None,
+    ):
+        slices = slices or KeySlices(rows, keys, order)
         self._is_split = slices.most_slices > 1
         self._order = list(order)
         self._slice_keys = list(keys)

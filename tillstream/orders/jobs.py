@@ -9,16 +9,18 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_creation, is_payment
 from tillstream.functions.text import equals
-from tillstream.functions.time import MINUTE, NO_TIME, shift
+from tillstream.functions.time import MINUTE, NO_TIME
 from tillstream.orders.status import (
     PAYMENT_TIMEOUT,
+    case_statuses,
     creation_outcomes,
     current_states,
-    order_statuses,
+    with_cases,
 )
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
-from tillstream.streaming.inputs import feed_stream, quarantine, table_stream
+from tillstream.streaming.inputs import feed_stream, table_stream
+from tillstream.streaming.late_lines import admit_lines
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
@@ -36,11 +38,11 @@ def order_timeouts(
 ) -> Output:
     """Read order files and report each creation as paid in time or timed out.
 
-    Writes ``paid``, ``timed_out``, ``late`` and ``quarantine``.
+    Writes ``paid``, ``timed_out``, ``quarantine``, and ``late``, whose lines are dropped.
     """
 
     def process(batch: Batch) -> None:
-        progress, events = _timely_events(batch, disorder)
+        progress, events = _admit_events(batch, disorder, drop_late=True)
         outcomes = creation_outcomes(progress.with_recent("events", events, timeout), timeout)
         decided = outcomes.where(progress.just_passed(F.coalesce("pay_ts", "deadline")))
         batch.route(decided, paid=equals("status", "paid"), timed_out=equals("status", "timeout"))
@@ -62,23 +64,17 @@ def order_status(
     """Read order files and classify orders as paid, paid late, timed out or never created.
 
     A creation waits for its payment until ``grace`` after its deadline, and a payment waits
-    ``grace`` for its creation. Writes ``paid``, the other statuses to ``irregular``, and ``late``
-    and ``quarantine``. The table ``first_events`` is how the job recognises repeats for good.
+    ``grace`` for its creation. After that the order is forgotten, and a further line starts it
+    anew. Writes ``paid``, the other statuses to ``irregular``, ``quarantine``, and ``late``, whose
+    lines are taken in all the same.
     """
-    decided_ts = (
-        F.when(~has("pay_ts"), shift("deadline", grace))
-        .when(~has("create_ts"), shift("pay_ts", grace))
-        .otherwise(F.greatest("create_ts", "pay_ts"))
-    )
 
     def process(batch: Batch) -> None:
-        progress, events = _timely_events(batch, disorder)
-        keys = ["order_id", "event_type"]
-        earliest = progress.in_order("events", events).groupBy(*keys).agg(F.min("ts").alias("ts"))
-        firsts = batch.append_new("first_events", earliest, keys).result()
-        # An event is kept until any partner it has would have been reported even without it.
-        recent = progress.with_recent("first_events", firsts, timeout + 2 * grace)
-        decided = order_statuses(recent, timeout, grace).where(progress.just_passed(decided_ts))
+        progress, events = _admit_events(batch, disorder, drop_late=False)
+        members = with_cases(batch.with_carried("events", events), timeout, grace)
+        is_over = progress.has_passed("closed_ts")
+        progress.carry("events", members.where(~is_over).select(events.columns))
+        decided = case_statuses(members.where(is_over), timeout)
         batch.route(decided, paid=equals("status", "paid"), irregular=~equals("status", "paid"))
 
     return run_batches(feed_stream(spark, source, "order", run), process, output, run)
@@ -91,14 +87,13 @@ def order_state(spark: SparkSession, source: str, output: str, *, run: Run = CAT
     Upserts ``orders``, and puts rows without an order or a time in ``incomplete``.
     """
     job = StreamJob(spark, output, run)
-    events = table_stream(spark, source, "order_events", run)
+    events = table_stream(spark, source, "order_events")
     job.write("incomplete", events.where(~has("order_id", "ts")))
     job.write("orders", current_states(events), keys=["order_id"])
     return job.run()
 
 
-def _timely_events(batch: Batch, disorder: timedelta) -> tuple[Progress, DataFrame]:
-    events = quarantine(batch)
-    progress = Progress.of(batch, events, disorder=disorder)
-    timely = progress.set_aside_late(events.where(is_creation() | is_payment()))
-    return progress, timely.select("seq", "order_id", "event_type", "ts")
+def _admit_events(batch: Batch, disorder: timedelta, drop_late: bool) -> tuple[Progress, DataFrame]:
+    progress, events = admit_lines(batch, ["order"], disorder, drop_late=drop_late)
+    relevant = events.where(is_creation() | is_payment())
+    return progress, relevant.select("seq", "order_id", "event_type", "ts")

@@ -1,2 +1,2 @@
--- uses: paired_milestones as milestones, order_statuses
+-- uses: order_cases as milestones, order_statuses
 SELECT * FROM order_statuses

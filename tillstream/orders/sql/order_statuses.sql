@@ -1,5 +1,5 @@
 -- The status of each row of a table named milestones.
-SELECT order_id,
+SELECT * EXCLUDE (create_ts, pay_ts),
        CASE WHEN pay_ts IS NULL THEN 'timeout'
             WHEN create_ts IS NULL THEN 'pay_without_create'
             WHEN pay_ts < create_ts + INTERVAL 900 SECOND THEN 'paid'

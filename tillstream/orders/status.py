@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_creation, is_payment
 from tillstream.functions.time import MINUTE, shift
-from tillstream.operators.joins import TimeRange
-from tillstream.operators.patterns import followed_by
+from tillstream.operators.patterns import followed_by, rendezvous
 
 PAYMENT_TIMEOUT = 15 * MINUTE
 
@@ -69,21 +69,37 @@ def status_of(timeout: timedelta) -> Column:
     )
 
 
-def order_statuses(
-    events: DataFrame, timeout: timedelta = PAYMENT_TIMEOUT, grace: timedelta | None = None
-) -> DataFrame:
-    """Each order as paid, paid late, timed out, or paid without a creation.
+def order_statuses(events: DataFrame, timeout: timedelta = PAYMENT_TIMEOUT) -> DataFrame:
+    """Each order as paid, paid late, timed out, or paid without a creation."""
+    return _with_status(milestones(events), ["order_id"], timeout)
 
-    With ``grace``, a payment only belongs to the creation if it lies at most that far before the
-    creation or after the deadline. Otherwise the two give a row each, as if the other were missing.
+
+def with_cases(events: DataFrame, timeout: timedelta, grace: timedelta) -> DataFrame:
+    """Divide each order's creations and payments into cases; after one, the order starts anew.
+
+    A creation waits for a payment until ``grace`` after its deadline, and a payment waits ``grace``
+    for a creation.
     """
-    orders = milestones(events)
-    if grace is not None:
-        orders = _separate_distant(orders, TimeRange(grace, timeout + grace))
+    until = F.when(is_creation(), shift("ts", timeout + grace)).otherwise(shift("ts", grace))
+    return rendezvous(events, ["order_id"], is_creation(), until)
+
+
+def case_statuses(members: DataFrame, timeout: timedelta) -> DataFrame:
+    """The status of each case of :func:`with_cases`, which its opening ``first_seq`` names."""
+
+    def time_of(is_kind: Column) -> Column:
+        return F.when(is_kind, F.col("ts")).when(F.col("met"), F.col("closed_ts"))
+
+    times = {"create_ts": time_of(is_creation()), "pay_ts": time_of(is_payment())}
+    cases = members.where("opens").withColumns(times).withColumnRenamed("seq", "first_seq")
+    return _with_status(cases, ["order_id", "first_seq"], timeout)
+
+
+def _with_status(rows: DataFrame, keys: Sequence[str], timeout: timedelta) -> DataFrame:
     status = F.col("status")
     message = F.coalesce(*[F.when(status == name, text) for name, text in STATUS_MESSAGES.items()])
-    return orders.withColumn("status", status_of(timeout)).select(
-        "order_id",
+    return rows.withColumn("status", status_of(timeout)).select(
+        *keys,
         "status",
         "create_ts",
         "pay_ts",
@@ -107,11 +123,3 @@ def current_states(events: DataFrame) -> DataFrame:
             F.count("*").alias("event_count"),
         )
     )
-
-
-def _separate_distant(orders: DataFrame, reach: TimeRange) -> DataFrame:
-    missing = F.lit(None).cast("timestamp")
-    together = F.struct("create_ts", "pay_ts")
-    apart = F.array(together.withField("pay_ts", missing), together.withField("create_ts", missing))
-    rows = F.when(~reach.holds("create_ts", F.col("pay_ts")), apart).otherwise(F.array(together))
-    return orders.select("order_id", F.inline(rows))

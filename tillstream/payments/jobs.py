@@ -7,23 +7,29 @@ text input the two feeds must have separate sources. Event time follows the slow
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_payment
 from tillstream.functions.text import equals
-from tillstream.functions.time import NO_TIME, shift
+from tillstream.functions.time import HOUR, NO_TIME, micros, period_number, shift
 from tillstream.operators.joins import TimeRange
-from tillstream.payments.matching import RECEIPT_REACH, fitting_pairs, reconcile
+from tillstream.payments.instant import ARRIVAL_COLUMNS, Patience, as_outcomes, pair_arrivals
+from tillstream.payments.matching import RECEIPT_REACH, fitting_pairs, leftovers, with_status
+from tillstream.plans.lineage import materialize
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.event_time import Progress
+from tillstream.streaming.event_time import BEGINNING, Progress
 from tillstream.streaming.inputs import feed_stream, quarantine
+from tillstream.streaming.late_lines import admit_lines, with_clock
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
+FEEDS = ("order", "receipt")
+
 
 @resumable("before", "after")
 def match_payments(
@@ -39,14 +45,14 @@ def match_payments(
 ) -> Output:
     """Pair each payment with its transaction's receipts from ``before`` it to ``after`` it.
 
-    Writes ``matched``, ``late`` and ``quarantine``.
+    Writes ``matched``, each pair as its second side arrives, ``quarantine``, and ``late``, whose
+    lines are dropped.
     """
     reach = TimeRange(before, after)
 
     def process(batch: Batch) -> None:
-        progress, payments, receipts = _rows_in_reach(batch, reach, disorder)
-        is_new = progress.just_passed(F.greatest("pay_ts", "receipt_ts"))
-        batch.append("matched", fitting_pairs(payments, receipts, reach).where(is_new))
+        payments, receipts = _admit_sides(batch, reach, disorder, drop_late=True)
+        batch.append("matched", _new_pairs(payments, receipts))
 
     return _run_on_both_feeds(spark, source, receipt_source, process, output, run)
 
@@ -65,37 +71,148 @@ def reconcile_payments(
 ) -> Output:
     """Reconcile payments and receipts, writing the matches and the leftovers of both sides.
 
-    Writes ``matched``, ``unmatched_payments``, ``unmatched_receipts``, ``late`` and ``quarantine``.
+    Writes ``matched``, each pair as its second side arrives, and ``unmatched_payments`` and
+    ``unmatched_receipts`` once both feeds have moved on. Also writes ``quarantine``, and ``late``,
+    whose lines are still matched with the rows in reach of the watermark.
     """
     reach = TimeRange(before, after)
-    decided_ts = (
-        F.when(~has("receipt_ts"), shift("pay_ts", after))
-        .when(~has("pay_ts"), shift("receipt_ts", before))
-        .otherwise(F.greatest("pay_ts", "receipt_ts"))
-    )
 
     def process(batch: Batch) -> None:
-        progress, payments, receipts = _rows_in_reach(batch, reach, disorder)
-        batch.route(
-            reconcile(payments, receipts, reach).where(progress.just_passed(decided_ts)),
-            matched=equals("status", "matched"),
-            unmatched_payments=equals("status", "unmatched_pay"),
-            unmatched_receipts=equals("status", "unmatched_receipt"),
-        )
+        payments, receipts = _admit_sides(batch, reach, disorder, drop_late=False)
+        outcomes = _new_pairs(payments, receipts).unionByName(_new_leftovers(payments, receipts))
+        _route(batch, with_status(outcomes))
 
     return _run_on_both_feeds(spark, source, receipt_source, process, output, run)
 
 
-def _rows_in_reach(
-    batch: Batch, reach: TimeRange, disorder: timedelta
-) -> tuple[Progress, DataFrame, DataFrame]:
-    """A batch's payments and receipts, with the earlier ones that an undecided row could fit."""
-    events, is_receipt = quarantine(batch), equals("feed", "receipt")
-    feeds = events.where(~is_receipt), events.where(is_receipt)
-    progress = Progress.of(batch, *feeds, disorder=disorder)
-    timely = progress.set_aside_late(events.where(is_receipt | is_payment()))
-    recent = progress.with_recent("events", timely, reach.length)
-    return progress, recent.where(~is_receipt), recent.where(is_receipt)
+@resumable("payment_wait", "receipt_wait")
+def reconcile_instantly(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    *,
+    receipt_source: str | None = None,
+    payment_wait: timedelta = RECEIPT_REACH.after,
+    receipt_wait: timedelta = RECEIPT_REACH.before,
+    run: Run = CATCH_UP,
+) -> Output:
+    """Match each arriving payment or receipt with the other side's waiting row, using up both.
+
+    A row waits until both feeds have moved beyond its wait, or until a newer one of its side and
+    transaction displaces it. Writes ``matched``, ``unmatched_payments``, ``unmatched_receipts`` and
+    ``quarantine``, and upserts ``waiting``. The end of the input expires nothing.
+    """
+    patience = Patience(payment_wait, receipt_wait)
+
+    def process(batch: Batch) -> None:
+        events = quarantine(batch)
+        feeds = [events.where(equals("feed", feed)) for feed in FEEDS]
+        progress = Progress.of(batch, *feeds, disorder=NO_TIME)
+        arrivals = with_clock(events, FEEDS, progress.clocks).where(_is_receipt() | is_payment())
+        arrivals, waited = arrivals.select(*ARRIVAL_COLUMNS), batch.carried("waiting")
+        if waited is not None:
+            singles = waited.select(F.coalesce("payment", "receipt").alias("row"))
+            arrivals, waited = arrivals.union(singles.select("row.*")), _as_waiting(waited)
+        pairs = materialize(pair_arrivals(batch.cache(arrivals), patience))
+        waits = F.col("is_last") & ~has("payment", "receipt") & ~progress.has_passed("deadline")
+        waiting = pairs.where(waits)
+        batch.carry("waiting", waiting)
+        batch.replace("waiting", waited, _as_waiting(waiting), ["pay_seq", "receipt_seq"])
+        _route(batch, as_outcomes(pairs.where(~waits)))
+
+    without_end = replace(run, drain=False)
+    return _run_on_both_feeds(spark, source, receipt_source, process, output, without_end)
+
+
+def _as_waiting(pairs: DataFrame) -> DataFrame:
+    return as_outcomes(pairs).withColumn("status", F.lit("waiting"))
+
+
+def _route(batch: Batch, outcomes: DataFrame) -> None:
+    batch.route(
+        outcomes,
+        matched=equals("status", "matched"),
+        unmatched_payments=equals("status", "unmatched_pay"),
+        unmatched_receipts=equals("status", "unmatched_receipt"),
+    )
+
+
+def _is_receipt() -> Column:
+    return equals("feed", "receipt")
+
+
+@dataclass(frozen=True)
+class _Side:
+    """A batch's ``new`` payments or receipts, and the ``table`` of those that had to wait.
+
+    A row is stored once, in a folder for its hour, so an idle feed causes no rewriting.
+    """
+
+    progress: Progress
+    table: str
+    new: DataFrame
+    #: Where the other side's rows lie, seen from one of these.
+    reach: TimeRange
+
+    def store(self) -> None:
+        needed = self.new.where(~self.progress.has_passed("ts", self.reach.length))
+        self.progress.keep(self.table, needed.withColumn("hour", period_number("ts", HOUR)), "hour")
+
+    def stored(self, start: int, end: int) -> DataFrame:
+        """The rows of earlier batches between two microseconds, as far as still in reach."""
+        start = max(start, self.progress.previous - micros(self.reach.length))
+        in_hours = F.col("hour").between(start // micros(HOUR), end // micros(HOUR))
+        rows = self.progress.batch.history(self.table).where(in_hours)
+        return rows.where(F.unix_micros("ts").between(start, end)).select(self.new.columns)
+
+    def stored_near(self, other: _Side) -> DataFrame:
+        """The rows of earlier batches that the new rows of the other side could fit."""
+        times = F.unix_micros("ts")
+        first, last = other.new.agg(F.min(times), F.max(times)).first()
+        if first is None:
+            return self.new.limit(0)
+        return self.stored(first - micros(other.reach.before), last + micros(other.reach.after))
+
+    def around_watermark(self) -> DataFrame:
+        """The rows whose wait ends in this batch, and those that could fit such a row."""
+        if self.progress.batch.number == 0:
+            return self.new
+        return self.new.union(self.stored(BEGINNING, self.progress.current))
+
+
+def _admit_sides(
+    batch: Batch, reach: TimeRange, disorder: timedelta, drop_late: bool
+) -> tuple[_Side, _Side]:
+    relevant = _is_receipt() | is_payment()
+    progress, events = admit_lines(batch, FEEDS, disorder, reads=relevant, drop_late=drop_late)
+    events = events.drop("clock", "watermark")
+    payments = _Side(progress, "waiting_payments", events.where(~_is_receipt()), reach)
+    receipts = _Side(progress, "waiting_receipts", events.where(_is_receipt()), reach.mirrored())
+    payments.store()
+    receipts.store()
+    return payments, receipts
+
+
+def _new_pairs(payments: _Side, receipts: _Side) -> DataFrame:
+    """The pairs of which a side arrived in this batch."""
+    if payments.progress.batch.number == 0:
+        return fitting_pairs(payments.new, receipts.new, payments.reach)
+    any_receipts = receipts.new.union(receipts.stored_near(payments))
+    answered = fitting_pairs(payments.stored_near(receipts), receipts.new, payments.reach)
+    return fitting_pairs(payments.new, any_receipts, payments.reach).unionByName(answered)
+
+
+def _new_leftovers(payments: _Side, receipts: _Side) -> DataFrame:
+    """The rows without a match whose wait ended in this batch, or had as they arrived."""
+    progress, reach = payments.progress, payments.reach
+    deadline = F.coalesce(shift("pay_ts", reach.after), shift("receipt_ts", reach.before))
+    alone = leftovers(payments.around_watermark(), receipts.around_watermark(), reach)
+    if progress.is_backlog:
+        return alone.where(progress.has_passed(deadline))
+    arrived = payments.new.select("seq").union(receipts.new.select("seq"))
+    marked = alone.join(arrived, F.coalesce("pay_seq", "receipt_seq") == F.col("seq"), "left")
+    is_due = progress.just_passed(deadline) | (has("seq") & progress.had_passed(deadline))
+    return marked.where(is_due).drop("seq")
 
 
 def _run_on_both_feeds(

@@ -51,11 +51,15 @@ def reconcile(
 ) -> DataFrame:
     """The :func:`fitting_pairs` and every payment and receipt that is in none, by ``status``."""
     pairs = fitting_pairs(payments, receipts, reach)
-    rows = pairs.unionByName(_leftovers(payments, receipts, reach))
+    return with_status(pairs.unionByName(leftovers(payments, receipts, reach)))
+
+
+def with_status(rows: DataFrame) -> DataFrame:
+    """Pairs and leftovers, with their ``status`` in front."""
     return rows.select(match_status(has("pay_seq"), has("receipt_seq")), "*")
 
 
-def _leftovers(payments: DataFrame, receipts: DataFrame, reach: TimeRange) -> DataFrame:
+def leftovers(payments: DataFrame, receipts: DataFrame, reach: TimeRange) -> DataFrame:
     """The rows for which the other side's nearest row, in either direction, is out of reach."""
     both = _as_payments(payments).unionByName(_as_receipts(receipts), allowMissingColumns=True)
     pay_ts, receipt_ts = F.col("pay_ts"), F.col("receipt_ts")

@@ -25,6 +25,14 @@ def payment_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read("matched").union(leftovers)
 
 
+def instant_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each payment and receipt as matched, unmatched or still waiting, taken in arrival order."""
+    source, output = table_path(folder, "feed_lines"), scratch_folder(spark, "instant_matches")
+    tables = jobs.reconcile_instantly(spark, source, output)
+    leftovers = tables.read("unmatched_payments").union(tables.read("unmatched_receipts"))
+    return tables.read("matched").union(leftovers).union(tables.read("waiting"))
+
+
 def payment_reconcile_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The matches and the leftovers of both sides, among the stored payments and receipts."""
     return matching.reconcile(*_payments_and_receipts(spark, folder))

@@ -1,20 +1,30 @@
 """Streaming jobs over typed behavior events that accept a row however late it comes.
 
 With no watermark to bound it, their state would grow into a second copy of the data. They merge
-each batch into their own tables instead, and rewrite only the rows that the batch changes.
+each batch into their own tables instead, of which they read only the days that the batch can reach
+and rewrite only the rows that it changes.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.functions.events import has
 from tillstream.functions.text import equals
-from tillstream.functions.time import NO_TIME, utc_date
+from tillstream.functions.time import DAY, NO_TIME, micros, shift, utc_date
+from tillstream.operators.joins import lookup
 from tillstream.shoppers.journeys import CART_TIMEOUT, USER_ITEM, cart_events, cart_outcomes
-from tillstream.shoppers.sessions import LONGEST_PAUSE, fragments, merge_fragments
+from tillstream.shoppers.sessions import (
+    LONGEST_PAUSE,
+    fragments,
+    merge_fragments,
+    periods_in_reach,
+    storage_period,
+)
 from tillstream.sources.feeds import LAYOUTS
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
@@ -23,6 +33,8 @@ from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
+CART_DAY = (*USER_ITEM, "day")
+
 
 @resumable()
 def deduplicate(spark: SparkSession, source: str, output: str, *, run: Run = CATCH_UP) -> Output:
@@ -37,9 +49,9 @@ def deduplicate(spark: SparkSession, source: str, output: str, *, run: Run = CAT
         batch.append("untimed", batch.rows.where(~has("ts")))
         events = batch.rows.where(has("ts")).select(*identity).distinct()
         dated = events.withColumn("event_day", utc_date("ts"))
-        batch.append_new("events", dated, identity, day="event_day")
+        batch.append_new("events", dated, identity, period="event_day")
 
-    return run_batches(table_stream(spark, source, "behavior_events", run), process, output, run)
+    return run_batches(table_stream(spark, source, "behavior_events"), process, output, run)
 
 
 @resumable("pause")
@@ -57,12 +69,16 @@ def user_sessions(
     """
 
     def process(batch: Batch) -> None:
-        parts = fragments(batch.rows, pause)
-        stored = batch.earlier("sessions", batch.rows, ["user_id"])
-        merged = merge_fragments(parts if stored is None else parts.unionByName(stored), pause)
-        batch.replace("sessions", stored, merged, ["user_id", "first_ts"])
-
-    events = table_stream(spark, source, "behavior_events", run)
+        parts, stored = fragments(batch.rows, pause), None
+        if batch.number > 0:
+            parts = batch.cache(parts)
+            in_reach = F.col("period").isin(periods_in_reach(parts, pause))
+            stored = batch.cache(batch.earlier("sessions", parts, ["user_id"], in_reach))
+            parts = parts.unionByName(stored.drop("period"))
+        merged = merge_fragments(parts, pause).withColumn("period", storage_period())
+        batch.replace("sessions", stored, merged, ["user_id", "first_ts"], period="period")
+
+    events = table_stream(spark, source, "behavior_events")
     return run_batches(events.select("user_id", "behavior", "ts"), process, output, run)
 
 
@@ -83,18 +99,32 @@ def cart_abandonment(
 
     def process(batch: Batch) -> None:
         progress = Progress.of(batch, batch.rows, disorder=NO_TIME)
-        events = cart_events(batch.rows)
-        batch.append("cart_events", events)
-        # Carts that are still waiting are looked at again along with those that have news.
-        touched = batch.with_carried("waiting", events.select(*USER_ITEM))
-        earlier = batch.earlier("cart_events", touched, USER_ITEM)
-        history = events if earlier is None else batch.cache(events.unionByName(earlier))
-        carts = batch.cache(cart_outcomes(history, timeout))
+        events = cart_events(batch.rows).withColumn("day", utc_date("ts"))
+        stored, due = batch.append("cart_events", events, period="day"), None
+        if batch.number > 0:
+            due = batch.cache(_carts_to_judge(progress, stored.result(), timeout))
+            last_day = F.date_add("day", math.ceil(timeout / DAY))
+            needed = due.withColumn("day", F.explode(F.sequence("day", last_day)))
+            earlier = batch.earlier("cart_events", needed, USER_ITEM)
+            events = batch.cache(stored.result().unionByName(earlier))
+        carts = cart_outcomes(events, timeout).withColumn("day", utc_date("cart_ts"))
+        carts = batch.cache(carts if due is None else lookup(carts, due, CART_DAY, "left_semi"))
         decided = equals("status", "bought") | progress.has_passed("cart_ts", timeout)
         for status in ("bought", "abandoned"):
             current = carts.where(decided & equals("status", status))
-            batch.replace(status, batch.earlier(status, touched, USER_ITEM), current, ["cart_seq"])
-        progress.carry("waiting", carts.where(~decided).select(*USER_ITEM).distinct())
+            published = None if due is None else batch.earlier(status, due, CART_DAY)
+            batch.replace(status, published, current, ["cart_seq"], period="day")
 
-    events = table_stream(spark, source, "behavior_events", run)
+    events = table_stream(spark, source, "behavior_events")
     return run_batches(events.drop("category_id"), process, output, run)
+
+
+def _carts_to_judge(progress: Progress, events: DataFrame, timeout: timedelta) -> DataFrame:
+    """The users, items and days of the carts that ``events`` bear on or whose wait just ended."""
+    days = F.sequence(utc_date(shift("ts", -timeout)), "day")
+    with_news = events.select(*USER_ITEM, F.explode(days).alias("day"))
+    watermarks = progress.previous, progress.current
+    edges = [(watermark - micros(timeout)) // micros(DAY) for watermark in watermarks]
+    stored = progress.batch.history("cart_events").where(F.unix_date("day").between(*edges))
+    expired = stored.where(progress.just_passed("ts", timeout)).select(*CART_DAY)
+    return with_news.union(expired).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.plans.lineage import scratch_folder
-from tillstream.shoppers import jobs, journeys, propensity, recommendations, segments
+from tillstream.shoppers import jobs, journeys, propensity, recommendations, risk, segments
 from tillstream.shoppers.holdout import split_last_days
 from tillstream.sources.tables import read_table, table_path, write_table
 from tillstream.streaming.runner import DRAIN
@@ -20,14 +20,20 @@ def stream_dedup_behavior(spark: SparkSession, folder: str) -> DataFrame:
 def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each shopper's visits, from the events read as a stream."""
     source, output = table_path(folder, "behavior_events"), scratch_folder(spark, "sessions")
-    return jobs.user_sessions(spark, source, output).read("sessions")
+    return jobs.user_sessions(spark, source, output).read("sessions").drop("period")
 
 
 def stream_cart_abandonment(spark: SparkSession, folder: str) -> DataFrame:
     """Each cart addition as bought within a day or abandoned, from the events read as a stream."""
     source, output = table_path(folder, "behavior_events"), scratch_folder(spark, "carts")
     tables = jobs.cart_abandonment(spark, source, output, run=DRAIN)
-    return tables.read("bought").union(tables.read("abandoned"))
+    return tables.read("bought").union(tables.read("abandoned")).drop("day")
+
+
+def risky_purchases_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The purchases within a day of a click or login warning, from three feeds read as streams."""
+    source, output = table_path(folder, "feed_lines"), scratch_folder(spark, "risky_purchases")
+    return risk.risky_purchases(spark, source, output, run=DRAIN).read("review_queue")
 
 
 def purchase_funnel(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_purchase, is_view
-from tillstream.functions.time import MINUTE, period_number, shift
+from tillstream.functions.time import DAY, MINUTE, micros, period_number, shift
 
 LONGEST_PAUSE = 30 * MINUTE
 COUNTS = ("event_count", "pv", "buys")
+# Time is cut into periods of 1, 2, 4 and more days, of which the longest outlast any session.
+PERIOD_LEVELS = 28
 
 
 def sessions(events: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataFrame:
@@ -49,3 +51,27 @@ def merge_fragments(parts: DataFrame, pause: timedelta = LONGEST_PAUSE) -> DataF
         .groupBy("user_id", "first_ts")
         .agg(F.max("last_ts").alias("last_ts"), *[F.sum(name).alias(name) for name in COUNTS])
     )
+
+
+def storage_period() -> Column:
+    """Where to file a session: the period it starts in, of the shortest kind that outlasts it.
+
+    So a session reaches at most into the next period, and it only moves to longer ones as it grows.
+    """
+    days = F.floor((F.unix_micros("last_ts") - F.unix_micros("first_ts")) / micros(DAY))
+    level = F.when(days == 0, 0).otherwise(F.length(F.bin(days)))
+    return _period(period_number("first_ts", DAY), level)
+
+
+def periods_in_reach(parts: DataFrame, pause: timedelta = LONGEST_PAUSE) -> list[int]:
+    """The storage periods of all sessions that the :func:`fragments` could extend or join."""
+    edges = [period_number(ts, DAY) for ts in (shift("first_ts", -pause), shift("last_ts", pause))]
+    days = parts.select(F.explode(F.sequence(*edges)).alias("day")).distinct()
+    levels = days.withColumn("level", F.explode(F.lit(list(range(PERIOD_LEVELS)))))
+    own = _period(F.col("day"), F.col("level"))
+    periods = levels.select(F.explode(F.array(own, own - PERIOD_LEVELS))).distinct()
+    return [period for (period,) in periods.collect()]
+
+
+def _period(day: Column, level: Column) -> Column:
+    return F.call_function("shiftright", day, level) * PERIOD_LEVELS + level

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What has a special meaning in a path that Spark reads.
+PATTERN_CHARACTER = r"[\\*?\[\]{}]"
+
 
 class FilePath:
     """A path on a Hadoop-compatible file system."""
@@ -35,6 +39,12 @@ class FilePath:
         system, path = self._resolve()
         return len(system.globStatus(path) or [])
 
+    def folder_depth(self) -> int:
+        """How many names lead from the root to this folder, or to that of this file or pattern."""
+        fixed = re.sub(f"[^/]*{PATTERN_CHARACTER}.*", ".", self._text)
+        system, path = FilePath(self._spark, fixed)._resolve()
+        return system.makeQualified(path).depth() - system.isFile(path)
+
     def make_folder(self) -> None:
         """Create this folder and its parents, unless they exist."""
         system, path = self._resolve()

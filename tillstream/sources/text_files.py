@@ -1,53 +1,76 @@
-"""Plain text files as numbered lines."""
+"""Plain text files as numbered lines.
+
+A file is named by its path below the source folder, so equal names in different folders differ.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.operators.joins import lookup
 from tillstream.operators.timeline import Timeline, sum_before
 from tillstream.plans.lineage import materialize
-from tillstream.sources.tables import SCHEMAS
+from tillstream.sources.files import PATTERN_CHARACTER, FilePath
 
-# The piece of a file that a line was read from. Spark reads each piece in order, in one task.
+# Where in its file the piece begins that a line was read from. Spark reads a piece in one task.
 SPLIT = "_split"
 
 
-def read_lines(
-    spark: SparkSession, source: str, input_format: str = "text", feed: str | None = None
-) -> DataFrame:
-    """The lines of one feed, or of all, from ``text`` files or from a ``parquet`` line table."""
-    if input_format == "text":
-        return number_lines(as_lines(spark.read.text(str(source), recursiveFileLookup=True), feed))
-    if input_format != "parquet":
-        raise ValueError(f"input_format must be parquet or text, got {input_format!r}")
-    lines = spark.read.schema(SCHEMAS["feed_lines"]).parquet(str(source))
-    return lines if feed is None else lines.where(F.col("feed") == feed)
-
-
-def as_lines(text: DataFrame, feed: str | None = None) -> DataFrame:
-    """Give the rows of a text source the columns of a line table, with ``seq`` still null.
+def origin_columns(spark: SparkSession, source: str, feed: str | None) -> list[Column]:
+    """``feed`` and ``file_name`` for the rows of a file source.
 
     Without ``feed``, a file belongs to the feed that its folder is named after.
     """
-    path = F.col("_metadata.file_path")
-    folder_name = F.element_at(F.split(path, "/"), -2)
+    encoded = F.regexp_replace("_metadata.file_path", "^[^:/]+:(//[^/]*)?/", "")
+    names = F.split(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), "/")
+    below_source = F.slice(names, FilePath(spark, source).folder_depth() + 1, F.size(names))
+    return [
+        (F.try_element_at(names, F.lit(-2)) if feed is None else F.lit(feed)).alias("feed"),
+        F.array_join(below_source, "/").alias("file_name"),
+    ]
+
+
+def list_files(spark: SparkSession, source: str, feed: str | None) -> DataFrame:
+    """``(feed, file_name, uri)`` for the non-empty files at any depth. None is opened."""
+    files = spark.read.load(str(source), "binaryFile", recursiveFileLookup=True)
+    uri = F.col("_metadata.file_path").alias("uri", metadata={})
+    return files.select(*origin_columns(spark, source, feed), uri)
+
+
+def read_files(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
+    """The text of exactly these files, whatever characters their names hold."""
+    return spark.read.text([re.sub(PATTERN_CHARACTER, r"\\\g<0>", unquote(uri)) for uri in uris])
+
+
+def as_lines(text: DataFrame, source: str, feed: str | None = None) -> DataFrame:
+    """Give text that was read from ``source`` the columns of a line table, with ``seq`` null."""
     return text.select(
         F.lit(None).cast("bigint").alias("seq"),
-        (folder_name if feed is None else F.lit(feed)).alias("feed"),
-        F.col("_metadata.file_name").alias("file_name", metadata={}),
+        *origin_columns(text.sparkSession, source, feed),
         F.col("value").alias("line"),
-        F.struct(path.alias("path"), F.col("_metadata.file_block_start").alias("at")).alias(SPLIT),
+        F.col("_metadata.file_block_start").alias(SPLIT, metadata={}),
     )
 
 
-def number_lines(lines: DataFrame, first_seq: int = 0) -> DataFrame:
-    """Fill in ``seq`` for unshuffled :func:`as_lines` rows: by path, then place in the file."""
-    indexed = lines.withColumn("_index", F.monotonically_increasing_id())
-    splits = materialize(
-        indexed.groupBy(SPLIT).agg(F.min("_index").alias("_first"), F.count("*").alias("_lines"))
-    )
-    starts = Timeline(splits, [], [SPLIT]).scan(_start=sum_before(F.col("_lines")))
+def number_lines(lines: DataFrame, first_seq: int = 0, *, per_file: bool = False) -> DataFrame:
+    """Fill in ``seq`` for unshuffled :func:`as_lines` rows: by file, then place in the file.
+
+    Where files are split depends on the number of executors, so two scans need not agree on it. The
+    lines are therefore scanned once and stored, and that copy is numbered.
+    """
+    split = ["feed", "file_name", SPLIT]
+    indexed = materialize(lines.withColumn("_index", F.monotonically_increasing_id()))
+    splits = indexed.groupBy(split).agg(F.min("_index").alias("_first"), F.count("*").alias("_n"))
+    if per_file:
+        so_far = F.sum("_n").over(Window.partitionBy("file_name").orderBy(SPLIT))
+        starts = splits.withColumn("_start", so_far - F.col("_n"))
+    else:
+        starts = Timeline(materialize(splits), [], split).scan(_start=sum_before(F.col("_n")))
     seq = F.col("_index") - F.col("_first") + F.col("_start") + first_seq
-    numbered = indexed.join(starts, SPLIT).withColumn("seq", seq)
+    numbered = lookup(indexed, materialize(starts), split).withColumn("seq", seq)
     return numbered.select(*lines.columns).drop(SPLIT)

@@ -5,6 +5,7 @@ A broker needs the ``spark-sql-kafka`` package on Spark's class path.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,16 +34,24 @@ class KafkaTopic:
             raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, got {address!r}")
         return cls(servers, name)
 
-    def consumer_options(self, from_latest: bool, group: str | None) -> dict[str, str]:
+    def consumer_options(
+        self, from_latest: bool, group: str | None, properties: Mapping[str, str] | None = None
+    ) -> dict[str, str]:
         """Options for Spark's Kafka source. Offsets in the job's checkpoint take precedence."""
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **client_options(self.servers, properties),
             "subscribe": self.name,
             "startingOffsets": "latest" if from_latest else "earliest",
         }
         return options if group is None else {**options, "kafka.group.id": group}
 
 
+def client_options(servers: str, properties: Mapping[str, str] | None = None) -> dict[str, str]:
+    """The options by which Spark hands properties, such as ``security.protocol``, to Kafka."""
+    settings = {**(properties or {}), "bootstrap.servers": servers}
+    return {f"kafka.{name}": value for name, value in settings.items()}
+
+
 def from_kafka(messages: DataFrame) -> DataFrame:
     """The rows of Spark's Kafka source, with the columns of a folder topic."""
     return messages.select(

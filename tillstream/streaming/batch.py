@@ -33,16 +33,20 @@ class Batch:
     """The input ``rows`` of one step, and that step's access to the job's tables.
 
     A batch sees only what batches with a smaller ``number`` wrote, so a second attempt computes
-    the same as the first. ``final`` is true if the input ends with this batch.
+    the same as the first. ``final`` is true if the input ends with this batch, and ``live`` if even
+    a first batch is to be treated as live input.
 
     Use it as a context manager. Its writes run side by side, and leaving the block waits for them.
     """
 
-    def __init__(self, output: Output, number: int, rows: DataFrame, final: bool = False):
+    def __init__(
+        self, output: Output, number: int, rows: DataFrame, final: bool = False, live: bool = False
+    ):
         self.output = output
         self.number = number
         self.rows = rows
         self.final = final
+        self.live = live
         self.handed_on = output.folder / "_carried" / str(number)
         self._received = output.folder / "_carried" / str(number - 1)
         self._cleanup = ExitStack()
@@ -65,63 +69,84 @@ class Batch:
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
-    def append(self, table: str, rows: DataFrame, day: str | None = None) -> Future[DataFrame]:
-        """Add ``rows`` to a table, optionally in folders by the date column ``day``.
+    def declare(self, table: str, like: DataFrame, period: str | None = None) -> None:
+        """Make an appended table readable without adding rows to it."""
+        TableLayout(like.schema, period=period).save(self.output.folder / table)
+
+    def append(self, table: str, rows: DataFrame, period: str | None = None) -> Future[DataFrame]:
+        """Add ``rows`` to a table, optionally in folders by a column ``period``, such as a date.
 
         The result is the rows as stored, to go on from without computing them again.
         """
-        return self.upsert(table, rows, (), day)
+        return self.upsert(table, rows, (), period)
 
     def append_new(
-        self, table: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
+        self, table: str, rows: DataFrame, keys: Sequence[str], period: str | None = None
     ) -> Future[DataFrame]:
         """Append those of the ``rows``, unique by ``keys``, that the table does not have yet."""
-        earlier = self.earlier(table, rows, keys)
-        if earlier is not None:
-            known = earlier.select(F.struct(*keys).alias("_known"))
-            rows = rows.join(known, F.struct(*keys) == F.col("_known"), "left_anti")
-        return self.append(table, rows, day)
+        return self.append(table, self.unknown_to(table, rows, keys), period)
+
+    def unknown_to(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Those of the ``rows`` whose ``keys`` were not in ``table`` before this batch."""
+        if (earlier := self.earlier(table, rows, keys)) is None:
+            return rows
+        known = earlier.select(F.struct(*keys).alias("_known"))
+        return rows.join(known, F.struct(*keys) == F.col("_known"), "left_anti")
 
     def upsert(
-        self, table: str, rows: DataFrame, keys: Sequence[str], day: str | None = None
+        self, table: str, rows: DataFrame, keys: Sequence[str], period: str | None = None
     ) -> Future[DataFrame]:
         """Like :meth:`append`, but ``rows`` replace all earlier rows with the same ``keys``."""
-        TableLayout(rows.schema, keys, day).save(self.output.folder / table)
-        return self._start(lambda: self._write(rows, self._table_folder(table), day))
+        TableLayout(rows.schema, keys, period).save(self.output.folder / table)
+        return self._start(lambda: self._write(rows, self._table_folder(table), period))
 
     def replace(
-        self, table: str, old: DataFrame | None, new: DataFrame, keys: Sequence[str]
+        self,
+        table: str,
+        old: DataFrame | None,
+        new: DataFrame,
+        keys: Sequence[str],
+        period: str | None = None,
     ) -> Future[DataFrame]:
         """Exchange the ``old`` rows of a keyed table for ``new`` ones, writing only the changes."""
         if old is None:
-            return self.upsert(table, new.withColumn(DELETED, F.lit(False)), keys)
+            return self.upsert(table, new.withColumn(DELETED, F.lit(False)), keys, period)
         stays = F.max("is_add").over(Window.partitionBy(*keys))
         rows = changes(old, new).withColumn(DELETED, ~stays).where(F.col("is_add") | F.col(DELETED))
-        return self.upsert(table, rows.drop("is_add"), keys)
+        return self.upsert(table, rows.drop("is_add"), keys, period)
 
     def route(self, rows: DataFrame, **tables: Column) -> None:
         """In one pass, append each row to the first named table whose condition it meets."""
         target = F.coalesce(*[F.when(condition, table) for table, condition in tables.items()])
         with self._staged(rows.withColumn("target", target), "target") as staging:
             for table in tables:
-                TableLayout(rows.schema).save(self.output.folder / table)
+                self.declare(table, rows)
                 _publish(staging / f"target={table}", self._table_folder(table))
 
-    def earlier(self, table: str, probe: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    def history(self, table: str) -> DataFrame | None:
+        """Every row that earlier batches wrote to ``table``; ``None`` in the first batch."""
+        if self.number == 0:
+            return None
+        return self.output.versions(table).where(F.col("batch") < self.number)
+
+    def earlier(
+        self, table: str, probe: DataFrame, keys: Sequence[str], within: Column | None = None
+    ) -> DataFrame | None:
         """The content of ``table`` before this batch, for the ``keys`` that occur in ``probe``.
 
-        Returns ``None`` in the first batch. Null keys match each other. If the table has date
-        folders, ``probe`` needs that column too, and only the days it names are read.
+        Returns ``None`` in the first batch. Null keys match each other. Only rows ``within`` a
+        condition are read. By default those are the folders of the periods that ``probe`` names.
         """
-        if self.number == 0:
+        if (stored := self.history(table)) is None:
             return None
         layout, key = self.output.layout(table), F.struct(*keys).alias("_key")
+        by_folder = [layout.period] if layout.period and within is None else []
         # Once their size is known, Spark can broadcast a few keys instead of shuffling the table.
-        wanted = materialize(probe.select(key, *filter(None, [layout.day])).distinct())
-        stored = self.output.versions(table).where(F.col("batch") < self.number)
-        if layout.day:
-            days = [day for (day,) in wanted.select(layout.day).distinct().collect()]
-            stored = stored.where(F.col(layout.day).isin(days))
+        wanted = materialize(probe.select(key, *by_folder).distinct())
+        if by_folder:
+            named = [value for (value,) in wanted.select(layout.period).distinct().collect()]
+            within = F.col(layout.period).isin(named)
+        stored = stored if within is None else stored.where(within)
         matching = lookup(stored.select("*", key), wanted, ["_key"], "left_semi")
         return current_rows(matching.drop("_key"), layout.keys)
 
@@ -160,8 +185,8 @@ class Batch:
         self._writes.append(started)
         return started
 
-    def _write(self, rows: DataFrame, target: FilePath, day: str | None = None) -> DataFrame:
-        with self._staged(rows, day) as staging:
+    def _write(self, rows: DataFrame, target: FilePath, period: str | None = None) -> DataFrame:
+        with self._staged(rows, period) as staging:
             _publish(staging, target)
         return self.output.spark.read.schema(rows.schema).parquet(str(target)).select(*rows.columns)
 

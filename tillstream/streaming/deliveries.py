@@ -4,61 +4,128 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
-from tillstream.plans.lineage import materialize
-from tillstream.plans.skew import KeySlices
+from tillstream.plans.lineage import materialize, temporary_results
+from tillstream.sources.tables import SCHEMAS
+from tillstream.sources.text_files import as_lines, list_files, number_lines, read_files
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.output import Output
 
 FILE = ("feed", "file_name")
 
 
+class Delivery(Protocol):
+    """All that has been delivered so far. A file is the lines of one ``feed`` and ``file_name``."""
+
+    @property
+    def files(self) -> DataFrame:
+        """One row per file."""
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """The lines of some of the files, with the columns of a line table."""
+
+
+@dataclass(frozen=True)
+class LineTable:
+    """Files that were delivered as the rows of one table."""
+
+    lines: DataFrame
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file, from one scan of just the two columns that name it."""
+        return materialize(self.lines.select(*FILE).distinct())
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """New files tend to sort last, so the range of their names skips most old ones."""
+        first, last = files.agg(F.min("file_name"), F.max("file_name")).first()
+        in_range = F.col("file_name").between(first, last)
+        if self.files.where(in_range).count() == files.count():
+            return self.lines.where(in_range)
+        return lookup(self.lines.where(in_range), files, FILE, "left_semi")
+
+
+@dataclass(frozen=True)
+class TextFolder:
+    """Text files at any depth below ``source``. A line's ``seq`` is its number in its file."""
+
+    spark: SparkSession
+    source: str
+    feed: str | None = None
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """One row per file, from the folder's listing."""
+        return materialize(list_files(self.spark, self.source, self.feed))
+
+    def lines_of(self, files: DataFrame) -> DataFrame:
+        """Only these files are opened. Their paths are collected, as Spark does to plan a scan."""
+        uris = self.files.join(files, list(FILE), "left_semi").select("uri").collect()
+        if not uris:
+            return self.spark.read.schema(SCHEMAS["feed_lines"]).parquet()
+        text = read_files(self.spark, [uri for (uri,) in uris])
+        return number_lines(as_lines(text, self.source, self.feed), first_seq=1, per_file=True)
+
+
+def delivered(
+    spark: SparkSession, source: str, input_format: str, feed: str | None = None
+) -> Delivery:
+    """The files of one feed, or of all, as ``text`` files or in a ``parquet`` table of lines."""
+    if input_format == "text":
+        return TextFolder(spark, source, feed)
+    if input_format != "parquet":
+        raise ValueError(f"input_format must be parquet or text, got {input_format!r}")
+    lines = spark.read.schema(SCHEMAS["feed_lines"]).parquet(str(source))
+    return LineTable(lines if feed is None else lines.where(F.col("feed") == feed))
+
+
+@temporary_results()
 def process_new_files(
-    lines: DataFrame, process: Callable[[Batch], object], output: str, batches: int = 1
+    delivery: Delivery, process: Callable[[Batch], object], output: str, batches: int = 1
 ) -> Output:
     """Call ``process`` with the lines of those files that ``output`` has not processed before.
 
-    A file is all lines with one ``feed`` and ``file_name``. The new files are divided, in name
-    order, over at most ``batches`` batches, which limits the work that a failure can cost. Each
-    batch first records its files in the table ``files``. If it is interrupted, the next call
-    repeats it with the same files before it goes on.
+    The new files are divided, in name order, over at most ``batches`` batches, which limits the
+    work that a failure can cost. Each batch first records its files in the table ``files``. If it
+    is interrupted, the next call repeats it with the same files before it goes on.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, got {batches}")
-    tables = Output(lines.sparkSession, output)
+    available = delivery.files.select(*FILE)
+    tables = Output(available.sparkSession, output)
     finished = tables.folder / "_checkpoint" / "finished"
-    delivered = materialize(lines.select(*FILE).distinct())
-    large_files = KeySlices(lines, FILE)
 
     def run_batch(number: int, files: DataFrame) -> None:
-        with Batch(tables, number, lines) as batch:
-            recorded = batch.append("files", files).result()
-            # New files tend to sort last, so this range lets the scan skip most old ones.
-            first, last = recorded.agg(F.min("file_name"), F.max("file_name")).first()
-            in_range = lines.where(F.col("file_name").between(first, last))
-            batch.rows = lookup(in_range, recorded, FILE, "left_semi", large_files)
+        with Batch(tables, number, files) as batch:
+            batch.rows = delivery.lines_of(batch.append("files", files).result())
             process(batch)
         (finished / str(number)).write_text_once("")
 
     started = tables.batch_count("files")
     if started and not (finished / str(started - 1)).exists():
         claimed = tables.versions("files").where(f"batch = {started - 1}").drop("batch")
-        if not claimed.join(delivered, list(FILE), "left_anti").isEmpty():
+        if not claimed.join(available, list(FILE), "left_anti").isEmpty():
             raise ValueError("the input lacks files of the interrupted run; deliver them again")
         run_batch(started - 1, claimed)
 
     def new_files() -> DataFrame:
         if not tables.has("files"):
-            return delivered
-        return delivered.join(tables.read("files"), list(FILE), "left_anti")
+            return available
+        return available.join(tables.read("files"), list(FILE), "left_anti")
 
     waiting = new_files().count()
     per_batch = max(1, math.ceil(waiting / batches))
     # A first run makes a batch even without input, so that the output tables exist.
     for number in range(started, max(1, started + math.ceil(waiting / per_batch))):
-        run_batch(number, new_files().orderBy("file_name", "feed").limit(per_batch))
+        files = new_files()
+        if per_batch < waiting:
+            files = files.orderBy("file_name", "feed").limit(per_batch)
+        run_batch(number, files)
     return tables

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tillstream.functions.time import NO_TIME, micros
 from tillstream.operators.windows import SlidingWindows, clip, merge_spans
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.output import TableLayout
 
 # Microseconds since the epoch, beyond any timestamp and far from overflowing.
 BEGINNING = -(2**61)
@@ -35,18 +34,19 @@ class Progress:
     batch: Batch
     previous: int
     current: int
+    #: The latest time that each input had reached before this batch.
+    clocks: Sequence[int]
 
     @classmethod
     def of(cls, batch: Batch, *inputs: DataFrame, disorder: timedelta) -> Progress:
         """Move the watermark to ``disorder`` behind the latest ``ts`` of the slowest input."""
-        before = batch.recall("watermarks", [BEGINNING] * len(inputs))
-        if batch.final:
-            after = [END] * len(inputs)
-        else:
-            reached = [_latest_time(events) - micros(disorder) for events in inputs]
-            after = list(map(max, before, reached))
-        batch.remember("watermarks", after)
-        return cls(batch, min(before), min(after))
+        previous, *clocks = batch.recall("event_time", [BEGINNING] * (1 + len(inputs)))
+        current, reached = END, clocks
+        if not batch.final:
+            reached = list(map(max, clocks, map(_latest_time, inputs)))
+            current = max(previous, min(reached) - micros(disorder))
+        batch.remember("event_time", [current, *reached])
+        return cls(batch, previous, current, clocks)
 
     @property
     def is_backlog(self) -> bool:
@@ -74,17 +74,23 @@ class Progress:
         if self.current != END:
             self.batch.carry(name, rows)
 
-    def set_aside_late(self, events: DataFrame, is_late: Column | None = None) -> DataFrame:
-        """Append late events to the table ``late`` and return the others.
+    def keep(self, table: str, rows: DataFrame, period: str) -> None:
+        """Append ``rows`` for any later batch to look up by ``period``, unless time has ended."""
+        if self.current == END:
+            self.batch.declare(table, rows, period)
+        else:
+            self.batch.append(table, rows, period)
+
+    def note_late(self, events: DataFrame, windows: SlidingWindows) -> None:
+        """Append to the table ``late`` the events whose first window had closed before this batch.
 
-        By default, an event is late if the watermark had passed it.
+        This is for input without an arrival order. Feed lines are judged one by one instead.
         """
-        is_late = self.had_passed("ts") if is_late is None else is_late
         if self.is_backlog:
-            TableLayout(events.schema).save(self.batch.output.folder / "late")
-            return events
-        self.batch.append("late", events.where(is_late))
-        return events.where(~is_late)
+            self.batch.declare("late", events)
+        else:
+            had_closed = windows.first_after("ts") < self.closed_windows(windows).start
+            self.batch.append("late", events.where(had_closed))
 
     def with_recent(self, name: str, events: DataFrame, memory: timedelta) -> DataFrame:
         """``events`` and those of earlier batches that were within ``memory`` of the watermark."""
@@ -102,13 +108,15 @@ class Progress:
         before, now = ((time - micros(delay)) // slide for time in (self.previous, self.current))
         return range(before + 1, now + 1)
 
-    def missed_a_window(self, windows: SlidingWindows) -> Column:
-        """Whether an event's first window had closed before this batch."""
-        return windows.first_after("ts") < self.closed_windows(windows).start
-
-    def close(self, windows: SlidingWindows, events: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def close(
+        self,
+        windows: SlidingWindows,
+        events: DataFrame,
+        keys: Sequence[str],
+        ending_after: Column | None = None,
+    ) -> DataFrame:
         """Count ``events`` in their open windows, and return the stretches of those that closed."""
-        spans = windows.spans(events, keys)
+        spans = windows.spans(events, keys, ending_after)
         carried = self.batch.carried("open_spans")
         if carried is not None:
             spans = self.batch.cache(merge_spans(spans.unionByName(carried), keys))

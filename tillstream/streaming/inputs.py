@@ -14,24 +14,22 @@ from tillstream.sources.files import FilePath
 from tillstream.sources.tables import SCHEMAS
 from tillstream.sources.text_files import as_lines
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.runner import Run, StreamJob
+from tillstream.streaming.runner import Run
 
 QUARANTINE_COLUMNS = ("seq", "feed", "file_name", "line", "reason")
 
 
-def table_stream(
-    spark: SparkSession, source: str, table: str, run: Run, **options: str
-) -> DataFrame:
+def table_stream(spark: SparkSession, source: str, table: str, **options: str) -> DataFrame:
     """The Parquet file or folder ``source`` as a stream with the schema of ``table``."""
-    reader = _reader(spark, run).schema(SCHEMAS[table]).options(**options)
+    reader = _reader(spark).schema(SCHEMAS[table]).options(**options)
     return reader.parquet(_stream_path(spark, source))
 
 
 def line_stream(spark: SparkSession, source: str, feed: str | None, run: Run) -> DataFrame:
     """The unparsed lines of one feed, or of all, from a table of lines or from text files."""
     if run.input_format == "text":
-        return _text_stream(spark, source, feed, run)
-    lines = table_stream(spark, source, "feed_lines", run)
+        return _text_stream(spark, source, feed)
+    lines = table_stream(spark, source, "feed_lines")
     return lines if feed is None else lines.where(F.col("feed") == feed)
 
 
@@ -43,9 +41,9 @@ def feed_stream(spark: SparkSession, source: str, feed: str, run: Run) -> DataFr
 def access_log_stream(spark: SparkSession, source: str, zone: str, run: Run) -> DataFrame:
     """The parsed lines of a web server log. Only malformed ones keep their ``line``."""
     if run.input_format == "text":
-        lines = _text_stream(spark, source, None, run).drop("feed")
+        lines = _text_stream(spark, source, None).drop("feed")
     else:
-        lines = table_stream(spark, source, "access_lines", run)
+        lines = table_stream(spark, source, "access_lines")
     return screened(parse_access_lines(lines, zone), "line", run)
 
 
@@ -84,23 +82,14 @@ def quarantine(batch: Batch) -> DataFrame:
     return well_formed(parsed)
 
 
-def with_quarantine(job: StreamJob, parsed: DataFrame) -> DataFrame:
-    """Give ``job`` a query that quarantines a stream's malformed lines, and return its events."""
-    job.for_each_batch(parsed.where(F.isnotnull("reason")), quarantine)
-    return well_formed(parsed)
-
-
-def _reader(spark: SparkSession, run: Run) -> DataStreamReader:
+def _reader(spark: SparkSession) -> DataStreamReader:
     # By default Spark skips, without a word, files that are a week older than the newest it saw.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    if run.max_files_per_batch is None:
-        return reader
-    return reader.option("maxFilesPerTrigger", run.max_files_per_batch)
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
-def _text_stream(spark: SparkSession, source: str, feed: str | None, run: Run) -> DataFrame:
-    text = _reader(spark, run).text(_stream_path(spark, source), recursiveFileLookup=True)
-    return as_lines(text, feed)
+def _text_stream(spark: SparkSession, source: str, feed: str | None) -> DataFrame:
+    text = _reader(spark).text(_stream_path(spark, source), recursiveFileLookup=True)
+    return as_lines(text, source, feed)
 
 
 def _stream_path(spark: SparkSession, source: str) -> str:

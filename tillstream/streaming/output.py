@@ -24,15 +24,15 @@ LAYOUT_FILE = "_layout.json"
 
 @dataclass(frozen=True)
 class TableLayout:
-    """A table's columns, the ``keys`` by which later rows replace earlier, and its date folders."""
+    """A table's columns, the ``keys`` by which later rows replace earlier, and its subfolders."""
 
     schema: StructType
     keys: Sequence[str] = ()
-    day: str | None = None
+    period: str | None = None
 
     def save(self, folder: FilePath) -> None:
         """Describe the table in ``folder``, unless that has been done."""
-        fields = {"schema": self.schema.jsonValue(), "keys": self.keys, "day": self.day}
+        fields = {"schema": self.schema.jsonValue(), "keys": self.keys, "period": self.period}
         (folder / LAYOUT_FILE).write_text_once(json.dumps(fields))
 
     @classmethod
@@ -41,7 +41,7 @@ class TableLayout:
         if not (folder / LAYOUT_FILE).exists():
             raise FileNotFoundError(f"no job has written a table to {folder}")
         fields = json.loads((folder / LAYOUT_FILE).read_text())
-        return cls(StructType.fromJson(fields["schema"]), fields["keys"], fields["day"])
+        return cls(StructType.fromJson(fields["schema"]), fields["keys"], fields["period"])
 
 
 class Output:

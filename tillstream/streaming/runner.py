@@ -7,20 +7,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstream.functions.time import interval_text
+from tillstream.session import session_settings
 from tillstream.sources.files import FilePath
 from tillstream.sources.text_files import SPLIT, number_lines
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.output import Output
 
 END_OF_INPUT = "_end_of_input"
-# The start of the year 9000, which is later than any window's end.
-END_OF_TIME_SECONDS = 221_845_392_000
 
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # These keep operator state off the heap. They apply unless the session names a provider itself.
@@ -39,8 +39,8 @@ class Run:
         follow: Keep running, and look for new input at this interval.
         drain: The input is complete, so close all windows and let all waits expire. Whatever
             arrives in a later run is late.
-        max_files_per_batch: Work through the input in batches of this many files, oldest first.
-            Only the first of those is then free of late rows.
+        live: Let the feed jobs treat what is waiting as if it arrived line by line. Otherwise that
+            is a backlog, and only what comes while following is live.
         input_format: ``parquet`` for a table of lines, or ``text`` for plain text files. Jobs that
             read typed events always read Parquet.
         strict: Fail at the first malformed line or record instead of quarantining it.
@@ -48,7 +48,7 @@ class Run:
 
     follow: timedelta | None = None
     drain: bool = False
-    max_files_per_batch: int | None = None
+    live: bool = False
     input_format: str = "parquet"
     strict: bool = False
 
@@ -81,6 +81,7 @@ class StreamJob:
     def for_each_batch(self, stream: DataFrame, process: Callable[[Batch], object]) -> None:
         """Add the job's one query that hands each micro-batch of ``stream`` to ``process``."""
         made_here: dict[int, FilePath] = {}
+        batches_in_run = count()
         is_marker = F.isnotnull(END_OF_INPUT)
 
         def handle(rows: DataFrame, number: int) -> None:
@@ -89,7 +90,8 @@ class StreamJob:
                 made_here.pop(number - 2).delete()
             final = (self._markers / "marker").exists() and bool(rows.where(is_marker).take(1))
             events = rows.where(~is_marker).drop(END_OF_INPUT)
-            with Batch(self.output, number, events, final) as batch:
+            is_following = next(batches_in_run) > 0 and self._run.follow is not None
+            with Batch(self.output, number, events, final, self._run.live or is_following) as batch:
                 if not batch.handed_on.exists():
                     made_here[number] = batch.handed_on
                 if SPLIT in rows.columns:
@@ -100,15 +102,6 @@ class StreamJob:
         marked = self._end_marker().unionByName(stream, allowMissingColumns=True)
         self._add("batches", marked.writeStream.foreachBatch(handle))
 
-    def watermarked(self, events: DataFrame, disorder: timedelta) -> DataFrame:
-        """``events`` with a watermark on ``ts`` that passes every window when the job drains.
-
-        The marker is a row in the far future, whose own window never closes.
-        """
-        marker = self._end_marker().select(F.timestamp_seconds(END_OF_INPUT).alias("ts"))
-        marked = events.unionByName(marker, allowMissingColumns=True)
-        return marked.withWatermark("ts", interval_text(disorder))
-
     def write(self, table: str, results: DataFrame, keys: Sequence[str] = ()) -> None:
         """Append a stateful stream's final rows to ``table``, or upsert its updates by ``keys``."""
 
@@ -122,17 +115,14 @@ class StreamJob:
     def run(self) -> Output:
         """Run the queries until the input is used up or, when following, until they are stopped."""
         if self._run.drain:
-            if self._run.max_files_per_batch:
-                # The marker must not overtake files that wait for a later batch.
-                self._run_queries()
-            (self._markers / "marker").write_text_once(str(END_OF_TIME_SECONDS))
+            (self._markers / "marker").write_text_once("end")
         self._run_queries()
         return self.output
 
     def _end_marker(self) -> DataFrame:
         self._markers.make_folder()
         markers = self._spark.readStream.text(str(self._markers))
-        return markers.select(F.col("value").cast("bigint").alias(END_OF_INPUT))
+        return markers.select(F.col("value").alias(END_OF_INPUT))
 
     def _add(self, name: str, writer: DataStreamWriter) -> None:
         if self._run.follow is None:
@@ -166,7 +156,7 @@ def run_batches(
 
 def _number_text_lines(batch: Batch) -> None:
     first_seq = batch.recall("next_seq", at_first=0)
-    batch.rows = batch.cache(number_lines(batch.rows, first_seq))
+    batch.rows = number_lines(batch.rows, first_seq)
     batch.remember("next_seq", first_seq + batch.rows.count())
 
 
@@ -174,12 +164,10 @@ def _number_text_lines(batch: Batch) -> None:
 def _rocksdb_by_default(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are changed only that long."""
     with _SETTINGS_LOCK:
-        unset = [name for name in ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
-        changed = unset if PROVIDER_SETTING in unset else []
-        for name in changed:
-            spark.conf.set(name, ROCKSDB_SETTINGS[name])
-        try:
+        unset = {
+            name: value
+            for name, value in ROCKSDB_SETTINGS.items()
+            if spark.conf.get(name, None) is None
+        }
+        with session_settings(spark, unset if PROVIDER_SETTING in unset else {}):
             yield
-        finally:
-            for name in changed:
-                spark.conf.unset(name)

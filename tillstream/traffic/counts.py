@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_purchase, is_view
-from tillstream.functions.time import DAY, HOUR, interval_text, period_end, period_start, utc_date
+from tillstream.functions.time import DAY, HOUR, period_end, period_start, utc_date
 from tillstream.operators.lateness import with_arrival_watermark
 from tillstream.operators.timeline import Timeline, count_before
 from tillstream.plans.lineage import materialize
@@ -19,26 +19,6 @@ def visitor_views(events: DataFrame) -> DataFrame:
     return events.where(is_view() & has("user_id", "ts"))
 
 
-def view_totals(views: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """``(window_end, pv)`` for a table or stream of views.
-
-    Every task counts its own rows before the shuffle, so a busy hour needs no salting.
-    """
-    totals = views.groupBy(F.window("ts", interval_text(window))).agg(F.count("*").alias("pv"))
-    return totals.select(F.col("window.end").alias("window_end"), "pv")
-
-
-def visitor_totals(views: DataFrame, window: timedelta = HOUR) -> DataFrame:
-    """``(window_end, uv)`` for a table or stream of views.
-
-    Two chained aggregations replace the distinct count that streams lack, and spread each window's
-    visitors over all tasks.
-    """
-    visitors = views.groupBy(F.window("ts", interval_text(window)), "user_id").count()
-    totals = visitors.groupBy("window").agg(F.count("user_id").alias("uv"))
-    return totals.select(F.col("window.end").alias("window_end"), "uv")
-
-
 def running_visitors(events: DataFrame, window: timedelta = HOUR) -> DataFrame:
     """Each visitor's first view in a window, with the window's visitor count ``uv`` up to it."""
     first_views = materialize(

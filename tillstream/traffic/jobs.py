@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_view
-from tillstream.functions.time import HOUR, NO_TIME, TICK, period_end, shift, utc_date
+from tillstream.functions.time import (
+    HOUR,
+    NO_TIME,
+    TICK,
+    period_end,
+    period_number,
+    shift,
+    utc_date,
+)
+from tillstream.operators.windows import SlidingWindows
 from tillstream.streaming.batch import Batch
 from tillstream.streaming.event_time import Progress
-from tillstream.streaming.inputs import feed_stream, quarantine, table_stream, with_quarantine
+from tillstream.streaming.inputs import feed_stream, table_stream
+from tillstream.streaming.late_lines import admit_lines
 from tillstream.streaming.output import Output
 from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, StreamJob, run_batches
 from tillstream.traffic.bitmaps import DEFAULT_BITS, count_bits, merge_words, visitor_bits
-from tillstream.traffic.counts import view_totals, visitor_totals
 from tillstream.traffic.sketches import visitor_estimates
 
 
@@ -32,13 +41,14 @@ def page_views(
 ) -> Output:
     """Read behavior files and write each window's number of page views once it closes.
 
-    Writes ``page_views`` and ``quarantine``. Views for a closed window are dropped, and counted in
-    the query's ``numRowsDroppedByWatermark``.
+    Writes ``page_views``, ``late`` and ``quarantine``. A late view counts if its window is open.
     """
-    job = StreamJob(spark, output, run)
-    views = with_quarantine(job, feed_stream(spark, source, "behavior", run)).where(is_view())
-    job.write("page_views", view_totals(job.watermarked(views, disorder), window))
-    return job.run()
+
+    def process(batch: Batch) -> None:
+        progress, views = _admit_views(batch, window, disorder)
+        _write_closed(progress, "page_views", views, "pv")
+
+    return run_batches(feed_stream(spark, source, "behavior", run), process, output, run)
 
 
 @resumable("window")
@@ -53,12 +63,19 @@ def unique_visitors(
 ) -> Output:
     """Read behavior files and write each window's exact number of visitors once it closes.
 
-    Writes ``visitors`` and ``quarantine``. Late views are treated as in :func:`page_views`.
+    Writes ``visitors``, ``late`` and ``quarantine``. A late view counts if its window is open. The
+    table ``seen`` holds who has been counted in a window that stayed open.
     """
-    job = StreamJob(spark, output, run)
-    views = with_quarantine(job, feed_stream(spark, source, "behavior", run)).where(is_view())
-    job.write("visitors", visitor_totals(job.watermarked(views, disorder), window))
-    return job.run()
+    keys = ["window_end", "user_id"]
+
+    def process(batch: Batch) -> None:
+        progress, views = _admit_views(batch, window, disorder)
+        visitors = views.select(*keys, period_number("ts", window).alias("window")).distinct()
+        newcomers = batch.unknown_to("seen", visitors, keys)
+        progress.keep("seen", newcomers.where(_is_open(progress)), "window")
+        _write_closed(progress, "visitors", newcomers, "uv")
+
+    return run_batches(feed_stream(spark, source, "behavior", run), process, output, run)
 
 
 @resumable("window", "bits")
@@ -79,14 +96,11 @@ def bitmap_visitors(
     """
 
     def process(batch: Batch) -> None:
-        events = quarantine(batch)
-        progress = Progress.of(batch, events, disorder=disorder)
-        had_closed = progress.had_passed(shift(period_end("ts", window), -TICK))
-        views = progress.set_aside_late(events.where(is_view()), had_closed)
+        progress, views = _admit_views(batch, window, disorder)
         words = batch.with_carried("bitmaps", visitor_bits(views, window, bits))
         bitmaps = batch.cache(merge_words(words))
         batch.upsert("visitors", count_bits(bitmaps), ["window_end"])
-        progress.carry("bitmaps", bitmaps.where(~progress.has_passed(shift("window_end", -TICK))))
+        progress.carry("bitmaps", bitmaps.where(_is_open(progress)))
 
     return run_batches(feed_stream(spark, source, "behavior", run), process, output, run)
 
@@ -100,7 +114,7 @@ def estimated_visitors(
     Upserts ``visitors``. The state is one sketch per window, about 140 MB for a year of hours.
     """
     job = StreamJob(spark, output, run)
-    events = table_stream(spark, source, "behavior_events", run)
+    events = table_stream(spark, source, "behavior_events")
     job.write("visitors", visitor_estimates(events, window), keys=["window_end"])
     return job.run()
 
@@ -118,8 +132,8 @@ def dashboard(
     def process(batch: Batch) -> None:
         counts = batch.rows.groupBy("day", "window_end", "item_id").agg(F.count("*").alias("cnt"))
         visitors = batch.rows.where(has("user_id")).drop("item_id").distinct()
-        newcomers = batch.append_new("visitors", visitors, ["window_end", "user_id"], day="day")
-        per_item = batch.append("item_views", counts, day="day").result()
+        newcomers = batch.append_new("visitors", visitors, ["window_end", "user_id"], period="day")
+        per_item = batch.append("item_views", counts, period="day").result()
         uv = newcomers.result().select("window_end", F.lit(1).alias("uv"))
         published = batch.earlier("dashboard", per_item, ["window_end"])
         if published is not None:
@@ -127,12 +141,36 @@ def dashboard(
         rows = _dashboard_rows(batch.with_earlier("item_views", per_item, ["window_end"]), uv)
         batch.upsert("dashboard", rows, ["window_end"])
 
-    events = table_stream(spark, source, "behavior_events", run).where(is_view() & has("ts"))
+    events = table_stream(spark, source, "behavior_events").where(is_view() & has("ts"))
     end = period_end("ts", window)
     views = events.select(utc_date(end).alias("day"), end.alias("window_end"), "user_id", "item_id")
     return run_batches(views, process, output, run)
 
 
+def _admit_views(
+    batch: Batch, window: timedelta, disorder: timedelta
+) -> tuple[Progress, DataFrame]:
+    windows = SlidingWindows(window, window)
+    progress, views = admit_lines(batch, ["behavior"], disorder, reads=is_view(), windows=windows)
+    return progress, views.select("user_id", "ts", period_end("ts", window).alias("window_end"))
+
+
+def _is_open(progress: Progress) -> Column:
+    return ~progress.has_passed(shift("window_end", -TICK))
+
+
+def _write_closed(progress: Progress, table: str, rows: DataFrame, name: str) -> None:
+    """Count ``rows`` per ``window_end``, write the closed windows' totals and carry the others.
+
+    Every task counts its own rows before the shuffle, so a busy window needs no salting.
+    """
+    counts = rows.select("window_end", F.lit(1).alias(name))
+    per_window = progress.batch.with_carried("open_totals", counts).groupBy("window_end")
+    totals = progress.batch.cache(per_window.agg(F.sum(name).alias(name)))
+    progress.batch.append(table, totals.where(~_is_open(progress))).result()
+    progress.carry("open_totals", totals.where(_is_open(progress)))
+
+
 def _dashboard_rows(item_views: DataFrame, visitor_counts: DataFrame) -> DataFrame:
     """Sum partial counts of item views and of visitors into one row per window."""
     leader = F.min(F.when(has("item_id"), F.struct((-F.col("cnt")).alias("minus_cnt"), "item_id")))
