@@ -16,7 +16,7 @@ SYLLABLES = {
     "east": "пра во ли ко ст ень да мы же го ра".split(),
 }
 # Null, empty, blank, tiny, oddly spaced and non-Latin texts.
-ODD_TEXTS = [None, "", " \t\r\n", "a", "A b\x0bc\x0cd", "no break 🙂", "\x00", "1 2 3", "字" * 9]
+ODD_TEXTS = [None, "", " \t\r\n", "a", "A b\x0bc\x0cd", "no\u00a0break 🙂", "\x00", "1 2 3", "字" * 9]
 
 
 def words(seed: object, count: int, language: str = "south") -> list[str]:

@@ -19,8 +19,8 @@ from tillstream.llm.bpe_merges import MergeList
 from tillstream.llm.settings import BYTE_TOKENIZER, WORD_TOKENIZER
 from tillstream.llm.tokenizing import tokenizer_path
 
-FRAGMENTS = [*"' s t re ll d S a the 1 ² . ! é 字 🙂 <|endoftext|> <|end oftext|>".split(), *"   \n\t"]
-FRAGMENTS += ["　", "\u0085", "\x1c", "́"]
+FRAGMENTS = "' s t re ll d S a the 1 ² . ! é 字 🙂 <|endoftext|> <|end oftext|>".split()
+FRAGMENTS += [" ", " ", " ", "\n", "\t", "\u3000", "\u0085", "\x1c", "\u0301"]
 
 
 @pytest.fixture(scope="module")
@@ -71,7 +71,8 @@ def test_no_continuation_changes_a_token_beyond_the_lookahead(seed):
     whole = merges.transduce(texts.ravel(), starts, starts + 13).reshape(texts.shape)
     for size in range(1, 13):
         partial = merges.transduce(texts.ravel(), starts, starts + size).reshape(texts.shape)
-        final = (partial >= 0) & (np.arange(13) + merges.lengths[partial] <= size - merges.lookahead)
+        ends = np.arange(13) + merges.lengths[partial]
+        final = (partial >= 0) & (ends <= size - merges.lookahead)
         assert (partial[final] == whole[final]).all()
 
 

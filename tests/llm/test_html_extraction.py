@@ -55,11 +55,12 @@ PAGES = {
         "ab c d e&<p>éA 1 < 2",
     ),
     "unread parts": (
-        '<article><p>a<script>x="</p>"</script><!-- <p>no --><style>p{}</style>b<svg><text>no</text>'
-        '</svg><p hidden>no<p style="display: none">no</p><p>c<span hidden>no</span>d<a href="cut',
+        '<article><p>a<script>x="</p>"</script><!-- <p>no --><style>p{}</style>b<svg><text>no'
+        '</text></svg><p hidden>no<p style="display: none">no</p>'
+        '<p>c<span hidden>no</span>d<a href="cut',
         "ab cd",
     ),
-    "endless number": (f"<article>&#{'9' * 5_000};</article>", "�"),
+    "endless number": (f"<article>&#{'9' * 5_000};</article>", "\ufffd"),
     "very long": ("<article>" + "<p>Line." * 30_000, " ".join(["Line."] * 30_000)),
     "very deep": ("<article>" + "<div><b>" * 20_000 + ONE + "</i>" * 20_000, ONE),
     "plain text": (ONE, ONE),

@@ -87,7 +87,8 @@ def test_sets_at_the_threshold_share_a_band_and_are_estimated_without_bias(size)
     ones, others = sketches(0, size), sketches(size // 9, size)
     width, sizes = hyperminhash.band_width(0.8, 1e-6), np.array([size])
     agree = hyperminhash.band_keys(ones, width) == hyperminhash.band_keys(others, width)
-    estimates = [hyperminhash.estimate_jaccard(a, size, b[None], sizes) for a, b in zip(ones, others)]
+    pairs = zip(ones, others[:, None])
+    estimates = [hyperminhash.estimate_jaccard(one, size, other, sizes) for one, other in pairs]
     assert agree.any(axis=1).all()
     assert np.mean(estimates) == pytest.approx(0.8, abs=0.01)
     assert np.min(estimates) > hyperminhash.lowest_plausible_estimate(0.8)

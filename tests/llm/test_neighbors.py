@@ -39,7 +39,8 @@ def test_recall_and_scores_with_unequal_norms_a_crowd_of_copies_and_split_cells(
     assert (query_ids.T == np.arange(0, 2_400, 5)).all() and (ranks == np.arange(1, 11)).all()
     exact = np.take_along_axis(products, ids.astype(int), axis=1)
     np.testing.assert_allclose(scores.astype(float), exact, rtol=1e-12)
-    assert all(list(zip(-row, found)) == sorted({*zip(-row, found)}) for row, found in zip(scores, ids))
+    for ranking in map(list, map(zip, -scores, ids)):
+        assert ranking == sorted(set(ranking))
 
 
 def test_few_candidates_are_all_returned_and_unusable_vectors_take_no_part(spark):

@@ -44,7 +44,8 @@ def test_covered_stretches_are_those_deep_enough(intervals, depth):
     groups, ends, expected = groups % 2, starts + lengths, []
     for group in range(2):
         levels = [((groups == group) & (starts <= at) & (at < ends)).sum() for at in range(20)]
-        runs = [list(run) for deep, run in groupby(range(20), lambda at: levels[at] >= depth) if deep]
+        stretches = groupby(range(20), lambda at: levels[at] >= depth)
+        runs = [list(run) for is_deep, run in stretches if is_deep]
         expected += [(group, run[0], run[-1] + 1) for run in runs]
     assert list(zip(*covered(groups, starts, ends, depth))) == expected
 

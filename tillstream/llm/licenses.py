@@ -139,13 +139,14 @@ def _term_counts(files: DataFrame, is_cue: Mapping[str, bool]) -> DataFrame:
     opening = F.when(F.col("is_license_file"), F.col("text")).otherwise(header)
     parts = F.concat(F.array(opening), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
     passages = files.where(has_cue(_terms("text"))).select(
-        "file", F.posexplode(F.transform(F.array_distinct(parts), _terms)).alias("passage", "terms")
+        "file", F.explode(F.transform(F.array_distinct(parts), _terms)).alias("terms")
     )
     known = F.filter("terms", lambda term: term.isin(list(is_cue)))
     reduced = passages.where(has_cue(F.col("terms"))).withColumn("known", known)
     unknown = (F.size("terms") - F.size("known")).alias("unknown")
+    passage = F.xxhash64("terms").alias("passage")
     # This one shuffle serves all the groupings that follow.
-    dealt = reduced.select("file", "passage", unknown, "known").repartition("file")
+    dealt = reduced.select("file", passage, unknown, "known").repartition("file").distinct()
     terms = dealt.withColumn("term", F.explode("known")).drop("known")
     return terms.groupBy(terms.columns).count()
 
