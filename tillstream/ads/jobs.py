@@ -47,7 +47,9 @@ def ad_clicks(
     cap, windows = ClickCap(max_clicks, zone), SlidingWindows(window, slide)
 
     def process(batch: Batch) -> None:
-        progress, clicks = admit_lines(batch, ["ad_click"], disorder, windows=windows)
+        progress, clicks = admit_lines(
+            batch, ["ad_click"], disorder, windows=windows, with_dropped=True
+        )
         numbered = number_onward(batch, progress.in_order("clicks", clicks), cap)
         batch.append("warnings", warnings(numbered, cap))
         billable = numbered.where(cap.is_billable())

@@ -63,7 +63,7 @@ def number_lines(lines: DataFrame, first_seq: int = 0, *, per_file: bool = False
     Where files are split depends on the number of executors, so two scans need not agree on it. The
     lines are therefore scanned once and stored, and that copy is numbered.
     """
-    split = ["feed", "file_name", SPLIT]
+    split = [name for name in ("feed", "file_name", SPLIT) if name in lines.columns]
     indexed = materialize(lines.withColumn("_index", F.monotonically_increasing_id()))
     splits = indexed.groupBy(split).agg(F.min("_index").alias("_first"), F.count("*").alias("_n"))
     if per_file:

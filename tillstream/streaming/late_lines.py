@@ -31,13 +31,14 @@ def admit_lines(
     reads: Column | None = None,
     windows: SlidingWindows | None = None,
     drop_late: bool = False,
+    with_dropped: bool = False,
 ) -> tuple[Progress, DataFrame]:
     """Quarantine a batch's malformed lines, advance event time, and note the late lines.
 
-    Returns the progress and those events that the job ``reads`` and does not drop, each with the
-    ``watermark`` that it met. A late line is dropped if ``drop_late``, or if all its ``windows``
-    have closed. The table ``late`` gets it either way, with ``clock``, ``open_windows`` and
-    ``dropped``.
+    Returns the progress and the events that the job ``reads``, each with the ``watermark`` that it
+    met. A late line is dropped if ``drop_late``, or if all its ``windows`` have closed, and is then
+    only returned ``with_dropped``. The table ``late`` gets every late line, with ``clock``,
+    ``open_windows`` and ``dropped``.
     """
     events = quarantine(batch)
     inputs = [events.where(equals("feed", feed)) for feed in feeds]
@@ -60,7 +61,7 @@ def admit_lines(
         batch.declare("late", late.drop("watermark"))
         return progress, events
     batch.append("late", late.drop("watermark")).result()
-    return progress, events.where(~(is_late & dropped))
+    return progress, events if with_dropped else events.where(~(is_late & dropped))
 
 
 def with_clock(events: DataFrame, feeds: Sequence[str], earlier: Sequence[int]) -> DataFrame:
