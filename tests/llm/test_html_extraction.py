@@ -38,6 +38,11 @@ PAGES = {
         + f'<article><div class="content"><p>{CHATTER}</p></div></article>' * 5,
         TEXT,
     ),
+    "unmarked comments": (
+        f"<div><div>{BODY}</div><div>" + f"<div><p>{prose(4, 24)}</p></div>" * 12,
+        TEXT,
+    ),
+    "no headline": (f'<div class="has-sidebar"><main><p>{ONE}</main><aside>{TWO}</aside>', ONE),
     "furniture inside": (
         f'<article><header><h1>Title</h1></header><p>{ONE}<div class="ad">{CHATTER}</div><p>{TWO}'
         f"<ul>{LINKS}</ul><form><label>Mail</label><input><button>Send</button></form></article>",

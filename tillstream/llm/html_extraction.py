@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from enum import IntEnum
 from itertools import compress, pairwise
 
@@ -44,6 +44,7 @@ LOOKS_RANGE = (-5.0, 4.0)
 # The cost, in log-odds, of parting two consecutive blocks of one element. It falls with distance.
 SMOOTHNESS = 4.0
 CAPACITY_PER_LOG_ODDS = 100
+CONTENT_ROLES = (Role.MAIN, Role.ARTICLE)
 
 _NOTICE = re.compile("©|all rights reserved|cookies|privacy policy|advertisement", re.IGNORECASE)
 _LONGEST_NOTICE = 300
@@ -125,14 +126,8 @@ def _describe(blocks: list[Block], elements: list[Element]) -> Iterator[tuple[li
     """Each block's features, in the order of ``PRIOR_WEIGHTS``, and its region."""
     regions = _regions(blocks, elements)
     likeliest = max((regions[block.element] for block in blocks), default=Region.UNKNOWN)
-    density: Counter[Element | None] = Counter()
-    for block in blocks:
-        if regions[block.element] is likeliest:
-            holds_text_itself = block.element.tag in ("", "div", "td", "article", "main", "body")
-            holder = block.element if holds_text_itself else block.element.parent
-            density[holder] += _prose(block)
-            density[holder.parent or holder] += _prose(block) / 2
-    densest = _subtree(max(density, key=density.get, default=None), elements)
+    contenders = [block for block in blocks if regions[block.element] is likeliest]
+    densest = _subtree(_densest_element(contenders), elements)
     for text, link_share, element in blocks:
         features = (
             1,
@@ -151,6 +146,19 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _densest_element(blocks: list[Block]) -> Element | None:
+    """The element with the most prose right below it. That next to a headline counts double."""
+    density, beside_headline = Counter(), set()
+    for block in blocks:
+        holds_text_itself = block.element.tag in ("", "div", "td", "article", "main", "body")
+        holder = block.element if holds_text_itself else block.element.parent
+        if block.element.tag == "h1":
+            beside_headline.add(holder)
+        density[holder] += _prose(block) * (2 if holder in beside_headline else 1)
+        density[holder.parent or holder] += _prose(block) / 2
+    return max(density, key=density.get, default=None)
+
+
 def _subtree(top: Element | None, elements: list[Element]) -> set[Element]:
     inside = set()
     for element in elements:
@@ -159,28 +167,35 @@ def _subtree(top: Element | None, elements: list[Element]) -> set[Element]:
     return inside
 
 
-def _totals(blocks: list[Block], elements: list[Element]) -> tuple[Counter, set[Element]]:
-    """The prose within each element, with the page's under None, and which hold a headline."""
-    prose, headed = Counter(), set()
-    for block in blocks:
-        prose[block.element] += _prose(block)
+def _totals(amounts: Iterable[tuple[Element, float]], elements: list[Element]) -> Counter:
+    """The sum of the amounts within each element, and that of the whole page under ``None``."""
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
     for element in reversed(elements):
-        prose[element.parent] += prose[element]
-        if element in headed or (element.tag == "h1" and prose[element]):
-            headed.add(element.parent)
-    return prose, headed
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _prose_and_headlines(blocks: list[Block], elements: list[Element]) -> tuple[Counter, Counter]:
+    prose = [(block.element, _prose(block)) for block in blocks]
+    headlines = (entry for entry in prose if entry[0].tag == "h1")
+    return _totals(prose, elements), _totals(headlines, elements)
 
 
 def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The elements within menus, footers, adverts, comments and the like."""
-    (prose, headed), furniture, in_content = _totals(blocks, elements), set(), set()
+    prose, headlines = _prose_and_headlines(blocks, elements)
+    landmarks = _totals(((one, 1) for one in elements if one.role in CONTENT_ROLES), elements)
+    furniture, in_content = set(), set()
     for element in elements:
-        if element.role in (Role.MAIN, Role.ARTICLE) or element.parent in in_content:
+        if element.role in CONTENT_ROLES or element.parent in in_content:
             in_content.add(element)
-        introduces = element in in_content and element in headed
+        introduces = element in in_content and headlines[element]
         marked = element.role is Role.FURNITURE or (element.role is Role.HEADER and not introduces)
         # A form around the whole page, or a class such as "with-sidebar", marks no furniture.
-        wraps_page = element in headed and 2 * prose[element] > prose[None]
+        holds_content = headlines[element] or landmarks[element] == landmarks[None] > 0
+        wraps_page = holds_content and 2 * prose[element] > prose[None]
         if element.parent in furniture or (marked and not wraps_page):
             furniture.add(element)
     return furniture
@@ -188,13 +203,14 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
 
 def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element, Region]:
     furniture = _furniture(blocks, elements)
-    prose, headed = _totals([block for block in blocks if block.element not in furniture], elements)
+    remaining = [block for block in blocks if block.element not in furniture]
+    prose, headlines = _prose_and_headlines(remaining, elements)
     # Teasers are marked as articles too, but they are small and have no headline.
     marked = [
         element
         for element in elements
-        if element.role in (Role.MAIN, Role.ARTICLE)
-        and (element in headed or 4 * prose[element] > prose[None])
+        if element.role in CONTENT_ROLES
+        and (headlines[element] or 4 * prose[element] > prose[None])
     ]
     chief = max(marked, key=lambda one: (one.role is Role.ARTICLE, prose[one]), default=None)
     regions = {None: Region.UNKNOWN if chief is None else Region.OUTSIDE}
@@ -204,7 +220,7 @@ def _regions(blocks: list[Block], elements: list[Element]) -> dict[Element, Regi
             regions[element] = Region.FURNITURE
         elif element is chief:
             regions[element] = Region.ARTICLE if chief.role is Role.ARTICLE else Region.MAIN
-        elif element.role in (Role.MAIN, Role.ARTICLE):
+        elif element.role in CONTENT_ROLES:
             regions[element] = max(regions[element], Region.BESIDE)
     return regions
 

@@ -13,10 +13,10 @@ from collections.abc import Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.arrays import binary_rows, bytes_of, offsets_of, ranges, row_sums
+from tillstream.llm.arrays import bytes_of, offsets_of, ranges, row_sums
 from tillstream.llm.batches import Columns, plain_text, with_computed
 from tillstream.llm.sampling import bounded_sample
 from tillstream.llm.suffix_automaton import PADDING, SuffixAutomaton
@@ -46,21 +46,25 @@ def fit_languages(
     )
     if (languages := labelled.agg(F.count_distinct("lang")).first()[0]) > MAX_LANGUAGES:
         raise ValueError(f"lang has {languages} values; at most {MAX_LANGUAGES} are supported")
-    # No text may fill more than an eighth of a specimen. Middles hold the least boilerplate.
-    longest = specimen_bytes // 8
-    start = F.greatest((F.length("text") - longest) / 2, F.lit(0)).cast("int") + 1
     sample = bounded_sample(usable, "text", texts_per_language, per=["lang"])
-    excerpts = sample.groupBy("lang").agg(F.collect_list(F.substring("text", start, longest)))
+    # No text may fill more than an eighth of a specimen.
+    excerpts = sample.select("lang", _middle(F.lit(specimen_bytes // 8)))
+    share = specimen_bytes / F.count("*").over(Window.partitionBy("lang"))
+    parts = excerpts.select("lang", _middle(share.cast("int"))).groupBy("lang")
     return {
-        lang: SuffixAutomaton.of(_specimen(sorted(texts), specimen_bytes))
-        for lang, texts in sorted(excerpts.collect())
+        lang: SuffixAutomaton.of(_specimen(texts)[:specimen_bytes])
+        for lang, texts in parts.agg(F.collect_list("text")).collect()
     }
 
 
-def _specimen(texts: Sequence[str], size: int) -> bytes:
-    share = size // len(texts)
-    letters = binary_rows(*fold_to_letters(pa.array(texts))).to_pylist()
-    return b"".join(text[max(len(text) - share, 0) // 2 :][:share] for text in letters)
+def _middle(length: Column) -> Column:
+    """So many characters from the middle of ``text``, where there is the least boilerplate."""
+    start = F.greatest((F.length("text") - length) / 2, F.lit(0)).cast("int") + 1
+    return F.substring("text", start, length).alias("text")
+
+
+def _specimen(texts: Sequence[str]) -> bytes:
+    return fold_to_letters(pa.array(sorted(texts)))[0].tobytes()
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -106,10 +110,12 @@ def _identify(texts: pa.Array, model: LanguageModel) -> Columns:
 
 
 def fold_to_letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes and offsets of texts in lower case, with each run of other ASCII as one space."""
+    """The bytes and offsets of texts in lower case, with one space around each run of letters."""
     folding = np.arange(256, dtype=np.uint8)
     folding[[byte for byte in range(128) if chr(byte) not in string.ascii_lowercase]] = ord(" ")
-    data, offsets = bytes_of(pc.utf8_lower(texts))
+    space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
+    spaced = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
+    data, offsets = bytes_of(spaced)
     data = folding[data]
     surplus = np.zeros(len(data) + 1, bool)
     surplus[1:-1] = (data[1:] == ord(" ")) & (data[:-1] == ord(" "))
