@@ -112,6 +112,14 @@ def _record_batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in layout.names], schema=layout)
 
 
+def hashed_side(keys: DataFrame) -> DataFrame:
+    """Have a join hold each partition of this narrow side in a hash table, at any input size.
+
+    The other side, such as the texts, then streams past it without being sorted or broadcast.
+    """
+    return keys.hint("shuffle_hash")
+
+
 def unused_name(rows: DataFrame, wish: str) -> str:
     """A column name that ``rows`` does not have yet."""
     taken = {name.lower() for name in rows.columns}

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm import hyperminhash
 from tillstream.llm.arrays import binary_rows, bytes_of, flatten_rows, list_rows, matrix_rows
-from tillstream.llm.batches import Columns, map_batches, plain_text, with_computed
+from tillstream.llm.batches import Columns, hashed_side, map_batches, plain_text, with_computed
 from tillstream.llm.similar_sets import Candidate, Similarity, shingle_sets, spanning_links
 from tillstream.operators.graphs import connected_components
 from tillstream.operators.joins import lookup
@@ -62,13 +62,11 @@ def near_duplicate_classes(
     summarize = partial(_summaries, shingle_words=similarity.shingle_words, band_width=width)
     fields = "n_shingles bigint, fingerprint binary, bands array<bigint>"
     summaries = materialize(with_computed(texts, F.col("text"), summarize, fields).drop("text"))
-    filled = summaries.where(F.col("n_shingles") > 0)
-    copies = _sharing(filled.select("doc_id", F.col("fingerprint").alias("key")))
-    distinct = filled.groupBy("fingerprint").agg(F.min("doc_id"), F.first("bands"))
-    distinct = materialize(distinct.drop("fingerprint").toDF("doc_id", "bands"))
-    groups = materialize(_sharing(distinct.select("doc_id", F.explode("bands").alias("key"))))
+    copies, distinct = _collapse_copies(summaries.where(F.col("n_shingles") > 0))
+    groups = materialize(_band_groups(distinct))
+    grouped_texts = texts.join(hashed_side(groups), "doc_id", "left_semi")
+    sets = materialize(_sets_and_sketches(grouped_texts, similarity))
 
-    sets = materialize(_sets_and_sketches(texts.join(groups, "doc_id", "left_semi"), similarity))
     members = materialize(groups.join(_linkable(sets, similarity), "doc_id"))
     sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
     members = materialize(lookup(members, sizes, ["leader"]))
@@ -77,7 +75,7 @@ def near_duplicate_classes(
     divided = members.where(F.col("blocks") > 1)
     if not divided.isEmpty():
         seats = _seats_across_blocks(materialize(_labelled(divided, components)), block_weight)
-        links = _links_in_tiles(seats, sets, similarity)
+        links = _links_in_tiles(materialize(seats), sets, similarity)
         components = connected_components(links.union(components))
 
     documents = summaries.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
@@ -124,11 +122,25 @@ def _sets_and_sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return with_computed(texts, F.col("text"), compute, fields).drop("text")
 
 
-def _sharing(keyed: DataFrame) -> DataFrame:
-    """``(leader, doc_id)`` for the documents of each ``key`` that several have, the leader too."""
-    extremes = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("z"))
-    shared = extremes.where(F.col("leader") < F.col("z")).drop("z")
-    return lookup(keyed, shared, ["key"]).select("leader", "doc_id").distinct()
+def _collapse_copies(summaries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links from each set's smallest id to its other holders, and that id with the set's bands."""
+    distinct = materialize(
+        summaries.groupBy("fingerprint").agg(
+            F.min("doc_id").alias("leader"),
+            F.count("*").alias("holders"),
+            F.first("bands").alias("bands"),
+        )
+    )
+    copies = lookup(summaries.drop("bands"), distinct.where(F.col("holders") > 1), ["fingerprint"])
+    return copies.select("leader", "doc_id"), distinct.selectExpr("leader AS doc_id", "bands")
+
+
+def _band_groups(distinct: DataFrame) -> DataFrame:
+    """``(leader, doc_id)`` for the holders of each band that several have, the smallest leading."""
+    holders = distinct.select("doc_id", F.explode("bands").alias("band"))
+    bands = holders.groupBy("band").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    shared = bands.where(F.col("n") > 1)
+    return lookup(holders, shared, ["band"]).select("leader", "doc_id").distinct()
 
 
 def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -189,7 +201,7 @@ def _seats_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
 
 def _links_in_tiles(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The links ``(a, b)`` found in each tile, which is one block of a group or a pair of them."""
-    tiles = lookup(materialize(seats), sets, ["doc_id"]).withColumns(
+    tiles = lookup(hashed_side(seats), sets, ["doc_id"]).withColumns(
         {
             "low_block": F.least("block", "other_block"),
             "high_block": F.greatest("block", "other_block"),
