@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.comparing import assert_same_table, run_sql
 from tillstream.llm import queries, settings
+from tillstream.llm.__main__ import main
 from tillstream.llm.tokenizing import TOKEN_ID, tokenizer_path
 from tillstream.plain_sql import plain_sql
 from tillstream.sources.tables import table_path
@@ -39,6 +40,12 @@ def test_query_equals_its_sql(spark, folder, query):
     assert_same_table(query(spark, folder).toArrow(), run_sql(folder, plain_sql(query.__name__)))
 
 
+def test_command_line_writes_a_querys_result(spark, folder, tmp_path):
+    main(["line_rule_verdicts", folder, str(tmp_path / "out")], spark)
+    documents = pd.read_parquet(table_path(folder, "documents"))
+    assert sorted(pd.read_parquet(tmp_path / "out").doc_id) == sorted(documents.doc_id)
+
+
 def test_held_out_languages(joined):
     rows = joined(queries.document_languages, "documents")
     assert rows.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in rows.doc_id]
