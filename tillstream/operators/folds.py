@@ -56,9 +56,19 @@ def _fold_level(rows: DataFrame, keys: list[str], fold: Fold, last_position: int
         rows = rows.join(states, [*keys, "_block"], "left")
         entering = F.coalesce("_entering", entering)
     in_block = Window.partitionBy(*keys, "_block").orderBy("position")
-    earlier = F.collect_list("step").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    state = F.aggregate(earlier, entering, fold.apply)
-    return rows.withColumn("state", state).drop("_block", "_entering")
+    whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def advance(states: Column, step: Column) -> Column:
+        return F.concat(states, F.array(fold.apply(F.element_at(states, -1), step)))
+
+    # The first row of a block folds it once, and the others pick their states from that.
+    states = F.aggregate(F.collect_list("step").over(whole_block), F.array(entering), advance)
+    return (
+        rows.withColumn("_place", F.row_number().over(in_block))
+        .withColumn("_states", F.when(F.col("_place") == 1, states))
+        .withColumn("state", F.element_at(F.first("_states").over(whole_block), F.col("_place")))
+        .drop("_block", "_entering", "_place", "_states")
+    )
 
 
 def _combine_blocks(rows: DataFrame, keys: list[str], fold: Fold) -> DataFrame:

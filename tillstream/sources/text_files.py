@@ -70,7 +70,8 @@ def number_lines(lines: DataFrame, first_seq: int = 0, *, per_file: bool = False
         so_far = F.sum("_n").over(Window.partitionBy("file_name").orderBy(SPLIT))
         starts = splits.withColumn("_start", so_far - F.col("_n"))
     else:
-        starts = Timeline(materialize(splits), [], split).scan(_start=sum_before(F.col("_n")))
+        ordered = splits.orderBy(split).withColumn("_place", F.monotonically_increasing_id())
+        starts = Timeline(materialize(ordered), [], ["_place"]).scan(_start=sum_before(F.col("_n")))
     seq = F.col("_index") - F.col("_first") + F.col("_start") + first_seq
     numbered = lookup(indexed, materialize(starts), split).withColumn("seq", seq)
     return numbered.select(*lines.columns).drop(SPLIT)

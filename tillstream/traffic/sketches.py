@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.events import has, is_view
 from tillstream.functions.time import HOUR, period_end, utc_date
-from tillstream.operators.timeline import Timeline, count_before
+from tillstream.operators.timeline import Timeline, count_before, sum_overall
 from tillstream.plans.lineage import materialize
 from tillstream.plans.skew import shuffle_partitions
 from tillstream.traffic.counts import visitor_views
@@ -58,20 +58,26 @@ def audience_overlap(events: DataFrame) -> DataFrame:
         .groupBy("category_id")
         .agg(F.theta_sketch_agg("user_id", THETA_PRECISION).alias("sketch"))
     )
-    numbered = Timeline(audiences, [], ["category_id"]).scan(index=count_before())
+    numbered = Timeline(audiences, [], ["category_id"]).scan(
+        index=count_before(), categories=sum_overall(F.lit(1))
+    )
     # Few rows, but each leads to much work, so they are spread over all tasks.
-    spread = numbered.repartition(shuffle_partitions(events.sparkSession), "category_id")
-    numbered = materialize(spread.select("index", "category_id", "sketch"))
-    smaller_index = F.explode(F.sequence(F.lit(0), F.col("index") - 1))
-    larger = numbered.where(F.col("index") > 0).withColumn("index", smaller_index)
-    pairs = numbered.toDF("index", "category_a", "a").join(
-        larger.toDF("index", "category_b", "b"), "index"
+    numbered = materialize(numbered.repartition(shuffle_partitions(events.sparkSession), "index"))
+    guests = numbered.withColumn("host", F.explode(F.sequence(F.lit(0), F.col("categories") - 1)))
+    # The parity of a pair decides which side hosts it, so that all host equally many.
+    index, host = F.col("index"), F.col("host")
+    guests = guests.where((index != host) & ((index < host) == ((index + host) % 2 == 0)))
+    pairs = numbered.selectExpr("index AS host", "category_id AS one", "sketch AS a").join(
+        guests.selectExpr("host", "category_id AS other", "sketch AS b"), "host"
     )
     either = F.theta_sketch_estimate(F.theta_union("a", "b", THETA_PRECISION))
     both = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     return pairs.select(
-        "category_a", "category_b", either.alias("union_estimate"), both.alias("shared_estimate")
-    ).withColumn("shared_estimate", F.least("shared_estimate", "union_estimate"))
+        F.least("one", "other").alias("category_a"),
+        F.greatest("one", "other").alias("category_b"),
+        either.alias("union_estimate"),
+        F.least(both, either).alias("shared_estimate"),
+    )
 
 
 def _user_sketch() -> Column:
