@@ -69,7 +69,7 @@ def test_every_piece_gets_a_gapless_place_whatever_the_partitioning(spark):
 def test_pieces_hold_the_librarys_ids_and_sequences_hold_the_pieces(spark):
     path = tokenizer_path(WORD_TOKENIZER)
     library, expected = Tokenizer.from_file(path), []
-    awkward = "It's ΟΔΟΣ İ é ́a<|endoftext|>b <|ENDOFTEXT|> 12.5　x\x1cy !'s"
+    awkward = "It's ΟΔΟΣ İ e\u0301 \u0301a<|endoftext|>b <|ENDOFTEXT|> 12.5\u3000x\x1cy !'s"
     texts = [*ODD_TEXTS, awkward, awkward, "a " * 499, "a " * 500, prose(1, 60_000)]
     for doc_id, text in enumerate(texts):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 1], TOKEN_ID)
@@ -85,6 +85,14 @@ def test_pieces_hold_the_librarys_ids_and_sequences_hold_the_pieces(spark):
         assert sequences[sequence][TOKEN_ID.itemsize * offset :].startswith(ids)
 
 
+def test_words_with_characters_from_all_of_unicode_get_the_librarys_ids():
+    path = tokenizer_path(WORD_TOKENIZER)
+    points = [point for point in range(0, 0x33000, 5) if not 0xD800 <= point < 0xE000]
+    text = " ".join(f"E{chr(point)}'s" for point in points) + " " + "ab" * 3_000
+    ids, _ = WordEncoder(path).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_file(path).encode(text).ids
+
+
 def test_forgetting_words_changes_no_ids(monkeypatch):
     encoder, texts = WordEncoder(tokenizer_path(WORD_TOKENIZER)), pa.array([prose(1)])
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 20)

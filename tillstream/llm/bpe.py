@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.arrays import binary_rows, bytes_of, flatten_rows, list_rows, offsets_of
 from tillstream.llm.batches import plain_text, with_computed
-from tillstream.llm.bpe_merges import NO_TOKEN, MergeList
+from tillstream.llm.bpe_merges import NO_TOKEN, MergeList, byte_alphabet, read_merges
 from tillstream.llm.bpe_pieces import CONTEXT_BYTES, piece_starts
 
 # How much is read at a time. Within a block, each distinct piece is merged once.
@@ -34,7 +34,7 @@ class ByteBpe:
 
     def __init__(self, description: Mapping[str, Any], block_bytes: int = BLOCK_BYTES):
         _require_plain_byte_level(description)
-        ids, byte_of = description["model"]["vocab"], _byte_alphabet()
+        ids, byte_of = description["model"]["vocab"], byte_alphabet()
         self._specials = {
             token["content"].encode(): token["id"] for token in description["added_tokens"]
         }
@@ -42,13 +42,8 @@ class ByteBpe:
         spelled |= {number: token for token, number in self._specials.items()}
         # An extra, empty entry at the end stands for unknown ids.
         tokens = [spelled.get(number, b"") for number in range(max(spelled) + 2)]
-        merges = description["model"]["merges"]
-        pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
-        self.merges = MergeList(
-            [ids[character] for character in sorted(byte_of, key=byte_of.get)],
-            [(ids[left], ids[right], ids[left + right]) for left, right in pairs],
-            [len(token) for token in tokens],
-        )
+        byte_ids, lengths = [ids[character] for character in byte_of], list(map(len, tokens))
+        self.merges = MergeList(byte_ids, read_merges(description["model"]), lengths)
         self._tokens = pa.array(tokens, pa.large_binary())
         self._context = CONTEXT_BYTES + max(map(len, self._specials), default=0)
         self._block_bytes = max(block_bytes, self.merges.window + self._context)
@@ -142,13 +137,6 @@ def decode_ids(rows: DataFrame, bpe: ByteBpe, ids: str = "ids", text: str = "tex
     )
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Vocabulary files spell a byte as itself if it is visible, or else as U+0100 and onward."""
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and chr(byte) != " "]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(n): b for n, b in enumerate(hidden, 256)}
-
-
 def _require_plain_byte_level(description: Mapping[str, Any]) -> None:
     model, splitter = description["model"], description.get("pre_tokenizer") or {}
     variations = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")

@@ -7,7 +7,8 @@ least that far from the window's end are final.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,19 @@ from tillstream.llm.arrays import offsets_of, ranges, row_sums
 NO_TOKEN = -1
 
 
+def byte_alphabet() -> dict[str, int]:
+    """Vocabulary files spell a byte as itself if it is visible, or else as U+0100 and onward."""
+    hidden = [byte for byte in range(256) if not chr(byte).isprintable() or chr(byte) == " "]
+    return {chr(256 + hidden.index(byte) if byte in hidden else byte): byte for byte in range(256)}
+
+
+def read_merges(model: Mapping[str, Any]) -> list[tuple[int, int, int]]:
+    """The ``(left, right, merged)`` ids of the rules in the ``model`` part of a vocabulary file."""
+    ids = model["vocab"]
+    pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
+    return [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+
+
 def sufficient_lookahead(merges: Sequence[tuple[int, int, int]], lengths: Sequence[int]) -> int:
     """How many bytes must follow a token for it to be final, given ``(left, right, merged)`` rules.
 

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+import json
 import os
-from itertools import islice, pairwise
+import re
+from collections.abc import Mapping
+from itertools import compress, islice
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillstream.llm.arrays import binary_rows, bytes_of, flatten_rows, offsets_of, owners, ranges
 from tillstream.llm.batches import Columns, map_chunks, plain_text
+from tillstream.llm.bpe_merges import NO_TOKEN, MergeList, byte_alphabet, read_merges
 
 #: How token ids are laid out in a binary column.
 TOKEN_ID = np.dtype("<u4")
 # Larger chunks repeat more of their words. The remembered words take about 100 MB per worker.
 CHUNK_BYTES = 4 << 20
 REMEMBERED_WORDS = 650_000
-WORDS_PER_CALL = 1000
+WORDS_PER_CALL = 10_000
+# No character at all, or white space, controls, and what only newer editions of Unicode assign.
+UNUSUAL_CHARACTER = r"^$|[^\pL\pM\pN\pP\pS]"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,17 +41,26 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Runs a tokenizer that drops white space once per distinct word, not once per occurrence."""
+    """Gives the ids of a BPE tokenizer with word ends, doing the work once per distinct word.
+
+    The ``tokenizers`` library spends most of its time on tracking offsets. So it only normalizes
+    the ordinary words, which are then merged all at once, and fully encodes just the others.
+    """
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_str(Path(path).read_text(encoding="utf-8"))
+        content = Path(path).read_text(encoding="utf-8")
+        description, self._tokenizer = json.loads(content), Tokenizer.from_str(content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._piece_or_space = regex.compile(f"{_piece_pattern(description)}| ")
+        added = [re.escape(token["content"]) for token in description["added_tokens"]]
+        self._unusual = "|".join([UNUSUAL_CHARACTER, *added])
+        ids, word_end = description["model"]["vocab"], description["model"]["end_of_word_suffix"]
+        # The last byte of a piece is another symbol, 256 further on.
+        symbol_ids = [ids[byte + end] for end in ("", word_end) for byte in byte_alphabet()]
+        lengths = [len(token.removesuffix(word_end)) for token in sorted(ids, key=ids.get)]
+        self._merges = MergeList(symbol_ids, read_merges(description["model"]), lengths)
         self._known: dict[str, bytes] = {}
-        probe = "Two words,\n\n  and\tmore. "
-        expected = self._tokenizer.encode(probe, add_special_tokens=False).ids
-        if self.encode(pa.array([probe]))[0].tolist() != expected:
-            raise ValueError(f"the tokens of {path} depend on the white space between words")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and each text's offsets among them."""
@@ -58,19 +75,49 @@ class WordEncoder:
         data, borders = bytes_of(encoded.take(coded.indices))
         return data.view(TOKEN_ID), borders[offsets] // TOKEN_ID.itemsize
 
-    def _learn(self, words: list[str]) -> None:
-        for first in range(0, len(words), WORDS_PER_CALL):
-            some = words[first : first + WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            data = np.array(encoding.ids, TOKEN_ID).tobytes()
-            borders = TOKEN_ID.itemsize * np.searchsorted(encoding.word_ids, range(len(some) + 1))
-            self._known.update(zip(some, (data[a:b] for a, b in pairwise(borders.tolist()))))
+    def _learn(self, new_words: list[str]) -> None:
+        words = pa.array(new_words, pa.large_string())
+        is_unusual = pc.match_substring_regex(words, self._unusual)
+        for word in words.filter(is_unusual).to_pylist():
+            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            self._known[word] = np.array(ids, TOKEN_ID).tobytes()
+        ordinary = list(compress(new_words, ~np.asarray(is_unusual)))
+        for first in range(0, len(ordinary), WORDS_PER_CALL):
+            some = ordinary[first : first + WORDS_PER_CALL]
+            self._known.update(zip(some, self._encode_ordinary(some), strict=True))
+
+    def _encode_ordinary(self, words: list[str]) -> np.ndarray:
+        text = self._tokenizer.normalizer.normalize_str(" ".join(words)) + " "
+        data, offsets = bytes_of(pa.array(self._piece_or_space.findall(text), pa.large_string()))
+        symbols, is_piece = data.astype(np.uint16), data[offsets[:-1]] != ord(" ")
+        symbols[offsets[1:] - 1] += 256
+        at_byte = self._merges.transduce(symbols, offsets[:-1][is_piece], offsets[1:][is_piece])
+        places = np.flatnonzero(at_byte != NO_TOKEN)
+        borders = np.searchsorted(places, np.append(0, offsets[1:][~is_piece]))
+        return np.asarray(binary_rows(at_byte[places].astype(TOKEN_ID), borders))
+
+
+def _piece_pattern(description: Mapping[str, Any]) -> str:
+    """What the tokenizer takes as a piece of a word, if it is of the supported kind."""
+    match description:
+        case {
+            "model": {"type": "BPE", "end_of_word_suffix": str(), "dropout": None},
+            "normalizer": dict(),
+            "pre_tokenizer": {
+                "pretokenizers": [
+                    {"pattern": {"Regex": pattern}, "behavior": "Removed", "invert": True},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+                ]
+            },
+        } if " " not in "".join(regex.findall(pattern, " a 1 . ")):
+            return pattern
+    raise ValueError("only byte-level BPE that marks word ends and drops white space is supported")
 
 
 def tokenized_pieces(docs: DataFrame, path: str, *, capacity: int, end_id: int) -> DataFrame:
     """``(doc_id, piece, start, length, ids)``: each ``text`` as ids, in pieces of ``capacity``.
 
-    ``path`` is a file of the ``tokenizers`` library that splits at white space and drops it. It is
+    ``path`` is a file of the ``tokenizers`` library that marks word ends and drops spaces. It is
     read where the application runs and sent to the executors. A document's ids end with ``end_id``,
     and only its last piece may be shorter. ``ids`` holds them as little-endian 32-bit numbers.
 
