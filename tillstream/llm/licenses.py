@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.llm.batches import hashed_side
 from tillstream.llm.license_templates import TEMPLATES
 from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize, stores_result
@@ -22,6 +23,8 @@ UNRECOGNIZED = "NOASSERTION"
 MAX_TEMPLATE_CHARACTERS = 16_000_000
 # With fewer, a short line such as the German word "mit" could pass for a notice.
 MIN_SHARED_TERMS = 3
+# A term's squared frequency weight, (1 + ln n) ** 2, is never more than this times n.
+MOST_MASS_PER_WORD = 1.48
 
 TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
 LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)([-_].*|\.(txt|md|rst|lesser))?$"
@@ -108,7 +111,7 @@ def _best_matches(
     texts = [(name, text) for name, variants in templates.items() for text in variants]
     vectors = materialize(_template_vectors(files.sparkSession, texts, min_similarity))
     vocabulary = vectors.groupBy("term", "idf").agg(F.max("is_cue").alias("is_cue"))
-    counts = _term_counts(files, dict(vocabulary.drop("idf").collect()))
+    counts = _term_counts(files, dict(vocabulary.drop("idf").collect()), min_similarity)
 
     # Each word that no template has counts as a term of its own, as rare as a term can be.
     unknown_mass = F.col("unknown") * (1 + math.log(1 + len(texts))) ** 2
@@ -128,22 +131,25 @@ def _best_matches(
     return similar.groupBy("file").agg(best.dropFields("order").alias("own"))
 
 
-def _term_counts(files: DataFrame, is_cue: Mapping[str, bool]) -> DataFrame:
-    """``(file, passage, unknown, term, count)`` for the known terms of passages that have a cue."""
-    cues = [term for term in is_cue if is_cue[term]]
-
-    def has_cue(terms: Column) -> Column:
-        return F.exists(terms, lambda term: term.isin(cues))
+def _term_counts(files: DataFrame, is_cue: Mapping[str, bool], min_similarity: float) -> DataFrame:
+    """``(file, passage, unknown, term, count)`` for the known terms of passages that could match.
 
+    That takes a cue, and few enough unknown words for the known ones to outweigh them.
+    """
     header = F.regexp_extract("text", LEADING_COMMENTS, 0)
     opening = F.when(F.col("is_license_file"), F.col("text")).otherwise(header)
     parts = F.concat(F.array(opening), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
-    passages = files.where(has_cue(_terms("text"))).select(
+    passages = files.select(
         "file", F.explode(F.transform(F.array_distinct(parts), _terms)).alias("terms")
     )
     known = F.filter("terms", lambda term: term.isin(list(is_cue)))
-    reduced = passages.where(has_cue(F.col("terms"))).withColumn("known", known)
     unknown = (F.size("terms") - F.size("known")).alias("unknown")
+    most_mass = MOST_MASS_PER_WORD * F.size("known")
+    has_cue = F.exists("known", lambda term: term.isin([cue for cue in is_cue if is_cue[cue]]))
+    # As the result of a generator, the known terms are not computed again for the filter.
+    reduced = passages.withColumn("known", F.explode(F.array(known))).where(
+        (most_mass >= min_similarity**2 * (most_mass + unknown)) & has_cue
+    )
     passage = F.xxhash64("terms").alias("passage")
     # This one shuffle serves all the groupings that follow.
     dealt = reduced.select("file", passage, unknown, "known").repartition("file").distinct()
@@ -176,5 +182,5 @@ def _nearest_license_files(listing: DataFrame) -> DataFrame:
     depths = F.sequence(F.lit(0), F.size("folder"))
     ancestors = F.transform(depths, lambda depth: F.slice("folder", 1, depth))
     lineage = materialize(folders).withColumn("ancestor", F.explode(ancestors))
-    above = lookup(lineage, licensed, ["ancestor"])
+    above = lookup(lineage, hashed_side(licensed), ["ancestor"])
     return above.groupBy("folder").agg(F.max_by("match", F.size("ancestor")).alias("inherited"))
