@@ -28,15 +28,15 @@ TREE = {
     "shop/LICENSE": (textwrap.fill(TEMPLATES["MIT"][-1]), "MIT", None),
     "shop/app.py": ("print(1)", "MIT", "shop/LICENSE"),
     "/shop//deep/er/notes.txt": (None, "MIT", "shop/LICENSE"),
-    "shop/license.py": ("", "MIT", "shop/LICENSE"),
+    "shop/license_check.py": ("", "MIT", "shop/LICENSE"),
     "shop/two.py": (commented("BSD-2-Clause"), "BSD-2-Clause", None),
     "shop/three.py": (commented("BSD-3-Clause"), "BSD-3-Clause", None),
     "shop/lesser.py": (commented("LGPL-2.1"), "LGPL-2.1", None),
     "shop/vendor/COPYING": ("GNU GENERAL PUBLIC LICENSE\nVersion 2\n\nPreamble", "GPL-2.0", None),
     "shop/vendor/LICENSE.md": ("See the other file.", UNRECOGNIZED, None),
     "shop/vendor/lib/a.c": ("int a;", "GPL-2.0", "shop/vendor/COPYING"),
-    "shop/secret/licence.txt": ("Ask us first.", UNRECOGNIZED, None),
-    "shop/secret/b.c": ("int b;", UNRECOGNIZED, "shop/secret/licence.txt"),
+    "shop/secret/LICENCE.OWN": ("Ask us first.", UNRECOGNIZED, None),
+    "shop/secret/b.c": ("int b;", UNRECOGNIZED, "shop/secret/LICENCE.OWN"),
     "shopping/list.txt": ("Mit.\nMit der Milch.", None, None),
     "long.txt": (f"{prose(1, 200_000)}\nLicensed under CC BY-SA 4.0.", "CC-BY-SA-4.0", None),
     None: ("Released under the MIT License.", "MIT", None),
@@ -85,7 +85,7 @@ def test_similarities_equal_a_plain_computation_and_ties_go_to_the_first_name(sp
 
     lines = [" ".join([*chance.choices(terms, k=10), "z"]) for _ in range(300)]
     files = frame(spark, FILES, [(n, "file", line) for n, line in enumerate(lines)])
-    found = scan_licenses(files, {name: [text] for name, text in texts.items()})
+    found = scan_licenses(files, {name: [text] for name, text in texts.items()}, min_similarity=0.7)
     expected = [(n, *best(line)) for n, line in enumerate(lines)]
     assert rows_of(found, "doc_id", "license", "similarity") == expected
     assert {row[1] for row in expected} == {None, "A", "B", "C"}

@@ -27,7 +27,8 @@ MIN_SHARED_TERMS = 3
 MOST_MASS_PER_WORD = 1.48
 
 TERM = r"\p{L}++|[0-9]++(?:\.[0-9]++)*+"
-LICENSE_FILE_NAME = r"(?i)^((un)?licen[cs]e|copying)([-_].*|\.(txt|md|rst|lesser))?$"
+CODE_EXTENSIONS = "c|cc|cpp|cs|go|h|java|js|json|php|py|rb|rs|scala|sh|ts|xml|ya?ml"
+LICENSE_FILE_NAME = rf"(?i)^(?!.*\.({CODE_EXTENSIONS})$)((un)?licen[cs]es?|copying)([-_.]|$)"
 LEADING_COMMENTS = r"(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;|%)[^\n]*+))*+"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
@@ -37,7 +38,7 @@ def scan_licenses(
     files: DataFrame,
     templates: Mapping[str, Sequence[str]] = TEMPLATES,
     *,
-    min_similarity: float = 0.7,
+    min_similarity: float = 0.75,
 ) -> DataFrame:
     """``(doc_id, path, license, similarity, origin, license_path)`` for each file.
 
@@ -126,8 +127,9 @@ def _best_matches(
     similar = products.where(
         (F.col("similarity") >= min_similarity) & (F.col("shared") >= MIN_SHARED_TERMS)
     )
-    # The dot product grows with both the similarity and the length of the passage.
-    best = F.min(F.struct(F.round(-F.col("dot"), 6).alias("order"), "license", "similarity"))
+    # The dot product also grows with the length of the passage.
+    evidence = F.round(F.col("dot") * F.col("similarity"), 6)
+    best = F.min(F.struct((-evidence).alias("order"), "license", "similarity"))
     return similar.groupBy("file").agg(best.dropFields("order").alias("own"))
 
 
