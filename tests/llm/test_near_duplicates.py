@@ -53,7 +53,7 @@ def test_classes_equal_all_pairs_when_crowds_are_split_over_many_blocks(spark):
     assert rows_of(classes) == all_pairs_classes(texts, 85)
 
 
-@pytest.mark.parametrize(("own_words", "classes"), [(2, 1), (40, 600)])
+@pytest.mark.parametrize(("own_words", "classes"), [(2, 1), (20, 600), (40, 600)])
 def test_a_crowd_of_near_copies_or_around_a_passage_costs_linear_work(
     spark, monkeypatch, own_words, classes
 ):

@@ -3,7 +3,7 @@
 1. Documents with equal sets are linked at once, and only one of them goes on.
 2. Documents that share a band of their sketches join the group of its smallest id.
 3. Those with too many shingles of their own to be like any other leave again. That disposes, in
-   linear time, of the crowds that a common passage brings together.
+   linear time, of the crowds that a common passage or a filled-in template brings together.
 4. Each group is cut into blocks of bounded size, and links are sought within each block.
 5. Where a group of several blocks is still not connected, the documents outside its main component
    meet all others, two blocks per task. No group is capped, and no task emits more links than it
@@ -67,9 +67,7 @@ def near_duplicate_classes(
     grouped_texts = texts.join(hashed_side(groups), "doc_id", "left_semi")
     sets = materialize(_sets_and_sketches(grouped_texts, similarity))
 
-    members = materialize(groups.join(_linkable(sets, similarity), "doc_id"))
-    sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
-    members = materialize(lookup(members, sizes, ["leader"]))
+    members = materialize(_members(groups, sets, similarity, block_weight))
     links = _links_in_tiles(_seats_within_blocks(members), sets, similarity)
     components = connected_components(links.union(copies))
     divided = members.where(F.col("blocks") > 1)
@@ -143,8 +141,24 @@ def _band_groups(distinct: DataFrame) -> DataFrame:
     return lookup(holders, shared, ["band"]).select("leader", "doc_id").distinct()
 
 
+def _members(
+    groups: DataFrame, sets: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
+    """The documents that could be like another in their group, and its number of ``blocks``."""
+    members = materialize(groups.join(_linkable(sets, similarity), "doc_id"))
+    totals = members.groupBy("leader").agg(
+        F.ceil(F.sum("weight") / block_weight).alias("blocks"), F.min("size").alias("smallest")
+    )
+    hopeful = lookup(members, totals, ["leader"]).where("largest_partner >= smallest")
+    return hopeful.select("leader", "doc_id", "weight", "blocks")
+
+
 def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(doc_id, weight)`` of the sets in which enough shingles also occur in some other set."""
+    """``(doc_id, weight, size, largest_partner)`` of the sets with few enough private shingles.
+
+    A shingle that no other set has is in no intersection but in every union. That also limits how
+    large a set may be to be like this one.
+    """
     sized = sets.withColumn("size", F.size("shingles"))
     holders = sized.select("doc_id", "size", F.explode("shingles").alias("shingle"))
     private = (
@@ -156,9 +170,14 @@ def _linkable(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
     versions = sized.groupBy("doc_id", "size").count().join(private, ["doc_id", "size"], "left")
     # Several texts under one id are counted together; the best has no more than their average.
-    fewest_private = F.coalesce("private", F.lit(0)) / F.col("count")
-    possible = versions.where(100 * fewest_private <= (100 - similarity.percent) * F.col("size"))
-    return possible.groupBy("doc_id").agg((F.sum("size") + DOCUMENT_WEIGHT).alias("weight"))
+    own = F.coalesce("private", F.lit(0)) / F.col("count")
+    largest_union = F.floor(100 * (F.col("size") - own) / similarity.percent)
+    possible = versions.where(largest_union >= F.col("size"))
+    return possible.groupBy("doc_id").agg(
+        (F.sum("size") + DOCUMENT_WEIGHT).alias("weight"),
+        F.min("size").alias("size"),
+        F.max(F.ceil(largest_union - own)).alias("largest_partner"),
+    )
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -172,10 +191,9 @@ def _block_among(count: Column) -> Column:
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
     """Each member in one block of its group, and the leader in all, which ties them together."""
-    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own = F.array(_block_among(F.col("blocks")))
-    blocks = F.when(F.col("doc_id") == F.col("leader"), everywhere).otherwise(own)
-    seats = members.select("leader", "doc_id", F.explode(blocks).alias("block"))
+    own = members.select("leader", "doc_id", _block_among(F.col("blocks")).alias("block"), "blocks")
+    leaders = own.where(F.col("blocks") > 1).withColumn("doc_id", F.col("leader")).distinct()
+    seats = own.union(leaders).drop("blocks")
     return seats.withColumns({"component": F.col("doc_id"), "other_block": F.col("block")})
 
 
