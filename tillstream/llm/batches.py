@@ -19,11 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import tillstream
+from tillstream.llm.arrays import offsets_of
 from tillstream.plans.lineage import scratch_folder
 from tillstream.sources.files import FilePath
 
 # Array code needs a few dozen times its input, and is fastest while that fits in the CPU's caches.
 CHUNK_SIZE = 1 << 19
+# A batch is held several times outside the executor's heap. Spark's default is 64 MB.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 Columns = Mapping[str, Any]
 
@@ -47,7 +50,7 @@ def with_computed(
 
     They replace columns of the same names. Only ``source`` is sent to Python.
     """
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -55,6 +58,7 @@ def with_computed(
         for batch in batches:
             for part in _chunks(batch, chunk_size):
                 yield _record_batch(compute(batch[part]), layout).to_struct_array()
+        _release_memory()
 
     # Spark would evaluate a deterministic function anew for each filter on its result.
     computed = F.arrow_udf(evaluate, fields).asNondeterministic()(source)
@@ -67,11 +71,13 @@ def map_batches(
     rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's record batches into any number of rows of ``schema``."""
-    ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_record_batch(columns, layout) for columns in transform(batches))
+        for columns in transform(batches):
+            yield _record_batch(columns, layout)
+        _release_memory()
 
     return rows.mapInArrow(evaluate, schema)
 
@@ -94,7 +100,7 @@ def map_chunks(
 
 def _chunks(values: pa.Array, size: int) -> Iterator[slice]:
     """Runs of rows with about ``size`` bytes or list items. A row is never divided."""
-    chunk = np.cumsum(_sizes(values) + 1) // size
+    chunk = offsets_of(_sizes(values) + 1)[:-1] // size
     borders = [*np.flatnonzero(np.diff(chunk, prepend=-1)), len(values)]
     return (slice(start, end) for start, end in pairwise(borders))
 
@@ -128,7 +134,20 @@ def unused_name(rows: DataFrame, wish: str) -> str:
     return wish
 
 
-def ship_package(spark: SparkSession) -> None:
+def _release_memory() -> None:
+    """Workers outlive their tasks, and would each keep the most that they ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and ask for small batches unless the session has chosen their size."""
+    _ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Send this library to the executors, once per application, so that they need no copy."""
     context = spark.sparkContext
     with _shipping:

@@ -6,7 +6,6 @@ import json
 import os
 import re
 from collections.abc import Mapping
-from itertools import compress, islice
 from pathlib import Path
 from typing import Any
 
@@ -24,9 +23,9 @@ from tillstream.llm.bpe_merges import NO_TOKEN, MergeList, byte_alphabet, read_m
 
 #: How token ids are laid out in a binary column.
 TOKEN_ID = np.dtype("<u4")
-# Larger chunks repeat more of their words. The remembered words take about 100 MB per worker.
+# Larger chunks repeat more of their words. The remembered words take about 30 MB per worker.
 CHUNK_BYTES = 4 << 20
-REMEMBERED_WORDS = 650_000
+REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 10_000
 # No character at all, or white space, controls, and what only newer editions of Unicode assign.
 UNUSUAL_CHARACTER = r"^$|[^\pL\pM\pN\pP\pS]"
@@ -60,33 +59,43 @@ class WordEncoder:
         symbol_ids = [ids[byte + end] for end in ("", word_end) for byte in byte_alphabet()]
         lengths = [len(token.removesuffix(word_end)) for token in sorted(ids, key=ids.get)]
         self._merges = MergeList(symbol_ids, read_merges(description["model"]), lengths)
-        self._known: dict[str, bytes] = {}
+        self._words = pa.array([], pa.large_string())
+        self._ids_of_words = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all texts, and each text's offsets among them."""
         words, offsets = flatten_rows(pc.ascii_split_whitespace(texts))
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self._learn([word for word in distinct if word not in self._known])
-        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
-        if len(self._known) > REMEMBERED_WORDS:
-            # Common words were met early.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS // 2))
-        data, borders = bytes_of(encoded.take(coded.indices))
+        data, borders = bytes_of(self._look_up(coded.dictionary).take(coded.indices))
         return data.view(TOKEN_ID), borders[offsets] // TOKEN_ID.itemsize
 
-    def _learn(self, new_words: list[str]) -> None:
-        words = pa.array(new_words, pa.large_string())
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of these words, of which the new ones are encoded and remembered."""
+        if len(self._words) > REMEMBERED_WORDS:
+            # Common words were met early.
+            self._words = self._words[: REMEMBERED_WORDS // 2]
+            self._ids_of_words = self._ids_of_words[: REMEMBERED_WORDS // 2]
+        distinct, places = distinct.cast(pa.large_string()), np.full(len(distinct), -1)
+        found = pc.index_in(self._words, distinct)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new_words = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        firsts = range(0, len(new_words), WORDS_PER_CALL)
+        new_ids = [self._encode_words(new_words.slice(first, WORDS_PER_CALL)) for first in firsts]
+        self._words = pa.concat_arrays([self._words, new_words])
+        self._ids_of_words = pa.concat_arrays([self._ids_of_words, *new_ids])
+        return self._ids_of_words.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         is_unusual = pc.match_substring_regex(words, self._unusual)
-        for word in words.filter(is_unusual).to_pylist():
-            ids = self._tokenizer.encode(word, add_special_tokens=False).ids
-            self._known[word] = np.array(ids, TOKEN_ID).tobytes()
-        ordinary = list(compress(new_words, ~np.asarray(is_unusual)))
-        for first in range(0, len(ordinary), WORDS_PER_CALL):
-            some = ordinary[first : first + WORDS_PER_CALL]
-            self._known.update(zip(some, self._encode_ordinary(some), strict=True))
-
-    def _encode_ordinary(self, words: list[str]) -> np.ndarray:
+        unusual = [
+            np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, TOKEN_ID).tobytes()
+            for word in words.filter(is_unusual).to_pylist()
+        ]
+        ordinary = self._encode_ordinary(np.asarray(pc.if_else(is_unusual, "placeholder", words)))
+        return pc.replace_with_mask(ordinary, is_unusual, pa.array(unusual, pa.binary()))
+
+    def _encode_ordinary(self, words: np.ndarray) -> pa.Array:
         text = self._tokenizer.normalizer.normalize_str(" ".join(words)) + " "
         data, offsets = bytes_of(pa.array(self._piece_or_space.findall(text), pa.large_string()))
         symbols, is_piece = data.astype(np.uint16), data[offsets[:-1]] != ord(" ")
@@ -94,7 +103,7 @@ class WordEncoder:
         at_byte = self._merges.transduce(symbols, offsets[:-1][is_piece], offsets[1:][is_piece])
         places = np.flatnonzero(at_byte != NO_TOKEN)
         borders = np.searchsorted(places, np.append(0, offsets[1:][~is_piece]))
-        return np.asarray(binary_rows(at_byte[places].astype(TOKEN_ID), borders))
+        return binary_rows(at_byte[places].astype(TOKEN_ID), borders)
 
 
 def _piece_pattern(description: Mapping[str, Any]) -> str:
