@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
 from tests.comparing import run_sql
+from tillstream.ads.fraud import fraud_scores
 from tillstream.ads.queries import click_fraud_model
 from tillstream.items.heavy_hitters import heavy_items
 from tillstream.logins.anomalies import anomaly_scores
 from tillstream.logins.queries import login_anomaly_scores
 from tillstream.orders.waiting import pay_delay_quantiles
 from tillstream.plain_sql import expand_uses
+from tillstream.shoppers.holdout import split_last_days
 from tillstream.shoppers.propensity import backtest
 from tillstream.shoppers.queries import item_recommendations, purchase_propensity, shopper_segments
 from tillstream.shoppers.recommendations import recommend
@@ -231,3 +233,21 @@ def test_every_login_gets_a_finite_score(spark, odd_folder):
     logins = read_table(spark, odd_folder, "login_events")
     assert [row[:1] for row in scored] == rows_of(logins, "seq")
     assert all(0 <= score < 100 for _, score in scored)
+
+
+def test_features_also_meet_their_goals_on_a_split_of_the_training_data(spark, sample):
+    """These are the scores to tune on, so that the held-out ones stay untouched."""
+    history = split_last_days(read_table(spark, sample, "behavior_events")).history
+    shoppers = backtest(history).toPandas()
+    assert area_under_curve(shoppers.score, shoppers.bought) > 0.7
+
+    reviews = read_table(spark, sample, "click_reviews").where("user_id % 5 != 0")
+    scores = fraud_scores(read_table(spark, sample, "ad_clicks"), reviews, hold_out_every=4)
+    clickers = scores.where("held_out AND is_fraud IS NOT NULL").toPandas()
+    assert area_under_curve(clickers.score, clickers.is_fraud) > 0.85
+
+
+def test_logins_that_analysts_took_for_attacks_are_more_unusual(spark, sample):
+    verdicts = query_frame(sample, "SELECT login_seq AS seq, is_attack FROM login_reviews").dropna()
+    judged = login_anomaly_scores(spark, sample).select("seq", "score").toPandas().merge(verdicts)
+    assert area_under_curve(judged.score, judged.is_attack) > 0.75

@@ -11,10 +11,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tillstream import catalog
-from tillstream.ads.cap import number_clicks
+from tillstream.ads.cap import blacklist, number_clicks
 from tillstream.ads.reports import LAST_DAY
 from tillstream.operators.graphs import connected_components
 from tillstream.plans.lineage import materialize, scratch_folder, temporary_results
+from tillstream.plans.skew import MIN_SLICE_ROWS_SETTING, KeySlices
 from tillstream.sources.feeds import parse_feed_lines
 from tillstream.sources.files import FilePath
 from tillstream.sources.tables import read_table
@@ -55,6 +56,20 @@ def test_a_busy_clicker_is_shuffled_by_slice(spark, odd_folder, plan):
     assert re.search(r"hashpartitioning\(user_id\S+ ad_id\S+ click_day\S+ _slice", text)
 
 
+def test_the_blacklist_drops_later_clicks_before_shuffling(spark, odd_folder, plan):
+    text = plan(blacklist(read_table(spark, odd_folder, "ad_clicks")))
+    assert "row_number(), 101, Partial" in text
+
+
+def test_slices_get_smaller_when_the_session_asks_for_small_partitions(spark):
+    session = spark.newSession()
+    session.conf.unset(MIN_SLICE_ROWS_SETTING)
+    rows = session.range(5_000).selectExpr("1 AS key")
+    assert KeySlices(rows, ["key"]).most_slices == 1
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    assert KeySlices(rows, ["key"]).most_slices > 8
+
+
 def test_filters_do_not_repeat_the_parsing(spark, odd_folder, plan):
     parsed = parse_feed_lines(read_table(spark, odd_folder, "feed_lines"), "behavior")
     text = plan(parsed.where("feed = 'behavior' AND reason IS NULL AND behavior = 'pv'"))

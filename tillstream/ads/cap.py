@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.events import has
 from tillstream.functions.time import local_date
 from tillstream.operators.joins import lookup
-from tillstream.operators.timeline import Timeline, count_before
+from tillstream.operators.timeline import EVENT_ORDER, Timeline, count_before
 from tillstream.plans.skew import KeySlices
 
 CAP_KEYS = ("user_id", "ad_id", "click_day")
@@ -57,6 +57,16 @@ def warnings(numbered: DataFrame, cap: ClickCap = DEFAULT_CAP) -> DataFrame:
     return first_over.select(*CAP_KEYS, "ts", message.alias("msg"))
 
 
+def blacklist(clicks: DataFrame, cap: ClickCap = DEFAULT_CAP) -> DataFrame:
+    """The :func:`warnings` of stored clicks, in one pass.
+
+    Each task passes on only a key's first clicks up to the warning, so busy keys need no slices.
+    Spark does that for caps below ``spark.sql.optimizer.windowGroupLimitThreshold``.
+    """
+    click_no = F.row_number().over(Window.partitionBy(*CAP_KEYS).orderBy(*EVENT_ORDER))
+    return warnings(_dated(clicks, cap).withColumn("click_no", click_no), cap)
+
+
 def daily_counts(clicks: DataFrame, cap: ClickCap = DEFAULT_CAP) -> DataFrame:
     """The number of ``clicks`` per user, ad and day, billable or not."""
     return _dated(clicks, cap).groupBy(*CAP_KEYS).agg(F.count("*").alias("clicks"))

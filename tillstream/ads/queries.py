@@ -33,7 +33,7 @@ def capped_ad_clicks(spark: SparkSession, folder: str, output: str | None = None
 
 def blacklist_warnings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The blacklist table: one warning per user, ad and day over the cap."""
-    warnings = cap.warnings(cap.number_clicks(_clicks(spark, folder)))
+    warnings = cap.blacklist(_clicks(spark, folder))
     return write_table(warnings, output or scratch_folder(spark, "blacklist"))
 
 

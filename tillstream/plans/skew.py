@@ -6,6 +6,7 @@ The sample only steers how rows are spread over tasks. Results never depend on i
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import groupby
@@ -18,6 +19,7 @@ from pyspark.sql.types import BooleanType, IntegralType, TimestampType
 MIN_SLICE_ROWS_SETTING = "spark.tillstream.minSliceRows"
 # About a megabyte of events. Adaptive execution would merge anything smaller again.
 DEFAULT_MIN_SLICE_ROWS = 20_000
+TYPICAL_ROW_BYTES = 50
 # Several slices per shuffle partition even out the luck of hashing.
 SLICES_PER_PARTITION = 4
 # Their product bounds the expected size of the sample, at under a hundred bytes per row.
@@ -109,14 +111,22 @@ def _sortable_text(number: Column) -> Column:
     return F.lpad(F.hex(number.bitwiseXOR(-(2**63))), 16, "0")
 
 
+def _min_slice_rows(spark: SparkSession) -> int:
+    """The setting, or else the default, lowered if the session asks for yet smaller partitions."""
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").lower()
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", advised).groups()
+    fitting = int(number) * 1024 ** "bkmgtp".index(unit or "b") // TYPICAL_ROW_BYTES
+    default = max(1, min(DEFAULT_MIN_SLICE_ROWS, fitting))
+    return int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(default)))
+
+
 def _sample_cuts(
     rows: DataFrame, key_hash: Column, position: Column, total: int
 ) -> list[tuple[int, str]]:
     """The key and position of about every so many rows of each key as make up a slice."""
     spark = rows.sparkSession
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
-    smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
-    slice_rows = max(smallest, math.ceil(total / slices))
+    slice_rows = max(_min_slice_rows(spark), math.ceil(total / slices))
     if total <= slice_rows:
         return []
     stride = min(SAMPLES_PER_SLICE, slice_rows)
