@@ -14,6 +14,7 @@ from tillstream.logins.jobs import instant_login_pairs
 from tillstream.orders.jobs import order_status
 from tillstream.payments.jobs import reconcile_payments
 from tillstream.shoppers.jobs import cart_abandonment, user_sessions
+from tillstream.shoppers.risk import risky_purchases
 from tillstream.sources.tables import SCHEMAS
 from tillstream.traffic.jobs import unique_visitors
 
@@ -34,6 +35,7 @@ CASES = {
     "clicks": (ad_clicks, *line_of("ad_click", "{key},1,north,x,{ts}")),
     "visitors": (unique_visitors, *line_of("behavior", "{key},1,1,pv,{ts}")),
     "orders": (order_status, *line_of("order", "{key},create,,{ts}")),
+    "idle clicks": (risky_purchases, *line_of("behavior", "{key},1,1,buy,{ts}")),
     "idle receipts": (reconcile_payments, *line_of("order", "{key},pay,t{ts},{ts}")),
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,7 +62,8 @@ LOGINS = by_arrival("login_events")
 
 
 def tables(*names: str) -> Callable[[Output], DataFrame]:
-    return lambda output: reduce(DataFrame.union, map(output.read, names))
+    union = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return lambda output: reduce(union, map(output.read, names))
 
 
 @dataclass(frozen=True)

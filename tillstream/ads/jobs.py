@@ -50,7 +50,7 @@ def ad_clicks(
         progress, clicks = admit_lines(
             batch, ["ad_click"], disorder, windows=windows, with_dropped=True
         )
-        numbered = number_onward(batch, progress.in_order("clicks", clicks), cap)
+        numbered = number_onward(batch, progress.in_order("held_clicks", clicks), cap)
         batch.append("warnings", warnings(numbered, cap))
         billable = numbered.where(cap.is_billable())
         stretches = progress.close(windows, billable, ["province"], F.col("watermark"))

@@ -198,12 +198,12 @@ def final_streaks(
     progress: Progress, logins: DataFrame, rule: Rule, within: timedelta
 ) -> DataFrame:
     """The streaks that no straggler can break any more, and that no earlier batch reported."""
-    found = rule(progress.with_recent("logins", logins, within))
+    found = rule(progress.with_recent("held_logins", logins, within))
     final = found.where(progress.has_passed("last_fail_ts"))
-    if (carried := progress.batch.carried("logins")) is None:
+    passed = progress.held("held_logins", progress.previous - micros(within), progress.previous - 1)
+    if passed is None:
         return final
-    reported = rule(carried).where(progress.had_passed("last_fail_ts"))
-    return final.join(reported, "first_seq", "left_anti").select(final.columns)
+    return final.join(rule(passed), "first_seq", "left_anti").select(final.columns)
 
 
 def _warn(progress: Progress, logins: DataFrame, rule: Rule, within: timedelta) -> None:

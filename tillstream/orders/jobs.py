@@ -43,7 +43,7 @@ def order_timeouts(
 
     def process(batch: Batch) -> None:
         progress, events = _admit_events(batch, disorder, drop_late=True)
-        outcomes = creation_outcomes(progress.with_recent("events", events, timeout), timeout)
+        outcomes = creation_outcomes(progress.with_recent("held_events", events, timeout), timeout)
         decided = outcomes.where(progress.just_passed(F.coalesce("pay_ts", "deadline")))
         batch.route(decided, paid=equals("status", "paid"), timed_out=equals("status", "timeout"))
 

@@ -80,3 +80,16 @@ def as_outcomes(pairs: DataFrame) -> DataFrame:
         "receipt.pay_channel",
         F.col("receipt.ts").alias("receipt_ts"),
     )
+
+
+def as_arrivals(singles: DataFrame) -> DataFrame:
+    """Outcomes with just one side as arrivals again, ahead of those of a new batch."""
+    return singles.select(
+        F.coalesce("pay_seq", "receipt_seq").alias("seq"),
+        F.when(has("pay_seq"), "order").otherwise("receipt").alias("feed"),
+        "tx_id",
+        "order_id",
+        "pay_channel",
+        F.coalesce("pay_ts", "receipt_ts").alias("ts"),
+        F.lit(None).cast("timestamp").alias("clock"),
+    )

@@ -17,11 +17,17 @@ from tillstream.functions.events import has, is_payment
 from tillstream.functions.text import equals
 from tillstream.functions.time import HOUR, NO_TIME, micros, period_number, shift
 from tillstream.operators.joins import TimeRange
-from tillstream.payments.instant import ARRIVAL_COLUMNS, Patience, as_outcomes, pair_arrivals
+from tillstream.payments.instant import (
+    ARRIVAL_COLUMNS,
+    Patience,
+    as_arrivals,
+    as_outcomes,
+    pair_arrivals,
+)
 from tillstream.payments.matching import RECEIPT_REACH, fitting_pairs, leftovers, with_status
 from tillstream.plans.lineage import materialize
 from tillstream.streaming.batch import Batch
-from tillstream.streaming.event_time import BEGINNING, Progress
+from tillstream.streaming.event_time import BEGINNING, END, Progress, in_hours
 from tillstream.streaming.inputs import feed_stream, quarantine
 from tillstream.streaming.late_lines import admit_lines, with_clock
 from tillstream.streaming.output import Output
@@ -29,6 +35,7 @@ from tillstream.streaming.resuming import resumable
 from tillstream.streaming.runner import CATCH_UP, Run, run_batches
 
 FEEDS = ("order", "receipt")
+OUTCOME_KEYS = ("pay_seq", "receipt_seq")
 
 
 @resumable("before", "after")
@@ -109,23 +116,27 @@ def reconcile_instantly(
         feeds = [events.where(equals("feed", feed)) for feed in FEEDS]
         progress = Progress.of(batch, *feeds, disorder=NO_TIME)
         arrivals = with_clock(events, FEEDS, progress.clocks).where(_is_receipt() | is_payment())
-        arrivals, waited = arrivals.select(*ARRIVAL_COLUMNS), batch.carried("waiting")
-        if waited is not None:
-            singles = waited.select(F.coalesce("payment", "receipt").alias("row"))
-            arrivals, waited = arrivals.union(singles.select("row.*")), _as_waiting(waited)
+        arrivals, waited = arrivals.select(*ARRIVAL_COLUMNS), None
+        if batch.number > 0:
+            waited = batch.cache(_affected_waiting(progress, arrivals, patience))
+            arrivals = arrivals.unionByName(as_arrivals(waited))
         pairs = materialize(pair_arrivals(batch.cache(arrivals), patience))
         waits = F.col("is_last") & ~has("payment", "receipt") & ~progress.has_passed("deadline")
-        waiting = pairs.where(waits)
-        batch.carry("waiting", waiting)
-        batch.replace("waiting", waited, _as_waiting(waiting), ["pay_seq", "receipt_seq"])
+        hour = period_number(F.coalesce("pay_ts", "receipt_ts"), HOUR)
+        waiting = as_outcomes(pairs.where(waits)).withColumn("status", F.lit("waiting"))
+        batch.replace("waiting", waited, waiting.withColumn("hour", hour), OUTCOME_KEYS, "hour")
         _route(batch, as_outcomes(pairs.where(~waits)))
 
     without_end = replace(run, drain=False)
     return _run_on_both_feeds(spark, source, receipt_source, process, output, without_end)
 
 
-def _as_waiting(pairs: DataFrame) -> DataFrame:
-    return as_outcomes(pairs).withColumn("status", F.lit("waiting"))
+def _affected_waiting(progress: Progress, arrivals: DataFrame, patience: Patience) -> DataFrame:
+    """The waiting rows of those transactions that have an arrival or an expiry in this batch."""
+    oldest = progress.previous - micros(max(patience.payment, patience.receipt))
+    ripe = as_arrivals(progress.batch.history("waiting").where(in_hours(oldest, progress.current)))
+    affected = arrivals.unionByName(ripe.where(progress.just_passed(patience.deadline())))
+    return progress.batch.earlier("waiting", affected, ["tx_id"], in_hours(oldest, END))
 
 
 def _route(batch: Batch, outcomes: DataFrame) -> None:
@@ -143,10 +154,7 @@ def _is_receipt() -> Column:
 
 @dataclass(frozen=True)
 class _Side:
-    """A batch's ``new`` payments or receipts, and the ``table`` of those that had to wait.
-
-    A row is stored once, in a folder for its hour, so an idle feed causes no rewriting.
-    """
+    """A batch's ``new`` payments or receipts, and the ``table`` in which earlier ones are held."""
 
     progress: Progress
     table: str
@@ -154,30 +162,23 @@ class _Side:
     #: Where the other side's rows lie, seen from one of these.
     reach: TimeRange
 
-    def store(self) -> None:
-        needed = self.new.where(~self.progress.has_passed("ts", self.reach.length))
-        self.progress.keep(self.table, needed.withColumn("hour", period_number("ts", HOUR)), "hour")
-
-    def stored(self, start: int, end: int) -> DataFrame:
+    def held(self, start: int, end: int) -> DataFrame:
         """The rows of earlier batches between two microseconds, as far as still in reach."""
         start = max(start, self.progress.previous - micros(self.reach.length))
-        in_hours = F.col("hour").between(start // micros(HOUR), end // micros(HOUR))
-        rows = self.progress.batch.history(self.table).where(in_hours)
-        return rows.where(F.unix_micros("ts").between(start, end)).select(self.new.columns)
+        earlier = self.progress.held(self.table, start, end)
+        return self.new.limit(0) if earlier is None else earlier
 
-    def stored_near(self, other: _Side) -> DataFrame:
+    def held_near(self, other: _Side) -> DataFrame:
         """The rows of earlier batches that the new rows of the other side could fit."""
         times = F.unix_micros("ts")
         first, last = other.new.agg(F.min(times), F.max(times)).first()
         if first is None:
             return self.new.limit(0)
-        return self.stored(first - micros(other.reach.before), last + micros(other.reach.after))
+        return self.held(first - micros(other.reach.before), last + micros(other.reach.after))
 
     def around_watermark(self) -> DataFrame:
         """The rows whose wait ends in this batch, and those that could fit such a row."""
-        if self.progress.batch.number == 0:
-            return self.new
-        return self.new.union(self.stored(BEGINNING, self.progress.current))
+        return self.new.union(self.held(BEGINNING, self.progress.current))
 
 
 def _admit_sides(
@@ -188,8 +189,8 @@ def _admit_sides(
     events = events.drop("clock", "watermark")
     payments = _Side(progress, "waiting_payments", events.where(~_is_receipt()), reach)
     receipts = _Side(progress, "waiting_receipts", events.where(_is_receipt()), reach.mirrored())
-    payments.store()
-    receipts.store()
+    for side in (payments, receipts):
+        progress.hold(side.table, side.new, reach.length)
     return payments, receipts
 
 
@@ -197,8 +198,8 @@ def _new_pairs(payments: _Side, receipts: _Side) -> DataFrame:
     """The pairs of which a side arrived in this batch."""
     if payments.progress.batch.number == 0:
         return fitting_pairs(payments.new, receipts.new, payments.reach)
-    any_receipts = receipts.new.union(receipts.stored_near(payments))
-    answered = fitting_pairs(payments.stored_near(receipts), receipts.new, payments.reach)
+    any_receipts = receipts.new.union(receipts.held_near(payments))
+    answered = fitting_pairs(payments.held_near(receipts), receipts.new, payments.reach)
     return fitting_pairs(payments.new, any_receipts, payments.reach).unionByName(answered)
 
 

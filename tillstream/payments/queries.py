@@ -30,7 +30,7 @@ def instant_reconcile_job(spark: SparkSession, folder: str) -> DataFrame:
     source, output = table_path(folder, "feed_lines"), scratch_folder(spark, "instant_matches")
     tables = jobs.reconcile_instantly(spark, source, output)
     leftovers = tables.read("unmatched_payments").union(tables.read("unmatched_receipts"))
-    return tables.read("matched").union(leftovers).union(tables.read("waiting"))
+    return tables.read("matched").union(leftovers).union(tables.read("waiting").drop("hour"))
 
 
 def payment_reconcile_backfill(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,7 +57,7 @@ def risky_purchases(
         relevant = ~equals("feed", "behavior") | is_purchase()
         progress, events = admit_lines(batch, list(sources), disorder, reads=relevant)
         is_login = equals("feed", "login")
-        ready = progress.in_order("events", events.where(~is_login))
+        ready = progress.in_order("held_events", events.where(~is_login))
         over_cap = warnings(number_onward(batch, ready.where(has("ad_id")), cap), cap)
         logins = events.where(is_login).select("seq", "user_id", "event_type", "ts")
         streaks = final_streaks(progress, logins, rule, within)

@@ -1,7 +1,7 @@
 """Applying the batch operators to a stream, so that each result is written once, when it is final.
 
 Spark's keyed state hands all rows of a key to one task and cannot follow a wide sliding window.
-Jobs that would suffer from either instead carry their unfinished rows from one micro-batch to the
+Jobs that would suffer from either instead keep their unfinished rows from one micro-batch to the
 next and run the same skew-tolerant operators as the backfills do.
 """
 
@@ -14,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.time import NO_TIME, micros
+from tillstream.functions.time import HOUR, NO_TIME, micros, period_number
 from tillstream.operators.windows import SlidingWindows, clip, merge_spans
 from tillstream.streaming.batch import Batch
 
@@ -92,15 +92,30 @@ class Progress:
             had_closed = windows.first_after("ts") < self.closed_windows(windows).start
             self.batch.append("late", events.where(had_closed))
 
-    def with_recent(self, name: str, events: DataFrame, memory: timedelta) -> DataFrame:
-        """``events`` and those of earlier batches that were within ``memory`` of the watermark."""
-        held = self.batch.with_carried(name, events)
-        self.carry(name, held.where(~self.has_passed("ts", memory)))
-        return held
+    def hold(self, table: str, events: DataFrame, memory: timedelta) -> None:
+        """Store the events that the watermark is not yet ``memory`` beyond, in folders by hour.
 
-    def in_order(self, name: str, events: DataFrame) -> DataFrame:
+        Each is written once, however long an idle input keeps the watermark from moving.
+        """
+        needed = events.where(~self.has_passed("ts", memory))
+        self.keep(table, needed.withColumn("hour", period_number("ts", HOUR)), "hour")
+
+    def held(self, table: str, start: int, end: int) -> DataFrame | None:
+        """What earlier batches held, between two microseconds; ``None`` in the first batch."""
+        if (stored := self.batch.history(table)) is None:
+            return None
+        rows = stored.where(in_hours(start, end) & F.unix_micros("ts").between(start, end))
+        return rows.drop("hour", "batch")
+
+    def with_recent(self, table: str, events: DataFrame, memory: timedelta) -> DataFrame:
+        """``events``, and earlier ones from ``memory`` before the last watermark to the new one."""
+        self.hold(table, events, memory)
+        earlier = self.held(table, self.previous - micros(memory), self.current)
+        return events if earlier is None else events.unionByName(earlier)
+
+    def in_order(self, table: str, events: DataFrame) -> DataFrame:
         """Hold events back until the watermark passes them, so that batches follow event time."""
-        return self.with_recent(name, events, NO_TIME).where(self.has_passed("ts"))
+        return self.with_recent(table, events, NO_TIME).where(self.has_passed("ts"))
 
     def closed_windows(self, windows: SlidingWindows, delay: timedelta = NO_TIME) -> range:
         """The numbers of the windows whose end plus ``delay`` was reached in this batch."""
@@ -126,5 +141,10 @@ class Progress:
         return windows.stretches(closing, keys, spread=self.is_backlog)
 
 
+def in_hours(start: int, end: int) -> Column:
+    """Whether a row's ``hour`` folder can hold times between two microseconds."""
+    return F.col("hour").between(start // micros(HOUR), end // micros(HOUR))
+
+
 def _latest_time(events: DataFrame) -> int:
     return events.agg(F.coalesce(F.max(F.unix_micros("ts")), F.lit(BEGINNING))).first()[0]
