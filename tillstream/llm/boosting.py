@@ -14,14 +14,14 @@ LEAST_PROBABILITY = 1e-6
 class Boosting:
     """How to grow the trees."""
 
-    trees: int = 80
-    depth: int = 4
+    trees: int = 160
+    depth: int = 3
     bins: int = 64
     learning_rate: float = 0.2
     #: The L2 penalty on leaf values.
     shrinkage: float = 1.0
     #: The share of the features that each tree may use, so that no single cue carries the model.
-    feature_share: float = 0.5
+    feature_share: float = 0.3
 
 
 @dataclass(frozen=True)
