@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from tillstream.plans.lineage import materialize
 from tillstream.plans.skew import MAX_SLICES, SLICES_PER_PARTITION, shuffle_partitions
 
+# Shuffling and sorting a row costs about as much as this many tokens in it.
+ROW_TOKENS = 256
+
 
 class Slots(NamedTuple):
     """Places for the pieces of one length from a rank on, in consecutively numbered sequences."""
@@ -96,8 +99,10 @@ def _ranked_within_length(
     The parts' first ranks are broadcast: at most ``capacity + MAX_SLICES`` rows.
     """
     slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(pieces.sparkSession))
-    total = max(1, sum(histogram.values()))
-    counts = (1 + histogram.get(length, 0) * slices // total for length in range(capacity + 1))
+    # Long pieces take more bytes, and short ones come in more rows.
+    loads = [histogram.get(length, 0) * (length + ROW_TOKENS) for length in range(capacity + 1)]
+    total = max(1, sum(loads))
+    counts = (1 + load * slices // total for load in loads)
     parts_of_length = F.split(F.lit(",".join(map(str, counts))), ",").cast("array<int>")
     divided = pieces.withColumn("part", F.pmod("draw", parts_of_length[F.col("length")]))
     before = F.sum("count").over(Window.partitionBy("length").orderBy("part")) - F.col("count")
