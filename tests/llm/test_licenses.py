@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.building import frame, rows_of
 from tests.llm.corpus import prose
-from tillstream.llm.license_templates import TEMPLATES
+from tillstream.llm.license_templates import PROPRIETARY, TEMPLATES
 from tillstream.llm.licenses import UNRECOGNIZED, scan_licenses
 
 FILES = "doc_id bigint, path string, text string"
@@ -23,6 +23,9 @@ def commented(name: str) -> str:
     return textwrap.indent(textwrap.fill(TEMPLATES[name][-1], 60), "# ") + "\nprint(1)\n"
 
 
+# The holders and years are made up for the test.
+RESERVED = "Copyright (c) 2021 Acme Corp. All rights reserved."
+SIGNED = "© 2019-2024 Kim Roe, Lee Poe and Acme GmbH."
 # A made-up tree: each path's text, its licence, and the file that it inherits that from.
 TREE = {
     "shop/LICENSE": (textwrap.fill(TEMPLATES["MIT"][-1]), "MIT", None),
@@ -32,6 +35,16 @@ TREE = {
     "shop/two.py": (commented("BSD-2-Clause"), "BSD-2-Clause", None),
     "shop/three.py": (commented("BSD-3-Clause"), "BSD-3-Clause", None),
     "shop/lesser.py": (commented("LGPL-2.1"), "LGPL-2.1", None),
+    "shop/closed.c": (f"/* {RESERVED} */\nint a;", PROPRIETARY, None),
+    "shop/page.txt": (f"Text.\n{SIGNED} All Rights Reserved.", PROPRIETARY, None),
+    "shop/signed.txt": (f"{SIGNED} Licensed under the ISC License.", "ISC", None),
+    "shop/granted.py": (f"# {RESERVED}\n# Licensed under the ISC License.", "ISC", None),
+    "shop/credit.txt": (SIGNED, "MIT", "shop/LICENSE"),
+    "tag.py": ("# SPDX-License-Identifier: MIT\nprint(1)", "MIT", None),
+    "shop/tag.c": (f"/* {RESERVED}\n * SPDX-License-Identifier: GPL-2.0-only */", "GPL-2.0", None),
+    "shop/tag.java": (f"// {SIGNED} SPDX-License-Identifier: EPL-2.0", "EPL-2.0", None),
+    "shop/tag.rs": ("// SPDX-License-Identifier: ISC OR Apache-2.0", "ISC OR Apache-2.0", None),
+    "shop/tags.md": ("Write SPDX-License-Identifier: and a name.", "MIT", "shop/LICENSE"),
     "shop/vendor/COPYING": ("GNU GENERAL PUBLIC LICENSE\nVersion 2\n\nPreamble", "GPL-2.0", None),
     "shop/vendor/LICENSE.md": ("See the other file.", UNRECOGNIZED, None),
     "shop/vendor/lib/a.c": ("int a;", "GPL-2.0", "shop/vendor/COPYING"),

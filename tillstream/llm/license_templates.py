@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+#: The licence of a file that only reserves all rights.
+PROPRIETARY = "LicenseRef-Proprietary"
+
 _BSD_GRANT = (
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met: Redistributions of source code must "
@@ -73,7 +76,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     ),
     "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
     "LGPL-3.0": _gnu("Lesser General Public License", "3"),
-    "LicenseRef-Proprietary": ("All rights reserved.", "Copyright (c) All rights reserved."),
+    PROPRIETARY: ("All rights reserved.", "Copyright (c) All rights reserved."),
     "MIT": (
         "Licensed under the MIT License.",
         "Released under the MIT License.",

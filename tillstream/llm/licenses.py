@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.batches import hashed_side
-from tillstream.llm.license_templates import TEMPLATES
+from tillstream.llm.license_templates import PROPRIETARY, TEMPLATES
 from tillstream.operators.joins import lookup
 from tillstream.plans.lineage import materialize, stores_result
 
@@ -32,6 +32,22 @@ LICENSE_FILE_NAME = rf"(?i)^(?!.*\.({CODE_EXTENSIONS})$)((un)?licen[cs]es?|copyi
 LEADING_COMMENTS = r"(?s)\A(?:\s*+(?:/\*.*?\*/|<!--.*?-->|(?:#|//|--|;|%)[^\n]*+))*+"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 
+NOTICE_START = (
+    r"all\s+rights|licen[cs]ed?|released|distributed|this|permission|redistribution|gnu|cc0|spdx"
+)
+# The sign, years and holder, up to a notice or the end of the line.
+COPYRIGHT_STATEMENT = (
+    r"(?m)(?:©|\([cC]\)(?=\h*+[0-9])|(?i:copyright):?\h*+(?=[0-9©(\p{Lu}]))"
+    rf".*?(?=\b(?i:{NOTICE_START})\b|$)"
+)
+SPDX_NAME = r"\(*+[A-Za-z0-9]++(?:[-.:][A-Za-z0-9]++)*+\+?\)*+"
+SPDX_TAG = (
+    r"(?im)^[^\p{L}\p{N}\n]*+SPDX-License-Identifier:\h*+"
+    rf"({SPDX_NAME}(?:\h++(?:AND|OR|WITH)\h++{SPDX_NAME})*+)"
+)
+# The templates name a GNU licence by its version alone.
+GNU_SUFFIX = r"(?<=GPL-[0-9]\.[0-9])(?:-only|-or-later|\+)"
+
 
 @stores_result
 def scan_licenses(
@@ -48,6 +64,11 @@ def scan_licenses(
     first licence by name. It is ``inherited`` if the licence is that of the licence file at
     ``license_path``, and ``none`` with a null licence otherwise.
 
+    Passages are also compared without the years and holders of their copyright statements, and
+    "All rights reserved" yields to any licence that the file grants. A file's first
+    ``SPDX-License-Identifier`` line overrides all matches, with a similarity of 1, whether or not
+    its licence has a template.
+
     A null text has no notice, and a file with a null path inherits nothing. Rows with the same id
     and path are one file. Other columns are ignored.
     """
@@ -108,7 +129,7 @@ def _template_vectors(
 def _best_matches(
     files: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
 ) -> DataFrame:
-    """``(file, own)`` for the files in which some passage is like a template."""
+    """``(file, own)`` for the files that have an SPDX tag or a passage like a template."""
     texts = [(name, text) for name, variants in templates.items() for text in variants]
     vectors = materialize(_template_vectors(files.sparkSession, texts, min_similarity))
     vocabulary = vectors.groupBy("term", "idf").agg(F.max("is_cue").alias("is_cue"))
@@ -129,8 +150,19 @@ def _best_matches(
     )
     # The dot product also grows with the length of the passage.
     evidence = F.round(F.col("dot") * F.col("similarity"), 6)
-    best = F.min(F.struct((-evidence).alias("order"), "license", "similarity"))
-    return similar.groupBy("file").agg(best.dropFields("order").alias("own"))
+    rank = F.when(F.col("license") == PROPRIETARY, 2).otherwise(1).alias("rank")
+    matches = similar.select("file", rank, (-evidence).alias("order"), "license", "similarity")
+    best = F.min(F.struct("rank", "order", "license", "similarity")).dropFields("rank", "order")
+    return matches.unionByName(_tags(files)).groupBy("file").agg(best.alias("own"))
+
+
+def _tags(files: DataFrame) -> DataFrame:
+    """SPDX tags as matches of the first rank. By cosine, EPL-2.0 could pass for MPL-2.0."""
+    tagged = files.where(F.col("text").rlike("(?i)SPDX-License-Identifier:"))
+    lines = F.regexp_replace("text", COPYRIGHT_STATEMENT, "\n")
+    name = F.regexp_replace(F.regexp_extract(lines, SPDX_TAG, 1), GNU_SUFFIX, "")
+    named = tagged.select("file", F.explode(F.array_remove(F.array(name), "")).alias("license"))
+    return named.withColumns({"rank": F.lit(0), "order": F.lit(0.0), "similarity": F.lit(1.0)})
 
 
 def _term_counts(files: DataFrame, is_cue: Mapping[str, bool], min_similarity: float) -> DataFrame:
@@ -141,6 +173,9 @@ def _term_counts(files: DataFrame, is_cue: Mapping[str, bool], min_similarity: f
     header = F.regexp_extract("text", LEADING_COMMENTS, 0)
     opening = F.when(F.col("is_license_file"), F.col("text")).otherwise(header)
     parts = F.concat(F.array(opening), F.split("text", PARAGRAPH_BREAK), F.split("text", "\n"))
+    unsigned = F.transform(parts, lambda part: F.regexp_replace(part, COPYRIGHT_STATEMENT, ""))
+    is_signed = F.col("text").rlike(COPYRIGHT_STATEMENT)
+    parts = F.when(is_signed, F.concat(parts, unsigned)).otherwise(parts)
     passages = files.select(
         "file", F.explode(F.transform(F.array_distinct(parts), _terms)).alias("terms")
     )
