@@ -33,7 +33,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = vars(build_parser().parse_args(arguments))
     name, command = options.pop("command"), options.pop("function")
     if "run" in inspect.signature(command).parameters:
-        options["run"] = Run(**{field.name: options.pop(field.name) for field in fields(Run)})
+        given = [field.name for field in fields(Run) if field.name in options]
+        options["run"] = Run(**{name: options.pop(name) for name in given})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     command(spark or build_session(f"tillstream {name}"), **options)

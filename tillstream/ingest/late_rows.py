live_late_rows: share one stream among jobs with the same feeds

Symptom: Each of the twelve jobs read and parsed feed_lines and worked out its feed's clock for itself, although they have only five different inputs.
Evidence: On 1,290,666 lines there were 14 scans of the table, 12 clock computations, 273 stages and 19,716,371 rows read.
Fix: Jobs with equal input now take turns on one streaming query and reuse its parsed and clocked batch. Each still writes all its own tables; they share a checkpoint, so resuming one of them alone is refused.
Effect: at 1 GB of input CPU 2448 -> 1764 s, shuffle 2.68 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 13.27 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9143 -> 5637 s, shuffle 15.41 -> 11.39 GB, spill 3.88 -> 3.71 GB, read 113.92 -> 81.09 GB, longest task 47 -> 45 s, peak JVM execution memory of a task 906 -> 1141 MB; with hot keys, at 1 GB of input CPU 2398 -> 1829 s, shuffle 2.68 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 18.86 -> 13.41 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -14,37 +14,52 @@ from tillstream.items import jobs as items
 from tillstream.logins import jobs as logins
 from tillstream.orders import jobs as orders
 from tillstream.payments import jobs as payments
-from tillstream.streaming.runner import Run
+from tillstream.streaming.runner import Run, SharedStream
 from tillstream.traffic import jobs as traffic
 
 CONCURRENT_JOBS = 3
 LATE_COLUMNS = ("seq", "ts", "clock", "open_windows", "dropped")
+# The jobs, by the feeds that they read.
 FEED_JOBS = {
-    "hot_items_sql": items.hot_items_sql,
-    "page_views": traffic.page_views,
-    "unique_visitors": traffic.unique_visitors,
-    "bitmap_visitors": traffic.bitmap_visitors,
-    "ad_clicks": ads.ad_clicks,
-    "login_burst": logins.login_bursts,
-    "login_pair": logins.login_pairs,
-    "login_triple": logins.login_streaks,
-    "order_status": orders.order_status,
-    "order_timeout": orders.order_timeouts,
-    "payment_reconcile": payments.reconcile_payments,
-    "payment_match": payments.match_payments,
+    "behavior": {
+        "hot_items_sql": items.hot_items_sql,
+        "page_views": traffic.page_views,
+        "unique_visitors": traffic.unique_visitors,
+        "bitmap_visitors": traffic.bitmap_visitors,
+    },
+    "ad_click": {"ad_clicks": ads.ad_clicks},
+    "login": {
+        "login_burst": logins.login_bursts,
+        "login_pair": logins.login_pairs,
+        "login_triple": logins.login_streaks,
+    },
+    "order": {"order_status": orders.order_status, "order_timeout": orders.order_timeouts},
+    "order_and_receipt": {
+        "payment_reconcile": payments.reconcile_payments,
+        "payment_match": payments.match_payments,
+    },
 }
 
 
 def replay_live(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run every feed job over a table of lines as live input, and gather their tables ``late``.
 
-    Each job keeps its own folder below ``output``, so a later call goes on with further lines.
+    Each job keeps its own folder below ``output``, and a later call goes on with further lines.
+    Jobs with the same feeds share one stream, whose lines are parsed and given their clock once.
     """
 
-    def late_lines(name: str) -> DataFrame:
-        late = FEED_JOBS[name](spark, source, f"{output}/{name}", run=Run(live=True)).read("late")
-        return late.select(F.lit(name).alias("job"), *LATE_COLUMNS)
+    def late_lines(feeds: str) -> list[DataFrame]:
+        shared = SharedStream(f"{output}/_streams/{feeds}", Run(live=True))
+        outputs = {
+            name: job(spark, source, f"{output}/{name}", run=shared.joining)
+            for name, job in FEED_JOBS[feeds].items()
+        }
+        shared.run()
+        return [
+            tables.read("late").select(F.lit(name).alias("job"), *LATE_COLUMNS)
+            for name, tables in outputs.items()
+        ]
 
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(late_lines), n) for n in FEED_JOBS]
-        return reduce(DataFrame.union, (job.result() for job in started))
+        return reduce(DataFrame.union, (late for stream in started for late in stream.result()))

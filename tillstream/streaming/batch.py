@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Window
@@ -26,6 +26,8 @@ from tillstream.streaming.output import DELETED, Output, TableLayout, current_ro
 
 CONCURRENT_WRITES = 4
 
+Result = TypeVar("Result")
+
 logger = logging.getLogger(__name__)
 
 
@@ -34,21 +36,30 @@ class Batch:
 
     A batch sees only what batches with a smaller ``number`` wrote, so a second attempt computes
     the same as the first. ``final`` is true if the input ends with this batch, and ``live`` if even
-    a first batch is to be treated as live input.
+    a first batch is to be treated as live input. Jobs that share a stream take turns, each with a
+    batch of its own that is ``part_of`` the stream's batch.
 
     Use it as a context manager. Its writes run side by side, and leaving the block waits for them.
     """
 
     def __init__(
-        self, output: Output, number: int, rows: DataFrame, final: bool = False, live: bool = False
+        self,
+        output: Output,
+        number: int,
+        rows: DataFrame,
+        final: bool = False,
+        live: bool = False,
+        part_of: Batch | None = None,
     ):
         self.output = output
         self.number = number
         self.rows = rows
         self.final = final
         self.live = live
-        self.handed_on = output.folder / "_carried" / str(number)
-        self._received = output.folder / "_carried" / str(number - 1)
+        self.handed_on = output.handed_on(number)
+        self._received = output.handed_on(number - 1)
+        self._part_of = part_of
+        self._computed: list[tuple[tuple, DataFrame, Any]] = []
         self._cleanup = ExitStack()
         self._writers = ThreadPoolExecutor(CONCURRENT_WRITES)
         self._writes: list[Future[DataFrame]] = []
@@ -66,9 +77,25 @@ class Batch:
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep ``rows`` for reuse until the batch ends. Lost blocks are recomputed."""
+        if rows.is_cached:
+            return rows
         self._cleanup.callback(rows.unpersist)
         return rows.persist()
 
+    def once(self, compute: Callable[..., Result], rows: DataFrame, *arguments: Any) -> Result:
+        """``compute(rows, *arguments)``, worked out once for all jobs that share this batch.
+
+        A resulting DataFrame stays cached until the last of those jobs is done.
+        """
+        if self._part_of is not None:
+            return self._part_of.once(compute, rows, *arguments)
+        for call, known_rows, result in self._computed:
+            if call == (compute, arguments) and known_rows.sameSemantics(rows):
+                return result
+        result = compute(rows, *arguments)
+        self._computed.append(((compute, arguments), rows, result))
+        return self.cache(result) if isinstance(result, DataFrame) else result
+
     def declare(self, table: str, like: DataFrame, period: str | None = None) -> None:
         """Make an appended table readable without adding rows to it."""
         TableLayout(like.schema, period=period).save(self.output.folder / table)

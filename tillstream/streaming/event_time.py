@@ -43,7 +43,8 @@ class Progress:
         previous, *clocks = batch.recall("event_time", [BEGINNING] * (1 + len(inputs)))
         current, reached = END, clocks
         if not batch.final:
-            reached = list(map(max, clocks, map(_latest_time, inputs)))
+            latest = [batch.once(_latest_time, events) for events in inputs]
+            reached = list(map(max, clocks, latest))
             current = max(previous, min(reached) - micros(disorder))
         batch.remember("event_time", [current, *reached])
         return cls(batch, previous, current, clocks)

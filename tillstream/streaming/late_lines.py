@@ -44,7 +44,7 @@ def admit_lines(
     inputs = [events.where(equals("feed", feed)) for feed in feeds]
     progress = Progress.of(batch, *inputs, disorder=disorder)
     if batch.live:
-        events = batch.cache(with_clock(events, feeds, progress.clocks))
+        events = batch.once(with_clock, events, feeds, progress.clocks)
     else:
         events = events.withColumn("clock", _slowest([F.lit(clock) for clock in progress.clocks]))
     watermark = shift("clock", -disorder)

@@ -74,6 +74,10 @@ class Output:
         """The number of batches that have written to ``table``."""
         return (self.folder / table / "batch=*").match_count()
 
+    def handed_on(self, number: int) -> FilePath:
+        """The folder of what the batch with this number hands to the next."""
+        return self.folder / "_carried" / str(number)
+
 
 def current_rows(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of the last batch that wrote each key, unless that batch deleted the key."""

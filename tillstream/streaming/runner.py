@@ -5,7 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 from itertools import count
 
@@ -21,6 +21,8 @@ from tillstream.streaming.batch import Batch
 from tillstream.streaming.output import Output
 
 END_OF_INPUT = "_end_of_input"
+# Below a job's folder: how far it has read, or else a note that a shared stream keeps that for it.
+OWN_POSITION, SHARED_POSITION = "_checkpoint/batches", "_checkpoint/shared"
 
 PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 # These keep operator state off the heap. They apply unless the session names a provider itself.
@@ -44,6 +46,7 @@ class Run:
         input_format: ``parquet`` for a table of lines, or ``text`` for plain text files. Jobs that
             read typed events always read Parquet.
         strict: Fail at the first malformed line or record instead of quarantining it.
+        shared: Only join this stream, which runs the job later. See :class:`SharedStream`.
     """
 
     follow: timedelta | None = None
@@ -51,6 +54,7 @@ class Run:
     live: bool = False
     input_format: str = "parquet"
     strict: bool = False
+    shared: SharedStream | None = None
 
     def __post_init__(self) -> None:
         if self.drain and self.follow is not None:
@@ -78,22 +82,27 @@ class StreamJob:
         self._markers = self.output.folder / "_checkpoint" / "end_of_input"
         self._writers: list[DataStreamWriter] = []
 
-    def for_each_batch(self, stream: DataFrame, process: Callable[[Batch], object]) -> None:
-        """Add the job's one query that hands each micro-batch of ``stream`` to ``process``."""
-        made_here: dict[int, FilePath] = {}
+    def for_each_batch(
+        self, stream: DataFrame, process: Callable[[Batch], object], others: Sequence[Output] = ()
+    ) -> None:
+        """Add the job's one query that hands each micro-batch of ``stream`` to ``process``.
+
+        ``others`` are further outputs in which ``process`` carries rows from batch to batch.
+        """
+        made_here: dict[int, list[FilePath]] = {}
         batches_in_run = count()
         is_marker = F.isnotnull(END_OF_INPUT)
 
         def handle(rows: DataFrame, number: int) -> None:
             # The previous batch is committed by now, so nothing reads what it was handed again.
-            if number - 2 in made_here:
-                made_here.pop(number - 2).delete()
+            for folder in made_here.pop(number - 2, []):
+                folder.delete()
+            handed_on = [output.handed_on(number) for output in (self.output, *others)]
+            made_here[number] = [folder for folder in handed_on if not folder.exists()]
             final = (self._markers / "marker").exists() and bool(rows.where(is_marker).take(1))
             events = rows.where(~is_marker).drop(END_OF_INPUT)
             is_following = next(batches_in_run) > 0 and self._run.follow is not None
             with Batch(self.output, number, events, final, self._run.live or is_following) as batch:
-                if not batch.handed_on.exists():
-                    made_here[number] = batch.handed_on
                 if SPLIT in rows.columns:
                     _number_text_lines(batch)
                 process(batch)
@@ -145,11 +154,56 @@ class StreamJob:
                 query.stop()
 
 
+class SharedStream:
+    """One query that serves several jobs with the same input, so that it is read only once.
+
+    Call each job with ``run=shared.joining``, then :meth:`run`. The jobs write to their own folders
+    as usual. How far they have read is kept in ``folder``, so they can only be resumed together.
+    """
+
+    def __init__(self, folder: str, run: Run = CATCH_UP):
+        self._folder = folder
+        self._run = run
+        self._stream: DataFrame | None = None
+        self._jobs: dict[Output, Callable[[Batch], object]] = {}
+
+    @property
+    def joining(self) -> Run:
+        """The run with which a job joins this stream."""
+        return replace(self._run, shared=self)
+
+    def join(self, stream: DataFrame, process: Callable[[Batch], object], output: Output) -> Output:
+        """Have ``process`` called with each micro-batch of ``stream``."""
+        if self._stream is not None and not self._stream.sameSemantics(stream):
+            raise ValueError(f"{output.folder} has another input than the jobs of {self._folder}")
+        (output.folder / SHARED_POSITION).write_text_once(self._folder)
+        self._stream, self._jobs[output] = stream, process
+        return output
+
+    def run(self) -> None:
+        """Run all jobs that have joined."""
+        if self._stream is not None:
+            query = StreamJob(self._stream.sparkSession, self._folder, self._run)
+            query.for_each_batch(self._stream, self._process, list(self._jobs))
+            query.run()
+
+    def _process(self, batch: Batch) -> None:
+        rows = batch.cache(batch.rows)
+        for output, process in self._jobs.items():
+            with Batch(output, batch.number, rows, batch.final, batch.live, batch) as part:
+                process(part)
+
+
 def run_batches(
     stream: DataFrame, process: Callable[[Batch], object], output: str, run: Run
 ) -> Output:
     """Run a job that consists of calling ``process`` with each micro-batch of ``stream``."""
     job = StreamJob(stream.sparkSession, output, run)
+    # A job that began alone has cut its input into other batches, so it goes on alone.
+    if run.shared is not None and not (job.output.folder / OWN_POSITION).exists():
+        return run.shared.join(stream, process, job.output)
+    if (note := job.output.folder / SHARED_POSITION).exists():
+        raise ValueError(f"{output} can only be resumed with the shared stream {note.read_text()}")
     job.for_each_batch(stream, process)
     return job.run()
 
