@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.building import rows_of
+from tillstream.llm import neighbors
 from tillstream.llm.multiprobe import HashTables, as_query_points, calibrate
 from tillstream.llm.neighbors import Indexing, measure_recall, nearest_neighbors
 
@@ -60,6 +63,44 @@ def test_without_candidates_there_are_no_rows(spark, rows):
     assert found.columns == ["query_id", "rank", "vec_id", "score"] and found.isEmpty()
 
 
+def rerank_and_compare(matrix: np.ndarray, k: int) -> int:
+    """Require what scoring all candidates gives, and return the most that were scored exactly."""
+    random, ids = np.random.default_rng(3), np.arange(len(matrix))
+    # Each vector is in two buckets. Those from 40 on are empty, and the last query meets no other.
+    keys = random.integers(20, size=(len(matrix), 2)) + [0, 20]
+    probed = [*(random.permutation(45)[: 1 + query] for query in range(39)), [44]]
+    vectors = pa.array(list(matrix))
+    entries = pa.table({"vec_id": ids, "embedding": vectors}).take(ids.repeat(2))
+    visits = pa.table({"query_id": ids[:40], "embedding": vectors[:40], "keys": probed})
+    with (
+        patch.object(neighbors, "SCORES_PER_CHUNK", 5_000, create=True),
+        patch.object(neighbors, "_best", wraps=neighbors._best) as scoring,
+    ):
+        found = neighbors._rerank(entries.append_column("key", [keys.ravel()]), visits, k)
+    doubles = matrix.astype(np.float64)
+    for query, best in enumerate(found["best"].to_pylist()):
+        met = np.isin(keys, probed[query]).any(axis=1)
+        negated, expected = neighbors._best(query, doubles[query], ids[met], doubles[met], k)
+        np.testing.assert_array_equal([entry["vec_id"] for entry in best], expected)
+        np.testing.assert_array_equal([entry["negated"] for entry in best], negated)
+    return max(len(call.args[2]) for call in scoring.call_args_list)
+
+
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_only_a_shortlist_of_the_candidates_is_scored_one_by_one(precision):
+    assert rerank_and_compare(clustered(2_000, 33, 1.0).astype(precision), k=5) <= 13
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-161, 1e154])
+def test_a_shortlist_keeps_ties_and_scores_that_round_underflow_or_overflow(scale):
+    # Reordered components give scores that are equal, or differ only by rounding.
+    random = np.random.default_rng(5)
+    matrix = random.permuted(np.tile(random.normal(size=33), (2_000, 1)), axis=1)
+    matrix[:40:2], matrix[1_000:] = np.linspace(0.01, 0.02, 20)[:, None], matrix[41]
+    with np.errstate(all="ignore"):
+        rerank_and_compare(matrix * scale, k=25)
+
+
 def test_earlier_probes_find_more_neighbours():
     points = as_query_points(clustered(40_000, 16, 0.2))
     tables = HashTables(dimensions=17, tables=1, functions=8, width=0.8, probes=40)

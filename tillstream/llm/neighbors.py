embedding_neighbors: score each probed bucket with one matrix product

Symptom: Nearest neighbour search spent most of its CPU in Python, reranking candidates one query at a time.
Evidence: Python took 865 of 1530 CPU seconds a GB on 51,282 vectors; a profile puts most of that in copying each query's candidate vectors and multiplying them row by row.
Fix: All queries that probe a bucket are multiplied with it at once. Only candidates within a rounding margin of the best go on to the unchanged exact scoring, so scores and ties stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 347 -> 270 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7872 -> 2410 s, shuffle 7.37 -> 7.37 GB, spill 0.00 -> 0.00 GB, read 2.21 -> 2.21 GB, longest task 133 -> 29 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 302 -> 294 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,8 +12,10 @@ the most common in the searched table. Of rows with the same id, the smallest ve
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from tillstream.llm.arrays import (
     owners,
     ranges,
     record_rows,
+    run_offsets,
 )
 from tillstream.llm.batches import Columns, map_chunks, with_computed
 from tillstream.llm.multiprobe import HashTables, as_points, as_query_points, calibrate
@@ -41,6 +44,7 @@ PARTIAL_RESULT = "query_id bigint, best array<struct<negated double, vec_id bigi
 # A bucket of the longest vectors that every query visits, so that none comes back short.
 RESERVE_KEY = -1
 QUERIES_PER_CHUNK = 256
+SCORES_PER_CHUNK = 1 << 19
 MERGE_BRANCHES = 256
 
 
@@ -125,8 +129,11 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 
 def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    values = pa.chunked_array(lists).combine_chunks().flatten()
-    return values.to_numpy().astype(np.float64).reshape(len(lists), -1)
+    return _matrix_as_stored(lists).astype(np.float64)
+
+
+def _matrix_as_stored(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pa.chunked_array(lists).combine_chunks().flatten().to_numpy().reshape(len(lists), -1)
 
 
 def _fit(
@@ -218,18 +225,66 @@ def _rerank(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
     visits, best = visits.slice(0, len(visits) if len(entries) else 0), []
     if len(visits):
         entries = entries.sort_by("key")
-        keys, stored = entries["key"].to_numpy(), _matrix(entries["embedding"])
+        keys, stored = entries["key"].to_numpy(), _matrix_as_stored(entries["embedding"])
         ids, first, slots = np.unique(entries["vec_id"], return_index=True, return_inverse=True)
-        probes, offsets = flatten_rows(visits["keys"].combine_chunks())
-        lows, highs = (np.searchsorted(keys, probes, side) for side in ("left", "right"))
-        queries = zip(visits["query_id"].to_numpy(), _matrix(visits["embedding"]))
-        for query, start, end in zip(queries, offsets, offsets[1:]):
-            met = np.zeros(len(ids), bool)
-            met[slots[ranges(lows[start:end], highs[start:end] - lows[start:end])]] = True
-            best.append(_best(*query, ids[met], stored[first[met]], k))
+        asked = _matrix(visits["embedding"])
+        # Several tables may give the same vector, and one of the best may be the query itself.
+        enough = (k + 1) * np.bincount(slots).max()
+        shortlists = _shortlists(asked, visits["keys"].combine_chunks(), stored, keys, enough)
+        for query_id, query, rows in zip(visits["query_id"].to_numpy(), asked, shortlists):
+            met = np.unique(slots[rows])
+            best.append(_best(query_id, query, ids[met], stored[first[met]].astype(np.float64), k))
     return pa.table({"query_id": visits["query_id"], "best": _as_lists(best)})
 
 
+def _shortlists(
+    asked: np.ndarray, probed: pa.ListArray, stored: np.ndarray, keys: np.ndarray, count: int
+) -> Iterator[np.ndarray]:
+    """For each query, the rows of its ``probed`` buckets that can be among their ``count`` best.
+
+    A row is left out only if its estimated score falls short by more than rounding can explain.
+    """
+    probes, offsets = flatten_rows(probed)
+    lows = np.searchsorted(keys, probes)
+    sizes = np.searchsorted(keys, probes, "right") - lows
+    borders, margins = offsets_of(sizes)[offsets], _rounding_margins(asked, stored)
+    for start, end in pairwise(run_offsets(borders[:-1] // SCORES_PER_CHUNK)):
+        chunk, askers = slice(offsets[start], offsets[end]), owners(offsets[start : end + 1])
+        scores = _estimates(asked[start:end], askers, stored, lows[chunk], sizes[chunk])
+        for query in range(start, end):
+            own = slice(offsets[query], offsets[query + 1])
+            rows = ranges(lows[own], sizes[own])
+            estimates, scores = scores[: len(rows)], scores[len(rows) :]
+            if len(rows) > count and margins[query] < math.inf:
+                rows = rows[estimates >= np.partition(estimates, -count)[-count] - margins[query]]
+            yield rows
+        del estimates, scores
+
+
+def _estimates(
+    asked: np.ndarray, askers: np.ndarray, stored: np.ndarray, lows: np.ndarray, sizes: np.ndarray
+) -> np.ndarray:
+    """The scores of the rows in each probe's bucket, from one matrix product per bucket."""
+    offsets, filled = offsets_of(sizes), np.flatnonzero(sizes)
+    scores, by_bucket = np.empty(offsets[-1]), filled[lows[filled].argsort()]
+    for start, end in pairwise(run_offsets(lows[by_bucket])):
+        probes = by_bucket[start:end]
+        low, size = lows[probes[0]], sizes[probes[0]]
+        places = offsets[probes, None] + np.arange(size)
+        scores[places] = asked[askers[probes]] @ stored[low : low + size].T
+    return scores
+
+
+def _rounding_margins(asked: np.ndarray, stored: np.ndarray) -> np.ndarray:
+    """For each query, a bound on how much the order of summing changes a gap between two scores.
+
+    It is infinite if a score could overflow.
+    """
+    largest_sums = np.abs(asked).sum(axis=1) * max(float(stored.max()), -float(stored.min()))
+    double = np.finfo(np.float64)
+    return 4 * stored.shape[1] * largest_sums * double.eps + double.tiny
+
+
 def _best(
     query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
